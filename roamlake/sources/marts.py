@@ -1,0 +1,17 @@
+"""Published marts: unpartitioned Parquet folders."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from roamlake.sources.scratch import materialize
+
+
+def write_mart(mart: DataFrame, path: str) -> None:
+    """Replace a mart in full.
+
+    The rows are computed before the folder is touched, so a failed computation leaves the
+    published version in place.
+    """
+    computed = materialize(mart)
+    computed.write.mode("overwrite").parquet(path)
