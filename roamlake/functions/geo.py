@@ -28,6 +28,11 @@ def distance_km(lat1: str, lon1: str, lat2: str, lon2: str) -> Column:
     return F.expr(f"{2 * EARTH_RADIUS_KM}D * nanvl(asin(sqrt({haversine})), pi() / 2)")
 
 
+def unit_chord(km: float) -> float:
+    """The straight line, on the unit sphere, between two positions that lie ``km`` apart."""
+    return 2 * math.sin(min(km, LONGEST_DISTANCE_KM) / EARTH_RADIUS_KM / 2)
+
+
 def rounded(distance: Column, digits: int) -> Column:
     """Half-up rounding of a non-negative double, without the decimal detour of ``round``."""
     scale = 10.0**digits

@@ -33,9 +33,14 @@ def event_time() -> Column:
     return parse_time(_TIME_TEXT)
 
 
-def payload_digest() -> Column:
-    """SHA-256 of the whole payload, so that comparing events never shuffles their text."""
-    return F.expr("unhex(sha2(to_json(event), 256))")
+def digest(*columns: str) -> Column:
+    """SHA-256 of whole columns, so that comparing events never shuffles their text.
+
+    Null equals null, and differs from an empty text and from a payload whose fields are all null.
+    """
+    # Adding zero turns -0.0 into 0.0, which is the same coordinate but not the same text.
+    values = (f"{name} + 0D AS {name}" if name in ("lat", "lon") else name for name in columns)
+    return F.expr(f"unhex(sha2(to_json(struct({', '.join(values)})), 256))")
 
 
 def type_counts(name_format: str = "{}s") -> list[Column]:

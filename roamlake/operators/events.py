@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roamlake.functions.columns import evaluated_once, row_count
 from roamlake.functions.geo import valid_position
-from roamlake.functions.payload import event_time, payload_digest, payload_fields
+from roamlake.functions.payload import digest, event_time, payload_fields
 from roamlake.functions.times import calendar_periods, floor_time, parse_time
 
 
@@ -58,7 +58,7 @@ def located_activity(events: DataFrame, *extra: Column | str) -> DataFrame:
 
 def distinct_activity(events: DataFrame) -> DataFrame:
     """``located_activity``, in which events that are equal in every column appear once."""
-    return located_activity(events, payload_digest().alias("digest")).distinct().drop("digest")
+    return located_activity(events, digest("event").alias("digest")).distinct().drop("digest")
 
 
 def dedupe_events(events: DataFrame) -> DataFrame:
@@ -68,7 +68,7 @@ def dedupe_events(events: DataFrame) -> DataFrame:
     """
     described = ["message_id", "sender_id", "subscriber", "channel_id", "time_text"]
     deliveries = events.where("event IS NOT NULL").select(
-        payload_digest().alias("digest"),
+        digest("event").alias("digest"),
         *payload_fields(*described),
         F.struct(
             (~valid_position().eqNullSafe(True)).alias("unlocated"),
@@ -88,27 +88,25 @@ def dedupe_events(events: DataFrame) -> DataFrame:
     )
 
 
-def sightings(events: DataFrame, *extra: Column | str) -> DataFrame:
-    """``user_id``, ``lat``, ``lon`` and ``event_time`` of every event that has all of them.
-
-    The user is the sender, whatever the type of the event.
-    """
+def timed(events: DataFrame, *columns: Column | str) -> DataFrame:
+    """The given columns and ``event_time`` of the events whose time is readable."""
     return (
-        geolocated_events(events)
-        .where("event.message_from IS NOT NULL")
-        .select(
-            F.expr("event.message_from AS user_id"),
-            "lat",
-            "lon",
-            *payload_fields("time_text"),
-            *extra,
-        )
+        events.select(*columns, *payload_fields("time_text"))
         .withColumn("event_time", evaluated_once(parse_time("time_text")))
         .where("event_time IS NOT NULL")
         .drop("time_text")
     )
 
 
+def sightings(events: DataFrame, *extra: Column | str) -> DataFrame:
+    """``user_id``, ``lat``, ``lon`` and ``event_time`` of every event that has all of them.
+
+    The user is the sender, whatever the type of the event.
+    """
+    sent = geolocated_events(events).where("event.message_from IS NOT NULL")
+    return timed(sent, F.expr("event.message_from AS user_id"), "lat", "lon", *extra)
+
+
 def minute_sightings(events: DataFrame) -> DataFrame:
     """``sightings`` with the time cut to the minute, as ``seen_at``."""
     seen_at = floor_time("event_time", "MINUTE").alias("seen_at")
@@ -171,3 +169,12 @@ def channel_members(events: DataFrame) -> DataFrame:
 def subscription_positions(events: DataFrame) -> DataFrame:
     """The distinct places (``lat``, ``lon``) from which each user subscribed to each channel."""
     return subscriptions(geolocated_events(events), "lat", "lon").distinct()
+
+
+def dated_subscription_positions(events: DataFrame) -> DataFrame:
+    """``subscription_positions`` with the ``date`` on which each first arrived."""
+    return (
+        subscriptions(geolocated_events(events), "lat", "lon", "date")
+        .groupBy("subscriber", "channel_id", "lat", "lon")
+        .agg(F.expr("min(date) AS date"))
+    )

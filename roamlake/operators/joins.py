@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ROWS_PER_TILE = 1000
@@ -16,7 +16,7 @@ SAMPLED_ROWS_PER_TILE = 20
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
-    """Join ``rows``, whose keys may be skewed, to an aggregate with one row per key.
+    """Join ``rows``, whose keys may be skewed, to the result of an aggregation.
 
     Adaptive execution splits a skewed partition only if both sides of the join come straight from
     a shuffle. An aggregate on the join key does not, so it is shuffled once more here.
@@ -76,7 +76,7 @@ def _crowded_keys(
     per_strip = fraction * ROWS_PER_TILE
 
     def sampled(rows: DataFrame, is_left: bool) -> DataFrame:
-        labelled = rows.selectExpr(*keys, f"{owner or 0} AS owner", f"{is_left} AS is_left")
+        labelled = rows.selectExpr(*keys, f"{owner or 0} AS held_by", f"{is_left} AS is_left")
         return labelled.sample(fraction, seed=int(is_left))
 
     def strips(sampled_rows: str) -> str:
@@ -85,22 +85,22 @@ def _crowded_keys(
     return (
         sampled(left, True)
         .union(sampled(right, False))
-        .groupBy(*keys, "owner")
+        .groupBy(*keys, "held_by")
         .agg(F.expr("count_if(is_left) AS lefts"), F.expr("count_if(NOT is_left) AS rights"))
         .groupBy(*keys)
         .agg(
             F.expr("sum(lefts) AS all_lefts"),
             F.expr("sum(rights) AS all_rights"),
-            F.expr("max_by(struct(owner, lefts, rights), lefts + rights) AS top"),
+            F.expr("max_by(struct(held_by, lefts, rights), lefts + rights) AS top"),
         )
         .where(f"greatest(all_lefts, all_rights) > {per_strip}")
         .orderBy(F.expr("all_lefts + all_rights").desc())
         .limit(MAX_CROWDED_KEYS)
         .selectExpr(
             *keys,
-            "top.owner AS busiest_owner",
-            f"{strips('top.lefts')} AS left_owned",
-            f"{strips('top.rights')} AS right_owned",
+            "top.held_by AS busiest_owner",
+            f"{strips('top.lefts') if owner else 0} AS left_owned",
+            f"{strips('top.rights') if owner else 0} AS right_owned",
             f"{strips('all_lefts - top.lefts' if owner else 'all_lefts')} AS left_shared",
             f"{strips('all_rights - top.rights' if owner else 'all_rights')} AS right_shared",
         )
@@ -120,7 +120,7 @@ def _tiled(
 
     Shared strips count up from 0 and the busiest owner's strips down from -1.
     """
-    is_busiest: Column = F.expr(f"{owner} <=> busiest_owner" if owner else "false")
+    is_busiest = F.expr(f"{owner} <=> busiest_owner" if owner else "false")
     row_hash = F.xxhash64(*rows.columns)
     own_strip = F.when(is_busiest, -1 - F.pmod(row_hash, f"{side}_owned")).otherwise(
         F.pmod(row_hash, f"{side}_shared")

@@ -1,8 +1,4 @@
-"""The best rows of each group.
-
-Spark applies these limits before the shuffle as well as after it, so a group that holds most of
-the table sends only a few rows from each task.
-"""
+"""Ranking rows without sorting a whole group, or a whole table, in one task."""
 
 from __future__ import annotations
 
@@ -11,11 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roamlake.sources.scratch import materialize
+
+# monotonically_increasing_id keeps a row's number within its partition in this many low bits.
+_ROW_BITS = 33
+
 
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int
 ) -> DataFrame:
-    """The first ``count`` rows of each group in ``order``, numbered from 1 in ``place``."""
+    """The first ``count`` rows of each group in ``order``, numbered from 1 in ``place``.
+
+    Spark applies the limit before the shuffle as well as after it, so a group that holds most of
+    the table sends only a few rows from each task.
+    """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
@@ -25,3 +30,18 @@ def first_per_group(
 ) -> DataFrame:
     """The first row of each group in ``order``. Null keys form one group."""
     return top_per_group(rows, keys, order, 1).drop("place")
+
+
+def with_rank(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Number all rows from 1 in ``rank``. ``order`` must leave no ties."""
+    numbered = materialize(
+        rows.orderBy(*order)
+        .withColumn("rank", F.monotonically_increasing_id())
+        .withColumn("sorted_part", F.shiftright("rank", _ROW_BITS))
+    )
+    corrections, rows_before = [], 0
+    for part, count in sorted(numbered.groupBy("sorted_part").count().collect()):
+        corrections.append(f"{part}L, {rows_before + 1 - (part << _ROW_BITS)}L")
+        rows_before += count
+    correction = f"map({', '.join(corrections) or '0L, 0L'})[sorted_part]"
+    return numbered.withColumn("rank", F.expr(f"rank + {correction}")).drop("sorted_part")

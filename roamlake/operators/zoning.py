@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property, reduce
 
 import numpy as np
@@ -17,16 +18,15 @@ from roamlake.functions.geo import (
     rounded,
     unit_vector,
 )
+from roamlake.functions.kernels import NOISE, nearest_centres, unit_vectors
 from roamlake.operators.proximity import CELL, pairs_within, with_cell, with_cells_in_reach
-from roamlake.sources.scratch import materialize
+from roamlake.operators.ranking import first_per_group
+from roamlake.sources.scratch import materialize, materialize_and_measure
 
 # Beyond this, the generated method grows too long for the JVM to compile to machine code.
 MAX_INLINE_ZONES = 40
 MAX_BROADCAST_ZONES = 200_000
 
-# Differences on the unit sphere below this are floating-point noise, and count as ties.
-_NOISE = 1e-15
-_COMPARISONS_PER_BLOCK = 20_000
 _FIRST_REACH_KM = 0.25
 _REACH_GROWTH = 8
 
@@ -60,7 +60,16 @@ class ZoneIndex:
         distance = _at_precision(distance_km("lat", "lon", "centre.lat", "centre.lon"), digits)
         return zoned.select(*points.columns, "centre.zone_id", distance.alias("distance_km"))
 
-    def distances(self, points: DataFrame, max_km: float = LONGEST_DISTANCE_KM + 1) -> DataFrame:
+    def assign_where_known(self, rows: DataFrame) -> DataFrame:
+        """Add ``zone_id`` to rows whose position is valid or null. It is null for the latter."""
+        if self.is_small and not self._centres.num_rows:
+            return rows.selectExpr("*", "CAST(NULL AS BIGINT) AS zone_id")
+        known = "lat IS NOT NULL AND lon IS NOT NULL AS _known"
+        placed = rows.selectExpr("*", known).fillna(0.0, ["lat", "lon"])
+        blanked = {name: F.expr(f"if(_known, {name}, NULL)") for name in ("lat", "lon", "zone_id")}
+        return self.assign(placed).withColumns(blanked).drop("_known", "distance_km")
+
+    def distances(self, points: DataFrame, max_km: float) -> DataFrame:
         """One row per point and ``zone_id`` whose centre is under ``max_km`` away."""
         reach = with_cells_in_reach(self.table.select("zone_id", "lat", "lon"), max_km)
         reach = reach.withColumnsRenamed({"lat": "centre_lat", "lon": "centre_lon"})
@@ -83,13 +92,12 @@ class ZoneIndex:
 
     @cached_property
     def _vectors(self) -> np.ndarray:
-        lat, lon = (np.radians(self._centres[name].to_numpy()) for name in ("lat", "lon"))
-        return np.column_stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
+        return unit_vectors(self._centres["lat"].to_numpy(), self._centres["lon"].to_numpy())
 
     def _centre_inline(self, points: DataFrame, digits: int | None) -> DataFrame:
         """The nearest centre has the greatest dot product, which takes no trigonometry per zone."""
         cosines = [f"_x * {x!r}D + _y * {y!r}D + _z * {z!r}D" for x, y, z in self._vectors.tolist()]
-        tied_above = F.col("_best") - _NOISE
+        tied_above = F.col("_best") - NOISE
         if digits is not None:
             nearest_km = rounded(F.expr(f"{EARTH_RADIUS_KM}D * acos(least(1D, _best))"), digits)
             tied_below_km = nearest_km + 0.5 / 10**digits
@@ -109,41 +117,18 @@ class ZoneIndex:
         )
 
     def _centre_by_search(self, points: DataFrame, digits: int | None) -> DataFrame:
-        """Halve each batch of points until few centres can still be nearest to any in a block."""
+        """Each task searches the broadcast centres for whole batches of points at once."""
         context = points.sparkSession.sparkContext
         shared = context.broadcast((self._centres.to_pandas(), self._vectors))
-        step_km = 0.0 if digits is None else 0.1**digits
-
-        def first_nearest(block: np.ndarray, centres: np.ndarray) -> np.ndarray:
-            chords = np.sqrt(sum((block[:, [axis]] - centres[:, axis]) ** 2 for axis in range(3)))
-            if digits is None:
-                return (chords <= chords.min(axis=1, keepdims=True) + _NOISE).argmax(axis=1)
-            km = 2 * EARTH_RADIUS_KM * np.arcsin(np.minimum(1.0, chords / 2))
-            return np.floor(km * 10.0**digits + 0.5).argmin(axis=1)
+        step = _step_km(digits) / EARTH_RADIUS_KM
 
         @F.pandas_udf("zone_id BIGINT, lat DOUBLE, lon DOUBLE")
-        def nearest_centre(x: pd.Series, y: pd.Series, z: pd.Series) -> pd.DataFrame:
+        def nearest_centre(lat: pd.Series, lon: pd.Series) -> pd.DataFrame:
             centres, vectors = shared.value
-            batch = np.column_stack([x, y, z])
-            slots = np.zeros(len(batch), dtype=np.int64)
-            pending = [(np.flatnonzero(np.isfinite(x)), np.arange(len(vectors)))]
-            while pending:
-                members, near = pending.pop()
-                if not len(members):
-                    continue
-                block = batch[members]
-                low, high = block.min(axis=0), block.max(axis=0)
-                gaps = np.linalg.norm(vectors[near] - (low + high) / 2, axis=1)
-                slack = np.linalg.norm(high - low) + step_km / EARTH_RADIUS_KM + 4 * _NOISE
-                near = near[gaps <= gaps.min() + slack]
-                if len(members) == 1 or len(members) * len(near) <= _COMPARISONS_PER_BLOCK:
-                    slots[members] = near[first_nearest(block, vectors[near])]
-                else:
-                    ordered = members[np.argsort(block[:, np.argmax(high - low)])]
-                    pending += [(half, near) for half in np.array_split(ordered, 2)]
+            slots = nearest_centres(unit_vectors(lat.to_numpy(), lon.to_numpy()), vectors, step)
             return centres.take(slots).reset_index(drop=True)
 
-        return points.withColumn("centre", evaluated_once(nearest_centre(*unit_vector().values())))
+        return points.withColumn("centre", evaluated_once(nearest_centre("lat", "lon")))
 
     def _assign_by_join(self, points: DataFrame, digits: int | None) -> DataFrame:
         """Search ever wider around the distinct positions that have not found a centre yet."""
@@ -151,7 +136,6 @@ class ZoneIndex:
             raise ValueError(f"A stream can be assigned to at most {MAX_BROADCAST_ZONES} zones")
         centres = materialize(self.table.select("zone_id", "lat", "lon"))
         waiting = materialize(points.select("lat", "lon").distinct())
-        step_km = 0.0 if digits is None else 0.1**digits
         closest = F.struct(
             _at_precision(F.col("distance_km"), digits).alias("distance_km"),
             F.col("zone_id_right").alias("zone_id"),
@@ -159,19 +143,35 @@ class ZoneIndex:
         settled, reach_km = [], _FIRST_REACH_KM
         while True:
             found = materialize(
-                pairs_within(waiting, centres, reach_km + step_km)
+                pairs_within(waiting, centres, reach_km + _step_km(digits))
                 .groupBy(F.col("lat_left").alias("lat"), F.col("lon_left").alias("lon"))
                 .agg(F.min(closest).alias("closest"))
                 .where(F.col("closest.distance_km") < reach_km)
             )
             settled.append(found)
-            waiting = materialize(waiting.join(found, ["lat", "lon"], "left_anti"))
-            if reach_km > LONGEST_DISTANCE_KM or waiting.isEmpty():
+            unsettled = waiting.join(found, ["lat", "lon"], "left_anti")
+            waiting, left_over = materialize_and_measure(unsettled, "count(*)")
+            if not left_over or reach_km > LONGEST_DISTANCE_KM:
                 break
             reach_km *= _REACH_GROWTH
         zoned = points.join(reduce(DataFrame.union, settled), ["lat", "lon"])
         return zoned.select(*points.columns, "closest.zone_id", "closest.distance_km")
 
 
+def closest_per_key(
+    points: DataFrame, zones: ZoneIndex, key: str, then_by: Sequence[str]
+) -> DataFrame:
+    """Assign zones and keep, for each value of ``key``, the row that is closest to a centre.
+
+    Ties go to the lowest zone and then to the lowest ``then_by``, with nulls last.
+    """
+    order = [F.asc_nulls_last(name) for name in ("distance_km", "zone_id", *then_by)]
+    return first_per_group(zones.assign(points), [key], order)
+
+
+def _step_km(digits: int | None) -> float:
+    return 0.0 if digits is None else 0.1**digits
+
+
 def _at_precision(distance: Column, digits: int | None) -> Column:
     return distance if digits is None else rounded(distance, digits)

@@ -6,15 +6,21 @@ import datetime as dt
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roamlake.sources import files
+from roamlake.sources.publishing import interrupted_rewrites, no_rows
 from roamlake.sources.schemas import EVENT_SCHEMA, SchemaError, checked_event_schema
 
 LAKE_LAYOUT = ("date", "event_type")
 DEFAULT_DEPTH_DAYS = 27
 
 
+class UnfinishedRewriteError(RuntimeError):
+    """A merge or compaction of the lake is under way or was cut short, so rows may be absent."""
+
+
 def day_folder(path: str, day: dt.date) -> str:
     """The folder of one day in staging or in the lake."""
     return f"{path}/date={day.isoformat()}"
@@ -26,8 +32,13 @@ def folder_day(path: str) -> dt.date:
 
 
 def stored_days(spark: SparkSession, path: str) -> set[dt.date]:
-    """The days that have a folder below ``path``."""
-    return {folder_day(folder) for folder in files.matching(spark, f"{path}/date=*")}
+    """The days that have a folder below ``path``, which must be laid out by date."""
+    days = {folder_day(folder) for folder in files.matching(spark, f"{path}/date=*")}
+    if not days:
+        _require_folder(spark, path)
+        if files.any_data_file(spark, path):
+            raise SchemaError(f"The events in {path} are not laid out in folders by date")
+    return days
 
 
 def days_between(first: dt.date, last: dt.date) -> list[dt.date]:
@@ -61,21 +72,18 @@ def stored_event_schema(
 
 def read_events(spark: SparkSession, path: str, every_file: bool = False) -> DataFrame:
     """Read a lake, a staging folder or plain Parquet files of events."""
+    _require_folder(spark, path)
+    if interrupted_rewrites(spark, path):
+        raise UnfinishedRewriteError(f"{path} is half rewritten; run any lake job to complete it")
     schema = stored_event_schema(spark, [path], every_file)
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def read_days(spark: SparkSession, path: str, days: Iterable[dt.date]) -> DataFrame:
     """Read only the given days' folders, with every payload field. Absent days are skipped."""
-    present = stored_days(spark, path)
-    if not present:
-        if not files.exists(spark, path):
-            raise FileNotFoundError(f"There is no event folder at {path}")
-        if files.any_data_file(spark, path):
-            raise SchemaError(f"The events in {path} are not laid out in folders by date")
-    folders = [day_folder(path, day) for day in sorted(present.intersection(days))]
+    folders = [day_folder(path, day) for day in sorted(stored_days(spark, path).intersection(days))]
     if not folders:
-        return spark.createDataFrame([], EVENT_SCHEMA)
+        return no_rows(spark, EVENT_SCHEMA)
     schema = stored_event_schema(spark, folders, every_file=True)
     reader = spark.read.schema(schema).option("basePath", path)
     return reader.parquet(*folders).select(*schema.names)
@@ -88,9 +96,15 @@ def read_date_window(
     return read_days(spark, path, window_days(end_date, depth))
 
 
+def as_stored(events: DataFrame) -> DataFrame:
+    """Events as the lake gives them back: a folder name cannot tell an empty type from none."""
+    return events.withColumn("event_type", F.expr("nullif(event_type, '')"))
+
+
 def partitioned_writer(rows: DataFrame, layout: Sequence[str]) -> DataFrameWriter:
     """A writer that gives each folder few files, yet shares a huge folder among many tasks."""
-    return rows.hint("rebalance", *layout).write.partitionBy(*layout)
+    writer = rows.hint("rebalance", *layout).write.partitionBy(*layout)
+    return writer.option("partitionOverwriteMode", "static")
 
 
 def write_staging(events: DataFrame, path: str) -> None:
@@ -100,5 +114,9 @@ def write_staging(events: DataFrame, path: str) -> None:
 
 def write_event_lake(events: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write events, unchanged, in the lake's layout. ``mode`` applies to the whole lake."""
-    writer = partitioned_writer(events, LAKE_LAYOUT).option("partitionOverwriteMode", "static")
-    writer.mode(mode).parquet(path)
+    partitioned_writer(events, LAKE_LAYOUT).mode(mode).parquet(path)
+
+
+def _require_folder(spark: SparkSession, path: str) -> None:
+    if not files.exists(spark, path):
+        raise FileNotFoundError(f"There are no events at {path}")

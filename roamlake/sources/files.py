@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -25,24 +29,62 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
 def any_data_file(spark: SparkSession, path: str) -> str | None:
     """One data file at or below ``path``, found without listing the whole tree."""
     file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
     for status in file_system.listStatus(location):
-        child = status.getPath()
-        if child.getName().startswith(("_", ".")):
+        child = status.getPath().toString()
+        if child.rpartition("/")[2].startswith(("_", ".")):
             continue
-        found = child.toString() if status.isFile() else any_data_file(spark, child.toString())
+        found = child if status.isFile() else any_data_file(spark, child)
         if found:
             return found
     return None
 
 
-def content_summary(spark: SparkSession, path: str) -> tuple[int, int]:
-    """The number of files at or below ``path``, and their total size."""
+def content_summary(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """The number of files at or below ``path``, their total size, and when ``path`` changed."""
     file_system, location = _locate(spark, path)
     summary = file_system.getContentSummary(location)
-    return summary.getFileCount(), summary.getLength()
+    changed = file_system.getFileStatus(location).getModificationTime()
+    return summary.getFileCount(), summary.getLength(), changed
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder, unless it exists."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
 
 
 def mark(spark: SparkSession, path: str) -> None:
     """Create an empty marker file, and the folders above it."""
     file_system, location = _locate(spark, path)
     file_system.createNewFile(location)
+
+
+def change_mark(spark: SparkSession, path: str, new_path: str) -> None:
+    """Turn one marker file into another in a single step."""
+    file_system, location = _locate(spark, path)
+    if not file_system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}")
+
+
+def unique_path(parent: str, label: str) -> str:
+    """A path below ``parent`` that nothing else uses."""
+    return f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_folder(
+    spark: SparkSession, parent: str, label: str, keep_on_error: bool = False
+) -> Iterator[str]:
+    """Make a new folder below ``parent`` and remove that folder, and no other, afterwards."""
+    own_folder = unique_path(parent, label)
+    file_system, own_location = _locate(spark, own_folder)
+    file_system.mkdirs(own_location)
+    keep = keep_on_error
+    try:
+        yield own_folder
+        keep = False
+    finally:
+        if not keep:
+            file_system.delete(own_location, True)

@@ -3,43 +3,63 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from roamlake.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_open_space: ContextVar[str | None] = ContextVar("scratch_space", default=None)
+
 
-def _checkpoint_folder(spark: SparkSession) -> str:
-    """This application's folder below ``spark.checkpoint.dir``."""
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach. Only a local session may leave it unset."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if not shared and context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder all executors can reach")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="roamlake-"))
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if folder:
+        return folder
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder all executors can reach")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="roamlake-"))
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing else uses."""
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or _checkpoint_folder(spark)
-    return f"{shared.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    """A new path in the open scratch space, or else in the shared folder."""
+    return files.unique_path(_open_space.get() or shared_folder(spark), label)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a reliable checkpoint and cut their lineage."""
-    _checkpoint_folder(rows.sparkSession)
-    return rows.checkpoint()
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """Discard the intermediate results of a block at its end. Write its output inside it."""
+    with files.temporary_folder(spark, shared_folder(spark), "roamlake") as folder:
+        token = _open_space.set(folder)
+        try:
+            yield
+        finally:
+            _open_space.reset(token)
 
 
-def materialize_table(rows: DataFrame) -> DataFrame:
-    """Like ``materialize``, but as a Parquet table, whose true size Spark knows.
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once into a scratch table, which cuts their lineage.
 
-    A checkpoint inherits the size estimate of its plan. In a loop that joins a result with itself
-    those estimates multiply until planning stalls, so such loops write tables.
+    Unlike a checkpoint, a table is compressed, can be read column by column, and tells Spark its
+    true size when a join strategy is chosen. ``reader`` hands the result to another session.
     """
-    spark = rows.sparkSession
+    spark = reader or rows.sparkSession
     path = scratch_folder(spark, "table")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_and_measure(rows: DataFrame, aggregate: str) -> tuple[DataFrame, Any]:
+    """``materialize``, and the value of one SQL aggregate over the rows, in the same pass."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, F.expr(aggregate).alias("value")))
+    return stored, observation.get["value"]
