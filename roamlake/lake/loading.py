@@ -7,14 +7,12 @@ load can therefore stop anywhere: what it had not finished is simply written aga
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from collections.abc import Iterable
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from roamlake.session import side_by_side
 from roamlake.sources import files
 from roamlake.sources.events import (
     DEFAULT_DEPTH_DAYS,
@@ -28,15 +26,11 @@ from roamlake.sources.events import (
 )
 from roamlake.sources.publishing import finish_interrupted
 
-DAYS_AT_ONCE = 8
-
 _WRITE_OPTIONS = {
     "partitionOverwriteMode": "static",
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
 }
 
-T = TypeVar("T")
-
 
 def ingest_event_window(
     spark: SparkSession,
@@ -90,14 +84,14 @@ def load_days(
     def check(day: dt.date) -> StructType:
         return stored_event_schema(spark, [day_folder(staging_path, day)], every_file=True)
 
-    schemas = dict(zip(staged, _for_each_day(spark, check, staged)))
+    schemas = dict(zip(staged, side_by_side(spark, check, staged)))
 
     def copy(day: dt.date) -> None:
         rows = spark.read.schema(schemas[day]).parquet(day_folder(staging_path, day)).drop("date")
         writer = rows.write.options(**_WRITE_OPTIONS).partitionBy("event_type")
         writer.parquet(day_folder(lake_path, day), mode="overwrite")
 
-    _for_each_day(spark, copy, staged)
+    side_by_side(spark, copy, staged)
     return staged
 
 
@@ -107,12 +101,3 @@ def prepare_for_writing(spark: SparkSession, lake_path: str) -> None:
         raise ValueError(f"A stream writes {lake_path}; readers would not see other jobs' files")
     files.make_folder(spark, lake_path)
     finish_interrupted(spark, lake_path, LAKE_LAYOUT)
-
-
-def _for_each_day(
-    spark: SparkSession, action: Callable[[dt.date], T], days: Sequence[dt.date]
-) -> list[T]:
-    """Submit several days' jobs at a time, so that small days do not leave the cluster idle."""
-    with ThreadPoolExecutor(DAYS_AT_ONCE) as pool:
-        runs = [pool.submit(inheritable_thread_target(spark)(action), day) for day in days]
-        return [run.result() for run in runs]

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roamlake.functions.columns import row_count
 from roamlake.mobility.track import city_visits
 from roamlake.models.classifier import feature_vector
+from roamlake.session import side_by_side
 from roamlake.sources.scratch import materialize, materialize_and_measure
 
 FEATURES = {
@@ -38,10 +39,10 @@ def travel_profiles(track: DataFrame) -> DataFrame:
     )
 
 
-def segment_travellers(track: DataFrame, segments: int = 5, restarts: int = 3) -> DataFrame:
+def segment_travellers(track: DataFrame, segments: int = 5, restarts: int = 5) -> DataFrame:
     """``travel_profiles`` with a ``segment`` from k-means on the standardized features.
 
-    Equal profiles are clustered as one weighted point, and the best of several starts is kept.
+    About one start in ten ends in a poor local optimum, so the best of several is kept.
     """
     moments = ", ".join(f"avg({text}), stddev_pop({text})" for text in FEATURES.values())
     profiles, values = materialize_and_measure(travel_profiles(track), f"struct({moments})")
@@ -53,8 +54,11 @@ def segment_travellers(track: DataFrame, segments: int = 5, restarts: int = 3) -
             for (name, text), mean, spread in zip(FEATURES.items(), values[::2], values[1::2])
         }
     )
-    points = materialize(profiles.groupBy(*FEATURES).count().select(standardized, "count"))
-    kmeans = KMeans(k=segments, weightCol="count", predictionCol="segment", tol=0.01)
-    models = [kmeans.setSeed(seed).fit(points) for seed in range(restarts)]
+    points = profiles.select("*", standardized)
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=segments, predictionCol="segment", tol=0.01, seed=seed).fit(points)
+
+    models = side_by_side(track.sparkSession, fit, range(restarts))
     best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(profiles.select("*", standardized)).drop("features")
+    return best.transform(points).drop("features")

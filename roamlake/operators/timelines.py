@@ -30,25 +30,20 @@ class Timelines:
     def __init__(self, rows: DataFrame) -> None:
         self._rows = rows
         self._order = ", ".join(name for name in rows.columns if name != "user_id")
-        drawn = (
-            rows.sample(1 / ROWS_PER_SLICE, seed=1)
-            .selectExpr("user_id", f"struct({self._order}) AS cut")
-            .orderBy(F.rand(seed=2))
-            .limit(MAX_CUTS)
-            .toArrow()
+        drawn = rows.sample(1 / ROWS_PER_SLICE, seed=1).selectExpr(
+            "user_id", f"array(struct({self._order})) AS cuts"
         )
+        singles = drawn.orderBy(F.rand(seed=2)).limit(MAX_CUTS).toArrow()
         by_user = defaultdict(list)
-        for row in drawn.to_pylist():
-            by_user[row["user_id"]].append(row["cut"])
-        busy = {user_id: cuts for user_id, cuts in by_user.items() if len(cuts) > 1}
-        self._most_cuts = max(map(len, busy.values()), default=0)
+        for row in singles.to_pylist():
+            by_user[row["user_id"]] += row["cuts"]
+        busy = [{"user_id": user, "cuts": cuts} for user, cuts in by_user.items() if len(cuts) > 1]
+        self._most_cuts = max((len(row["cuts"]) for row in busy), default=0)
         self.cuts: DataFrame | None = None
         if busy:
-            lists = pa.array(busy.values(), pa.list_(drawn.schema.field("cut").type))
-            table = pa.table({"user_id": list(busy), "cuts": lists})
-            self.cuts = rows.sparkSession.createDataFrame(table).selectExpr(
-                "user_id", "sort_array(cuts) AS cuts"
-            )
+            table = pa.Table.from_pylist(busy, singles.schema)
+            unsorted = rows.sparkSession.createDataFrame(table, drawn.schema)
+            self.cuts = unsorted.withColumn("cuts", F.sort_array("cuts"))
 
     def distinct_rows(self) -> DataFrame:
         """Each row once, with its ``copies``, its ``slice`` and whether its user ``is_cut``."""

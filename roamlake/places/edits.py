@@ -1,4 +1,4 @@
-"""Applying a hand-edited file of changes, one ``id;city;lat;lng`` per line, to the zone table."""
+"""The stored zone table, and hand-edited changes to it: one ``id;city;lat;lng`` per line."""
 
 from __future__ import annotations
 
@@ -13,10 +13,16 @@ from roamlake.sources.zones import (
     CITY_FILE_COLUMNS,
     CITY_FILE_SEPARATOR,
     ZONE_SCHEMA,
+    read_zones,
     zone_timezones,
 )
 
 
+def load_zones(spark: SparkSession, cities_path: str, zones_path: str) -> None:
+    """Replace the stored zone table with the usable cities of a city file."""
+    write_mart(read_zones(spark, cities_path), zones_path)
+
+
 def parse_edit_lines(lines: DataFrame) -> DataFrame:
     """The numbered lines other than headers and blanks, parsed; a bad one has a ``reason``."""
     fields = F.transform(F.split("line", CITY_FILE_SEPARATOR), lambda field: F.trim(field))

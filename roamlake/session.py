@@ -1,9 +1,13 @@
-"""A Spark session with the settings the jobs are tuned for."""
+"""A Spark session with the settings the jobs are tuned for, and sharing it among threads."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULT_SETTINGS = {
@@ -17,6 +21,11 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+JOBS_AT_ONCE = 8
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 
 def build_session(
     app_name: str, master: str | None = None, settings: Mapping[str, str] | None = None
@@ -26,3 +35,15 @@ def build_session(
     if master:
         builder = builder.master(master)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def side_by_side(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Submit independent Spark jobs several at a time, so that small ones leave no cores idle."""
+    with ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
+        runs = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
+        return [run.result() for run in runs]

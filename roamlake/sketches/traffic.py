@@ -19,7 +19,7 @@ WATCHED_KEYS = {
     "reaction": ("message", "message_id"),
 }
 
-_SCAN_TASKS_PER_SKETCH = 64
+SCAN_TASKS_PER_SKETCH = 64
 
 
 def approx_distance_quantiles(
@@ -62,7 +62,7 @@ def approx_heavy_keys(events: DataFrame, min_share: float = 0.002) -> DataFrame:
     sketches = materialize(
         events.selectExpr(
             f"CASE event_type {cases} END AS key",
-            f"spark_partition_id() DIV {_SCAN_TASKS_PER_SKETCH} AS sketch_no",
+            f"spark_partition_id() DIV {SCAN_TASKS_PER_SKETCH} AS sketch_no",
         )
         .where("key.key_id IS NOT NULL")
         .groupBy("key.kind", "sketch_no")

@@ -1,0 +1 @@
+"""Tests of the library. All events that they build are made up."""

@@ -33,6 +33,11 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(_tuples(result.select(*columns or ["*"]).toArrow()), key=_sort_key)
 
 
+def whole_rows(events: DataFrame) -> list[tuple]:
+    """Nested rows in a form that can be sorted and compared."""
+    return rows_of(events.selectExpr(f"to_json(struct({', '.join(sorted(events.columns))}))"))
+
+
 def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """Equal as multisets, apart from floating-point noise."""
     actual, expected = sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)
