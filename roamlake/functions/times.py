@@ -35,9 +35,15 @@ def floor_time(time: str, unit: str) -> Column:
     return F.expr(f"{_ORIGIN} + CAST({time} - {_ORIGIN} AS INTERVAL {unit})")
 
 
-def time_slot(time: str, seconds: int, shift_seconds: int = 0) -> Column:
-    """Number of the slot of ``seconds`` that holds the time, after moving it by a shift."""
-    return F.expr(f"(CAST({time} - {_ORIGIN} AS BIGINT) + {shift_seconds}) DIV {seconds}")
+def time_slot(time: str, seconds: int) -> Column:
+    """Number of the slot of ``seconds`` that holds the time."""
+    return F.expr(f"CAST({time} - {_ORIGIN} AS BIGINT) DIV {seconds}")
+
+
+def recent_time_slots(time: str, seconds: int, look_back_seconds: int) -> Column:
+    """A generator of the slots that hold the time or one at most ``look_back_seconds`` before."""
+    first = time_slot(f"{time} - INTERVAL {look_back_seconds} SECONDS", seconds)
+    return F.explode(F.sequence(first, time_slot(time, seconds)))
 
 
 def seconds_between(start: str, end: str) -> Column:

@@ -33,7 +33,7 @@ def contact_communities(events: DataFrame, iterations: int = 10) -> DataFrame:
     labels = contacts.selectExpr("user_id", "user_id AS community_id").distinct()
 
     def heard(labels: DataFrame) -> DataFrame:
-        told = contacts.join(labels, "user_id")
+        told = lookup(contacts, labels, "user_id")
         return told.selectExpr("explode(targets) AS user_id", "community_id")
 
     for _ in range(iterations):

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roamlake.operators.joins import lookup
+from roamlake.operators.ranking import with_rank
 from roamlake.social.contacts import PAIR, mutual_contacts
 from roamlake.social.matching import MAX_KM, recommended_pairs
 from roamlake.sources.scratch import materialize
@@ -18,19 +19,20 @@ def recommendation_hops(events: DataFrame, max_hops: int = 4, max_km: float = MA
     if max_hops < 1:
         raise ValueError(f"The limit must be at least one hop, not {max_hops}")
     mutual = materialize(mutual_contacts(events).toDF(*PAIR))
-    nodes = mutual.groupBy("user_left").agg(F.expr("struct(count(*) AS degree, user_left AS id)"))
+    # Users are renumbered by their number of contacts, so the lower end of a search has fewer.
+    degrees = mutual.groupBy(F.col("user_left").alias("user_id")).count()
+    nodes = with_rank(degrees, ["count", "user_id"]).select("user_id", "rank")
 
-    def with_nodes(pairs: DataFrame, known: DataFrame) -> DataFrame:
-        for side in ("left", "right"):
-            key = f"user_{side}"
-            pairs = lookup(pairs, known.toDF(key, f"node_{side}"), key, "left")
+    def with_ends(pairs: DataFrame, numbering: DataFrame) -> DataFrame:
+        for user, end in zip(PAIR, _ENDS):
+            pairs = lookup(pairs, numbering.toDF(user, end), user, "left")
         return pairs
 
-    links = materialize(with_nodes(mutual, nodes).select("node_left", "node_right").toDF(*_ENDS))
-    by_text = nodes.withColumn("user_left", F.col("user_left").cast("string"))
+    links = materialize(with_ends(mutual, nodes).select(*_ENDS))
+    recommended = recommended_pairs(events, max_km)
     pairs = materialize(
-        with_nodes(recommended_pairs(events, max_km), by_text).selectExpr(
-            *PAIR, "least(node_left, node_right) AS near", "greatest(node_left, node_right) AS far"
+        with_ends(recommended, nodes.selectExpr("string(user_id)", "rank")).selectExpr(
+            *PAIR, "least(near, far) AS near", "greatest(near, far) AS far"
         )
     )
     # Where a user has no contacts, least and greatest both give the other one.
@@ -52,10 +54,13 @@ def _distances(ends: DataFrame, links: DataFrame, limit: int) -> DataFrame:
         ends.join(links, _ENDS, "left_anti")
         .join(links.toDF("near", "next"), "near")
         .selectExpr(
-            "struct(near, far) AS origin", "least(next, far) AS near", "greatest(next, far) AS far"
+            "near AS from_near",
+            "far AS from_far",
+            "least(next, far) AS near",
+            "greatest(next, far) AS far",
         )
     )
     onward = _distances(steps.select(*_ENDS).distinct(), links, limit - 1)
     return linked.union(
-        lookup(steps, onward, _ENDS).groupBy("origin.near", "origin.far").agg(F.min("hops") + 1)
+        lookup(steps, onward, _ENDS).groupBy("from_near", "from_far").agg(F.min("hops") + 1)
     )

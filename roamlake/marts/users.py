@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roamlake.functions.columns import row_count
@@ -13,6 +13,17 @@ from roamlake.operators.zoning import ZoneIndex
 USER_KEY = ["user_id"]
 
 
+def travel_count() -> Column:
+    """Aggregate over a sender's stays: their number. The first city and returns count."""
+    return row_count("travel_count")
+
+
+def travel_array(newest_first: bool = False) -> Column:
+    """Aggregate over a sender's stays: their cities in order. There is at most one per minute."""
+    stops = F.collect_list(F.struct("arrived_at", "city"))
+    return F.sort_array(stops, asc=not newest_first)["city"].alias("travel_array")
+
+
 def user_mart(
     events: DataFrame,
     zones: ZoneIndex,
@@ -21,18 +32,16 @@ def user_mart(
 ) -> DataFrame:
     """One row per sender with their current city, home city, itinerary and local time.
 
-    Home is the city of the latest stay of more than ``home_after_days``, or null. The itinerary
-    ``travel_array`` names one city per stay, returns included, and ``travel_count`` is its length.
+    Home is the city of the latest stay of more than ``home_after_days``, or null.
     """
     stays = zones.describe(city_visits(city_track(events, zones)), city="city", tz="tz")
-    itinerary = f"sort_array(collect_list(struct(arrived_at, city)), {not newest_first})"
     return (
         stays.groupBy("user_id")
         .agg(
             F.expr("max(struct(arrived_at, ended_at, city, tz)) AS latest"),
             F.expr(f"max_by(city, if(days > {home_after_days}, arrived_at, NULL)) AS home_city"),
-            row_count("travel_count"),
-            F.expr(f"{itinerary}.city AS travel_array"),
+            travel_count(),
+            travel_array(newest_first),
         )
         .select(
             "user_id",

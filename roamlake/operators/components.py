@@ -50,12 +50,15 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _star_centres(links: DataFrame, seed: int) -> DataFrame:
-    """The ``centres`` of the stars that each node is in: at most one for each merge."""
+    """The ``centres`` of the stars that each node is in: at most one for each merge.
+
+    The links are fully sorted so that a task that is run again builds the very same stars.
+    """
     merge = partial(merge_into_stars, links_per_merge=LINKS_PER_MERGE, seed=seed)
     return (
         links.selectExpr("stack(2, node, other, other, node) AS (node, other)")
         .hint("rebalance", "node")
-        .sortWithinPartitions("node")
+        .sortWithinPartitions("node", "other")
         .mapInArrow(merge, "node BIGINT, centre BIGINT")
         .groupBy("node")
         .agg(F.collect_set("centre").alias("centres"))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,14 +13,19 @@ MAX_STRIPS = 1024
 MAX_CROWDED_KEYS = 100_000
 SAMPLED_ROWS_PER_TILE = 20
 
+_SIDES = ("left", "right")
+
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
-    """Join ``rows``, whose keys may be skewed, to the result of an aggregation.
+    """Join ``rows``, whose keys may be skewed, to a table of those keys. Null matches null.
 
-    Adaptive execution splits a skewed partition only if both sides of the join come straight from
-    a shuffle. An aggregate on the join key does not, so it is shuffled once more here.
+    Adaptive execution splits a skewed partition only if the join has shuffles of its own, which a
+    plain join lacks next to an aggregation on the same key. A null-safe join always has them.
     """
-    return rows.join(table.hint("rebalance"), on, how)
+    keys = [on] if isinstance(on, str) else on
+    renamed = {key: f"_looked_up_{key}" for key in keys}
+    same_key = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
+    return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
 def attach_user_attributes(
@@ -45,14 +49,12 @@ def pair_up(
 
     Equal rows share a strip: reduce copies to one row before pairing.
     """
-    crowded = _crowded_keys(left, right, keys, owner)
+    strips = _strip_counts(left, right, keys, owner)
     join_keys = list(keys)
-    if crowded.num_rows:
-        spark = left.sparkSession
-        strips = F.broadcast(spark.createDataFrame(crowded))
+    if strips is not None:
         join_keys += ["left_strip", "right_strip"]
         # A stated count keeps Spark from merging tiles, which are small in bytes but not in work.
-        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         left = _tiled(left, strips, keys, owner, "left", "right").repartition(tasks, *join_keys)
         right = _tiled(right, strips, keys, owner, "right", "left").repartition(tasks, *join_keys)
     pairs = _suffixed(left, join_keys, "left").join(_suffixed(right, join_keys, "right"), join_keys)
@@ -65,49 +67,61 @@ def _suffixed(rows: DataFrame, keys: Sequence[str], side: str) -> DataFrame:
     return rows.toDF(*(name if name in keys else f"{name}_{side}" for name in rows.columns))
 
 
-def _crowded_keys(
+def _strip_counts(
     left: DataFrame, right: DataFrame, keys: Sequence[str], owner: str | None
-) -> pa.Table:
-    """How many strips each side of the most crowded keys needs, estimated from a sample.
+) -> DataFrame | None:
+    """The strips that each side needs, for up to ``MAX_CROWDED_KEYS``; None if no key is crowded.
 
-    This only places work. A key that is missed or misjudged is still joined in full.
+    They are estimated from a sample and only place work. A misjudged key is still joined in full.
     """
     fraction = min(1.0, SAMPLED_ROWS_PER_TILE / ROWS_PER_TILE)
     per_strip = fraction * ROWS_PER_TILE
 
-    def sampled(rows: DataFrame, is_left: bool) -> DataFrame:
-        labelled = rows.selectExpr(*keys, f"{owner or 0} AS held_by", f"{is_left} AS is_left")
-        return labelled.sample(fraction, seed=int(is_left))
+    def sampled(rows: DataFrame, is_left: int) -> DataFrame:
+        return rows.sample(fraction, seed=is_left).selectExpr(
+            *keys, f"{owner or 0} AS held_by", f"{is_left} AS lefts", f"{1 - is_left} AS rights"
+        )
 
     def strips(sampled_rows: str) -> str:
         return f"int(greatest(1, least({MAX_STRIPS}, ceil(({sampled_rows}) / {per_strip}D))))"
 
-    return (
-        sampled(left, True)
-        .union(sampled(right, False))
+    sample = sampled(left, 1).union(sampled(right, 0))
+    totals = [F.expr("sum(lefts) AS lefts"), F.expr("sum(rights) AS rights")]
+    crowded = _fixed(
+        sample.groupBy(*keys)
+        .agg(*totals)
+        .where(f"greatest(lefts, rights) > {per_strip}")
+        .orderBy(F.expr("lefts + rights").desc())
+    )
+    if crowded is None:
+        return None
+    if not owner:
+        return crowded.selectExpr(
+            *keys,
+            *(f"0 AS {side}_owned" for side in _SIDES),
+            *(f"{strips(f'{side}s')} AS {side}_shared" for side in _SIDES),
+        )
+    return _fixed(
+        sample.join(F.broadcast(crowded), list(keys), "left_semi")
         .groupBy(*keys, "held_by")
-        .agg(F.expr("count_if(is_left) AS lefts"), F.expr("count_if(NOT is_left) AS rights"))
+        .agg(*totals)
         .groupBy(*keys)
-        .agg(
-            F.expr("sum(lefts) AS all_lefts"),
-            F.expr("sum(rights) AS all_rights"),
-            F.expr("max_by(struct(held_by, lefts, rights), lefts + rights) AS top"),
-        )
-        .where(f"greatest(all_lefts, all_rights) > {per_strip}")
-        .orderBy(F.expr("all_lefts + all_rights").desc())
-        .limit(MAX_CROWDED_KEYS)
+        .agg(*totals, F.expr("max_by(struct(held_by, lefts, rights), lefts + rights) AS top"))
         .selectExpr(
             *keys,
             "top.held_by AS busiest_owner",
-            f"{strips('top.lefts') if owner else 0} AS left_owned",
-            f"{strips('top.rights') if owner else 0} AS right_owned",
-            f"{strips('all_lefts - top.lefts' if owner else 'all_lefts')} AS left_shared",
-            f"{strips('all_rights - top.rights' if owner else 'all_rights')} AS right_shared",
+            *(f"{strips(f'top.{side}s')} AS {side}_owned" for side in _SIDES),
+            *(f"{strips(f'{side}s - top.{side}s')} AS {side}_shared" for side in _SIDES),
         )
-        .toArrow()
     )
 
 
+def _fixed(per_key: DataFrame) -> DataFrame | None:
+    """Evaluate a table of crowded keys once, so that both sides of the join see the same one."""
+    table = per_key.limit(MAX_CROWDED_KEYS).toArrow()
+    return per_key.sparkSession.createDataFrame(table, per_key.schema) if table.num_rows else None
+
+
 def _tiled(
     rows: DataFrame,
     strips: DataFrame,
@@ -127,7 +141,7 @@ def _tiled(
     )
     first_met = F.when(is_busiest, 0).otherwise(-F.col(f"{other}_owned"))
     met_strips = F.sequence(first_met, F.col(f"{other}_shared") - 1)
-    return rows.join(strips, list(keys), "left").select(
+    return rows.join(F.broadcast(strips), list(keys), "left").select(
         *rows.columns,
         F.coalesce(own_strip.cast("int"), F.lit(0)).alias(f"{side}_strip"),
         F.explode(F.coalesce(met_strips, F.array(F.lit(0)))).alias(f"{other}_strip"),

@@ -1,13 +1,13 @@
 """Distance joins, as equi-joins on the cells of a grid that covers the whole globe.
 
-Rows of the grid are twice the reach high, and each is cut into as many columns as keep a cell
-twice the reach wide. Everything within reach of a point thus lies in two rows by two columns.
-Columns wrap around at the 180th meridian, and a row at a pole has just the two.
+Rows of the grid are four times the reach high, and each is cut into as many columns as keep a cell
+that wide. Everything within reach of a point thus lies in one to four cells, 2.25 on average.
+Columns wrap around at the 180th meridian, and a row at a pole is a single cell.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +18,7 @@ from roamlake.operators.joins import pair_up
 
 CELL = ("cell_row", "cell_column")
 
+_REACHES_PER_CELL = 4
 # Cells are made slightly too large, so that floating-point error cannot lose a pair.
 _DEGREES_PER_KM = 1.000001 / KM_PER_DEGREE
 
@@ -33,23 +34,16 @@ def with_distance_km(
 
 def with_cell(points: DataFrame, reach_km: float | str) -> DataFrame:
     """Add the cell that holds each point. The reach is a number or the name of a column."""
-    reach = _reach_degrees(reach_km)
-    in_rows = points.withColumn("cell_row", F.expr(f"floor(lat / (2 * {reach}))"))
-    columns = _columns_in_row(reach)
-    return in_rows.withColumn("grid_columns", evaluated_once(F.expr(columns))).selectExpr(
-        *in_rows.columns, "pmod(floor(lon / 360 * grid_columns), grid_columns) AS cell_column"
-    )
+    return _on_grid(points, reach_km, lambda coordinate, margin: f"floor({coordinate})")
 
 
 def with_cells_in_reach(points: DataFrame, reach_km: float | str) -> DataFrame:
-    """Repeat each point for the four cells that hold everything within its reach."""
-    reach = _reach_degrees(reach_km)
-    in_rows = points.withColumn("cell_row", F.expr(_nearest_two(f"lat / (2 * {reach})")))
-    return (
-        in_rows.withColumn("grid_columns", evaluated_once(F.expr(_columns_in_row(reach))))
-        .withColumn("cell_column", F.expr(_nearest_two("lon / 360 * grid_columns")))
-        .selectExpr(*in_rows.columns, "pmod(cell_column, grid_columns) AS cell_column")
-    )
+    """Repeat each point for every cell that can hold something within its reach."""
+
+    def both_ends(coordinate: str, margin: str) -> str:
+        return f"explode(sequence(floor({coordinate} - {margin}), floor({coordinate} + {margin})))"
+
+    return _on_grid(points, reach_km, both_ends)
 
 
 def pairs_within(
@@ -62,9 +56,9 @@ def pairs_within(
 ) -> DataFrame:
     """Pair the rows that agree in ``on`` and lie strictly under ``reach_km`` apart.
 
-    Both sides have valid ``lat`` and ``lon``; ``right`` is copied four times, so it should be the
-    smaller. The result has ``distance_km`` and the columns that ``pair_up`` gives. ``where`` is a
-    condition on those, tested before the distance. A reach column must be among ``on``.
+    Both sides have valid ``lat`` and ``lon``; ``right`` is copied to several cells, so it should be
+    the smaller. The result has ``distance_km`` and the columns that ``pair_up`` gives. ``where``
+    is a condition on those, tested before the distance. A reach column must be among ``on``.
     """
     candidates = pair_up(
         with_cell(left, reach_km), with_cells_in_reach(right, reach_km), [*on, *CELL], owner
@@ -84,13 +78,20 @@ def _reach_degrees(reach_km: float | str) -> str:
     return f"(double({reach_km}) * {_DEGREES_PER_KM!r}D)"
 
 
-def _columns_in_row(reach: str) -> str:
-    """Columns in ``cell_row``, from the longitude that the reach spans at its poleward edge."""
-    edge = f"least(90D, 2 * {reach} * greatest(-cell_row, cell_row + 1))"
+def _on_grid(
+    points: DataFrame, reach_km: float | str, index: Callable[[str, str], str]
+) -> DataFrame:
+    """Add cells. ``index`` turns a coordinate and the reach, both counted in cells, into them."""
+    reach = _reach_degrees(reach_km)
+    height, margin = f"({_REACHES_PER_CELL} * {reach})", f"{1 / _REACHES_PER_CELL}D"
+    # The longitude that the reach spans is greatest at the row's poleward edge.
+    edge = f"least(90D, {height} * greatest(-cell_row, cell_row + 1))"
     span = f"asin(least(1D, sin(radians(least(90D, {reach}))) / cos(radians({edge}))))"
-    return f"greatest(2L, floor(pi() / {span}))"
-
-
-def _nearest_two(coordinate: str) -> str:
-    lower = f"floor({coordinate} - 0.5D)"
-    return f"explode(array({lower}, {lower} + 1))"
+    columns = f"greatest(1L, floor(2 * pi() / ({_REACHES_PER_CELL} * {span})))"
+    column = index("lon / 360 * grid_columns", f"if(grid_columns = 1, 0D, {margin})")
+    return (
+        points.selectExpr("*", f"{index(f'lat / {height}', margin)} AS cell_row")
+        .withColumn("grid_columns", evaluated_once(F.expr(columns)))
+        .selectExpr("*", f"{column} AS cell_column")
+        .selectExpr(*points.columns, "cell_row", "pmod(cell_column, grid_columns) AS cell_column")
+    )

@@ -54,7 +54,7 @@ def update_user_mart(
     events, delivery, zones = _inputs(spark, lake_path, delivery_path, cities_path)
     stored = _published(spark, mart_path)
     sender = F.col("event.message_from").alias("sender_id")
-    senders = delivery.select(sender).distinct()
+    senders = delivery.select(sender).dropna().distinct()
     their_events = lookup(events.select("*", sender), senders, "sender_id", "left_semi")
     fresh = user_mart(their_events, zones, home_after_days, newest_first)
     return _upsert(stored, fresh, USER_KEY, mart_path)

@@ -6,19 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roamlake.operators.events import with_calendar_periods
-from roamlake.operators.joins import pair_up
+from roamlake.operators.ranking import with_rank
 from roamlake.operators.zoning import ZoneIndex
 from roamlake.places.activity import zoned_senders
-from roamlake.sources.scratch import materialize
+from roamlake.sources.publishing import read_for_update, read_stored, replace_rows
 
-# 2**14 registers: at most 8 KB per stored sketch, with a standard error of 0.8%.
+# 2**14 registers: at most 16 KB per sketch, with a standard error of 0.8%.
 HLL_LOG_REGISTERS = 14
 # 2**15 kept hashes: at most 512 KB per sketch, with a standard error of 0.55%.
 THETA_LOG_ENTRIES = 15
 
 
 def daily_sender_sketches(events: DataFrame, zones: ZoneIndex) -> DataFrame:
-    """One HyperLogLog ``sketch`` of the senders per zone and date. Later ones may be appended."""
+    """One HyperLogLog ``sketch`` of the senders per zone and date."""
     sketch = F.hll_sketch_agg("sender_id", HLL_LOG_REGISTERS).alias("sketch")
     return zoned_senders(events, zones).groupBy("zone_id", "date").agg(sketch)
 
@@ -34,9 +34,18 @@ def users_by_period(sketches: DataFrame) -> DataFrame:
     )
 
 
-def approx_zone_users(events: DataFrame, zones: ZoneIndex) -> DataFrame:
-    """Store the daily sketches and answer every day, week and month from them."""
-    return users_by_period(materialize(daily_sender_sketches(events, zones)))
+def approx_zone_users(events: DataFrame, zones: ZoneIndex, sketch_path: str) -> DataFrame:
+    """Store the sketches of the events' days, and answer all stored days, weeks and months.
+
+    New sketches are merged into those already stored, so each run needs only the new events, and
+    events that come late or twice do no harm.
+    """
+    spark = events.sparkSession
+    fresh = daily_sender_sketches(events, zones)
+    both = fresh.union(read_for_update(spark, sketch_path, fresh.schema))
+    merged = both.groupBy("zone_id", "date").agg(F.hll_union_agg("sketch").alias("sketch"))
+    replace_rows(merged, sketch_path)
+    return users_by_period(read_stored(spark, sketch_path, fresh.schema))
 
 
 def audience_sketches(events: DataFrame, zones: ZoneIndex) -> DataFrame:
@@ -49,23 +58,24 @@ def audience_overlaps(sketches: DataFrame) -> DataFrame:
     """Estimate, for each two zones, the senders in either and in both from the sketches alone."""
     either = f"theta_sketch_estimate(theta_union(sketch_left, sketch_right, {THETA_LOG_ENTRIES}))"
     both = "theta_sketch_estimate(theta_intersection(sketch_left, sketch_right))"
-    # The result has a row for every two zones. Each pair meets exactly once, under the bits that
-    # its ids share before the first one in which they differ.
-    keyed = sketches.select("zone_id", F.expr("explode(sequence(0, 63)) AS bit")).withColumn(
-        "shared_bits", F.expr("shiftrightunsigned(shiftrightunsigned(zone_id, bit), 1)")
+    ranks = with_rank(sketches.select("zone_id"), ["zone_id"])
+    ranked = sketches.join(ranks, "zone_id")
+    pairs = (
+        ranks.where("rank > 1")
+        .selectExpr("rank AS rank_right", "explode(sequence(1, rank - 1)) AS rank_left")
+        .join(ranked.toDF("zone_a", "sketch_left", "rank_left"), "rank_left")
+        .join(ranked.toDF("zone_b", "sketch_right", "rank_right"), "rank_right")
     )
-    is_set = F.expr("bit_get(zone_id, bit) = 1")
-    pairs = pair_up(keyed.where(~is_set), keyed.where(is_set), ["bit", "shared_bits"])
-    for side in ("left", "right"):
-        pairs = pairs.join(sketches.toDF(f"zone_id_{side}", f"sketch_{side}"), f"zone_id_{side}")
     return pairs.selectExpr(
-        "least(zone_id_left, zone_id_right) AS zone_a",
-        "greatest(zone_id_left, zone_id_right) AS zone_b",
-        f"{either} AS either_users",
-        f"least({either}, {both}) AS both_users",
+        "zone_a", "zone_b", f"{either} AS either_users", f"least({either}, {both}) AS both_users"
     )
 
 
-def approx_zone_overlap(events: DataFrame, zones: ZoneIndex) -> DataFrame:
-    """Store one sketch per zone and answer every pair of zones from them."""
-    return audience_overlaps(materialize(audience_sketches(events, zones)))
+def approx_zone_overlap(events: DataFrame, zones: ZoneIndex, sketch_path: str) -> DataFrame:
+    """Merge the events into the stored sketch of each zone, and answer every pair from those."""
+    spark = events.sparkSession
+    fresh = audience_sketches(events, zones)
+    both = fresh.union(read_for_update(spark, sketch_path, fresh.schema))
+    merged = F.theta_union_agg("sketch", THETA_LOG_ENTRIES).alias("sketch")
+    replace_rows(both.groupBy("zone_id").agg(merged), sketch_path)
+    return audience_overlaps(read_stored(spark, sketch_path, fresh.schema))

@@ -5,17 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roamlake.sketches import audiences, similarity, traffic
+from roamlake.sources.scratch import scratch_folder
 from roamlake.tables import events_and_zones, load_events
 
 
 def approx_zone_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct senders per zone and day, week or month."""
-    return audiences.approx_zone_users(*events_and_zones(spark, tables_dir))
+    events, zones = events_and_zones(spark, tables_dir)
+    return audiences.approx_zone_users(events, zones, scratch_folder(spark, "sketches"))
 
 
 def approx_zone_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The senders that each two zones have in common."""
-    return audiences.approx_zone_overlap(*events_and_zones(spark, tables_dir))
+    events, zones = events_and_zones(spark, tables_dir)
+    return audiences.approx_zone_overlap(events, zones, scratch_folder(spark, "sketches"))
 
 
 def approx_distance_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roamlake.functions.times import time_slot
+from roamlake.functions.times import recent_time_slots, time_slot
 from roamlake.operators.events import last_positions, sightings
 from roamlake.operators.neighbours import nearest_neighbours
 from roamlake.operators.proximity import pairs_within
@@ -21,9 +21,11 @@ def nearest_users(events: DataFrame, count: int = 5) -> DataFrame:
 def user_encounters(events: DataFrame, max_km: float = 0.1, max_minutes: int = 10) -> DataFrame:
     """The pairs of senders who wrote from the same spot at about the same time."""
     points = materialize(sightings(events).distinct())
-    slot = time_slot("event_time", 60 * max(1, max_minutes))
-    earlier = points.withColumn("slot", slot)
-    later = points.withColumn("slot", F.explode(F.array(slot - 1, slot)))
+    slot_seconds = 2 * 60 * max(1, max_minutes)
+    earlier = points.withColumn("slot", time_slot("event_time", slot_seconds))
+    later = points.withColumn(
+        "slot", recent_time_slots("event_time", slot_seconds, 60 * max_minutes)
+    )
     in_time = (
         "event_time_right BETWEEN event_time_left"
         f" AND event_time_left + INTERVAL {max_minutes} MINUTES"

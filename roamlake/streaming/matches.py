@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamlake.functions.payload import payload_fields
-from roamlake.functions.times import time_slot
+from roamlake.functions.times import recent_time_slots, time_slot
 from roamlake.operators.events import dated_subscription_positions, timed
 from roamlake.operators.joins import pair_up
 from roamlake.operators.proximity import with_distance_km
@@ -39,7 +39,8 @@ def stream_reaction_matches(
     A stream-stream join would keep all reactions to a viral message in one state partition. Here
     the recent rows are carried from batch to batch, and a crowded message is joined in tiles.
     """
-    slot = time_slot("event_time", 3600 * max_hours)
+    own_slot = time_slot("event_time", 3600 * max_hours)
+    slots_in_reach = recent_time_slots("event_time", 3600 * max_hours, 3600 * max_hours)
     in_time = (
         f"event_time_right BETWEEN event_time_left AND event_time_left + INTERVAL {max_hours} HOURS"
     )
@@ -52,10 +53,8 @@ def stream_reaction_matches(
             "xxhash64(_metadata.file_name, _metadata.row_index) AS copy_id",
         )
         recent = arrived.union(feed.carried_over(spark, batch_id, arrived.schema))
-        messages = recent.where("event_type = 'message'").withColumn("slot", slot)
-        reactions = recent.where("event_type = 'reaction'").withColumn(
-            "slot", F.explode(F.array(slot - 1, slot))
-        )
+        messages = recent.where("event_type = 'message'").withColumn("slot", own_slot)
+        reactions = recent.where("event_type = 'reaction'").withColumn("slot", slots_in_reach)
         matches = (
             pair_up(messages, reactions, ["message_id", "slot"])
             .where(f"{batch_id} IN (batch_id_left, batch_id_right) AND {in_time}")

@@ -56,17 +56,19 @@ def test_zone_overlap(spark, tables):
         assert abs(both - len(set(audience[one]) & set(audience[other]))) <= allowed
 
 
-def test_audiences_far_larger_than_their_sketches(spark):
+def test_large_audiences_from_overlapping_deliveries(spark, tmp_path):
     events = generated_messages(
         spark, 600_000, "if(id < 300000, id, id - 100000)", "if(id < 300000, 150D, 116D)"
     )
-    zones = zone_index(spark)
-    [(_, _, either, both)] = rows_of(audiences.approx_zone_overlap(events, zones))
+    zones, daily = zone_index(spark), f"{tmp_path}/daily"
+    for part in ("event.message_id < 400000", "event.message_id > 100000"):
+        overlap = audiences.approx_zone_overlap(events.where(part), zones, f"{tmp_path}/whole")
+        users = audiences.approx_zone_users(events.where(part), zones, daily)
+    [(_, _, either, both)] = rows_of(overlap)
     assert (either, both) == pytest.approx((500_000, 100_000), abs=15_000)
-    sketches = audiences.daily_sender_sketches(events, zones)
-    assert sketches.agg(F.max(F.length("sketch"))).first()[0] < 20_000
-    weekly = audiences.users_by_period(sketches).where("period = 'week'")
-    assert [users for (users,) in rows_of(weekly, "users")] == pytest.approx([300_000] * 2, rel=0.05)
+    weekly = rows_of(users.where("period = 'week'"), "users")
+    assert weekly == [(pytest.approx(300_000, rel=0.05),)] * 2
+    assert spark.read.parquet(daily).agg(F.max(F.length("sketch"))).first()[0] < 20_000
 
 
 def test_distance_quantiles(spark, tables):
