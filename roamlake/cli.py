@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import argparse
-import dataclasses
 import datetime as dt
 import inspect
 from collections.abc import Callable, Sequence
@@ -14,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from roamlake.graph import groups, influence, neighbourhoods, paths
 from roamlake.lake import compaction, loading, merging, quality
 from roamlake.marts import zones as zone_marts
-from roamlake.mobility import journeys, lingering, points, track
+from roamlake.mobility import habits, journeys, lingering, points, track
 from roamlake.models import channels as channel_model
 from roamlake.models import churn, forecast, new_contacts, next_city, segments, spoofing
 from roamlake.operators import events as views
@@ -23,8 +22,8 @@ from roamlake.places import activity, centres, coverage, edits
 from roamlake.plans import publish, updates
 from roamlake.session import build_session
 from roamlake.sketches import audiences, similarity, traffic
-from roamlake.social import channels, contacts, matching, nearby
-from roamlake.sources.events import read_events
+from roamlake.social import channels, contacts, matching, nearby, ties
+from roamlake.sources.events import DEFAULT_DEPTH_DAYS, read_date_window, read_events
 from roamlake.sources.publishing import write_mart
 from roamlake.sources.scratch import scratch_space
 from roamlake.sources.zones import read_edit_lines, read_zones
@@ -90,6 +89,8 @@ REPORTS = (
     points.impossible_travel,
     points.fill_missing_positions,
     lingering.stay_points,
+    habits.user_commutes,
+    habits.roaming_radius,
     coverage.nearest_zone,
     coverage.zone_distances,
     coverage.zone_distance_rings,
@@ -116,6 +117,9 @@ REPORTS = (
     matching.recommendation_backtest,
     nearby.nearest_users,
     nearby.user_encounters,
+    ties.reply_times,
+    ties.contact_distances,
+    ties.contact_triangles,
     groups.contact_components,
     groups.contact_communities,
     groups.infer_home_city,
@@ -137,21 +141,37 @@ REPORTS = (
 )
 
 
-def _zones(spark: SparkSession, path: str) -> ZoneIndex:
-    return ZoneIndex(read_zones(spark, path))
+def _zones(spark: SparkSession, cities_path: str) -> ZoneIndex:
+    return ZoneIndex(read_zones(spark, cities_path))
 
 
-def _track(spark: SparkSession, events_path: str, cities_path: str) -> DataFrame:
-    return track.city_track(read_events(spark, events_path), _zones(spark, cities_path))
+def _new_zones(spark: SparkSession, new_cities_path: str) -> ZoneIndex:
+    return _zones(spark, new_cities_path)
 
 
-# Parameters that stand for tables: how each is read, and from which options.
-_INPUTS = {
-    "events": (read_events, ["events_path"]),
-    "zones": (_zones, ["cities_path"]),
-    "new_zones": (_zones, ["new_cities_path"]),
-    "track": (_track, ["events_path", "cities_path"]),
-    "lines": (read_edit_lines, ["edits_path"]),
+def _events(
+    spark: SparkSession,
+    events_path: str,
+    end_date: dt.date | None = None,
+    depth: int = DEFAULT_DEPTH_DAYS,
+) -> DataFrame:
+    if end_date:
+        return read_date_window(spark, events_path, end_date, depth)
+    return read_events(spark, events_path)
+
+
+def _lines(spark: SparkSession, edits_path: str) -> DataFrame:
+    return read_edit_lines(spark, edits_path)
+
+
+# Parameters that are not options themselves, but are made by a function from further parameters.
+_MADE_BY = {
+    "events": _events,
+    "zones": _zones,
+    "new_zones": _new_zones,
+    "track": track.city_track,
+    "lines": _lines,
+    "feed": EventFeed,
 }
 _OPTION_TYPES = {
     "str": {"type": str},
@@ -184,20 +204,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a parsed command, and print what a job has to tell."""
-    given = vars(options)
-    arguments = {}
-    for name in inspect.signature(options.function).parameters:
-        if name == "spark":
-            arguments[name] = spark
-        elif name == "feed":
-            arguments[name] = EventFeed(*(given[f.name] for f in dataclasses.fields(EventFeed)))
-        elif name in _INPUTS:
-            read, path_options = _INPUTS[name]
-            arguments[name] = read(spark, *(given[option] for option in path_options))
-        elif name in given:
-            arguments[name] = given[name]
     with scratch_space(spark):
-        result = options.function(**arguments)
+        result = _call(options.function, {**vars(options), "spark": spark})
         if options.function in REPORTS:
             write_mart(result, options.output)
         elif isinstance(result, DataFrame):
@@ -217,10 +225,8 @@ def _options(function: Callable[..., Any]) -> dict[str, dict[str, Any]]:
     options = {}
     for name, parameter in inspect.signature(function).parameters.items():
         settings = _OPTION_TYPES.get(parameter.annotation.removesuffix(" | None"))
-        if name == "feed":
-            options.update(_options(EventFeed))
-        elif name in _INPUTS:
-            options.update(dict.fromkeys(_INPUTS[name][1], {"required": True}))
+        if name in _MADE_BY:
+            options.update(_options(_MADE_BY[name]))
         elif settings and parameter.default is parameter.empty:
             options[name] = {**settings, "required": True}
         elif settings:
@@ -228,5 +234,14 @@ def _options(function: Callable[..., Any]) -> dict[str, dict[str, Any]]:
     return options
 
 
+def _call(function: Callable[..., Any], given: dict[str, Any]) -> Any:
+    arguments = {
+        name: _call(_MADE_BY[name], given) if name in _MADE_BY else given[name]
+        for name in inspect.signature(function).parameters
+        if name in _MADE_BY or name in given
+    }
+    return function(**arguments)
+
+
 def _dashed(name: str) -> str:
     return name.replace("_", "-")

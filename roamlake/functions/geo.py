@@ -34,7 +34,7 @@ def unit_chord(km: float) -> float:
 
 
 def rounded(distance: Column, digits: int) -> Column:
-    """Half-up rounding of a non-negative double, without the decimal detour of ``round``."""
+    """Half-up rounding of a non-negative double, without Spark's detour through decimals."""
     scale = 10.0**digits
     return F.floor(distance * scale + 0.5) / scale
 

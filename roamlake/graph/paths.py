@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roamlake.operators.joins import lookup
+from roamlake.operators.joins import lookup, lookup_both_users
 from roamlake.operators.ranking import with_rank
 from roamlake.social.contacts import PAIR, mutual_contacts
 from roamlake.social.matching import MAX_KM, recommended_pairs
@@ -22,17 +22,13 @@ def recommendation_hops(events: DataFrame, max_hops: int = 4, max_km: float = MA
     # Users are renumbered by their number of contacts, so the lower end of a search has fewer.
     degrees = mutual.groupBy(F.col("user_left").alias("user_id")).count()
     nodes = with_rank(degrees, ["count", "user_id"]).select("user_id", "rank")
-
-    def with_ends(pairs: DataFrame, numbering: DataFrame) -> DataFrame:
-        for user, end in zip(PAIR, _ENDS):
-            pairs = lookup(pairs, numbering.toDF(user, end), user, "left")
-        return pairs
-
-    links = materialize(with_ends(mutual, nodes).select(*_ENDS))
-    recommended = recommended_pairs(events, max_km)
+    links = materialize(
+        lookup_both_users(mutual, nodes).selectExpr("rank_left AS near", "rank_right AS far")
+    )
+    subscribers = nodes.selectExpr("string(user_id)", "rank")
     pairs = materialize(
-        with_ends(recommended, nodes.selectExpr("string(user_id)", "rank")).selectExpr(
-            *PAIR, "least(near, far) AS near", "greatest(near, far) AS far"
+        lookup_both_users(recommended_pairs(events, max_km), subscribers, "left").selectExpr(
+            *PAIR, "least(rank_left, rank_right) AS near", "greatest(rank_left, rank_right) AS far"
         )
     )
     # Where a user has no contacts, least and greatest both give the other one.

@@ -12,5 +12,7 @@ SELECT
 FROM (SELECT DISTINCT month, week, zone_id FROM zoned_events)
 JOIN zone_weekly_activity w USING (week, zone_id)
 JOIN zone_monthly_activity m USING (month, zone_id)
-LEFT JOIN (SELECT DISTINCT week, zone_id, week_user FROM zone_registrations) USING (week, zone_id)
-LEFT JOIN (SELECT DISTINCT month, zone_id, month_user FROM zone_registrations) USING (month, zone_id)
+LEFT JOIN (SELECT DISTINCT week, zone_id, week_user FROM zone_registrations)
+    USING (week, zone_id)
+LEFT JOIN (SELECT DISTINCT month, zone_id, month_user FROM zone_registrations)
+    USING (month, zone_id)

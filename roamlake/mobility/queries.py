@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roamlake.mobility import journeys, lingering, points, track
+from roamlake.mobility import habits, journeys, lingering, points, track
 from roamlake.operators import events as views
 from roamlake.tables import events_and_zones, load_events
 
@@ -104,3 +104,13 @@ def fill_missing_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stay_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The spots where senders lingered."""
     return lingering.stay_points(load_events(spark, tables_dir))
+
+
+def user_commutes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each sender's daytime spot is from their night-time spot."""
+    return habits.user_commutes(*events_and_zones(spark, tables_dir))
+
+
+def roaming_radius(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How widely each sender roams."""
+    return habits.roaming_radius(load_events(spark, tables_dir))

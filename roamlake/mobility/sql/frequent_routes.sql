@@ -5,7 +5,8 @@ FROM (
     FROM (
         SELECT
             user_id,
-            zone_id || '>' || lead(zone_id) OVER onward || '>' || lead(zone_id, 2) OVER onward AS three,
+            zone_id || '>' || lead(zone_id) OVER onward || '>' || lead(zone_id, 2) OVER onward
+                AS three,
             lead(zone_id, 3) OVER onward AS fourth
         FROM city_stays
         WINDOW onward AS (PARTITION BY user_id ORDER BY stay_no)

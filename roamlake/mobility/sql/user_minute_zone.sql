@@ -4,7 +4,8 @@ FROM (
     SELECT
         user_id,
         seen_at,
-        min({'distance_km': round(km_between(p, z), 2), 'zone_id': zone_id, 'city': city}) AS closest,
+        min({'distance_km': round(km_between(p, z), 2), 'zone_id': zone_id, 'city': city})
+            AS closest,
         count(DISTINCT (p.lat, p.lon)) AS positions
     FROM message_positions p
     CROSS JOIN zones z

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from roamlake.functions.columns import row_count
 from roamlake.models.classifier import probability, train_classifier
 from roamlake.operators.events import dated_subscription_positions
-from roamlake.operators.joins import lookup
+from roamlake.operators.joins import lookup_both_users
 from roamlake.operators.overlap import with_shared_count
 from roamlake.social.contacts import PAIR, both_ways, first_messages
 from roamlake.social.matching import MAX_KM, channel_matches
@@ -56,8 +56,5 @@ def _recommended_at(matched: DataFrame, contacts: DataFrame, as_of: dt.date) ->
     known = both_ways(contacts.where(was_in_touch).select(*PAIR), "owner", "item")
     degrees = known.groupBy("owner").agg(row_count("contacts"))
     pairs = matched.where((F.col("matched_on") < as_of) & ~was_in_touch)
-    pairs = with_shared_count(pairs, known, "common_contacts")
-    for side in ("left", "right"):
-        key = f"user_{side}"
-        pairs = lookup(pairs, degrees.toDF(key, f"contacts_{side}"), key, "left")
+    pairs = lookup_both_users(with_shared_count(pairs, known, "common_contacts"), degrees, "left")
     return pairs.fillna(0, ["contacts_left", "contacts_right"])

@@ -28,6 +28,17 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "i
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def lookup_both_users(pairs: DataFrame, per_user: DataFrame, how: str = "inner") -> DataFrame:
+    """Look up ``user_left`` and ``user_right`` in a table whose first column is the user.
+
+    Its other columns are added twice, with the suffixes ``_left`` and ``_right``.
+    """
+    for side in _SIDES:
+        named = per_user.toDF(*(f"{name}_{side}" for name in ("user", *per_user.columns[1:])))
+        pairs = lookup(pairs, named, f"user_{side}", how)
+    return pairs
+
+
 def attach_user_attributes(
     base: DataFrame, attributes: Sequence[DataFrame], on: str = "user_id"
 ) -> DataFrame:

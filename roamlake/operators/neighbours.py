@@ -16,7 +16,6 @@ from roamlake.operators.ranking import top_per_group
 from roamlake.sources.scratch import materialize, materialize_and_measure
 
 _SPOT = ["lat", "lon"]
-_METRE_KM = 0.001
 
 # Searches are grouped by reach, in steps of this factor, and each group has a grid of its own.
 _REACH_STEP = 4
@@ -75,12 +74,14 @@ def _with_bounds(users: DataFrame, count: int) -> DataFrame:
         )
         for side in sides
     ]
+    # Everything up to half a metre beyond the rounded bound may tie with it.
+    bound_km = (whole_metres(F.sort_array(F.array(*distances))[count - 1]) + 0.501) / 1000
     reach = f"pow({_REACH_STEP}, floor(log({_REACH_STEP}, bound_km * 1.000001D)) + 1)"
     return (
         users.withColumn("curve", z_order())
         .repartitionByRange("curve", "user_id")
         .withColumn("stretch", F.spark_partition_id())
         .withColumns(sides)
-        .withColumn("bound_km", F.sort_array(F.array(*distances))[count - 1] + _METRE_KM)
+        .withColumn("bound_km", bound_km)
         .selectExpr(*users.columns, "bound_km", f"{reach} AS reach_km")
     )

@@ -6,7 +6,9 @@ WITH parsed AS (
         field[2] AS city,
         plain_decimal(field[3]) AS lat,
         plain_decimal(field[4]) AS lon
-    FROM (SELECT line_no, [trim(part, ' ') FOR part IN split(line, ';')] AS field FROM city_edit_lines)
+    FROM (
+        SELECT line_no, [trim(part, ' ') FOR part IN split(line, ';')] AS field FROM city_edit_lines
+    )
     WHERE len(field) = 4 AND regexp_full_match(field[1], '\d{1,18}') AND field[2] <> ''
 ),
 edits AS (

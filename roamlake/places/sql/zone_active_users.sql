@@ -1,6 +1,8 @@
 -- Distinct senders per zone in the 1, 7 and 27 days up to each date.
 WITH active AS (
-    SELECT DISTINCT zone_id, date AS active_on, sender_id FROM zoned_events WHERE sender_id IS NOT NULL
+    SELECT DISTINCT zone_id, date AS active_on, sender_id
+    FROM zoned_events
+    WHERE sender_id IS NOT NULL
 )
 SELECT
     zone_id,

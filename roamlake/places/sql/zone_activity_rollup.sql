@@ -1,6 +1,7 @@
 -- Distinct events and senders by week, by month and overall, per zone and across zones.
 SELECT
-    CASE WHEN week IS NOT NULL THEN 'week' WHEN month IS NOT NULL THEN 'month' ELSE 'all' END AS period,
+    CASE WHEN week IS NOT NULL THEN 'week' WHEN month IS NOT NULL THEN 'month' ELSE 'all' END
+        AS period,
     coalesce(week, month) AS period_start,
     zone_id,
     count(*) FILTER (event_type = 'message') AS messages,

@@ -2,7 +2,8 @@
 SELECT
     zone_id,
     month,
-    row_number() OVER (PARTITION BY zone_id, month ORDER BY subscribers DESC, channel_id)::INTEGER AS place,
+    row_number() OVER (PARTITION BY zone_id, month ORDER BY subscribers DESC, channel_id)::INTEGER
+        AS place,
     channel_id,
     subscribers,
     subscribers / everywhere AS local_share

@@ -1,4 +1,8 @@
-"""Publishing the marts in full from the lake and the city file."""
+"""Publishing the marts in full from the lake and the city file.
+
+Every job takes an optional ``suspects_path``, the stored result of ``detect_spoofed_accounts``,
+and then leaves out the events of the accounts that it marks.
+"""
 
 from __future__ import annotations
 
@@ -14,6 +18,7 @@ from roamlake.marts.friends import friend_mart
 from roamlake.marts.users import user_mart
 from roamlake.marts.zones import zone_mart
 from roamlake.mobility.track import HOME_AFTER_DAYS
+from roamlake.models.spoofing import without_suspects
 from roamlake.operators.zoning import ZoneIndex
 from roamlake.social.matching import MAX_KM
 from roamlake.sources import files
@@ -39,10 +44,11 @@ def publish_user_mart(
     output_path: str,
     home_after_days: int = HOME_AFTER_DAYS,
     newest_first: bool = False,
+    suspects_path: str | None = None,
 ) -> None:
     """Replace the user mart: each sender's current city, home, itinerary and local time."""
     build = partial(user_mart, home_after_days=home_after_days, newest_first=newest_first)
-    _publish(build, *_inputs(spark, events_path, cities_path), output_path)
+    _publish(build, *mart_inputs(spark, events_path, cities_path, suspects_path), output_path)
 
 
 def publish_zone_mart(
@@ -52,6 +58,7 @@ def publish_zone_mart(
     output_path: str,
     one_per_message_id: bool = False,
     registrations_by_zone: bool = True,
+    suspects_path: str | None = None,
 ) -> None:
     """Replace the zone mart: events and new users per zone, by week and by month."""
     build = partial(
@@ -59,7 +66,7 @@ def publish_zone_mart(
         one_per_message_id=one_per_message_id,
         registrations_by_zone=registrations_by_zone,
     )
-    _publish(build, *_inputs(spark, events_path, cities_path), output_path)
+    _publish(build, *mart_inputs(spark, events_path, cities_path, suspects_path), output_path)
 
 
 def publish_friend_mart(
@@ -73,6 +80,7 @@ def publish_friend_mart(
     located_contacts_only: bool = False,
     one_per_payload: bool = False,
     localize: bool = True,
+    suspects_path: str | None = None,
 ) -> None:
     """Replace the friend mart: nearby subscribers of a channel who never wrote to each other."""
     build = partial(
@@ -84,7 +92,7 @@ def publish_friend_mart(
         one_per_payload=one_per_payload,
         localize=localize,
     )
-    _publish(build, *_inputs(spark, events_path, cities_path), output_path)
+    _publish(build, *mart_inputs(spark, events_path, cities_path, suspects_path), output_path)
 
 
 def refresh_marts(
@@ -93,6 +101,7 @@ def refresh_marts(
     cities_path: str,
     output_dir: str,
     run_date: dt.date | None = None,
+    suspects_path: str | None = None,
     on_published: Callable[[str], None] | None = None,
 ) -> list[str]:
     """Rebuild the user, zone and friend marts in that order, and return the ones built.
@@ -102,8 +111,9 @@ def refresh_marts(
     """
     run_date = run_date or dt.datetime.now(dt.timezone.utc).date()
     builders = (user_mart, zone_mart, partial(friend_mart, run_date=run_date))
-    events, zones = _inputs(spark, lake_path, cities_path)
-    inputs = [(path, files.content_summary(spark, path)) for path in (lake_path, cities_path)]
+    events, zones = mart_inputs(spark, lake_path, cities_path, suspects_path)
+    paths = filter(None, (lake_path, cities_path, suspects_path))
+    inputs = [(path, files.content_summary(spark, path)) for path in paths]
     progress = _progress_folder(spark, output_dir, repr((run_date, inputs)))
     built = []
     for name, build in zip(CONTROL_TOTALS, builders):
@@ -126,10 +136,11 @@ def staging_to_marts(
     end_date: dt.date,
     depth: int = DEFAULT_DEPTH_DAYS,
     run_date: dt.date | None = None,
+    suspects_path: str | None = None,
 ) -> list[str]:
     """Load the window's new days into the lake, then refresh all three marts from that lake."""
     ingest_new_days(spark, staging_path, lake_path, end_date, depth)
-    return refresh_marts(spark, lake_path, cities_path, output_dir, run_date)
+    return refresh_marts(spark, lake_path, cities_path, output_dir, run_date, suspects_path)
 
 
 def mart_totals(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -146,8 +157,18 @@ def mart_totals(spark: SparkSession, output_dir: str) -> DataFrame:
     return reduce(DataFrame.union, totals)
 
 
-def _inputs(spark: SparkSession, events_path: str, cities_path: str) -> tuple[DataFrame, ZoneIndex]:
-    return read_events(spark, events_path), ZoneIndex(read_zones(spark, cities_path))
+def mart_inputs(
+    spark: SparkSession, events_path: str, cities_path: str, suspects_path: str | None
+) -> tuple[DataFrame, ZoneIndex]:
+    """The events that count, and the zones."""
+    zones = ZoneIndex(read_zones(spark, cities_path))
+    return counted_events(spark, events_path, suspects_path), zones
+
+
+def counted_events(spark: SparkSession, events_path: str, suspects_path: str | None) -> DataFrame:
+    """The events at a path, apart from those of suspect accounts if a list of them is given."""
+    events = read_events(spark, events_path)
+    return without_suspects(events, spark.read.parquet(suspects_path)) if suspects_path else events
 
 
 def _publish(build: MartBuilder, events: DataFrame, zones: ZoneIndex, path: str) -> None:

@@ -2,6 +2,7 @@
 
 The lake holds everything that the mart was built from. It may or may not hold the delivery yet,
 as repeated rows change no mart; for the same reason, any update can be run again after a stop.
+Options must be the ones that the mart was published with.
 """
 
 from __future__ import annotations
@@ -29,13 +30,13 @@ from roamlake.operators.changes import differences, upserted
 from roamlake.operators.events import distinct_activity, subscription_positions
 from roamlake.operators.joins import lookup
 from roamlake.operators.zoning import ZoneIndex
-from roamlake.social.contacts import PAIR, uncontacted_pairs
+from roamlake.plans.publish import counted_events, mart_inputs
+from roamlake.social.contacts import PAIR, in_pair_order, uncontacted_pairs
 from roamlake.social.matching import MAX_KM, channel_matches, closest_match, zoned_subscriptions
 from roamlake.sources import files
-from roamlake.sources.events import as_stored, days_between, read_events
+from roamlake.sources.events import as_stored, days_between
 from roamlake.sources.publishing import finish_interrupted, write_mart
 from roamlake.sources.scratch import materialize, materialize_and_measure
-from roamlake.sources.zones import read_zones
 
 
 def update_user_mart(
@@ -46,12 +47,13 @@ def update_user_mart(
     mart_path: str,
     home_after_days: int = HOME_AFTER_DAYS,
     newest_first: bool = False,
+    suspects_path: str | None = None,
 ) -> DataFrame:
     """Work out anew, from their whole history, the senders who occur in the delivery.
 
     Returns the ``change``, inserted or updated, of each ``user_id`` whose row is different now.
     """
-    events, delivery, zones = _inputs(spark, lake_path, delivery_path, cities_path)
+    events, delivery, zones = _inputs(spark, lake_path, delivery_path, cities_path, suspects_path)
     stored = _published(spark, mart_path)
     sender = F.col("event.message_from").alias("sender_id")
     senders = delivery.select(sender).dropna().distinct()
@@ -61,7 +63,12 @@ def update_user_mart(
 
 
 def update_zone_mart(
-    spark: SparkSession, lake_path: str, delivery_path: str, cities_path: str, mart_path: str
+    spark: SparkSession,
+    lake_path: str,
+    delivery_path: str,
+    cities_path: str,
+    mart_path: str,
+    suspects_path: str | None = None,
 ) -> DataFrame:
     """Recount the weeks and months that the delivery falls in, and move registrations.
 
@@ -69,7 +76,7 @@ def update_zone_mart(
     senders, since a late event can take one away from any later week. Returns the ``change``,
     inserted or updated, of each key whose row is different now.
     """
-    events, delivery, zones = _inputs(spark, lake_path, delivery_path, cities_path)
+    events, delivery, zones = _inputs(spark, lake_path, delivery_path, cities_path, suspects_path)
     stored = _published(spark, mart_path)
     days = delivered_days(delivery)
     periods = {"week": {_week_of(day) for day in days}, "month": {_month_of(day) for day in days}}
@@ -103,22 +110,22 @@ def update_friend_mart(
     changes_path: str,
     max_km: float = MAX_KM,
     run_date: dt.date | None = None,
+    suspects_path: str | None = None,
 ) -> None:
     """Publish the added, updated and withdrawn recommendations, and apply them to the mart.
 
     Only the delivery's subscribers are matched again. A run that finds nothing to change keeps
     the changes already published, so a restart cannot wipe them out.
     """
-    events, delivery, zones = _inputs(spark, lake_path, delivery_path, cities_path)
+    events, delivery, zones = _inputs(spark, lake_path, delivery_path, cities_path, suspects_path)
     stored = _published(spark, mart_path)
     subscribers = subscription_positions(delivery).select("subscriber").distinct()
     positions = materialize(zoned_subscriptions(events, zones))
     theirs = materialize(lookup(positions, subscribers, "subscriber", "left_semi"))
-    matches = channel_matches(positions, theirs, max_km, where="true").selectExpr(
-        "least(user_left, user_right) AS user_left",
-        "greatest(user_left, user_right) AS user_right",
+    matches = channel_matches(positions, theirs, max_km, where="true").select(
+        *in_pair_order("user_left", "user_right"),
         "distance_km",
-        "if(user_left < user_right, zone_id_left, zone_id_right) AS zone_id",
+        F.expr("if(user_left < user_right, zone_id_left, zone_id_right) AS zone_id"),
     )
     rematched = materialize(closest_match(matches, PAIR).drop("closest_km"))
     pairs = uncontacted_pairs(upserted(stored.select(*PAIR, "zone_id"), rematched, PAIR), events)
@@ -141,12 +148,16 @@ def update_friend_mart(
 
 
 def _inputs(
-    spark: SparkSession, lake_path: str, delivery_path: str, cities_path: str
+    spark: SparkSession,
+    lake_path: str,
+    delivery_path: str,
+    cities_path: str,
+    suspects_path: str | None,
 ) -> tuple[DataFrame, DataFrame, ZoneIndex]:
     """All events including the delivery, the delivery alone, and the zones."""
-    delivery = as_stored(read_events(spark, delivery_path))
-    events = read_events(spark, lake_path).unionByName(delivery, allowMissingColumns=True)
-    return events, delivery, ZoneIndex(read_zones(spark, cities_path))
+    lake, zones = mart_inputs(spark, lake_path, cities_path, suspects_path)
+    delivery = as_stored(counted_events(spark, delivery_path, suspects_path))
+    return lake.unionByName(delivery, allowMissingColumns=True), delivery, zones
 
 
 def _published(spark: SparkSession, mart_path: str) -> DataFrame:

@@ -13,6 +13,12 @@ from roamlake.sources.scratch import materialize
 PAIR = ["user_left", "user_right"]
 
 
+def in_pair_order(one: str, other: str) -> list[Column]:
+    """The lower of two ids as ``user_left`` and the higher as ``user_right``."""
+    both = f"{one}, {other}"
+    return [F.expr(f"least({both}) AS user_left"), F.expr(f"greatest({both}) AS user_right")]
+
+
 def direct_messages(events: DataFrame, *extra: Column | str) -> DataFrame:
     """``sender_id`` and ``recipient_id`` of the messages that name both, wherever and whenever."""
     return events.where(
@@ -27,10 +33,7 @@ def conversations(events: DataFrame) -> DataFrame:
     """
     return (
         direct_messages(events, "date", valid_position().eqNullSafe(True).alias("located"))
-        .groupBy(
-            F.expr("least(sender_id, recipient_id) AS user_left"),
-            F.expr("greatest(sender_id, recipient_id) AS user_right"),
-        )
+        .groupBy(*in_pair_order("sender_id", "recipient_id"))
         .agg(
             F.expr("min(date) AS first_date"),
             F.expr("max(date) AS last_date"),
@@ -42,10 +45,9 @@ def conversations(events: DataFrame) -> DataFrame:
 
 def first_messages(events: DataFrame) -> DataFrame:
     """Each pair's ``first_date``, with the ids as subscribers have them: text, in text order."""
-    texts = "string(sender_id), string(recipient_id)"
     return (
         direct_messages(events, "date")
-        .groupBy(F.expr(f"least({texts}) AS user_left"), F.expr(f"greatest({texts}) AS user_right"))
+        .groupBy(*in_pair_order("string(sender_id)", "string(recipient_id)"))
         .agg(F.expr("min(date) AS first_date"))
     )
 

@@ -9,7 +9,7 @@ from roamlake.functions.times import recent_time_slots, time_slot
 from roamlake.operators.events import last_positions, sightings
 from roamlake.operators.neighbours import nearest_neighbours
 from roamlake.operators.proximity import pairs_within
-from roamlake.social.contacts import PAIR, conversations
+from roamlake.social.contacts import PAIR, conversations, in_pair_order
 from roamlake.sources.scratch import materialize
 
 
@@ -32,10 +32,7 @@ def user_encounters(events: DataFrame, max_km: float = 0.1, max_minutes: int = 1
     )
     met = (
         pairs_within(earlier, later, max_km, on=["slot"], owner="user_id", where=in_time)
-        .groupBy(
-            F.expr("least(user_id_left, user_id_right) AS user_left"),
-            F.expr("greatest(user_id_left, user_id_right) AS user_right"),
-        )
+        .groupBy(*in_pair_order("user_id_left", "user_id_right"))
         .agg(
             F.expr("min(event_time_left) AS first_met"),
             F.expr("max(event_time_left) AS last_met"),

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roamlake.social import channels, contacts, matching, nearby
+from roamlake.social import channels, contacts, matching, nearby, ties
 from roamlake.tables import events_and_zones, load_events
 
 BACKTEST_CUTOFF = dt.date(2022, 4, 25)
@@ -70,3 +70,18 @@ def nearest_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 def user_encounters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Users who were at the same spot at the same time."""
     return nearby.user_encounters(load_events(spark, tables_dir))
+
+
+def reply_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often and how quickly each user answers."""
+    return ties.reply_times(load_events(spark, tables_dir))
+
+
+def contact_distances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far apart the users who write to each other are."""
+    return ties.contact_distances(load_events(spark, tables_dir))
+
+
+def contact_triangles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How close-knit each user's contacts are."""
+    return ties.contact_triangles(load_events(spark, tables_dir))

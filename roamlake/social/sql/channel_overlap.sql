@@ -2,7 +2,8 @@
 WITH sized AS (SELECT *, count(*) OVER (PARTITION BY channel_id) AS size FROM channel_members)
 SELECT
     channel_id,
-    row_number() OVER (PARTITION BY channel_id ORDER BY jaccard DESC, other_channel)::INTEGER AS place,
+    row_number() OVER (PARTITION BY channel_id ORDER BY jaccard DESC, other_channel)::INTEGER
+        AS place,
     other_channel,
     shared_users,
     jaccard

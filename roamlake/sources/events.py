@@ -33,11 +33,10 @@ def folder_day(path: str) -> dt.date:
 
 def stored_days(spark: SparkSession, path: str) -> set[dt.date]:
     """The days that have a folder below ``path``, which must be laid out by date."""
+    _require_readable(spark, path)
     days = {folder_day(folder) for folder in files.matching(spark, f"{path}/date=*")}
-    if not days:
-        _require_folder(spark, path)
-        if files.any_data_file(spark, path):
-            raise SchemaError(f"The events in {path} are not laid out in folders by date")
+    if not days and files.any_data_file(spark, path):
+        raise SchemaError(f"The events in {path} are not laid out in folders by date")
     return days
 
 
@@ -72,9 +71,7 @@ def stored_event_schema(
 
 def read_events(spark: SparkSession, path: str, every_file: bool = False) -> DataFrame:
     """Read a lake, a staging folder or plain Parquet files of events."""
-    _require_folder(spark, path)
-    if interrupted_rewrites(spark, path):
-        raise UnfinishedRewriteError(f"{path} is half rewritten; run any lake job to complete it")
+    _require_readable(spark, path)
     schema = stored_event_schema(spark, [path], every_file)
     return spark.read.schema(schema).parquet(path).select(*schema.names)
 
@@ -117,6 +114,8 @@ def write_event_lake(events: DataFrame, path: str, mode: str = "errorifexists")
     partitioned_writer(events, LAKE_LAYOUT).mode(mode).parquet(path)
 
 
-def _require_folder(spark: SparkSession, path: str) -> None:
+def _require_readable(spark: SparkSession, path: str) -> None:
     if not files.exists(spark, path):
         raise FileNotFoundError(f"There are no events at {path}")
+    if interrupted_rewrites(spark, path):
+        raise UnfinishedRewriteError(f"{path} is half rewritten; run the stopped job again")

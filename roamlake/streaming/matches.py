@@ -12,7 +12,7 @@ from roamlake.functions.times import recent_time_slots, time_slot
 from roamlake.operators.events import dated_subscription_positions, timed
 from roamlake.operators.joins import pair_up
 from roamlake.operators.proximity import with_distance_km
-from roamlake.social.contacts import PAIR, first_messages
+from roamlake.social.contacts import PAIR, first_messages, in_pair_order
 from roamlake.social.matching import MAX_KM, channel_matches, friend_rule_payload
 from roamlake.sources.publishing import read_for_update, replace_rows
 from roamlake.sources.scratch import materialize
@@ -90,15 +90,15 @@ def stream_friend_suggestions(
     def handle(batch: DataFrame, batch_id: int) -> None:
         arrived = materialize(dated_subscription_positions(batch))
         everyone = feed.remember("subscriptions", arrived, batch_id)
-        written = first_messages(batch).withColumnRenamed("first_date", "withdrawn_on")
-        contacts = feed.remember("contacts", written, batch_id)
-        matches = channel_matches(everyone, arrived, max_km, where="true").selectExpr(
-            "least(user_left, user_right) AS user_left",
-            "greatest(user_left, user_right) AS user_right",
-            "greatest(date_left, date_right) AS suggested_on",
+        written = materialize(first_messages(batch).toDF(*PAIR, "withdrawn_on"))
+        matches = materialize(
+            channel_matches(everyone, arrived, max_km, where="true")
+            .groupBy(*in_pair_order("user_left", "user_right"))
+            .agg(F.expr("min(greatest(date_left, date_right)) AS suggested_on"))
         )
+        ever_written = feed.remember("contacts", written, batch_id).join(matches, PAIR, "left_semi")
         suggestions = (
-            matches.unionByName(contacts, allowMissingColumns=True)
+            matches.unionByName(written.union(ever_written), allowMissingColumns=True)
             .union(read_for_update(spark, table_path, SUGGESTION_SCHEMA))
             .groupBy(*PAIR)
             .agg(*(F.min(name).alias(name) for name in ("suggested_on", "withdrawn_on")))

@@ -15,7 +15,8 @@ FROM (
             sender_id AS user_id,
             event_time,
             zone_id,
-            event_time - lag(event_time) OVER (PARTITION BY sender_id ORDER BY event_time) AS silence
+            event_time - lag(event_time) OVER (PARTITION BY sender_id ORDER BY event_time)
+                AS silence
         FROM zoned_events
         WHERE sender_id IS NOT NULL AND event_time::DATE BETWEEN date - 3 AND date + 1
     )

@@ -42,6 +42,9 @@ def test_a_job_a_mart_a_report_and_a_stream(spark, tmp_path, capsys):
     run(spark, f"city-stays {inputs} --home-after-days 1 --output {output}")
     assert rows_of(spark.read.parquet(output), "stay_no", "is_home") == [(1, True), (2, False)]
 
+    run(spark, f"city-stays {inputs} --end-date 2022-05-03 --depth 2 --output {output}")
+    assert rows_of(spark.read.parquet(output), "stay_no", "zone_id") == [(1, 2)]
+
     feed = f"--staging-path {staging} --checkpoint-path {tmp_path}/checkpoint"
     run(spark, f"stream-current-city {feed} {cities} --table-path {tmp_path}/now")
     assert rows_of(spark.read.parquet(f"{tmp_path}/now"), "act_city") == [("Perth",)]

@@ -49,6 +49,8 @@ QUERIES = [
     mobility.user_travel_distance,
     mobility.impossible_travel,
     mobility.fill_missing_positions,
+    mobility.user_commutes,
+    mobility.roaming_radius,
     places.nearest_zone,
     places.zone_distances,
     places.zone_distance_rings,
@@ -74,6 +76,9 @@ QUERIES = [
     social.recommendation_backtest,
     social.nearest_users,
     social.user_encounters,
+    social.reply_times,
+    social.contact_distances,
+    social.contact_triangles,
     graph.recommendation_hops,
     sketches.approx_similar_subscribers,
 ]

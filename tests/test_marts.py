@@ -91,7 +91,7 @@ def test_registrations_fan_out_over_zones_only_on_request(spark):
 def test_friends_lie_strictly_within_the_limit_and_sort_as_text(spark):
     events = [subscription(9, 1), subscription(10, 1, "03-01", north_of(SYDNEY, 0.999))]
     events += [subscription(1, 2), subscription(2, 2, "05-02", north_of(SYDNEY, 1.001))]
-    events += [subscription(3, 3, "05-02", (0, 179.999)), subscription(4, 3, "05-02", (0, -179.999))]
+    events += [subscription(n, 3, "05-02", (0, lon)) for n, lon in [(3, 179.999), (4, -179.999)]]
     columns = ("user_left", "user_right")
     assert built(spark, friend_mart, events, *columns) == [("10", "9"), ("3", "4")]
     assert built(spark, friend_mart, events, *columns, max_km=0.5) == [("3", "4")]

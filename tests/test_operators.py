@@ -126,8 +126,8 @@ def test_a_timeline_is_sliced_even_if_all_its_rows_have_one_time(spark, monkeypa
     rows = spark.range(30_000).selectExpr("1L AS user_id", "0 AS time", "id")
     sliced = timelines.Timelines(rows)
     assert max(rows_of(sliced.distinct_rows().groupBy("slice").count(), "count"))[0] < 300
-    found = rows_of(sliced.looking_back("if(id IN (5, 20000), id, NULL)"), "id", "earliest", "latest")
-    assert found == [
+    found = sliced.looking_back("if(id IN (5, 20000), id, NULL)")
+    assert rows_of(found, "id", "earliest", "latest") == [
         (n, None, None) if n <= 5 else (n, 5, 5 if n <= 20_000 else 20_000) for n in range(30_000)
     ]
 
@@ -138,8 +138,8 @@ def test_overlapping_pairs_with_a_huge_item_and_a_huge_owner(spark, min_shared):
     for owner in range(1, 90):
         items[owner] = {0, *chance.sample(range(60), chance.randrange(9))}
     items[0] = set(range(60))
-    members = [(owner, item) for owner, own in items.items() for item in own]
-    pairs = overlapping_pairs(frame(spark, members, "owner INT, item INT"), min_shared, F.sum("item"))
+    rows = [(owner, item) for owner, own in items.items() for item in own]
+    pairs = overlapping_pairs(frame(spark, rows, "owner INT, item INT"), min_shared, F.sum("item"))
     assert rows_of(pairs) == [
         (one, other, len(items[one]), len(items[other]), len(shared), sum(shared))
         for one, other in itertools.combinations(sorted(items), 2)

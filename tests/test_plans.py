@@ -19,6 +19,7 @@ from tests.building import (
     data_files,
     day,
     event_frame,
+    frame,
     message,
     stage,
     subscription,
@@ -142,3 +143,15 @@ def test_the_whole_path_ignores_rows_outside_the_window_and_can_be_repeated(spar
         lake_files.append(data_files(paths[2]))
         assert rows_of(publish.mart_totals(spark, paths[3]), "row_count") == [(1,)] * 3
     assert lake_files[0] == lake_files[1]
+
+
+def test_suspects_stay_out_of_a_mart_and_of_its_updates(spark, tmp_path):
+    mart, suspects = f"{tmp_path}/mart", f"{tmp_path}/suspects"
+    cities = write_city_text(tmp_path / "cities.csv")
+    verdicts = frame(spark, [(1, False), (2, True)], "user_id BIGINT, is_suspect BOOLEAN")
+    verdicts.write.parquet(suspects)
+    lake = stage(tmp_path / "events", [message(1), message(2)])
+    publish.publish_user_mart(spark, lake, cities, mart, suspects_path=suspects)
+    delivery = stage(tmp_path / "delivery", [message(2, "05-03"), message(3)])
+    updates.update_user_mart(spark, lake, delivery, cities, mart, suspects_path=suspects)
+    assert rows_of(spark.read.parquet(mart), "user_id") == [(1,), (3,)]

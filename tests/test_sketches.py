@@ -91,8 +91,10 @@ def test_heavy_keys(spark, tables):
         tables,
         with_definitions(
             "SELECT kind, id, count(*), (sum(count(*)) OVER (PARTITION BY kind))::BIGINT FROM ("
-            " SELECT 'sender', sender_id FROM typed_events WHERE event_type = 'message' UNION ALL"
-            " SELECT 'message', message_id FROM typed_events WHERE event_type = 'reaction' UNION ALL"
+            " SELECT 'sender', sender_id FROM typed_events WHERE event_type = 'message'"
+            " UNION ALL"
+            " SELECT 'message', message_id FROM typed_events WHERE event_type = 'reaction'"
+            " UNION ALL"
             " SELECT 'channel', channel_id FROM typed_events WHERE event_type = 'subscription'"
             ") keys(kind, id) WHERE id IS NOT NULL GROUP BY kind, id"
         ),
