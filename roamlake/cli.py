@@ -23,6 +23,7 @@ from roamlake.plans import publish, updates
 from roamlake.session import build_session
 from roamlake.sketches import audiences, similarity, traffic
 from roamlake.social import channels, contacts, matching, nearby, ties
+from roamlake.sources import files
 from roamlake.sources.events import DEFAULT_DEPTH_DAYS, read_date_window, read_events
 from roamlake.sources.publishing import write_mart
 from roamlake.sources.scratch import scratch_space
@@ -204,6 +205,10 @@ def build_parser() -> argparse.ArgumentParser:
 
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a parsed command, and print what a job has to tell."""
+    if options.function in REPORTS:
+        for name, value in vars(options).items():
+            if name.endswith("_path"):
+                files.require_apart(spark, value, options.output)
     with scratch_space(spark):
         result = _call(options.function, {**vars(options), "spark": spark})
         if options.function in REPORTS:

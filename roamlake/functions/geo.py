@@ -44,12 +44,12 @@ def whole_metres(km: Column) -> Column:
     return F.floor(km * 1000.0 + 0.5)
 
 
-def unit_vector(lat: str = "lat", lon: str = "lon", prefix: str = "") -> dict[str, Column]:
+def unit_vector(lat: str = "lat", lon: str = "lon") -> dict[str, Column]:
     """Columns ``x``, ``y`` and ``z`` of a position on the unit sphere, for ``withColumns``."""
     return {
-        f"{prefix}x": F.expr(f"cos(radians({lat})) * cos(radians({lon}))"),
-        f"{prefix}y": F.expr(f"cos(radians({lat})) * sin(radians({lon}))"),
-        f"{prefix}z": F.expr(f"sin(radians({lat}))"),
+        "x": F.expr(f"cos(radians({lat})) * cos(radians({lon}))"),
+        "y": F.expr(f"cos(radians({lat})) * sin(radians({lon}))"),
+        "z": F.expr(f"sin(radians({lat}))"),
     }
 
 

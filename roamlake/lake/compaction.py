@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from roamlake.functions.columns import row_count
 from roamlake.lake.loading import prepare_for_writing
+from roamlake.sources import files
 from roamlake.sources.events import LAKE_LAYOUT, read_days
-from roamlake.sources.publishing import replace_rows
+from roamlake.sources.publishing import no_rows, replace_rows
 from roamlake.sources.scratch import materialize
 
 TARGET_FILE_BYTES = 128 * 1024**2
@@ -27,7 +28,10 @@ _FOLDER = "concat_ws('/', date, event_type) AS folder"
 
 def folder_sizes(spark: SparkSession, lake_path: str) -> DataFrame:
     """The number of data ``files`` and their ``bytes`` per ``date`` and ``event_type``."""
-    listing = spark.read.format("binaryFile").schema(_FILE_LISTING).load(lake_path)
+    if files.any_data_file(spark, lake_path):
+        listing = spark.read.format("binaryFile").schema(_FILE_LISTING).load(lake_path)
+    else:
+        listing = no_rows(spark, _FILE_LISTING)
     return listing.groupBy(*LAKE_LAYOUT).agg(row_count("files"), F.expr("sum(length) AS bytes"))
 
 

@@ -78,7 +78,9 @@ def load_days(
     The columns of every day are checked before any is written. A day that staging does not have,
     or no longer has, is skipped, and the lake keeps what it holds for it.
     """
+    files.require_apart(spark, staging_path, lake_path)
     staged = sorted(stored_days(spark, staging_path).intersection(days))
+    files.make_folder(spark, lake_path)
     prepare_for_writing(spark, lake_path)
 
     def check(day: dt.date) -> StructType:
@@ -97,7 +99,8 @@ def load_days(
 
 def prepare_for_writing(spark: SparkSession, lake_path: str) -> None:
     """Make sure that a batch job may change the lake, and complete an interrupted rewrite."""
+    if not files.exists(spark, lake_path):
+        raise FileNotFoundError(f"There is no lake at {lake_path}")
     if files.exists(spark, f"{lake_path}/_spark_metadata"):
         raise ValueError(f"A stream writes {lake_path}; readers would not see other jobs' files")
-    files.make_folder(spark, lake_path)
     finish_interrupted(spark, lake_path, LAKE_LAYOUT)

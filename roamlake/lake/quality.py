@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from roamlake.functions.columns import evaluated_once, row_count
 from roamlake.functions.geo import valid_position
 from roamlake.functions.payload import EVENT_TYPES, digest, event_time
+from roamlake.sources import files
 from roamlake.sources.events import (
     LAKE_LAYOUT,
     as_stored,
@@ -52,6 +53,7 @@ def validate_events(
 
     Both folders are replaced. Returns their ``row_count`` per date and verdict, as stored.
     """
+    files.require_apart(spark, events_path, accepted_path, quarantine_path)
     events = read_events(spark, events_path, every_file=True)
     judged = events.withColumn("verdict", evaluated_once(verdict()))
     is_accepted = F.col("verdict") == ACCEPTED

@@ -19,6 +19,7 @@ MIN_TRAINING_DAYS = 50
 # Two simple forecasts, which the model learns to blend: the zone's own figure for the weekday,
 # and its level spread over the week the way all zones' events are. Medians ignore festival days.
 FEATURES = {"same_weekday": "same_weekday", "level": "level * weekday_factor"}
+_EVEN_WEIGHT = 1 / len(FEATURES)
 
 
 def forecast_zone_activity(events: DataFrame, zones: ZoneIndex, cutoff: dt.date) -> DataFrame:
@@ -33,7 +34,7 @@ def forecast_zone_activity(events: DataFrame, zones: ZoneIndex, cutoff: dt.date)
     described, training_days = materialize_and_measure(
         _with_history(days, cutoff), "count_if(is_example)"
     )
-    weights = [1 / len(FEATURES)] * len(FEATURES)
+    weights = [_EVEN_WEIGHT] * len(FEATURES)
     if training_days >= MIN_TRAINING_DAYS:
         weights = _blend(described.where("is_example"))
     blended = sum(weight * F.expr(text) for weight, text in zip(weights, FEATURES.values()))
@@ -70,11 +71,17 @@ def _with_history(days: DataFrame, cutoff: dt.date) -> DataFrame:
 
 
 def _blend(examples: DataFrame) -> list[float]:
-    """Robust regression on rows scaled by the noise of a count, so that no one zone decides."""
+    """Correct the even blend by a robust regression on its errors.
+
+    Rows are scaled by the noise of a count, so that no one zone decides. Where there is no error
+    to learn from, the regression returns zeros and the even blend stands.
+    """
     noise = "sqrt(1 + level)"
+    error = f"actual - {_EVEN_WEIGHT}D * ({' + '.join(FEATURES.values())})"
     scaled = examples.select(
         feature_vector({name: f"{text} / {noise}" for name, text in FEATURES.items()}),
-        F.expr(f"actual / {noise} AS label"),
+        F.expr(f"({error}) / {noise} AS label"),
     )
     model = LinearRegression(loss="huber", fitIntercept=False).fit(scaled)
-    return [round(weight, WEIGHT_DIGITS) for weight in model.coefficients.toArray().tolist()]
+    corrections = model.coefficients.toArray().tolist()
+    return [round(_EVEN_WEIGHT + correction, WEIGHT_DIGITS) for correction in corrections]

@@ -46,15 +46,14 @@ def segment_travellers(track: DataFrame, segments: int = 5, restarts: int = 5) -
     """
     moments = ", ".join(f"avg({text}), stddev_pop({text})" for text in FEATURES.values())
     profiles, values = materialize_and_measure(travel_profiles(track), f"struct({moments})")
-    if values[0] is None:
+    varying = {
+        name: f"({text} - {mean!r}D) / {spread!r}D"
+        for (name, text), mean, spread in zip(FEATURES.items(), values[::2], values[1::2])
+        if spread
+    }
+    if not varying:
         return profiles.withColumn("segment", F.lit(0))
-    standardized = feature_vector(
-        {
-            name: f"({text} - {mean!r}D) / {spread!r}D" if spread > 1e-12 else "0"
-            for (name, text), mean, spread in zip(FEATURES.items(), values[::2], values[1::2])
-        }
-    )
-    points = profiles.select("*", standardized)
+    points = profiles.select("*", feature_vector(varying))
 
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=segments, predictionCol="segment", tol=0.01, seed=seed).fit(points)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,9 +40,8 @@ def with_rank(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
         .withColumn("rank", F.monotonically_increasing_id())
         .withColumn("sorted_part", F.shiftright("rank", _ROW_BITS))
     )
-    corrections, rows_before = [], 0
-    for part, count in sorted(numbered.groupBy("sorted_part").count().collect()):
-        corrections.append(f"{part}L, {rows_before + 1 - (part << _ROW_BITS)}L")
-        rows_before += count
-    correction = f"map({', '.join(corrections) or '0L, 0L'})[sorted_part]"
-    return numbered.withColumn("rank", F.expr(f"rank + {correction}")).drop("sorted_part")
+    sizes = dict(numbered.groupBy("sorted_part").count().collect())
+    first_ranks = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=1)
+    first_rank = f"array({', '.join(f'{rank}L' for rank in first_ranks)})[int(sorted_part)]"
+    rank = F.expr(f"{first_rank} + rank - shiftleft(sorted_part, {_ROW_BITS})")
+    return numbered.withColumn("rank", rank).drop("sorted_part")

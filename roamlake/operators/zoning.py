@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from roamlake.functions.columns import evaluated_once
 from roamlake.functions.geo import (
     EARTH_RADIUS_KM,
+    KM_PER_DEGREE,
     LONGEST_DISTANCE_KM,
     distance_km,
     rounded,
     unit_vector,
 )
 from roamlake.functions.kernels import NOISE, nearest_centres, unit_vectors
+from roamlake.operators.joins import lookup
 from roamlake.operators.proximity import CELL, pairs_within, with_cell, with_cells_in_reach
 from roamlake.operators.ranking import first_per_group
 from roamlake.sources.scratch import materialize, materialize_and_measure
@@ -77,6 +79,7 @@ class ZoneIndex:
         return (
             with_cell(points, max_km)
             .join(self._for_join(reach), list(CELL))
+            .where(f"abs(lat - centre_lat) <= {max_km / KM_PER_DEGREE!r}D")
             .select(*points.columns, "zone_id", distance.alias("distance_km"))
             .where(F.col("distance_km") < max_km)
         )
@@ -95,25 +98,31 @@ class ZoneIndex:
         return unit_vectors(self._centres["lat"].to_numpy(), self._centres["lon"].to_numpy())
 
     def _centre_inline(self, points: DataFrame, digits: int | None) -> DataFrame:
-        """The nearest centre has the greatest dot product, which takes no trigonometry per zone."""
+        """The nearest centre has the greatest dot product, which takes no trigonometry per zone.
+
+        One sweep finds that product, and a second the first centre, in id order, that ties with it.
+        """
         cosines = [f"_x * {x!r}D + _y * {y!r}D + _z * {z!r}D" for x, y, z in self._vectors.tolist()]
         tied_above = F.col("_best") - NOISE
         if digits is not None:
             nearest_km = rounded(F.expr(f"{EARTH_RADIUS_KM}D * acos(least(1D, _best))"), digits)
-            tied_below_km = nearest_km + 0.5 / 10**digits
+            tied_below_km = nearest_km + _step_km(digits) / 2
             tied_above = F.least(tied_above, F.cos(tied_below_km / EARTH_RADIUS_KM))
         first_tied = " ".join(f"WHEN {c} >= _tied THEN {slot}" for slot, c in enumerate(cosines))
-        fields = ", ".join(
-            f"array({', '.join(f'{value!r}{suffix}' for value in self._centres[name].to_pylist())})"
-            f"[_slot] AS {name}"
-            for name, suffix in (("zone_id", "L"), ("lat", "D"), ("lon", "D"))
-        )
+
+        def of_slot(name: str, type_suffix: str) -> str:
+            literals = (f"{value!r}{type_suffix}" for value in self._centres[name].to_pylist())
+            return f"array({', '.join(literals)})[_slot] AS {name}"
+
+        centre = [of_slot("zone_id", "L"), of_slot("lat", "D"), of_slot("lon", "D")]
+        # Declaring the axes non-null spares every product its null checks, most of the code.
+        axes = {f"_{axis}": F.coalesce(value, F.lit(0.0)) for axis, value in unit_vector().items()}
         return (
-            points.withColumns(unit_vector(prefix="_"))
+            points.withColumns(axes)
             .withColumn("_best", evaluated_once(F.expr(f"greatest(-1D, {', '.join(cosines)})")))
             .withColumn("_tied", tied_above)
             .withColumn("_slot", evaluated_once(F.expr(f"CASE {first_tied} ELSE 0 END")))
-            .withColumn("centre", F.expr(f"struct({fields})"))
+            .withColumn("centre", F.expr(f"struct({', '.join(centre)})"))
         )
 
     def _centre_by_search(self, points: DataFrame, digits: int | None) -> DataFrame:
@@ -154,7 +163,7 @@ class ZoneIndex:
             if not left_over or reach_km > LONGEST_DISTANCE_KM:
                 break
             reach_km *= _REACH_GROWTH
-        zoned = points.join(reduce(DataFrame.union, settled), ["lat", "lon"])
+        zoned = lookup(points, reduce(DataFrame.union, settled), ["lat", "lon"])
         return zoned.select(*points.columns, "closest.zone_id", "closest.distance_km")
 
 

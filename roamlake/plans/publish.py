@@ -27,8 +27,6 @@ from roamlake.sources.publishing import write_mart
 from roamlake.sources.scratch import scratch_space
 from roamlake.sources.zones import read_zones
 
-MartBuilder = Callable[[DataFrame, ZoneIndex], DataFrame]
-
 # The marts in the order of their refresh, each with a figure by which to recognize a version.
 CONTROL_TOTALS = {
     "user_mart": "sum(travel_count)",
@@ -48,7 +46,7 @@ def publish_user_mart(
 ) -> None:
     """Replace the user mart: each sender's current city, home, itinerary and local time."""
     build = partial(user_mart, home_after_days=home_after_days, newest_first=newest_first)
-    _publish(build, *mart_inputs(spark, events_path, cities_path, suspects_path), output_path)
+    _publish(spark, build, events_path, cities_path, suspects_path, output_path)
 
 
 def publish_zone_mart(
@@ -66,7 +64,7 @@ def publish_zone_mart(
         one_per_message_id=one_per_message_id,
         registrations_by_zone=registrations_by_zone,
     )
-    _publish(build, *mart_inputs(spark, events_path, cities_path, suspects_path), output_path)
+    _publish(spark, build, events_path, cities_path, suspects_path, output_path)
 
 
 def publish_friend_mart(
@@ -92,7 +90,7 @@ def publish_friend_mart(
         one_per_payload=one_per_payload,
         localize=localize,
     )
-    _publish(build, *mart_inputs(spark, events_path, cities_path, suspects_path), output_path)
+    _publish(spark, build, events_path, cities_path, suspects_path, output_path)
 
 
 def refresh_marts(
@@ -119,7 +117,8 @@ def refresh_marts(
     for name, build in zip(CONTROL_TOTALS, builders):
         if files.exists(spark, f"{progress}/{name}"):
             continue
-        _publish(build, events, zones, f"{output_dir}/{name}")
+        with scratch_space(spark):
+            write_mart(build(events, zones), f"{output_dir}/{name}")
         files.mark(spark, f"{progress}/{name}")
         built.append(name)
         if on_published:
@@ -171,9 +170,18 @@ def counted_events(spark: SparkSession, events_path: str, suspects_path: str | N
     return without_suspects(events, spark.read.parquet(suspects_path)) if suspects_path else events
 
 
-def _publish(build: MartBuilder, events: DataFrame, zones: ZoneIndex, path: str) -> None:
-    with scratch_space(events.sparkSession):
-        write_mart(build(events, zones), path)
+def _publish(
+    spark: SparkSession,
+    build: Callable[[DataFrame, ZoneIndex], DataFrame],
+    events_path: str,
+    cities_path: str,
+    suspects_path: str | None,
+    output_path: str,
+) -> None:
+    for input_path in (events_path, cities_path):
+        files.require_apart(spark, input_path, output_path)
+    with scratch_space(spark):
+        write_mart(build(*mart_inputs(spark, events_path, cities_path, suspects_path)), output_path)
 
 
 def _progress_folder(spark: SparkSession, output_dir: str, inputs: str) -> str:

@@ -70,10 +70,13 @@ def stored_event_schema(
 
 
 def read_events(spark: SparkSession, path: str, every_file: bool = False) -> DataFrame:
-    """Read a lake, a staging folder or plain Parquet files of events."""
+    """Read a lake, a staging folder, one day of either, or plain Parquet files of events."""
     _require_readable(spark, path)
     schema = stored_event_schema(spark, [path], every_file)
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    reader = spark.read.schema(schema)
+    if "/date=" in path:
+        reader = reader.option("basePath", path.rpartition("/date=")[0])
+    return reader.parquet(path).select(*schema.names)
 
 
 def read_days(spark: SparkSession, path: str, days: Iterable[dt.date]) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import permutations
 
 from pyspark.sql import SparkSession
 
@@ -20,6 +21,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def require_apart(spark: SparkSession, *paths: str) -> None:
+    """Refuse folders of which one is, or holds, another: overwriting it would destroy both."""
+    folders = []
+    for path in paths:
+        file_system, location = _locate(spark, path)
+        folders.append(f"{file_system.makeQualified(location).toString().rstrip('/')}/")
+    for outer, inner in permutations(folders, 2):
+        if inner.startswith(outer):
+            raise ValueError(f"{inner} must lie outside {outer}")
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The sorted paths that match a glob pattern."""
     file_system, location = _locate(spark, pattern)

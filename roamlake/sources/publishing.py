@@ -18,19 +18,19 @@ from roamlake.sources import files
 Arrangement = Callable[[DataFrame], DataFrame]
 
 
-def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table that the optimizer recognizes as empty."""
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
     return spark.range(0).select(*nulls).limit(0)
 
 
 def read_stored(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """The rows in a Parquet folder, or none if nothing has been written there yet."""
-    if isinstance(schema, str):
-        schema = StructType.fromDDL(schema)
+    """The given columns of a Parquet folder, or no rows if nothing has been written there yet."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     if files.any_data_file(spark, path) is None:
-        return no_rows(spark, schema)
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+        return no_rows(spark, fields)
+    return spark.read.schema(fields).parquet(path).select(*fields.names)
 
 
 def read_for_update(

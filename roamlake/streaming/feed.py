@@ -36,9 +36,9 @@ class EventFeed:
     files_per_batch: int | None = None
     backdated_days: int = 14
 
-    def events(self, spark: SparkSession) -> DataFrame:
-        """The stream of events, after a check of the columns that the files have so far."""
-        schema = stored_event_schema(spark, [self.staging_path])
+    def events(self, spark: SparkSession, every_file: bool = False) -> DataFrame:
+        """The stream of events. ``every_file`` keeps payload fields that only some files have."""
+        schema = stored_event_schema(spark, [self.staging_path], every_file)
         reader = spark.readStream.schema(schema)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)

@@ -41,7 +41,7 @@ EDIT_LINES = [
 _HAUNTS = [(-33.873, 151.216), (-16.801, 180.0), (-34.93, 138.6), (89.997, 0.0), (0.0, 0.0)]
 _EXACT_SPOTS = [(0.0, 0.0), (-0.0, 0.0), (-33.87, 151.21), (90.0, 180.0), (-90.0, -180.0)]
 _BAD_POSITIONS = [(None, None), (1.0, None), (math.nan, 1.0), (999.0, 999.0), (1.0, math.inf)]
-# Deliberately corrupted times.
+# Corrupted times, made up for the test.
 _BAD_TIMES = [
     "",
     "n/a",

@@ -47,7 +47,7 @@ def test_only_plain_decimals_are_degrees(spark):
 
 def test_only_whole_real_times_are_readable(spark):
     readable = ["2022-03-13 02:30:00", "2024-02-29 23:59:59.500", "0001-01-01 00:00:00.000001"]
-    # Deliberately corrupted times.
+    # Corrupted times, made up for the test.
     unreadable = [
         "2022-04-31 10:00:00",
         "2022-04-01 24:00:00",

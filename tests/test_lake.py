@@ -188,3 +188,12 @@ def test_validation_puts_every_row_in_exactly_one_output(spark, awkward_tables,
     validate_events(spark, table_path(awkward_tables, "geo_events"), lake, quarantine)
     both = read_events(spark, lake).unionByName(spark.read.parquet(quarantine).drop("verdict"))
     assert whole_rows(both) == whole_rows(load_events(spark, awkward_tables))
+
+
+def test_no_job_overwrites_its_own_input(spark, staging, tmp_path):
+    stage(staging, [message(1)])
+    with pytest.raises(ValueError, match="must lie outside"):
+        ingest_event_window(spark, str(staging), f"file://{staging}/", day("05-21"))
+    with pytest.raises(ValueError, match="must lie outside"):
+        validate_events(spark, str(staging), f"{staging}-accepted", str(tmp_path))
+    assert senders(spark, str(staging)) == [1]

@@ -15,6 +15,7 @@ import pytest
 
 from roamlake.definitions import definition, with_definitions
 from roamlake.models import queries
+from roamlake.models.forecast import forecast_zone_activity
 from roamlake.models.spoofing import SIGNALS, detect_spoofed_accounts, without_suspects
 from tests import brute_force
 from tests.building import (
@@ -157,6 +158,14 @@ def test_forecast_covers_a_week_of_every_known_zone(spark, tables):
     assert all(0 <= row[2] < math.inf for row in rows)
 
 
+@pytest.mark.parametrize(("active_days", "expected"), [(range(78), 2), ([0], 0), ([0, 70], 0)])
+def test_forecast_of_a_perfectly_steady_or_long_silent_zone(spark, active_days, expected):
+    days = [moment("03-01") + dt.timedelta(offset) for offset in active_days]
+    events = event_frame(spark, [message(1, f"{day:%m-%d}") for day in days] * 2)
+    week = forecast_zone_activity(events, zone_index(spark), queries.FORECAST_START)
+    assert rows_of(week, "forecast") == [(pytest.approx(expected, abs=0.01),)] * 7
+
+
 def test_forecast_beats_repeating_last_week(spark, large_tables):
     rows = rows_of(queries.forecast_zone_activity(spark, large_tables))
     assert sum(abs(row[2] - row[3]) for row in rows) < sum(abs(row[4] - row[3]) for row in rows)
@@ -191,6 +200,11 @@ def test_segments_come_with_exact_profiles(spark, tables):
     assert len({row[1:] for row in rows}) == len({row[1:5] for row in rows})
 
 
+def test_senders_who_are_all_alike_share_one_segment(spark, tmp_path):
+    tables = write_tables(tmp_path, [message(user) for user in range(3)])
+    assert rows_of(queries.segment_travellers(spark, tables), "segment") == [(0,)] * 3
+
+
 def test_segments_are_nearly_as_tight_as_the_best_of_ten_fits(spark, large_tables):
     rows = np.array([row[1:] for row in rows_of(queries.segment_travellers(spark, large_tables))])
     features = np.column_stack([np.log(rows[:, :3]), rows[:, 3]])

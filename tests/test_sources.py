@@ -50,12 +50,17 @@ def test_a_wrong_path_is_not_mistaken_for_an_empty_folder(spark, tmp_path):
 
 def test_a_date_window_opens_only_its_own_folders(spark, tmp_path):
     staging = stage(tmp_path, [message(1, time) for time in ("04-24", "04-25", "05-21", "05-22")])
-    # Deliberately corrupted file.
+    # A corrupted file, made up for the test.
     (tmp_path / "date=2022-04-24" / "0.parquet").write_text("not Parquet")
     window = read_date_window(spark, staging, day("05-21"), depth=27)
     assert rows_of(window, "date") == [(day("04-25"),), (day("05-21"),)]
 
 
+def test_one_days_folder_is_read_with_its_date(spark, tmp_path):
+    staging = stage(tmp_path, [message(1, "05-01"), message(2, "05-02")])
+    assert rows_of(read_events(spark, f"{staging}/date=2022-05-02"), "date") == [(day("05-02"),)]
+
+
 def test_the_city_file_gives_back_every_name_unchanged(spark, awkward_tables, tmp_path):
     write_city_file(load_places(spark, awkward_tables), f"{tmp_path}/cities")
     expected = rows_of(zones_of_tables(spark, awkward_tables).table)
@@ -65,7 +70,7 @@ def test_the_city_file_gives_back_every_name_unchanged(spark, awkward_tables, tm
 def test_a_city_file_may_reorder_columns_and_name_time_zones(spark, tmp_path):
     path = tmp_path / "cities.csv"
     path.write_text(
-        "﻿lng;lat;tz;city;id\r\n115,6;-33,3;Australia/Perth;Bunbury;1\r\n1;2;;Hobart;2\r\n",
+        "\ufefflng;lat;tz;city;id\r\n115,6;-33,3;Australia/Perth;Bunbury;1\r\n1;2;;Hobart;2\r\n",
         encoding="utf-8",
     )
     assert rows_of(read_zones(spark, str(path))) == [
