@@ -18,6 +18,7 @@ from tests.awkward import write_awkward_tables
 from tests.building import write_tables
 
 SETTINGS = {
+    "spark.driver.memory": "4g",
     "spark.sql.shuffle.partitions": "8",
     "spark.ui.showConsoleProgress": "false",
     "spark.log.level": "ERROR",

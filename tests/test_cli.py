@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import inspect
+from pathlib import Path
 
 import pytest
 
@@ -27,6 +28,12 @@ def test_every_required_parameter_of_every_command_has_an_option(capsys):
                 assert f"--{name.replace('_', '-')}" in usage
 
 
+def test_every_command_is_documented():
+    guide = (Path(__file__).parent.parent / "docs" / "commands.md").read_text(encoding="utf-8")
+    names = [function.__name__.replace("_", "-") for function in (*cli.JOBS, *cli.REPORTS)]
+    assert [name for name in names if f"`{name}`" not in guide] == []
+
+
 def test_a_job_a_mart_a_report_and_a_stream(spark, tmp_path, capsys):
     staging = stage(tmp_path / "staging", [message(1, "05-01"), message(1, "05-03", PERTH)])
     cities = f"--cities-path {write_city_text(tmp_path / 'cities.csv')}"

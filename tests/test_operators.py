@@ -70,6 +70,19 @@ def test_a_crowded_key_is_paired_in_full_by_many_tasks(spark, monkeypatch, owner
     assert max(rows_of(pairs.groupBy("task").count(), "count"))[0] < len(expected) / 3
 
 
+def test_a_hot_key_is_split_in_a_lookup_between_two_aggregations(spark, capsys):
+    scaled_down = spark.newSession()
+    scaled_down.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    scaled_down.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    scaled_down.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    rows = scaled_down.range(0, 100_000, 1, 8).selectExpr("id", "if(id < 80000, 0, id) AS key")
+    joined = joins.lookup(rows, rows.groupBy("key").count(), "key")
+    totals = joined.groupBy("key").agg(F.max("id"), F.max("count"))
+    assert len(totals.collect()) == 20_001
+    totals.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("digits", [None, 0])
 @pytest.mark.parametrize("limit", [None, "MAX_INLINE_ZONES", "MAX_BROADCAST_ZONES"])
 def test_every_way_of_finding_the_nearest_zone_agrees(spark, monkeypatch, limit, digits):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from types import SimpleNamespace
 from unittest import mock
 
@@ -10,6 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from roamlake.definitions import definition
+from roamlake.marts.friends import friend_mart
+from roamlake.marts.users import user_mart
 from roamlake.plans import publish, updates
 from roamlake.sources.events import write_event_lake
 from roamlake.sources.zones import write_city_file
@@ -87,6 +90,16 @@ def test_friend_changes_lead_from_the_old_mart_to_the_new(spark, awkward_tables,
     assert replayed == recommendations()
 
 
+def test_scans_of_the_lake_skip_texts_and_other_event_types(spark, inputs, capsys):
+    events, zones = publish.mart_inputs(spark, *inputs.first, None)
+    user_mart(events, zones).explain("formatted")
+    friend_mart(events, zones).explain("formatted")
+    plans = capsys.readouterr().out
+    assert "message:string" not in plans
+    assert "GreaterThanOrEqual(lat,-90.0)" in plans
+    assert re.search(r"PartitionFilters: .*event_type#\d+ = message", plans)
+
+
 def test_a_late_event_takes_a_registration_from_a_month_it_is_not_in(spark, tmp_path):
     lake, mart = f"{tmp_path}/lake", f"{tmp_path}/mart"
     cities = write_city_text(tmp_path / "cities.csv")

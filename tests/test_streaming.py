@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.compute as pc
@@ -60,6 +62,29 @@ def test_lake_ingest_loads_each_row_once(spark, awkward_tables, feed, output):
         compact_event_lake(spark, output)
 
 
+def test_a_running_stream_picks_up_new_files_one_per_batch(spark, tmp_path, output):
+    staging = stage(tmp_path / "staging", [message(1, "05-01"), message(2, "05-02")])
+    feed = EventFeed(staging, f"{tmp_path}/checkpoint", interval_seconds=1, files_per_batch=1)
+    stage(tmp_path / "later", [message(3, "05-03")])
+
+    def wait_for_batch(number: int) -> None:
+        deadline = time.monotonic() + 120
+        while not Path(feed.checkpoint_path, "lake", "commits", str(number)).exists():
+            assert time.monotonic() < deadline and not job.done()
+            time.sleep(0.1)
+
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(ingest.stream_lake_ingest, spark, feed, output)
+        try:
+            wait_for_batch(1)
+            (tmp_path / "later" / "date=2022-05-03").rename(Path(staging, "date=2022-05-03"))
+            wait_for_batch(2)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert rows_of(read_events(spark, output), "event.message_from") == [(1,), (2,), (3,)]
+
+
 def test_dedupe(spark, awkward_tables, feed, output):
     replay(awkward_tables, feed, lambda: ingest.stream_dedupe_events(spark, feed, output))
     passed = spark.read.parquet(output).selectExpr(
@@ -96,8 +121,8 @@ def test_zone_hourly_counts_or_rejects_every_row(spark, awkward_tables, feed, ou
 
 
 def test_the_watermark_spares_the_latest_row_that_still_counts(spark, feed, output, tmp_path):
-    for time in ("05-11 23:59:59", "05-10", "05-07 00:00:00"):
-        stage(Path(feed.staging_path), [message(1, time, staged="05-10")])
+    for sent in ("05-11 23:59:59", "05-10", "05-07 00:00:00"):
+        stage(Path(feed.staging_path), [message(1, sent, staged="05-10")])
         zones.stream_zone_hourly(spark, feed, zone_index(spark), output, f"{tmp_path}/rejects")
     assert rows_of(spark.read.parquet(output), "events") == [(1,)] * 3
 
@@ -139,8 +164,7 @@ def test_matching_streams(spark, awkward_tables, everything_is_hot, feed, output
     assert_matches_sql(stored, awkward_tables, definition(defined_as))
 
 
-def test_a_message_waits_for_its_latest_possible_reaction(spark, tmp_path, output):
-    feed = EventFeed(f"{tmp_path}/in", f"{tmp_path}/state", files_per_batch=1, backdated_days=0)
+def test_a_message_waits_for_its_latest_possible_reaction(spark, feed, output):
     arrivals = [
         message(1, "05-01", message_id=8),
         message(2, "05-05", message_id=9),
