@@ -110,10 +110,10 @@ def _cube_clusters(core: DataFrame, radius_km: float) -> DataFrame:
     def facing(side: str, other: str) -> DataFrame:
         return (
             core.selectExpr(f"cube AS cube_{side}", f"{point} AS point")
+            .distinct()
             .join(adjacent.where("NOT proven"), f"cube_{side}")
             .where(close("point", f"box_{other}"))
             .select(*_CUBE_PAIR, "point")
-            .distinct()
         )
 
     checked = pair_up(facing("left", "right"), facing("right", "left"), _CUBE_PAIR)

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from roamlake.functions.payload import digest
 from roamlake.functions.times import time_of_day, wall_time
 from roamlake.operators.events import geolocated_events, last_message_time
-from roamlake.operators.joins import attach_user_attributes
+from roamlake.operators.joins import attach_user_attributes, lookup
 from roamlake.operators.zoning import ZoneIndex, closest_per_key
-from roamlake.social.contacts import PAIR, uncontacted_pairs
+from roamlake.social.contacts import PAIR, first_messages, uncontacted_pairs
 from roamlake.social.matching import MAX_KM, closest_match, friend_rule_payload, zoned_matches
 from roamlake.sources.scratch import materialize
 
@@ -35,10 +35,13 @@ def friend_mart(
     is closest to a city. Without ``localize``, ``local_time`` stays in UTC.
     """
     located = _closest_deliveries(events, zones) if one_per_payload else geolocated_events(events)
-    pairs = zoned_matches(located, zones, max_km)
+    matches = zoned_matches(located, zones, max_km)
+    messages = located if located_contacts_only else events
     if distinct_pairs:
-        pairs = closest_match(pairs, PAIR)
-    strangers = uncontacted_pairs(pairs, located if located_contacts_only else events)
+        strangers = uncontacted_pairs(closest_match(matches, PAIR), messages)
+    else:
+        # One pair may hold most of the matches, so this join has to be one that can be split.
+        strangers = lookup(matches, first_messages(messages), PAIR, "left_anti")
     return stamp_recommendations(strangers, events, zones, run_date, localize)
 
 

@@ -17,7 +17,7 @@ from roamlake.operators.zoning import ZoneIndex
 from roamlake.social.contacts import direct_messages
 
 # Signal -> its measure, the value up to which that is ordinary, and the value that is damning.
-# Shares have a few made-up ordinary cases below the line, so a short history proves nothing.
+# The constants in the denominators keep a short history from proving anything.
 SIGNALS = {
     "never_sleeps": ("sleepless_days / (active_days + 2)", 0.05, 0.5),
     "floods": ("log10(1 + distinct_times / greatest(1, active_days))", 2.0, 3.0),
