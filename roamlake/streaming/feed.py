@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from roamlake.sources.events import stored_event_schema
@@ -19,6 +19,7 @@ MAX_DELAY_DAYS = 3
 MAX_AHEAD_DAYS = 1
 
 _POLL_SECONDS = 1
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 @dataclass(frozen=True)
@@ -27,7 +28,9 @@ class EventFeed:
 
     Without ``interval_seconds``, the job works off the files that are there and ends.
     ``backdated_days`` says how far a file's date may lie before the latest date seen; jobs that
-    forget old state keep it for that much longer.
+    forget old state keep it for that much longer. ``state_partitions`` is the number of Spark's
+    state stores, by default the session's shuffle partitions. The first start fixes it, and each
+    store writes files in every batch, so it should be about the number of cores.
     """
 
     staging_path: str
@@ -35,6 +38,7 @@ class EventFeed:
     interval_seconds: int | None = None
     files_per_batch: int | None = None
     backdated_days: int = 14
+    state_partitions: int | None = None
 
     def events(self, spark: SparkSession, every_file: bool = False) -> DataFrame:
         """The stream of events. ``every_file`` keeps payload fields that only some files have."""
@@ -44,18 +48,12 @@ class EventFeed:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         return reader.parquet(self.staging_path).select(*schema.names)
 
-    def run(self, **sinks: DataStreamWriter) -> None:
+    def run(self, spark: SparkSession, **sinks: DataStreamWriter) -> None:
         """Run the named sinks side by side. If one fails, the others are stopped."""
-        trigger = (
-            {"processingTime": f"{self.interval_seconds} seconds"}
-            if self.interval_seconds
-            else {"availableNow": True}
-        )
         running = []
         try:
             for name, sink in sinks.items():
-                checkpoint = f"{self.checkpoint_path}/{name}"
-                running.append(sink.trigger(**trigger).start(checkpointLocation=checkpoint))
+                running.append(self._start(spark, name, sink))
             while running:
                 running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
         finally:
@@ -89,6 +87,19 @@ class EventFeed:
         append_batch(rows, path, batch_id)
         return read_stored(rows.sparkSession, path, rows.schema)
 
+    def _start(self, spark: SparkSession, name: str, sink: DataStreamWriter) -> StreamingQuery:
+        if self.interval_seconds:
+            sink = sink.trigger(processingTime=f"{self.interval_seconds} seconds")
+        else:
+            sink = sink.trigger(availableNow=True)
+        # A query copies the session's settings as it starts, so the change is needed only briefly.
+        batch_partitions = spark.conf.get(_SHUFFLE_PARTITIONS)
+        spark.conf.set(_SHUFFLE_PARTITIONS, self.state_partitions or batch_partitions)
+        try:
+            return sink.start(checkpointLocation=f"{self.checkpoint_path}/{name}")
+        finally:
+            spark.conf.set(_SHUFFLE_PARTITIONS, batch_partitions)
+
     def _hand_over_path(self, batch_id: int) -> str:
         return f"{self.checkpoint_path}/carried/{'odd' if batch_id & 1 else 'even'}"
 

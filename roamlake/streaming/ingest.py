@@ -14,7 +14,7 @@ from roamlake.streaming.feed import EventFeed, append_batch, for_each_batch
 def stream_lake_ingest(spark: SparkSession, feed: EventFeed, lake_path: str) -> None:
     """Append every staged row to a lake exactly once. A late row goes to its old date's folder."""
     sink = feed.events(spark, every_file=True).writeStream.format("parquet")
-    feed.run(lake=sink.partitionBy(*LAKE_LAYOUT).option("path", lake_path))
+    feed.run(spark, lake=sink.partitionBy(*LAKE_LAYOUT).option("path", lake_path))
 
 
 def stream_dedupe_events(
@@ -41,4 +41,4 @@ def stream_dedupe_events(
         feed.carry_over(seen.where(feed.is_recent(seen, memory_days)).distinct(), batch_id)
 
     events = feed.events(spark, every_file=True).where("event IS NOT NULL")
-    feed.run(dedupe=for_each_batch(events.withColumn("digest", digest("event")), handle))
+    feed.run(spark, dedupe=for_each_batch(events.withColumn("digest", digest("event")), handle))

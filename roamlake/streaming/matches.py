@@ -75,7 +75,8 @@ def stream_reaction_matches(
         "event_type IN ('message', 'reaction') AND event.message_id IS NOT NULL"
     )
     columns = ["event_type", *payload_fields("message_id", "sender_id"), "lat", "lon", "date"]
-    feed.run(matches=for_each_batch(timed(events, *columns).where(has_plausible_time()), handle))
+    believed = timed(events, *columns).where(has_plausible_time())
+    feed.run(spark, matches=for_each_batch(believed, handle))
 
 
 def stream_friend_suggestions(
@@ -108,4 +109,4 @@ def stream_friend_suggestions(
 
     relevant = feed.events(spark).where("event_type IN ('message', 'subscription')")
     events = relevant.withColumn("event", friend_rule_payload())
-    feed.run(suggestions=for_each_batch(events, handle))
+    feed.run(spark, suggestions=for_each_batch(events, handle))

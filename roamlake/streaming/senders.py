@@ -54,7 +54,7 @@ def stream_current_city(
         stored = read_for_update(spark, table_path, CURRENT_CITY_SCHEMA)
         replace_rows(upserted(stored, user_local_time(changed, zones), ["user_id"]), table_path)
 
-    feed.run(current_city=for_each_batch(latest, store).outputMode("update"))
+    feed.run(spark, current_city=for_each_batch(latest, store).outputMode("update"))
 
 
 def stream_city_arrivals(
@@ -74,7 +74,7 @@ def stream_city_arrivals(
         others = lookup(stored, senders, "user_id", "left_anti")
         replace_rows(others.union(city_arrivals(track)), table_path)
 
-    feed.run(arrivals=for_each_batch(zoned_minutes(feed.events(spark), zones), handle))
+    feed.run(spark, arrivals=for_each_batch(zoned_minutes(feed.events(spark), zones), handle))
 
 
 def stream_user_sessions(
@@ -104,7 +104,7 @@ def stream_user_sessions(
         "zone_id",
         "date",
     )
-    feed.run(sessions=for_each_batch(points, handle))
+    feed.run(spark, sessions=for_each_batch(points, handle))
 
 
 def merge_sessions(pieces: DataFrame, gap_minutes: int) -> DataFrame:

@@ -55,12 +55,16 @@ def stream_zone_hourly(
     )
 
     def store(changed: DataFrame, batch_id: int) -> None:
+        # Spark runs a batch without rows whenever the watermark lets it drop old hours.
+        if changed.isEmpty():
+            return
         stored = read_for_update(spark, counts_path, f"{HOURLY_COUNT_SCHEMA}, week DATE", _LAYOUT)
         same_weeks = stored.join(changed.select(*_LAYOUT).distinct(), _LAYOUT, "left_semi")
         replace_rows(upserted(same_weeks, changed, ["zone_id", "hour_start"]), counts_path, _LAYOUT)
 
     rejects = judged.where("reason IS NOT NULL").drop("event_time").writeStream.format("parquet")
     feed.run(
+        spark,
         counts=for_each_batch(counts, store).outputMode("update"),
         rejects=rejects.option("path", rejects_path),
     )

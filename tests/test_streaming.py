@@ -5,6 +5,7 @@ from __future__ import annotations
 import time
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from pathlib import Path
 
 import pyarrow.compute as pc
@@ -142,6 +143,13 @@ def test_sender_streams(spark, awkward_tables, feed, output, job, defined_as):
     assert_matches_sql(stored, awkward_tables, definition(defined_as))
 
 
+def test_state_partitions_apply_to_the_stream_alone(spark, feed, output):
+    stage(Path(feed.staging_path), [message(1)])
+    senders.stream_current_city(spark, replace(feed, state_partitions=2), zone_index(spark), output)
+    assert len(list(Path(feed.checkpoint_path).glob("*/state/0/[0-9]*"))) == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_a_late_event_joins_two_sessions(spark, feed, output):
     first = [message(1, "05-01 23:30", PERTH), message(1, "05-02 00:30"), message(2, "05-05")]
     for events in (first, [message(1, "05-02 00:00", staged="05-05")]):
