@@ -27,6 +27,7 @@ PAGE_SIZE = 4096
 _PAIRS_AT_ONCE = 1 << 14
 _LINKS_PER_MERGE = 500_000
 _ALL_BITS = np.uint64(2**64 - 1)
+_PAGE = "struct(number, masks, patterns)"
 
 Level = tuple[np.ndarray, np.ndarray]
 
@@ -48,11 +49,11 @@ def hamming_links(fingerprints: DataFrame, max_bits: int, page_size: int = PAGE_
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return merge_into_stars(descend(batches), _LINKS_PER_MERGE, seed=0)
 
-    leaves, *upper_levels = _pages(fingerprints, page_size)
-    pairs = fingerprints.sparkSession.sql("SELECT 0L AS left, 0L AS right")
-    for pages in reversed(upper_levels):
-        pairs = materialize(_with_pages(pairs, pages).mapInArrow(descend, "left LONG, right LONG"))
-    return _with_pages(pairs, leaves).mapInArrow(link, "node LONG, centre LONG")
+    *lower_levels, root = _pages(fingerprints, page_size)
+    pairs = root.selectExpr(f"{_PAGE} AS left_page", f"{_PAGE} AS right_page")
+    for pages in reversed(lower_levels):
+        pairs = _with_pages(materialize(pairs.mapInArrow(descend, "left LONG, right LONG")), pages)
+    return pairs.mapInArrow(link, "node LONG, centre LONG")
 
 
 def _pages(fingerprints: DataFrame, page_size: int) -> list[DataFrame]:
@@ -92,9 +93,7 @@ def _pages(fingerprints: DataFrame, page_size: int) -> list[DataFrame]:
 def _with_pages(pairs: DataFrame, pages: DataFrame) -> DataFrame:
     """Both pages of each pair. Pages are equally full, so their pairs are similar work."""
     for side in ("left", "right"):
-        named = pages.selectExpr(
-            f"number AS {side}", f"struct(number, masks, patterns) AS {side}_page"
-        )
+        named = pages.selectExpr(f"number AS {side}", f"{_PAGE} AS {side}_page")
         pairs = pairs.repartition(shuffle_partitions(pairs), side).join(named, side)
     return pairs.select("left_page", "right_page")
 
