@@ -1,7 +1,7 @@
 """Approximate nearest neighbours by greedy search in a neighbour graph.
 
 All queries walk the graph together. Each keeps a beam of the nearest nodes it has seen, and one hop
-joins the beam's newcomers with their circles. A query stops when a hop leaves its answer as is.
+fetches the circles of the beam's newcomers. A query stops when a hop leaves its answer as it is.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ MAX_BEAM = 4096
 
 _BEAM_SCHEMA = (
     "query_id LONG, target ARRAY<DOUBLE>, beam ARRAY<LONG>, distances ARRAY<DOUBLE>,"
-    " newcomers ARRAY<LONG>"
+    " members ARRAY<LONG>"
 )
 
 
@@ -106,7 +106,7 @@ def _walk(graph: NeighbourGraph, targets: DataFrame, count: int, beam: int, k: i
         "target",
         "CAST(array() AS ARRAY<LONG>) AS beam",
         "CAST(array() AS ARRAY<DOUBLE>) AS distances",
-        f"array_compact(array({entry_nodes})) AS newcomers",
+        f"array_compact(array({entry_nodes})) AS members",
     )
     block = block_of("query_id", count * beam * (2 * graph.degree + 1) * graph.dimensions)
 
@@ -115,17 +115,12 @@ def _walk(graph: NeighbourGraph, targets: DataFrame, count: int, beam: int, k: i
 
     arrived = []
     while True:
-        sighted = (
-            walking.select("query_id", F.explode("newcomers").alias("node"))
-            .join(graph.circles, "node", "left")
-            .selectExpr("query_id", "coalesce(members, array(node)) AS members")
-        )
-        rows = walking.drop("newcomers").unionByName(sighted, allowMissingColumns=True)
-        moved = with_member_vectors(rows.withColumn("block", block), graph.nodes, hop, _BEAM_SCHEMA)
+        rows = walking.withColumn("block", block)
+        moved = with_member_vectors(rows, graph.nodes, hop, _BEAM_SCHEMA)
         with discarding_shuffles(rows.sparkSession):
-            beams, moving = materialize_and_measure(moved, "count_if(size(newcomers) > 0)")
-        arrived.append(beams.where("size(newcomers) = 0"))
-        walking = beams.where("size(newcomers) > 0")
+            beams, moving = materialize_and_measure(moved, "count_if(size(members) > 0)")
+        arrived.append(beams.where("size(members) = 0"))
+        walking = beams.where("size(members) > 0")
         if not moving:
             nearest = f"inline(slice(arrays_zip(beam, distances), 1, {k})) AS (node, distance)"
             return reduce(DataFrame.union, arrived).selectExpr("query_id", nearest)
@@ -136,27 +131,23 @@ def _distances(points: np.ndarray, target: np.ndarray) -> np.ndarray:
     return np.sqrt(np.einsum("nd,nd->n", offsets, offsets))
 
 
-def _hop(rows: pa.Table, nodes: pa.Table, width: int, k: int) -> pa.Table:
-    """Merge what the queries of a block have sighted into their beams."""
-    names, points = sorted_points(nodes)
-    rows = rows.sort_by("query_id")
-    sighted, row_bounds = ragged.from_lists(rows["members"])
-    queries = rows.filter(rows["target"].is_valid())
-    first_rows = np.searchsorted(rows["query_id"].to_numpy(), queries["query_id"].to_numpy())
-    beams, beam_distances, newcomers = [], [], []
-    for number, own in enumerate(np.split(sighted, row_bounds[first_rows[1:]])):
-        target, beam, distances = (
-            queries[name][number].values.to_numpy() for name in ("target", "beam", "distances")
-        )
-        unseen = np.setdiff1d(own, beam)
+def _hop(queries: pa.Table, nodes: pa.Table, width: int, k: int) -> pa.Table:
+    """Merge the ``members`` that each query asked for into its beam, and ask for the next ones."""
+    nodes = nodes.sort_by("node")
+    names, points = nodes["node"].to_numpy(), matrix(nodes["vector"])
+    moved = {"beam": [], "distances": [], "members": []}
+    for row in zip(*queries.select(["target", *moved]).columns):
+        target, beam, distances, unseen = (cell.values.to_numpy() for cell in row)
+        unseen = np.unique(unseen)
         candidates = np.append(beam, unseen)
         distances = np.append(distances, _distances(points[np.searchsorted(names, unseen)], target))
         best = np.lexsort((candidates, distances))[:width]
         is_new = best >= len(beam)
-        beams.append(candidates[best])
-        beam_distances.append(distances[best])
-        newcomers.append(candidates[best[is_new & is_new[:k].any()]])
-    moved = {"beam": beams, "distances": beam_distances, "newcomers": newcomers}
+        newcomers = candidates[best[is_new & is_new[:k].any()]]
+        sighted, _ = ragged.from_lists(nodes["members"].take(np.searchsorted(names, newcomers)))
+        moved["beam"].append(candidates[best])
+        moved["distances"].append(distances[best])
+        moved["members"].append(np.setdiff1d(sighted, candidates))
     return pa.table({"query_id": queries["query_id"], "target": queries["target"], **moved})
 
 

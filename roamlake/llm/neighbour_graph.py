@@ -34,7 +34,7 @@ _NEAREST_SCHEMA = "node LONG, others ARRAY<LONG>, distances ARRAY<FLOAT>"
 
 @dataclass(frozen=True)
 class NeighbourGraph:
-    """``rows`` (id, vector), ``nodes`` (node, vector) and ``circles`` (node, members).
+    """``rows`` (id, vector) and ``nodes`` (node, vector, and the ``members`` of its circle).
 
     Rows with equal vectors are one node, named by their smallest id, so copies neither crowd each
     other's circles nor skew a join.
@@ -42,7 +42,6 @@ class NeighbourGraph:
 
     rows: DataFrame
     nodes: DataFrame
-    circles: DataFrame
     size: int
     dimensions: int
     degree: int
@@ -85,20 +84,21 @@ def build_neighbour_graph(
             )
 
     nearest, _ = improved(_random_start(nodes, size, degree).withColumn("known", F.lit(False)))
-    circles = _circles(nearest, degree)
-    to_beat = f"if(size(others) < {degree}, float('inf'), array_max(distances)) AS to_beat"
+    circles = _circles(nodes, nearest, degree)
     for _ in range(max_iterations):
-        members = nodes.join(nearest.selectExpr("node", to_beat), "node")
         offers = with_member_vectors(
-            circles.withColumn("block", block), members, introduce, _NEAREST_SCHEMA
+            circles.select("members", block.alias("block")),
+            circles.drop("members"),
+            introduce,
+            _NEAREST_SCHEMA,
         )
         nearest, unchanged = improved(
             offers.withColumn("known", F.lit(False)).union(nearest.withColumn("known", F.lit(True)))
         )
-        circles = _circles(nearest, degree)
+        circles = _circles(nodes, nearest, degree)
         if unchanged is None or unchanged >= settled_share:
             break
-    return NeighbourGraph(rows, nodes, circles, size, dimensions, degree)
+    return NeighbourGraph(rows, circles.drop("to_beat"), size, dimensions, degree)
 
 
 def block_of(key: str, components: int) -> Column:
@@ -112,7 +112,14 @@ def with_member_vectors(
     """Apply ``kernel`` to the rows of each ``block`` and the nodes named in their ``members``."""
     tasks = shuffle_partitions(rows)
     wanted = rows.select(F.col("block").alias("asker"), F.explode("members").alias("node"))
-    fetched = wanted.distinct().join(nodes, "node").repartition(tasks, "asker").groupBy("asker")
+    fetched = (
+        wanted.groupBy("node")
+        .agg(F.collect_set("asker").alias("askers"))
+        .join(nodes, "node")
+        .select(*nodes.columns, F.explode("askers").alias("asker"))
+        .repartition(tasks, "asker")
+        .groupBy("asker")
+    )
     by_block = rows.repartition(tasks, "block").groupBy("block")
     return by_block.cogroup(fetched).applyInArrow(kernel, schema)
 
@@ -143,7 +150,7 @@ def _random_start(nodes: DataFrame, size: int, degree: int) -> DataFrame:
     )
 
 
-def _circles(nearest: DataFrame, degree: int) -> DataFrame:
+def _circles(nodes: DataFrame, nearest: DataFrame, degree: int) -> DataFrame:
     """A hub is near to very many nodes; only the closest of them join its circle."""
     reverse = nearest.selectExpr(
         "node AS admirer", "inline(arrays_zip(others, distances)) AS (node, distance)"
@@ -153,8 +160,10 @@ def _circles(nearest: DataFrame, degree: int) -> DataFrame:
         .groupBy("node")
         .agg(F.collect_list("admirer").alias("admirers"))
     )
-    members = "array_distinct(concat(array(node), others, coalesce(admirers, array()))) AS members"
-    return materialize(nearest.join(admirers, "node", "left").selectExpr("node", members))
+    members = "array_distinct(flatten(array_compact(array(array(node), others, admirers))))"
+    to_beat = f"if(size(others) < {degree}, float('inf'), array_max(distances)) AS to_beat"
+    joined = nodes.join(nearest, "node", "left").join(admirers, "node", "left")
+    return materialize(joined.selectExpr("node", "vector", f"{members} AS members", to_beat))
 
 
 def _introductions(circles: pa.Table, members: pa.Table, degree: int) -> pa.Table:

@@ -36,7 +36,7 @@ def test_descent_finds_the_neighbours_and_search_walks_to_far_queries(spark, mon
     indexed = dict(enumerate(points[:1200]))
     vectors = table(spark, list(indexed.items()))
     graph = build_neighbour_graph(vectors, degree=12, settled_share=0.8)
-    circles = dict(graph.circles.collect())
+    circles = dict(graph.nodes.select("node", "members").collect())
     assert set(circles) == set(indexed)
     links = [(node, 0, member) for node, members in circles.items() for member in members]
     assert recall(links, brute_force(indexed, range(100), k=5)) > 0.95
