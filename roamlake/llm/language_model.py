@@ -36,7 +36,7 @@ WARM_UP_ITERATIONS = 30
 # Symbols below this are classes and those above it are words. No word is empty, so the empty word
 # stands for the end among the counts.
 _END = WORD_CLASSES
-_TEXT_BLOCK_BYTES = 12 << 20
+_TEXT_BLOCK_BYTES = 7 << 20
 _TRAINING_BLOCK_BYTES = 1 << 18
 
 
