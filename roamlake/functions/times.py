@@ -51,9 +51,9 @@ def seconds_between(start: str, end: str) -> Column:
     return F.expr(f"CAST(CAST({end} - {start} AS DECIMAL(18, 6)) AS DOUBLE)")
 
 
-def as_instant(time: str) -> Column:
-    """A UTC time, to the second, in the zoned timestamp type that watermarks require."""
-    return F.expr(f"timestamp_seconds(CAST({time} - {_UNIX_EPOCH} AS BIGINT))")
+def utc_time(instant: str) -> Column:
+    """A value of the zoned timestamp type as a UTC time."""
+    return F.expr(f"{_UNIX_EPOCH} + INTERVAL '0.000001' SECOND * unix_micros({instant})")
 
 
 def calendar_periods(date: str = "date") -> dict[str, Column]:

@@ -1,35 +1,33 @@
 """Copying days from staging into the lake.
 
-Each day is a Spark write of its own, which replaces the day's folder and marks it finished. A
-load can therefore stop anywhere: what it had not finished is simply written again from staging.
+Each day is a Spark write of its own, which replaces the day's folder. It is marked as started
+before and as done after, so a load can stop anywhere: what it had not finished is written again.
+Every other day in the lake counts as complete, whichever job put it there.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
 
 from roamlake.session import side_by_side
 from roamlake.sources import files
 from roamlake.sources.events import (
     DEFAULT_DEPTH_DAYS,
     LAKE_LAYOUT,
+    checked_days,
     day_folder,
     days_between,
     folder_day,
+    read_files,
     stored_days,
-    stored_event_schema,
     window_days,
 )
 from roamlake.sources.publishing import finish_interrupted
 
-_WRITE_OPTIONS = {
-    "partitionOverwriteMode": "static",
-    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
-}
+_MARKERS = "_loads"
 
 
 def ingest_event_window(
@@ -59,42 +57,65 @@ def ingest_new_days(
 
 
 def backfill_lake_days(
-    spark: SparkSession, staging_path: str, lake_path: str, first_day: dt.date, last_day: dt.date
+    spark: SparkSession,
+    staging_path: str,
+    lake_path: str,
+    first_day: dt.date,
+    last_day: dt.date,
+    spare_unstaged: bool = False,
 ) -> list[dt.date]:
-    """Load a range of days anew, ends included, and return the days written."""
-    return load_days(spark, staging_path, lake_path, days_between(first_day, last_day))
+    """Give each day of a range, ends included, exactly its staged rows; return the days written.
+
+    A day that staging lacks is left without rows, unless ``spare_unstaged`` keeps it as it is.
+    """
+    days = days_between(first_day, last_day)
+    return load_days(spark, staging_path, lake_path, days, spare_unstaged)
 
 
 def finished_days(spark: SparkSession, lake_path: str) -> set[dt.date]:
-    """The days whose load ran to its end."""
-    return {folder_day(marker) for marker in files.matching(spark, f"{lake_path}/date=*/_SUCCESS")}
+    """The days that have rows in the lake and no unfinished load."""
+    held = map(folder_day, files.matching(spark, f"{lake_path}/date=*/event_type=*"))
+    return set(held) - half_written_days(spark, lake_path)
+
+
+def half_written_days(spark: SparkSession, lake_path: str) -> set[dt.date]:
+    """The days whose last load did not run to its end."""
+    return set(map(folder_day, files.matching(spark, f"{lake_path}/{_MARKERS}/date=*/STARTED")))
 
 
 def load_days(
-    spark: SparkSession, staging_path: str, lake_path: str, days: Iterable[dt.date]
+    spark: SparkSession,
+    staging_path: str,
+    lake_path: str,
+    days: Iterable[dt.date],
+    spare_unstaged: bool = True,
+    before_finishing: Callable[[dt.date], None] | None = None,
 ) -> list[dt.date]:
-    """Replace the lake's days with the staged ones, unchanged and without a shuffle.
+    """Replace the lake's days with the staged ones, without a shuffle.
 
-    The columns of every day are checked before any is written. A day that staging does not have,
-    or no longer has, is skipped, and the lake keeps what it holds for it.
+    The columns of every file are checked before any day is written. ``before_finishing`` is called
+    for each written day, which stays unfinished if that raises an error.
     """
     files.require_apart(spark, staging_path, lake_path)
-    staged = sorted(stored_days(spark, staging_path).intersection(days))
+    days = set(days)
+    staged = sorted(stored_days(spark, staging_path) & days)
     files.make_folder(spark, lake_path)
     prepare_for_writing(spark, lake_path)
-
-    def check(day: dt.date) -> StructType:
-        return stored_event_schema(spark, [day_folder(staging_path, day)], every_file=True)
-
-    schemas = dict(zip(staged, side_by_side(spark, check, staged)))
+    staged_files = checked_days(spark, staging_path, staged)
 
     def copy(day: dt.date) -> None:
-        rows = spark.read.schema(schemas[day]).parquet(day_folder(staging_path, day)).drop("date")
-        writer = rows.write.options(**_WRITE_OPTIONS).partitionBy("event_type")
+        markers = day_folder(f"{lake_path}/{_MARKERS}", day)
+        rows = read_files(spark, staging_path, staged_files.get(day, {})).drop("date")
+        files.set_mark(spark, f"{markers}/STARTED", instead_of=f"{markers}/DONE")
+        writer = rows.write.option("partitionOverwriteMode", "static").partitionBy("event_type")
         writer.parquet(day_folder(lake_path, day), mode="overwrite")
+        if before_finishing:
+            before_finishing(day)
+        files.change_mark(spark, f"{markers}/STARTED", f"{markers}/DONE")
 
-    side_by_side(spark, copy, staged)
-    return staged
+    written = staged if spare_unstaged else sorted({*staged, *stored_days(spark, lake_path) & days})
+    side_by_side(spark, copy, written)
+    return written
 
 
 def prepare_for_writing(spark: SparkSession, lake_path: str) -> None:
@@ -102,5 +123,5 @@ def prepare_for_writing(spark: SparkSession, lake_path: str) -> None:
     if not files.exists(spark, lake_path):
         raise FileNotFoundError(f"There is no lake at {lake_path}")
     if files.exists(spark, f"{lake_path}/_spark_metadata"):
-        raise ValueError(f"A stream writes {lake_path}; readers would not see other jobs' files")
+        raise ValueError(f"A file sink owns {lake_path}; readers would not see other jobs' files")
     finish_interrupted(spark, lake_path, LAKE_LAYOUT)

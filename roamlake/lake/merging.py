@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamlake.functions.payload import digest
-from roamlake.lake.loading import prepare_for_writing
+from roamlake.lake.loading import half_written_days, prepare_for_writing
 from roamlake.operators.joins import lookup
 from roamlake.operators.ranking import first_per_group
 from roamlake.sources.events import LAKE_LAYOUT, as_stored, read_days, read_events
@@ -34,8 +34,11 @@ def merge_late_events(spark: SparkSession, lake_path: str, delivery_path: str) -
     inserted or replaced, of each delivered ``merge_key``.
     """
     prepare_for_writing(spark, lake_path)
-    delivery = with_merge_key(read_events(spark, delivery_path, every_file=True))
-    stored = with_merge_key(read_days(spark, lake_path, delivered_days(delivery)))
+    delivery = with_merge_key(read_events(spark, delivery_path))
+    days = delivered_days(delivery)
+    if unfinished := half_written_days(spark, lake_path).intersection(days):
+        raise ValueError(f"Finish loading {min(unfinished)} first, or that would undo the merge")
+    stored = with_merge_key(read_days(spark, lake_path, days))
     known = stored.selectExpr("merge_key", "'replaced' AS origin").distinct()
     winners = materialize(
         first_per_group(delivery, ["merge_key"], [F.desc("lat"), F.desc("lon")])

@@ -54,7 +54,7 @@ def validate_events(
     Both folders are replaced. Returns their ``row_count`` per date and verdict, as stored.
     """
     files.require_apart(spark, events_path, accepted_path, quarantine_path)
-    events = read_events(spark, events_path, every_file=True)
+    events = read_events(spark, events_path)
     judged = events.withColumn("verdict", evaluated_once(verdict()))
     is_accepted = F.col("verdict") == ACCEPTED
     write_event_lake(judged.where(is_accepted).drop("verdict"), accepted_path, mode="overwrite")
@@ -93,7 +93,7 @@ def reconcile_lake(spark: SparkSession, staging_path: str, lake_path: str) -> Da
     """
 
     def side(path: str, is_staged: bool) -> DataFrame:
-        events = as_stored(read_events(spark, path, every_file=True))
+        events = as_stored(read_events(spark, path))
         return events.withColumn("is_staged", F.lit(is_staged))
 
     both = side(staging_path, True).unionByName(side(lake_path, False), allowMissingColumns=True)

@@ -10,6 +10,8 @@ from roamlake.functions.geo import valid_position
 from roamlake.functions.payload import digest, event_time, payload_fields
 from roamlake.functions.times import calendar_periods, floor_time, parse_time
 
+_PLAIN_COLUMNS = ("date", "event_type", "lat", "lon")
+
 
 def with_calendar_periods(rows: DataFrame, date: str = "date") -> DataFrame:
     """Add ``month`` and ``week``: the first day of the date's month, and its week's Monday."""
@@ -58,7 +60,8 @@ def located_activity(events: DataFrame, *extra: Column | str) -> DataFrame:
 
 def distinct_activity(events: DataFrame) -> DataFrame:
     """``located_activity``, in which events that are equal in every column appear once."""
-    return located_activity(events, digest("event").alias("digest")).distinct().drop("digest")
+    others = (f"`{name}`" for name in events.columns if name not in _PLAIN_COLUMNS)
+    return located_activity(events, digest(*others).alias("digest")).distinct().drop("digest")
 
 
 def dedupe_events(events: DataFrame) -> DataFrame:

@@ -3,15 +3,31 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType, TimestampType
 
+from roamlake.functions.times import utc_time
+from roamlake.session import side_by_side
 from roamlake.sources import files
+from roamlake.sources.footers import group_by_columns
 from roamlake.sources.publishing import interrupted_rewrites, no_rows
-from roamlake.sources.schemas import EVENT_SCHEMA, SchemaError, checked_event_schema
+from roamlake.sources.schemas import (
+    CORE_FIELDS,
+    EVENT_SCHEMA,
+    TIME_FIELDS,
+    SchemaError,
+    checked_event_schema,
+)
+
+# Data files, by the schema to read them with.
+FilesBySchema = dict[StructType, list[str]]
 
 LAKE_LAYOUT = ("date", "event_type")
 DEFAULT_DEPTH_DAYS = 27
@@ -52,41 +68,59 @@ def window_days(end_date: dt.date, depth: int) -> list[dt.date]:
     return days_between(end_date - dt.timedelta(days=depth - 1), end_date)
 
 
-def stored_event_schema(
-    spark: SparkSession, folders: Sequence[str], every_file: bool = False
-) -> StructType:
-    """Check stored events against the declared schema and return the schema to read them with.
+def read_events(spark: SparkSession, path: str, needs: Sequence[str] = CORE_FIELDS) -> DataFrame:
+    """Read a lake, a staging folder, one day of either, or plain Parquet files of events.
 
-    One file's footer is enough to find missing columns. ``every_file`` merges all footers, so
-    that an extra payload field is kept even if only some files have it.
+    Every file must have the payload fields that the job ``needs``. Otherwise files may differ:
+    absent fields are null, extra ones are kept, and times stored as timestamps become UTC text.
     """
-    sample = next(filter(None, (files.any_data_file(spark, folder) for folder in folders)), None)
-    if sample is None:
-        return EVENT_SCHEMA
-    reader = spark.read.options(mergeSchema=every_file, recursiveFileLookup=True)
-    stored = reader.parquet(*(folders if every_file else [sample])).schema
-    in_folder_names = [EVENT_SCHEMA[name] for name in LAKE_LAYOUT if f"/{name}=" in sample]
-    return checked_event_schema(StructType(stored.fields + in_folder_names), folders[0])
-
-
-def read_events(spark: SparkSession, path: str, every_file: bool = False) -> DataFrame:
-    """Read a lake, a staging folder, one day of either, or plain Parquet files of events."""
     _require_readable(spark, path)
-    schema = stored_event_schema(spark, [path], every_file)
-    reader = spark.read.schema(schema)
-    if "/date=" in path:
-        reader = reader.option("basePath", path.rpartition("/date=")[0])
-    return reader.parquet(path).select(*schema.names)
+    return _read(spark, path.rpartition("/date=")[0] or path, [path], needs)
 
 
-def read_days(spark: SparkSession, path: str, days: Iterable[dt.date]) -> DataFrame:
-    """Read only the given days' folders, with every payload field. Absent days are skipped."""
+def read_days(
+    spark: SparkSession, path: str, days: Iterable[dt.date], needs: Sequence[str] = CORE_FIELDS
+) -> DataFrame:
+    """``read_events`` for only the given days' folders. Absent days are skipped."""
     folders = [day_folder(path, day) for day in sorted(stored_days(spark, path).intersection(days))]
-    if not folders:
-        return no_rows(spark, EVENT_SCHEMA)
-    schema = stored_event_schema(spark, folders, every_file=True)
-    reader = spark.read.schema(schema).option("basePath", path)
-    return reader.parquet(*folders).select(*schema.names)
+    return _read(spark, path, folders, needs) if folders else no_rows(spark, EVENT_SCHEMA)
+
+
+def checked_days(
+    spark: SparkSession, path: str, days: Sequence[dt.date]
+) -> dict[dt.date, FilesBySchema]:
+    """Check all files of these stored days at once, and group each day's for ``read_files``."""
+    by_day = defaultdict(lambda: defaultdict(list))
+    if days:
+        scan = _scan(spark, path, [day_folder(path, day) for day in days], EVENT_SCHEMA)
+        for schema, paths in _checked_files(scan, CORE_FIELDS).items():
+            for file in paths:
+                by_day[folder_day(file)][schema].append(file)
+    return by_day
+
+
+def read_files(spark: SparkSession, root: str, grouped: FilesBySchema) -> DataFrame:
+    """Checked files below ``root`` as one table."""
+    scans = (_scan(spark, root, [*map(_literally, own)], schema) for schema, own in grouped.items())
+    return _united(scans) if grouped else no_rows(spark, EVENT_SCHEMA)
+
+
+def stored_event_schema(spark: SparkSession, path: str) -> StructType:
+    """One schema to read all files at ``path`` with, as a stream needs it."""
+    schemas = list(_checked_files(_scan(spark, path, [path], EVENT_SCHEMA), CORE_FIELDS))
+    if len({tuple(_time_types(schema).values()) for schema in schemas}) > 1:
+        raise SchemaError(f"The files in {path} store times in different types")
+    return _united(no_rows(spark, schema) for schema in schemas or [EVENT_SCHEMA]).schema
+
+
+def with_text_times(events: DataFrame) -> DataFrame:
+    """Turn payload times that are timestamps into the UTC text that all jobs read."""
+    for name, data_type in _time_types(events.schema).items():
+        if data_type != StringType():
+            zoned = data_type == TimestampType()
+            time = utc_time(f"event.{name}") if zoned else F.col(f"event.{name}")
+            events = events.withColumn("event", F.col("event").withField(name, time.cast("string")))
+    return events
 
 
 def read_date_window(
@@ -122,3 +156,46 @@ def _require_readable(spark: SparkSession, path: str) -> None:
         raise FileNotFoundError(f"There are no events at {path}")
     if interrupted_rewrites(spark, path):
         raise UnfinishedRewriteError(f"{path} is half rewritten; run the stopped job again")
+
+
+def _read(spark: SparkSession, root: str, folders: list[str], needs: Sequence[str]) -> DataFrame:
+    as_declared = _scan(spark, root, folders, EVENT_SCHEMA)
+    grouped = _checked_files(as_declared, needs)
+    if len(grouped) > 1:
+        return read_files(spark, root, grouped)
+    schema = next(iter(grouped), EVENT_SCHEMA)
+    return as_declared if schema == EVENT_SCHEMA else _scan(spark, root, folders, schema)
+
+
+def _scan(spark: SparkSession, root: str, paths: list[str], schema: StructType) -> DataFrame:
+    reader = spark.read.schema(schema)
+    if paths != [root]:
+        reader = reader.option("basePath", root)
+    return with_text_times(reader.parquet(*paths).select(*schema.names))
+
+
+def _checked_files(scan: DataFrame, needs: Sequence[str]) -> FilesBySchema:
+    spark = scan.sparkSession
+
+    def check(alike: list[str]) -> StructType:
+        stored = spark.read.parquet(_literally(alike[0])).schema
+        in_folder_names = [EVENT_SCHEMA[name] for name in LAKE_LAYOUT if f"/{name}=" in alike[0]]
+        return checked_event_schema(StructType(stored.fields + in_folder_names), alike[0], needs)
+
+    groups = group_by_columns(spark, [unquote(uri) for uri in scan.inputFiles()])
+    grouped = defaultdict(list)
+    for schema, alike in zip(side_by_side(spark, check, groups), groups):
+        grouped[schema] += alike
+    return grouped
+
+
+def _literally(path: str) -> str:
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def _time_types(schema: StructType) -> dict:
+    return {name: schema["event"].dataType[name].dataType for name in TIME_FIELDS}
+
+
+def _united(tables: Iterable[DataFrame]) -> DataFrame:
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), tables)

@@ -80,6 +80,23 @@ def change_mark(spark: SparkSession, path: str, new_path: str) -> None:
         raise OSError(f"Could not rename {path} to {new_path}")
 
 
+def set_mark(spark: SparkSession, path: str, instead_of: str) -> None:
+    """Create a marker file, out of the one that it supersedes if that exists."""
+    if exists(spark, instead_of):
+        change_mark(spark, instead_of, path)
+    else:
+        mark(spark, path)
+
+
+def move_data_files(spark: SparkSession, written: str, target: str, depth: int = 0) -> None:
+    """Publish the files that Spark has written ``depth`` folders deep, under the same names."""
+    for path in matching(spark, f"{written}/{'*/' * depth}part-*"):
+        file_system, location = _locate(spark, "/".join([target, *path.split("/")[-depth - 1 :]]))
+        file_system.mkdirs(location.getParent())
+        if not file_system.rename(_locate(spark, path)[1], location):
+            raise OSError(f"Could not move {path} to {target}")
+
+
 def unique_path(parent: str, label: str) -> str:
     """A path below ``parent`` that nothing else uses."""
     return f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"

@@ -1,15 +1,16 @@
 """Replacing published Parquet rows so that a stop at any moment loses none of them.
 
 Spark's overwrite clears a folder before it fills it, and cannot read the folder it writes. New
-rows therefore go to ``<path>.journal`` first, and only then over the old ones. If that second
-write is cut short, the next writer repeats it. A folder must have one writer at a time.
+rows therefore go to ``<path>.journal`` first. A whole table's files are then moved into place,
+so its rows are written once; the rows of some folders of a table are written over those folders. If
+that step is cut short, the next writer completes it. A folder must have one writer at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -53,7 +54,7 @@ def replace_rows(
     """Overwrite ``path`` or, given a ``layout``, only those of its folders that ``rows`` fall in.
 
     ``rows`` may be computed from ``path``; call ``finish_interrupted`` before reading it.
-    ``arrange`` partitions the rows for the final write, and so decides the number of files.
+    ``arrange`` partitions the rows of those folders, and so decides the number of files.
     """
     spark = rows.sparkSession
     if files.any_data_file(spark, path) is None:
@@ -62,8 +63,7 @@ def replace_rows(
     with files.temporary_folder(spark, _journal(path), "rewrite", keep_on_error=True) as entry:
         rows.write.parquet(f"{entry}/rows")
         files.mark(spark, f"{entry}/PENDING")
-        _overwrite(spark.read.schema(rows.schema).parquet(f"{entry}/rows"), path, layout, arrange)
-        files.change_mark(spark, f"{entry}/PENDING", f"{entry}/APPLIED")
+        _apply(spark, spark.read.schema(rows.schema), entry, path, layout, arrange)
 
 
 def interrupted_rewrites(spark: SparkSession, path: str) -> list[str]:
@@ -75,8 +75,31 @@ def interrupted_rewrites(spark: SparkSession, path: str) -> list[str]:
 def finish_interrupted(spark: SparkSession, path: str, layout: Sequence[str] = ()) -> None:
     """Complete a ``replace_rows`` that was cut short. Its entry stays, marked ``APPLIED``."""
     for entry in interrupted_rewrites(spark, path):
-        _overwrite(spark.read.parquet(f"{entry}/rows"), path, layout, None)
-        files.change_mark(spark, f"{entry}/PENDING", f"{entry}/APPLIED")
+        _apply(spark, spark.read, entry, path, layout, None)
+
+
+def leftovers(spark: SparkSession, pattern: str) -> list[str]:
+    """The journal entries in which stopped jobs have left rows of the matching folders."""
+    rows = files.matching(spark, f"{_journal(pattern)}/*/rows/{{part-*,_temporary}}")
+    return sorted({path.rpartition("/rows/")[0] for path in rows})
+
+
+def _apply(
+    spark: SparkSession,
+    reader: DataFrameReader,
+    entry: str,
+    path: str,
+    layout: Sequence[str],
+    arrange: Arrangement | None,
+) -> None:
+    if layout:
+        _overwrite(reader.parquet(f"{entry}/rows"), path, layout, arrange)
+    else:
+        if not files.exists(spark, f"{entry}/MOVING"):
+            _overwrite(reader.parquet(f"{entry}/rows").limit(0), path, layout, None)
+            files.mark(spark, f"{entry}/MOVING")
+        files.move_data_files(spark, f"{entry}/rows", path)
+    files.change_mark(spark, f"{entry}/PENDING", f"{entry}/APPLIED")
 
 
 def _journal(path: str) -> str:

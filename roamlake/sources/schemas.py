@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql.types import (
     DataType,
     DateType,
@@ -12,6 +14,8 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
+    TimestampNTZType,
+    TimestampType,
 )
 
 PAYLOAD_SCHEMA = StructType(
@@ -39,6 +43,15 @@ EVENT_SCHEMA = StructType(
     ]
 )
 
+# These may be stored as text or as timestamps.
+TIME_FIELDS = ("datetime", "message_ts")
+# What a job needs of the payload unless it says otherwise. Other fields read as null where absent.
+CORE_FIELDS = (
+    *("message_id", "message_from", "message_to"),
+    *TIME_FIELDS,
+    *("user", "subscription_channel"),
+)
+
 # (stored type, declared type): the Parquet reader widens these without loss.
 _WIDENINGS = ((IntegerType(), LongType()), (FloatType(), DoubleType()))
 
@@ -47,30 +60,34 @@ class SchemaError(ValueError):
     """An input lacks a required column or stores it with the wrong type."""
 
 
-def checked_event_schema(stored: StructType, source: str) -> StructType:
-    """The declared schema plus the extra columns and payload fields of ``stored``.
+def checked_event_schema(stored: StructType, source: str, needs: Sequence[str]) -> StructType:
+    """The declared schema plus the extra columns, payload fields and time types of ``stored``.
 
-    Parquet reads an absent column as nulls, which would yield empty marts without any error, so
-    absent and mistyped columns raise ``SchemaError`` here.
+    Parquet reads an absent column as nulls, which would yield empty marts without any error. So an
+    absent column, an absent payload field among ``needs`` and any wrong type raise ``SchemaError``.
     """
-    problems: list[str] = []
-    schema = _extended(EVENT_SCHEMA, stored, "", problems)
+    optional = {f"event.{name}" for name in PAYLOAD_SCHEMA.names if name not in needs}
+    times = {f"event.{name}" for name in TIME_FIELDS}
+    problems = []
+
+    def extended(declared: DataType, found: DataType, name: str) -> DataType:
+        if name in times and isinstance(found, (TimestampType, TimestampNTZType)):
+            return found
+        if not (isinstance(declared, StructType) and isinstance(found, StructType)):
+            if found != declared and (found, declared) not in _WIDENINGS:
+                problems.append(f"{name} is {found.simpleString()}, not {declared.simpleString()}")
+            return declared
+        fields = []
+        for field in declared:
+            path, data_type = f"{name}.{field.name}".lstrip("."), field.dataType
+            if field.name in found.names:
+                data_type = extended(data_type, found[field.name].dataType, path)
+            elif path not in optional:
+                problems.append(f"required column {path} is missing")
+            fields.append(StructField(field.name, data_type))
+        return StructType(fields + [field for field in found if field.name not in declared.names])
+
+    schema = extended(EVENT_SCHEMA, stored, "")
     if problems:
         raise SchemaError(f"The events in {source} cannot be read: {'; '.join(problems)}")
     return schema
-
-
-def _extended(declared: DataType, stored: DataType, name: str, problems: list[str]) -> DataType:
-    if not (isinstance(declared, StructType) and isinstance(stored, StructType)):
-        if stored != declared and (stored, declared) not in _WIDENINGS:
-            problems.append(f"{name} is {stored.simpleString()}, not {declared.simpleString()}")
-        return declared
-    fields = []
-    for field in declared:
-        path = f"{name}.{field.name}" if name else field.name
-        if field.name in stored.names:
-            data_type = _extended(field.dataType, stored[field.name].dataType, path, problems)
-            fields.append(StructField(field.name, data_type))
-        else:
-            problems.append(f"required column {path} is missing")
-    return StructType(fields + [field for field in stored if field.name not in declared.names])

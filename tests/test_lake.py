@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from roamlake.lake.loading import (
     finished_days,
     ingest_event_window,
     ingest_new_days,
+    load_days,
 )
 from roamlake.lake.merging import merge_late_events, with_origin
 from roamlake.lake.quality import reconcile_lake, validate_events
@@ -70,7 +72,7 @@ def test_an_extra_payload_field_of_some_files_is_kept(spark, staging, lake):
     write_staging(event_frame(spark, [message(3)]).withColumn("event", tagged), str(staging))
     ingest_event_window(spark, str(staging), lake, day("05-21"))
     compaction.compact_event_lake(spark, lake)
-    stored = read_events(spark, lake, every_file=True)
+    stored = read_events(spark, lake)
     expected = [(1, None), (2, None), (3, ["surf"])]
     assert rows_of(stored, "event.message_from", "event.tags") == expected
 
@@ -96,23 +98,37 @@ def test_loaded_days_are_left_alone_and_a_repeated_run_writes_nothing(spark, sta
 
 
 def test_a_half_written_day_is_replaced_on_restart(spark, staging, lake):
-    stage(staging, [message(1, "05-01"), message(2), message(2), message(3, "05-03")])
+    stage(staging, [message(1, "05-01"), message(2), message(3, "05-03")])
     ingest_new_days(spark, str(staging), lake, day("05-01"))
     finished_files = data_files(lake)
-    write_event_lake(event_frame(spark, [message(2)]), lake, mode="append")
+    with pytest.raises(Crash):
+        stop = mock.Mock(side_effect=Crash)
+        load_days(spark, str(staging), lake, [day("05-02")], before_finishing=stop)
+    with pytest.raises(ValueError, match="Finish loading 2022-05-02"):
+        merge_late_events(spark, lake, stage(staging, [message(2)]))
     assert finished_days(spark, lake) == {day("05-01")}
     assert ingest_new_days(spark, str(staging), lake, day("05-03")) == [day("05-02"), day("05-03")]
     assert senders(spark, lake) == [1, 2, 2, 3]
     assert finished_files.items() < data_files(lake).items()
 
 
-def test_a_backfill_replaces_whole_days_and_spares_those_gone_from_staging(spark, staging, lake):
+def test_a_load_leaves_days_alone_that_other_jobs_wrote(spark, staging, lake, tmp_path):
+    stage(staging, [message(1, "05-01", message_id=1), message(9, "05-01")])
+    validate_events(spark, str(staging), lake, f"{tmp_path}/quarantine")
+    merge_late_events(spark, lake, stage(tmp_path / "delivery", [message(7)]))
+    held = data_files(lake)
+    stage(staging, [message(2), message(3, "05-03")])
+    assert ingest_new_days(spark, str(staging), lake, day("05-21")) == [day("05-03")]
+    assert senders(spark, lake) == [1, 3, 7] and held.items() < data_files(lake).items()
+
+
+def test_a_backfill_gives_each_day_its_staged_rows_even_if_there_are_none(spark, staging, lake):
     old = [message(1, "05-01"), message(2), reaction(1), message(3, "05-03")]
     write_event_lake(event_frame(spark, old), lake)
     stage(staging, [message(10, "05-01"), message(20)])
-    for _ in range(2):
-        backfill_lake_days(spark, str(staging), lake, day("05-02"), day("05-03"))
-        assert senders(spark, lake) == [1, 3, 20]
+    for spare, expected in ((True, [1, 3, 20]), (False, [1, 20]), (False, [1, 20])):
+        backfill_lake_days(spark, str(staging), lake, day("05-02"), day("05-03"), spare)
+        assert senders(spark, lake) == expected
 
 
 def test_reconciliation_tells_the_four_states_of_a_day(spark, staging, lake):

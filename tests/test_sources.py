@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest import mock
 from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
 from roamlake.places.edits import load_zones, upsert_zones
-from roamlake.sources import scratch
+from roamlake.sources import files, scratch
 from roamlake.sources.events import read_date_window, read_events, write_event_lake
 from roamlake.sources.publishing import finish_interrupted, write_mart
 from roamlake.sources.schemas import SchemaError
@@ -21,6 +22,7 @@ from tests.awkward import EDIT_LINES
 from tests.building import day, event_frame, message, stage, write_city_text
 from tests.comparing import rows_of
 from tests.failing import Crash, crashing_overwrite
+from tests.measuring import stored_row_counts
 
 
 @pytest.mark.parametrize(
@@ -126,6 +128,17 @@ def test_an_interrupted_replacement_is_completed_exactly_once(spark, tmp_path):
     assert spark.read.parquet(mart).count() == 3
 
 
+def test_a_replacement_writes_its_rows_once_and_survives_a_stop_after_moving(spark, tmp_path):
+    mart = f"{tmp_path}/mart"
+    write_mart(spark.range(1), mart)
+    stop = mock.patch.object(files, "change_mark", side_effect=Crash)
+    with stored_row_counts() as written:
+        with stop, pytest.raises(Crash):
+            write_mart(spark.range(50), mart)
+        finish_interrupted(spark, mart)
+    assert sum(written) == spark.read.parquet(mart).count() == 50
+
+
 def test_scratch_space_removes_its_own_tables_and_no_others(spark):
     def file_of(rows) -> Path:
         return Path(urlparse(rows.inputFiles()[0]).path)
