@@ -106,11 +106,15 @@ def home_city(
     )
 
 
+def with_local_time(minutes: DataFrame, zones: ZoneIndex) -> DataFrame:
+    """Add ``act_city``, the name of the ``zone_id``, and ``seen_at`` as its ``local_time``."""
+    described = zones.describe(minutes, act_city="city", tz="tz")
+    return described.withColumn("local_time", wall_time("seen_at", "tz")).drop("tz")
+
+
 def user_local_time(latest: DataFrame, zones: ZoneIndex) -> DataFrame:
     """Turn ``user_id``, ``seen_at`` and ``zone_id`` into the city's name and its wall time."""
-    return zones.describe(latest, act_city="city", tz="tz").select(
-        "user_id", "seen_at", "act_city", wall_time("seen_at", "tz").alias("local_time")
-    )
+    return with_local_time(latest, zones).select("user_id", "seen_at", "act_city", "local_time")
 
 
 def current_city(track: DataFrame, zones: ZoneIndex) -> DataFrame:

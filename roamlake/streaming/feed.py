@@ -1,4 +1,8 @@
-"""What the streaming jobs share: their source, their triggers and their per-batch state."""
+"""What the streaming jobs share: their source, their trigger and their stored state.
+
+State is kept in Parquet and worked on by ordinary batch plans. Spark's own state stores would keep
+a busy key in one task, and would drop rows behind their watermark without a trace.
+"""
 
 from __future__ import annotations
 
@@ -7,30 +11,27 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
-from roamlake.sources.events import stored_event_schema
-from roamlake.sources.publishing import no_rows, read_stored
+from roamlake.sources.events import stored_event_schema, with_text_times
+from roamlake.sources.logs import Log
+from roamlake.sources.publishing import finish_interrupted
 from roamlake.sources.scratch import materialize, scratch_space
 
 # How far an event's own day may lie from its staging day before its clock is not believed.
 MAX_DELAY_DAYS = 3
 MAX_AHEAD_DAYS = 1
 
-_POLL_SECONDS = 1
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# By default, Spark skips a new file that was last modified a week before the newest one.
+_ANY_FILE_AGE = "36500d"
 
 
 @dataclass(frozen=True)
 class EventFeed:
     """Arriving staging files, as one job sees them. Every job needs its own ``checkpoint_path``.
 
-    Without ``interval_seconds``, the job works off the files that are there and ends.
-    ``backdated_days`` says how far a file's date may lie before the latest date seen; jobs that
-    forget old state keep it for that much longer. ``state_partitions`` is the number of Spark's
-    state stores, by default the session's shuffle partitions. The first start fixes it, and each
-    store writes files in every batch, so it should be about the number of cores.
+    Without ``interval_seconds``, the job works off the files that are there and ends. Jobs that
+    forget old rows keep them ``backdated_days`` longer than files in date order would need. Jobs
+    that append changes to a table merge them once in ``compact_every`` batches.
     """
 
     staging_path: str
@@ -38,90 +39,59 @@ class EventFeed:
     interval_seconds: int | None = None
     files_per_batch: int | None = None
     backdated_days: int = 14
-    state_partitions: int | None = None
+    compact_every: int = 100
 
-    def events(self, spark: SparkSession, every_file: bool = False) -> DataFrame:
-        """The stream of events. ``every_file`` keeps payload fields that only some files have."""
-        schema = stored_event_schema(spark, [self.staging_path], every_file)
-        reader = spark.readStream.schema(schema)
+    def events(self, spark: SparkSession) -> DataFrame:
+        """The stream of events, with the columns of the files that are there at the start."""
+        schema = stored_event_schema(spark, self.staging_path)
+        reader = spark.readStream.schema(schema).option("maxFileAge", _ANY_FILE_AGE)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(self.staging_path).select(*schema.names)
+        return with_text_times(reader.parquet(self.staging_path).select(*schema.names))
 
-    def run(self, spark: SparkSession, **sinks: DataStreamWriter) -> None:
-        """Run the named sinks side by side. If one fails, the others are stopped."""
-        running = []
-        try:
-            for name, sink in sinks.items():
-                running.append(self._start(spark, name, sink))
-            while running:
-                running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
-        finally:
-            for query in running:
-                query.stop()
+    def run(self, name: str, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
+        """Call ``handle(rows, batch_id)`` for each batch. It must bear being run again.
 
-    def is_recent(self, seen: DataFrame, days: int, day: str = "date") -> Column:
-        """Whether ``day`` is at most ``days`` before the earliest date that can still arrive.
-
-        That follows from the latest ``date`` among the rows ``seen``, and from ``backdated_days``.
+        A batch is computed once and handed to the session that started the stream. The stream's own
+        session has adaptive execution switched off, and with it the splitting of skewed joins.
         """
-        latest = seen.selectExpr("unix_date(max(date))").first()[0] or 0
-        return F.expr(f"unix_date({day}) >= {latest - self.backdated_days - days}")
-
-    def carried_over(self, spark: SparkSession, batch_id: int, schema: StructType) -> DataFrame:
-        """The rows that the batch before this one handed on."""
-        if batch_id == 0:
-            return no_rows(spark, schema)
-        return spark.read.schema(schema).parquet(self._hand_over_path(batch_id - 1))
+        spark = stream.sparkSession
 
-    def carry_over(self, rows: DataFrame, batch_id: int) -> None:
-        """Hand rows on to the next batch; all others are forgotten.
+        def run_batch(batch: DataFrame, batch_id: int) -> None:
+            with scratch_space(spark):
+                handle(materialize(batch, reader=spark), batch_id)
 
-        Two folders take turns, so a batch that is run again finds its input as it was.
-        """
-        rows.write.parquet(self._hand_over_path(batch_id), mode="overwrite")
-
-    def remember(self, name: str, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Add a batch's rows to a history that is kept for good, and return all of it."""
-        path = f"{self.checkpoint_path}/history/{name}"
-        append_batch(rows, path, batch_id)
-        return read_stored(rows.sparkSession, path, rows.schema)
-
-    def _start(self, spark: SparkSession, name: str, sink: DataStreamWriter) -> StreamingQuery:
+        sink = stream.writeStream.foreachBatch(run_batch)
         if self.interval_seconds:
             sink = sink.trigger(processingTime=f"{self.interval_seconds} seconds")
         else:
             sink = sink.trigger(availableNow=True)
-        # A query copies the session's settings as it starts, so the change is needed only briefly.
-        batch_partitions = spark.conf.get(_SHUFFLE_PARTITIONS)
-        spark.conf.set(_SHUFFLE_PARTITIONS, self.state_partitions or batch_partitions)
+        query = sink.start(checkpointLocation=f"{self.checkpoint_path}/{name}")
         try:
-            return sink.start(checkpointLocation=f"{self.checkpoint_path}/{name}")
+            query.awaitTermination()
         finally:
-            spark.conf.set(_SHUFFLE_PARTITIONS, batch_partitions)
+            query.stop()
 
-    def _hand_over_path(self, batch_id: int) -> str:
-        return f"{self.checkpoint_path}/carried/{'odd' if batch_id & 1 else 'even'}"
+    def state_path(self, name: str) -> str:
+        """Where the job keeps a table of its own."""
+        return f"{self.checkpoint_path}/tables/{name}"
 
+    def open_log(self, spark: SparkSession, log: Log, path: str, batch_id: int) -> DataFrame:
+        """The unmerged rows that a batch starts from, after any repair or compaction that is due."""
 
-def has_plausible_time() -> Column:
-    """Whether ``event_time`` is close enough to the staging ``date`` to be believed."""
-    return F.expr(f"datediff(date, event_time) BETWEEN -{MAX_AHEAD_DAYS} AND {MAX_DELAY_DAYS}")
-
-
-def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-    """A sink that calls ``handle(rows, batch_id)``, which must bear being run again.
+        def earlier() -> DataFrame:
+            rows = log.rows(spark, path)
+            return rows.where(f"batch < {batch_id}") if "batch" in rows.columns else rows
 
-    The batch is computed once and handed to the session that started the stream. The stream's own
-    session has adaptive execution switched off, and with it the splitting of skewed joins.
-    """
-    spark = stream.sparkSession
+        finish_interrupted(spark, path)
+        if batch_id and batch_id % self.compact_every == 0:
+            log.compact(earlier(), path)
+        return earlier()
 
-    def run_batch(batch: DataFrame, batch_id: int) -> None:
-        with scratch_space(spark):
-            handle(materialize(batch, reader=spark), batch_id)
 
-    return stream.writeStream.foreachBatch(run_batch)
+def has_plausible_time() -> Column:
+    """Whether ``event_time`` is close enough to the staging ``date`` to be believed."""
+    return F.expr(f"datediff(date, event_time) BETWEEN -{MAX_AHEAD_DAYS} AND {MAX_DELAY_DAYS}")
 
 
 def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:

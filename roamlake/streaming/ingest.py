@@ -6,15 +6,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roamlake.functions.payload import digest
+from roamlake.lake.loading import prepare_for_writing
 from roamlake.operators.ranking import first_per_group
-from roamlake.sources.events import LAKE_LAYOUT
-from roamlake.streaming.feed import EventFeed, append_batch, for_each_batch
+from roamlake.sources import files
+from roamlake.sources.events import LAKE_LAYOUT, write_event_lake
+from roamlake.streaming.feed import EventFeed, append_batch
+from roamlake.streaming.recent import remember_and_recall
 
 
 def stream_lake_ingest(spark: SparkSession, feed: EventFeed, lake_path: str) -> None:
-    """Append every staged row to a lake exactly once. A late row goes to its old date's folder."""
-    sink = feed.events(spark, every_file=True).writeStream.format("parquet")
-    feed.run(spark, lake=sink.partitionBy(*LAKE_LAYOUT).option("path", lake_path))
+    """Append every staged row to a lake exactly once. A late row goes to its old date's folder.
+
+    A batch is written aside, recorded, and then moved in file by file, so a restart only moves what
+    is left. The lake is an ordinary one, which other jobs may compact while the stream is stopped.
+    """
+    incoming, record = f"{lake_path}/_incoming", feed.state_path("written")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        if not files.exists(spark, f"{record}/{batch_id}"):
+            write_event_lake(batch, incoming, mode="overwrite")
+            files.set_mark(spark, f"{record}/{batch_id}", instead_of=f"{record}/{batch_id - 1}")
+        files.move_data_files(spark, incoming, lake_path, depth=len(LAKE_LAYOUT))
+
+    files.require_apart(spark, feed.staging_path, lake_path)
+    files.make_folder(spark, lake_path)
+    prepare_for_writing(spark, lake_path)
+    feed.run("lake", feed.events(spark), handle)
 
 
 def stream_dedupe_events(
@@ -23,22 +40,26 @@ def stream_dedupe_events(
     """Pass on one event per payload and date, unless it came in the ``memory_days`` before.
 
     Every delivery renews the memory of its payload, even one that is dropped, which Spark's own
-    ``dropDuplicatesWithinWatermark`` does not do. Only digests and dates are remembered.
+    ``dropDuplicatesWithinWatermark`` does not do. Only digests and dates are remembered. A row of a
+    backdated file is also dropped if its copy came first under a date that much later. Rows too old
+    to be judged go to ``<output>.overdue``.
     """
+    last_seen = "lag(date) OVER (PARTITION BY digest ORDER BY date, event IS NOT NULL)"
+    overtaken = "min(if(event IS NULL, date, NULL)) OVER (PARTITION BY digest ORDER BY date DESC)"
+    gap = f"least(datediff(date, {last_seen}), datediff({overtaken}, date))"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.select("digest", "date")
-        remembered = feed.carried_over(spark, batch_id, arrived.schema)
-        firsts = first_per_group(batch, ["digest", "date"], ["event_type", "lat", "lon"])
-        last_seen = "lag(date) OVER (PARTITION BY digest ORDER BY date, event IS NOT NULL)"
+        timely, recalled = remember_and_recall(
+            feed, batch, batch_id, ["digest", "date"], memory_days, output_path
+        )
+        known = recalled.join(timely.select("digest"), "digest", "left_semi").distinct()
         passed = (
-            firsts.unionByName(remembered, allowMissingColumns=True)
-            .withColumn("last_seen", F.expr(last_seen))
-            .where(f"event IS NOT NULL AND (last_seen IS NULL OR date > last_seen + {memory_days})")
+            first_per_group(timely, ["digest", "date"], ["event_type", "lat", "lon"])
+            .unionByName(known, allowMissingColumns=True)
+            .withColumn("gap_days", F.expr(gap))
+            .where(f"event IS NOT NULL AND (gap_days IS NULL OR gap_days > {memory_days})")
         )
-        append_batch(passed.drop("digest", "last_seen"), output_path, batch_id)
-        seen = arrived.union(remembered)
-        feed.carry_over(seen.where(feed.is_recent(seen, memory_days)).distinct(), batch_id)
+        append_batch(passed.drop("digest", "gap_days"), output_path, batch_id)
 
-    events = feed.events(spark, every_file=True).where("event IS NOT NULL")
-    feed.run(spark, dedupe=for_each_batch(events.withColumn("digest", digest("event")), handle))
+    events = feed.events(spark).where("event IS NOT NULL")
+    feed.run("dedupe", events.withColumn("digest", digest("event")), handle)

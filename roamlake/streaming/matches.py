@@ -10,19 +10,20 @@ from pyspark.sql import functions as F
 from roamlake.functions.payload import payload_fields
 from roamlake.functions.times import recent_time_slots, time_slot
 from roamlake.operators.events import dated_subscription_positions, timed
-from roamlake.operators.joins import pair_up
+from roamlake.operators.joins import lookup, pair_up
 from roamlake.operators.proximity import with_distance_km
 from roamlake.social.contacts import PAIR, first_messages, in_pair_order
 from roamlake.social.matching import MAX_KM, channel_matches, friend_rule_payload
-from roamlake.sources.publishing import read_for_update, replace_rows
+from roamlake.sources.logs import Log
 from roamlake.sources.scratch import materialize
 from roamlake.streaming.feed import (
+    MAX_AHEAD_DAYS,
     MAX_DELAY_DAYS,
     EventFeed,
     append_batch,
-    for_each_batch,
     has_plausible_time,
 )
+from roamlake.streaming.recent import remember_and_recall
 
 REACTION_MATCH_SCHEMA = (
     "message_id BIGINT, sender_id BIGINT,"
@@ -31,14 +32,34 @@ REACTION_MATCH_SCHEMA = (
 SUGGESTION_SCHEMA = "user_left STRING, user_right STRING, suggested_on DATE, withdrawn_on DATE"
 
 
+def _first_dates(pairs: DataFrame) -> DataFrame:
+    firsts = (F.min(name).alias(name) for name in ("suggested_on", "withdrawn_on"))
+    return pairs.groupBy(*PAIR).agg(*firsts)
+
+
+def _first_arrivals(positions: DataFrame) -> DataFrame:
+    places = positions.groupBy("subscriber", "channel_id", "lat", "lon")
+    return places.agg(F.min("date").alias("date"))
+
+
+_PAIRS = Log(SUGGESTION_SCHEMA, _first_dates, "user_left")
+_SUBSCRIPTIONS = Log(
+    "subscriber STRING, channel_id BIGINT, lat DOUBLE, lon DOUBLE, date DATE",
+    _first_arrivals,
+    "channel_id",
+)
+
+
 def stream_reaction_matches(
     spark: SparkSession, feed: EventFeed, output_path: str, max_hours: int = 24
 ) -> None:
     """Append each reaction with the message that it follows by at most ``max_hours``.
 
     A stream-stream join would keep all reactions to a viral message in one state partition. Here
-    the recent rows are carried from batch to batch, and a crowded message is joined in tiles.
+    a batch recalls the recent rows of its own messages, and a crowded message is joined in tiles.
+    Rows whose partners may already be forgotten go to ``<output>.overdue``.
     """
+    reach_days = MAX_DELAY_DAYS + MAX_AHEAD_DAYS + math.ceil(max_hours / 24)
     own_slot = time_slot("event_time", 3600 * max_hours)
     slots_in_reach = recent_time_slots("event_time", 3600 * max_hours, 3600 * max_hours)
     in_time = (
@@ -47,17 +68,22 @@ def stream_reaction_matches(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         # Where a row is stored tells copies apart, so that they too spread over the tiles.
-        arrived = batch.selectExpr(
-            "*",
-            f"{batch_id}L AS batch_id",
-            "xxhash64(_metadata.file_name, _metadata.row_index) AS copy_id",
+        batch = batch.selectExpr("*", "xxhash64(_metadata.file_name, _metadata.row_index) AS copy")
+        arrived, recalled = remember_and_recall(
+            feed, batch, batch_id, batch.columns, reach_days, output_path
+        )
+        earlier = lookup(recalled, arrived.select("message_id").distinct(), "message_id", "semi")
+        rows = arrived.selectExpr("*", "true AS is_new").union(earlier.selectExpr("*", "false"))
+        messages = rows.where("event_type = 'message'").withColumn("slot", own_slot)
+        # A new reaction meets new and earlier messages, an earlier one only the new messages.
+        reactions = (
+            rows.where("event_type = 'reaction'")
+            .withColumn("is_new", F.expr("explode(if(is_new, array(true, false), array(true)))"))
+            .withColumn("slot", slots_in_reach)
         )
-        recent = arrived.union(feed.carried_over(spark, batch_id, arrived.schema))
-        messages = recent.where("event_type = 'message'").withColumn("slot", own_slot)
-        reactions = recent.where("event_type = 'reaction'").withColumn("slot", slots_in_reach)
         matches = (
-            pair_up(messages, reactions, ["message_id", "slot"])
-            .where(f"{batch_id} IN (batch_id_left, batch_id_right) AND {in_time}")
+            pair_up(messages, reactions, ["message_id", "slot", "is_new"])
+            .where(in_time)
             .transform(with_distance_km, "lat_left", "lon_left", "lat_right", "lon_right")
             .selectExpr(
                 "message_id",
@@ -68,15 +94,13 @@ def stream_reaction_matches(
             )
         )
         append_batch(matches, output_path, batch_id)
-        days = MAX_DELAY_DAYS + math.ceil(max_hours / 24)
-        feed.carry_over(recent.where(feed.is_recent(recent, days, "date(event_time)")), batch_id)
 
     events = feed.events(spark).where(
         "event_type IN ('message', 'reaction') AND event.message_id IS NOT NULL"
     )
     columns = ["event_type", *payload_fields("message_id", "sender_id"), "lat", "lon", "date"]
     believed = timed(events, *columns).where(has_plausible_time())
-    feed.run(spark, matches=for_each_batch(believed, handle))
+    feed.run("matches", believed, handle)
 
 
 def stream_friend_suggestions(
@@ -84,29 +108,30 @@ def stream_friend_suggestions(
 ) -> None:
     """Suggest a pair once their subscriptions match, and withdraw it once they write.
 
-    Each batch is matched with all earlier subscriptions. A pair that was in touch by the day of
-    its first match is never suggested.
+    Each batch is matched with the earlier subscriptions of its channels, and appends its matches
+    and contacts to the table. Read that with ``read_friend_suggestions``.
     """
+    history_path = feed.state_path("subscriptions")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         arrived = materialize(dated_subscription_positions(batch))
-        everyone = feed.remember("subscriptions", arrived, batch_id)
-        written = materialize(first_messages(batch).toDF(*PAIR, "withdrawn_on"))
-        matches = materialize(
-            channel_matches(everyone, arrived, max_km, where="true")
+        history = feed.open_log(spark, _SUBSCRIPTIONS, history_path, batch_id)
+        earlier = lookup(history, arrived.select("channel_id").distinct(), "channel_id", "semi")
+        matches = (
+            channel_matches(earlier.unionByName(arrived), arrived, max_km, where="true")
             .groupBy(*in_pair_order("user_left", "user_right"))
             .agg(F.expr("min(greatest(date_left, date_right)) AS suggested_on"))
         )
-        ever_written = feed.remember("contacts", written, batch_id).join(matches, PAIR, "left_semi")
-        suggestions = (
-            matches.unionByName(written.union(ever_written), allowMissingColumns=True)
-            .union(read_for_update(spark, table_path, SUGGESTION_SCHEMA))
-            .groupBy(*PAIR)
-            .agg(*(F.min(name).alias(name) for name in ("suggested_on", "withdrawn_on")))
-            .where("suggested_on < withdrawn_on OR withdrawn_on IS NULL")
-        )
-        replace_rows(suggestions, table_path)
+        written = first_messages(batch).toDF(*PAIR, "withdrawn_on")
+        feed.open_log(spark, _PAIRS, table_path, batch_id)
+        _PAIRS.append(matches.unionByName(written, allowMissingColumns=True), table_path)
+        _SUBSCRIPTIONS.append(arrived, history_path)
 
     relevant = feed.events(spark).where("event_type IN ('message', 'subscription')")
-    events = relevant.withColumn("event", friend_rule_payload())
-    feed.run(spark, suggestions=for_each_batch(events, handle))
+    feed.run("suggestions", relevant.withColumn("event", friend_rule_payload()), handle)
+
+
+def read_friend_suggestions(spark: SparkSession, table_path: str) -> DataFrame:
+    """The suggestions so far. A pair in touch by the day of its first match is never suggested."""
+    pairs = _PAIRS.read(spark, table_path).where("suggested_on IS NOT NULL")
+    return pairs.where("suggested_on < withdrawn_on OR withdrawn_on IS NULL")

@@ -1,4 +1,7 @@
-"""Following senders as their events arrive: current city, arrivals and sessions."""
+"""Following senders as their events arrive: current city, arrivals and sessions.
+
+Each batch appends only its changes to the table. Read a table with the ``read_`` function here.
+"""
 
 from __future__ import annotations
 
@@ -7,24 +10,18 @@ from pyspark.sql import functions as F
 
 from roamlake.functions.times import time_slot
 from roamlake.mobility.track import (
+    DISTANCE_DIGITS,
     city_arrivals,
     closest_per_minute,
-    user_local_time,
-    zoned_minutes,
+    with_local_time,
 )
-from roamlake.operators.changes import upserted
-from roamlake.operators.events import sightings
+from roamlake.operators.events import minute_sightings, sightings
 from roamlake.operators.joins import lookup
+from roamlake.operators.ranking import first_per_group
 from roamlake.operators.zoning import ZoneIndex
-from roamlake.sources.publishing import read_for_update, replace_rows
-from roamlake.sources.scratch import materialize
-from roamlake.streaming.feed import (
-    MAX_DELAY_DAYS,
-    EventFeed,
-    append_batch,
-    for_each_batch,
-    has_plausible_time,
-)
+from roamlake.sources.logs import Log, new_versions, versioned
+from roamlake.sources.scratch import materialize, materialize_and_measure
+from roamlake.streaming.feed import EventFeed, has_plausible_time
 
 CURRENT_CITY_SCHEMA = (
     "user_id BIGINT, seen_at TIMESTAMP_NTZ, act_city STRING, local_time TIMESTAMP_NTZ"
@@ -35,26 +32,59 @@ SESSION_SCHEMA = (
     " events BIGINT, zone_id BIGINT"
 )
 
-# Sessions that can still change are stored under this batch number, and replaced by every batch.
-OPEN_SESSIONS = -1
+_MINUTE_SCHEMA = "user_id BIGINT, seen_at TIMESTAMP_NTZ, zone_id BIGINT, distance_km DOUBLE"
+_ARRIVAL_KEY = ["user_id", "arrived_at"]
+_SESSION_KEY = ["user_id", "started_at"]
+_DAY = ["user_id", "day"]
+
+
+def _latest_minutes(minutes: DataFrame) -> DataFrame:
+    return first_per_group(minutes, ["user_id"], [F.desc("seen_at"), "distance_km", "zone_id"])
+
+
+def _dated_track(minutes: DataFrame) -> DataFrame:
+    return closest_per_minute(minutes).drop("positions").withColumn("day", F.expr("date(seen_at)"))
+
+
+def _first_of_each_day(minutes: DataFrame) -> DataFrame:
+    return first_per_group(minutes, _DAY, ["seen_at", "distance_km", "zone_id"])
+
+
+_CITIES = Log(
+    f"{CURRENT_CITY_SCHEMA}, zone_id BIGINT, distance_km DOUBLE", _latest_minutes, "user_id"
+)
+_TRACK = Log(f"{_MINUTE_SCHEMA}, day DATE", _dated_track, "day")
+_DAY_STARTS = Log(f"{_MINUTE_SCHEMA}, day DATE", _first_of_each_day, "user_id")
+_ARRIVALS = versioned(ARRIVAL_SCHEMA, _ARRIVAL_KEY, "arrived_at")
+_SESSIONS = versioned(SESSION_SCHEMA, _SESSION_KEY, "ended_at")
+
+
+def read_current_cities(spark: SparkSession, table_path: str) -> DataFrame:
+    """The table that ``stream_current_city`` keeps."""
+    return _CITIES.read(spark, table_path).drop("zone_id", "distance_km")
+
+
+def read_city_arrivals(spark: SparkSession, table_path: str) -> DataFrame:
+    """The table that ``stream_city_arrivals`` keeps."""
+    return _ARRIVALS.read(spark, table_path).drop("batch", "removed")
+
+
+def read_user_sessions(spark: SparkSession, table_path: str) -> DataFrame:
+    """The table that ``stream_user_sessions`` keeps."""
+    return _SESSIONS.read(spark, table_path).drop("batch", "removed")
 
 
 def stream_current_city(
     spark: SparkSession, feed: EventFeed, zones: ZoneIndex, table_path: str
 ) -> None:
     """Keep each sender's latest minute, its city and the local time there up to date."""
-    latest = (
-        zoned_minutes(feed.events(spark), zones)
-        .groupBy("user_id")
-        .agg(F.expr("max(struct(seen_at, -distance_km, -zone_id AS negated_zone)) AS best"))
-        .selectExpr("user_id", "best.seen_at", "-best.negated_zone AS zone_id")
-    )
 
-    def store(changed: DataFrame, batch_id: int) -> None:
-        stored = read_for_update(spark, table_path, CURRENT_CITY_SCHEMA)
-        replace_rows(upserted(stored, user_local_time(changed, zones), ["user_id"]), table_path)
+    def handle(minutes: DataFrame, batch_id: int) -> None:
+        feed.open_log(spark, _CITIES, table_path, batch_id)
+        latest = _latest_minutes(zones.assign(minutes, DISTANCE_DIGITS))
+        _CITIES.append(with_local_time(latest, zones), table_path)
 
-    feed.run(spark, current_city=for_each_batch(latest, store).outputMode("update"))
+    feed.run("current_city", minute_sightings(feed.events(spark)), handle)
 
 
 def stream_city_arrivals(
@@ -62,49 +92,62 @@ def stream_city_arrivals(
 ) -> None:
     """Keep the senders' arrivals in cities up to date, however late their events are.
 
-    A late event can split a stay or win a minute, so tracks are kept for good, and the arrivals
-    of each sender in a batch are replaced by those of their whole track.
+    A late event can split a stay or win a minute, so tracks are kept for good. A batch reads them
+    only for the days that it adds to. On a sender's other days, nothing but the day's first minute
+    and the stored arrivals can be an arrival.
     """
+    track_path, starts_path = feed.state_path("track"), feed.state_path("day_starts")
+    step = ["user_id", "seen_at", "zone_id"]
 
     def handle(minutes: DataFrame, batch_id: int) -> None:
-        history = feed.remember("track", closest_per_minute(minutes).drop("positions"), batch_id)
-        senders = minutes.select("user_id").distinct()
-        track = closest_per_minute(lookup(history, senders, "user_id", "left_semi"))
-        stored = read_for_update(spark, table_path, ARRIVAL_SCHEMA)
-        others = lookup(stored, senders, "user_id", "left_anti")
-        replace_rows(others.union(city_arrivals(track)), table_path)
+        arrived = materialize(_dated_track(zones.assign(minutes, DISTANCE_DIGITS)))
+        days = [row.day for row in arrived.select("day").distinct().collect()]
+        touched, senders = arrived.select(*_DAY).distinct(), arrived.select("user_id").distinct()
+
+        def theirs(log: Log, path: str) -> DataFrame:
+            rows = feed.open_log(spark, log, path, batch_id)
+            return log.merge(lookup(rows, senders, "user_id", "left_semi"))
+
+        stored = materialize(theirs(_ARRIVALS, table_path))
+        landmarks = theirs(_DAY_STARTS, starts_path).select(*step, "day")
+        landmarks = landmarks.union(stored.selectExpr(*_ARRIVAL_KEY, "zone_id", "date(arrived_at)"))
+        history = feed.open_log(spark, _TRACK, track_path, batch_id).where(F.col("day").isin(days))
+        revised = _dated_track(lookup(history, touched, _DAY, "left_semi").unionByName(arrived))
+        track = lookup(landmarks, touched, _DAY, "left_anti").select(*step).distinct()
+        fresh = city_arrivals(materialize(track.union(revised.select(*step))))
+        _ARRIVALS.append(new_versions(stored, fresh, _ARRIVAL_KEY, batch_id), table_path)
+        _TRACK.append(arrived, track_path)
+        _DAY_STARTS.append(_first_of_each_day(arrived), starts_path)
 
-    feed.run(spark, arrivals=for_each_batch(zoned_minutes(feed.events(spark), zones), handle))
+    feed.run("arrivals", minute_sightings(feed.events(spark)), handle)
 
 
 def stream_user_sessions(
-    spark: SparkSession, feed: EventFeed, zones: ZoneIndex, output_path: str, gap_minutes: int = 30
+    spark: SparkSession, feed: EventFeed, zones: ZoneIndex, table_path: str, gap_minutes: int = 30
 ) -> None:
     """Group each sender's events into sessions, which end with a silence of over ``gap_minutes``.
 
-    A session is appended for good once no late event can reach it. Until then it is shown among
-    the open ones, which ``session_window`` would hold back, and may grow or merge with another.
+    Unfinished sessions are shown too, and no session is ever closed to a late event. A batch reads
+    only its own senders' sessions that end late enough to be reached.
     """
 
-    def handle(points: DataFrame, batch_id: int) -> None:
-        pieces = points.union(feed.carried_over(spark, batch_id, points.schema))
-        sessions = materialize(merge_sessions(pieces, gap_minutes))
-        reach = f"date(ended_at + INTERVAL {gap_minutes} MINUTES)"
-        is_open = feed.is_recent(sessions, MAX_DELAY_DAYS, reach)
-        append_batch(sessions.where(~is_open).drop("date"), output_path, batch_id)
-        append_batch(sessions.where(is_open).drop("date"), output_path, OPEN_SESSIONS)
-        feed.carry_over(sessions.where(is_open), batch_id)
-
-    believed = sightings(feed.events(spark), "date").where(has_plausible_time())
-    points = zones.assign(believed).selectExpr(
-        "user_id",
-        "event_time AS started_at",
-        "event_time AS ended_at",
-        "1L AS events",
-        "zone_id",
-        "date",
-    )
-    feed.run(spark, sessions=for_each_batch(points, handle))
+    def handle(sighted: DataFrame, batch_id: int) -> None:
+        stored = feed.open_log(spark, _SESSIONS, table_path, batch_id)
+        times = ("event_time AS started_at", "event_time AS ended_at")
+        points, earliest = materialize_and_measure(
+            zones.assign(sighted).selectExpr("user_id", *times, "1L AS events", "zone_id"),
+            f"string(min(started_at) - INTERVAL {gap_minutes} MINUTES)",
+        )
+        if earliest is None:
+            return
+        # A session only grows, so if any of its versions passes this filter, its latest does.
+        recent = stored.where(f"ended_at >= TIMESTAMP_NTZ '{earliest}'")
+        theirs = lookup(recent, points.select("user_id").distinct(), "user_id", "left_semi")
+        reached = materialize(_SESSIONS.merge(theirs).select(*points.columns))
+        sessions = merge_sessions(points.union(reached), gap_minutes)
+        _SESSIONS.append(new_versions(reached, sessions, _SESSION_KEY, batch_id), table_path)
+
+    feed.run("sessions", sightings(feed.events(spark), "date").where(has_plausible_time()), handle)
 
 
 def merge_sessions(pieces: DataFrame, gap_minutes: int) -> DataFrame:
@@ -120,7 +163,6 @@ def merge_sessions(pieces: DataFrame, gap_minutes: int) -> DataFrame:
             F.expr("max(ended_at) AS ended_at"),
             F.expr("sum(events) AS events"),
             F.expr("min(struct(started_at, zone_id)).zone_id AS zone_id"),
-            F.expr("max(date) AS date"),
         )
 
     in_order = "PARTITION BY user_id ORDER BY started_at"

@@ -8,22 +8,19 @@ from pyspark.sql import functions as F
 from roamlake.functions.columns import evaluated_once, row_count
 from roamlake.functions.geo import valid_position
 from roamlake.functions.payload import event_time, type_counts
-from roamlake.functions.times import as_instant, floor_time
-from roamlake.operators.changes import upserted
+from roamlake.functions.times import floor_time
 from roamlake.operators.zoning import ZoneIndex
 from roamlake.sources.publishing import read_for_update, replace_rows
-from roamlake.streaming.feed import (
-    MAX_AHEAD_DAYS,
-    MAX_DELAY_DAYS,
-    EventFeed,
-    for_each_batch,
-    has_plausible_time,
-)
+from roamlake.sources.scratch import materialize
+from roamlake.streaming.feed import EventFeed, append_batch, has_plausible_time
 
 HOURLY_COUNT_SCHEMA = (
     "zone_id BIGINT, hour_start TIMESTAMP_NTZ,"
     " events BIGINT, messages BIGINT, reactions BIGINT, subscriptions BIGINT"
 )
+_STORED_SCHEMA = f"{HOURLY_COUNT_SCHEMA}, batch BIGINT, week DATE"
+_COUNTS = ("events", "messages", "reactions", "subscriptions")
+_KEY = ["zone_id", "hour_start"]
 _LAYOUT = ["week"]
 
 
@@ -32,39 +29,36 @@ def stream_zone_hourly(
 ) -> None:
     """Keep the events per zone and UTC hour up to date, in folders by ``week``.
 
-    Events that cannot be placed in a zone or an hour go whole, with a ``reason``, to
-    ``rejects_path``. They never reach the watermark, so one wrong clock cannot close hours early.
+    Each batch's counts are added to the stored ones, so no hour is ever closed to a late file. A
+    row names the last ``batch`` that it includes, and no batch is added twice. Events that cannot
+    be placed in a zone or an hour go whole, with a ``reason``, to ``rejects_path``.
     """
+
+    def handle(judged: DataFrame, batch_id: int) -> None:
+        append_batch(judged.where("reason IS NOT NULL").drop("event_time"), rejects_path, batch_id)
+        counts = materialize(
+            zones.assign(judged.where("reason IS NULL"))
+            .groupBy("zone_id", floor_time("event_time", "HOUR").alias("hour_start"))
+            .agg(row_count("events"), *type_counts())
+            .selectExpr("*", f"{batch_id}L AS batch", "trunc(hour_start, 'week') AS week")
+        )
+        weeks = [row.week for row in counts.select("week").distinct().collect()]
+        if not weeks:
+            return
+        stored = read_for_update(spark, counts_path, _STORED_SCHEMA, _LAYOUT)
+        stored = stored.where(F.col("week").isin(weeks))
+        totals = (
+            counts.join(stored.where(f"batch = {batch_id}"), _KEY, "left_anti")
+            .unionByName(stored)
+            .groupBy(*_KEY, *_LAYOUT)
+            .agg(*(F.sum(name).alias(name) for name in _COUNTS), F.max("batch").alias("batch"))
+        )
+        replace_rows(totals, counts_path, _LAYOUT)
+
     reason = (
         F.when(~valid_position().eqNullSafe(True), "no_position")
         .when(F.isnull("event_time"), "no_time")
         .when(~has_plausible_time(), F.expr("if(event_time < date, 'too_late', 'clock_ahead')"))
     )
     timed = feed.events(spark).withColumn("event_time", evaluated_once(event_time()))
-    judged = timed.withColumn("reason", reason)
-    open_days = MAX_DELAY_DAYS + MAX_AHEAD_DAYS + 1 + feed.backdated_days
-    counts = (
-        zones.assign(judged.where("reason IS NULL"))
-        .withColumn("hour_start", floor_time("event_time", "HOUR"))
-        .select("zone_id", "hour_start", "event_type", as_instant("hour_start").alias("instant"))
-        .withWatermark("instant", f"{open_days} days")
-        .groupBy("zone_id", "hour_start", "instant")
-        .agg(row_count("events"), *type_counts())
-        .withColumn("week", F.trunc("hour_start", "week"))
-        .drop("instant")
-    )
-
-    def store(changed: DataFrame, batch_id: int) -> None:
-        # Spark runs a batch without rows whenever the watermark lets it drop old hours.
-        if changed.isEmpty():
-            return
-        stored = read_for_update(spark, counts_path, f"{HOURLY_COUNT_SCHEMA}, week DATE", _LAYOUT)
-        same_weeks = stored.join(changed.select(*_LAYOUT).distinct(), _LAYOUT, "left_semi")
-        replace_rows(upserted(same_weeks, changed, ["zone_id", "hour_start"]), counts_path, _LAYOUT)
-
-    rejects = judged.where("reason IS NOT NULL").drop("event_time").writeStream.format("parquet")
-    feed.run(
-        spark,
-        counts=for_each_batch(counts, store).outputMode("update"),
-        rejects=rejects.option("path", rejects_path),
-    )
+    feed.run("counts", timed.withColumn("reason", reason), handle)

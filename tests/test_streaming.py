@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import time
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -14,9 +15,11 @@ import pytest
 
 from roamlake.definitions import definition
 from roamlake.lake.compaction import compact_event_lake
+from roamlake.operators import zoning
 from roamlake.sources.events import as_stored, read_events
 from roamlake.streaming import ingest, matches, senders, zones
 from roamlake.streaming.feed import EventFeed
+from roamlake.streaming.recent import overdue_path
 from roamlake.tables import load_events, load_zones
 from tests.building import PERTH, data_files, day, message, moment, reaction, stage, zone_index
 from tests.comparing import assert_matches_sql, rows_of, whole_rows
@@ -59,8 +62,20 @@ def test_lake_ingest_loads_each_row_once(spark, awkward_tables, feed, output):
     assert data_files(output) == written
     expected = as_stored(load_events(spark, awkward_tables))
     assert whole_rows(read_events(spark, output)) == whole_rows(expected)
-    with pytest.raises(ValueError, match="A stream writes"):
-        compact_event_lake(spark, output)
+
+
+def test_a_streamed_lake_can_be_compacted_and_takes_a_month_old_file(spark, feed, output):
+    for sender in (1, 2):
+        stage(Path(feed.staging_path), [message(sender)])
+        ingest.stream_lake_ingest(spark, feed, output)
+    compact_event_lake(spark, output)
+    assert len(data_files(output)) == 1
+    forget_last_commit(feed)
+    stage(Path(feed.staging_path), [message(3, "04-01")])
+    for path in Path(feed.staging_path).glob("date=2022-04-01/*"):
+        os.utime(path, (time.time() - 31 * 86400,) * 2)
+    ingest.stream_lake_ingest(spark, feed, output)
+    assert rows_of(read_events(spark, output), "event.message_from") == [(1,), (2,), (3,)]
 
 
 def test_a_running_stream_picks_up_new_files_one_per_batch(spark, tmp_path, output):
@@ -107,13 +122,19 @@ def test_dropped_copies_renew_the_memory_and_old_payloads_are_forgotten(spark, f
         ingest.stream_dedupe_events(spark, feed, output)
     passed = rows_of(spark.read.parquet(output), "event.message_from", "date")
     assert passed == [(1, day("03-01")), (1, day("03-23")), (2, day("03-01"))]
-    assert rows_of(feed.carried_over(spark, 4, "date DATE")) == [(day("03-23"),)]
+    remembered = spark.read.parquet(f"{feed.state_path('recent')}/segment-*")
+    assert (day("03-01"),) not in rows_of(remembered, "date")
+    backdated = [message(2, "03-01", staged="03-02"), message(1, "03-01", staged="03-16")]
+    stage(Path(feed.staging_path), [*backdated, message(3, "12-31")])
+    ingest.stream_dedupe_events(spark, feed, output)
+    assert rows_of(spark.read.parquet(overdue_path(output)), "date") == [(day("03-02"),)]
+    assert spark.read.parquet(output).count() == len(passed) + 1
 
 
 def test_zone_hourly_counts_or_rejects_every_row(spark, awkward_tables, feed, output, tmp_path):
     arguments = (spark, feed, load_zones(spark, awkward_tables), output, f"{tmp_path}/rejects")
     replay(awkward_tables, feed, lambda: zones.stream_zone_hourly(*arguments))
-    counts = spark.read.parquet(output).drop("week")
+    counts = spark.read.parquet(output).drop("week", "batch")
     assert_matches_sql(counts, awkward_tables, definition("zone_hourly_counts"))
     reasons = rows_of(spark.read.parquet(f"{tmp_path}/rejects"), "reason")
     assert set(reasons) == {("no_position",), ("no_time",), ("too_late",), ("clock_ahead",)}
@@ -121,33 +142,39 @@ def test_zone_hourly_counts_or_rejects_every_row(spark, awkward_tables, feed, ou
     assert counted + len(reasons) == load_events(spark, awkward_tables).count()
 
 
-def test_the_watermark_spares_the_latest_row_that_still_counts(spark, feed, output, tmp_path):
-    for sent in ("05-11 23:59:59", "05-10", "05-07 00:00:00"):
-        stage(Path(feed.staging_path), [message(1, sent, staged="05-10")])
+def test_rows_count_at_both_limits_and_in_a_file_a_month_late(spark, feed, output, tmp_path):
+    for sent, staged in (("05-11 23:59:59", "05-10"), ("05-07", "05-10"), ("04-01", "04-01")):
+        stage(Path(feed.staging_path), [message(1, sent, staged=staged)])
         zones.stream_zone_hourly(spark, feed, zone_index(spark), output, f"{tmp_path}/rejects")
     assert rows_of(spark.read.parquet(output), "events") == [(1,)] * 3
 
 
 @pytest.mark.parametrize(
-    ("job", "defined_as"),
+    ("job", "read", "defined_as"),
     [
-        (senders.stream_current_city, "current_city"),
-        (senders.stream_city_arrivals, "city_arrivals"),
-        (senders.stream_user_sessions, "user_sessions"),
+        (senders.stream_current_city, senders.read_current_cities, "current_city"),
+        (senders.stream_city_arrivals, senders.read_city_arrivals, "city_arrivals"),
+        (senders.stream_user_sessions, senders.read_user_sessions, "user_sessions"),
     ],
 )
-def test_sender_streams(spark, awkward_tables, feed, output, job, defined_as):
+def test_sender_streams(spark, awkward_tables, feed, output, tmp_path, job, read, defined_as):
     cities = load_zones(spark, awkward_tables)
-    replay(awkward_tables, feed, lambda: job(spark, feed, cities, output))
-    stored = spark.read.parquet(output).drop("batch")
-    assert_matches_sql(stored, awkward_tables, definition(defined_as))
-
-
-def test_state_partitions_apply_to_the_stream_alone(spark, feed, output):
+    replay(awkward_tables, feed, lambda: job(spark, replace(feed, compact_every=1), cities, output))
+    assert_matches_sql(read(spark, output), awkward_tables, definition(defined_as))
+    history, stored_rows = data_files(tmp_path), spark.read.parquet(output).count()
+    stage(Path(feed.staging_path), [message(7, "05-30")])
+    job(spark, feed, cities, output)
+    assert history.items() < data_files(tmp_path).items()
+    assert spark.read.parquet(output).count() <= stored_rows + 1
+
+
+def test_a_stream_takes_a_zone_list_too_long_to_broadcast(spark, feed, output, monkeypatch):
+    monkeypatch.setattr(zoning, "MAX_BROADCAST_ZONES", 1)
+    twins = zone_index(spark, [(1, "Perth", "-30,000002", "150"), (2, "Sydney", "-30", "150")])
     stage(Path(feed.staging_path), [message(1)])
-    senders.stream_current_city(spark, replace(feed, state_partitions=2), zone_index(spark), output)
-    assert len(list(Path(feed.checkpoint_path).glob("*/state/0/[0-9]*"))) == 2
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    senders.stream_current_city(spark, feed, twins, output)
+    # Within a minute distances are compared to ten metres, so these twins tie.
+    assert rows_of(senders.read_current_cities(spark, output), "act_city") == [("Perth",)]
 
 
 def test_a_late_event_joins_two_sessions(spark, feed, output):
@@ -155,20 +182,25 @@ def test_a_late_event_joins_two_sessions(spark, feed, output):
     for events in (first, [message(1, "05-02 00:00", staged="05-05")]):
         stage(Path(feed.staging_path), events)
         senders.stream_user_sessions(spark, feed, zone_index(spark), output)
-    sessions = rows_of(spark.read.parquet(output).where("user_id = 1").drop("batch"))
+    sessions = rows_of(senders.read_user_sessions(spark, output).where("user_id = 1"))
     assert sessions == [(1, moment("05-01 23:30"), moment("05-02 00:30"), 3, 2)]
 
 
 @pytest.mark.parametrize(
-    ("job", "defined_as"),
+    ("job", "read", "defined_as"),
     [
-        (matches.stream_reaction_matches, "reaction_matches"),
-        (matches.stream_friend_suggestions, "dated_friend_suggestions"),
+        (matches.stream_reaction_matches, None, "reaction_matches"),
+        (
+            matches.stream_friend_suggestions,
+            matches.read_friend_suggestions,
+            "dated_friend_suggestions",
+        ),
     ],
 )
-def test_matching_streams(spark, awkward_tables, everything_is_hot, feed, output, job, defined_as):
-    replay(awkward_tables, feed, lambda: job(spark, feed, output))
-    stored = spark.read.parquet(output).drop("batch")
+@pytest.mark.usefixtures("everything_is_hot")
+def test_matching_streams(spark, awkward_tables, feed, output, job, read, defined_as):
+    replay(awkward_tables, feed, lambda: job(spark, replace(feed, compact_every=2), output))
+    stored = read(spark, output) if read else spark.read.parquet(output).drop("batch")
     assert_matches_sql(stored, awkward_tables, definition(defined_as))
 
 
