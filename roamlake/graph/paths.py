@@ -9,7 +9,10 @@ from roamlake.operators.joins import lookup, lookup_both_users
 from roamlake.operators.ranking import with_rank
 from roamlake.social.contacts import PAIR, mutual_contacts
 from roamlake.social.matching import MAX_KM, recommended_pairs
-from roamlake.sources.scratch import materialize
+from roamlake.sources.scratch import materialize, materialize_and_measure
+
+# Users with more contacts than this are hubs. That places the work and changes no result.
+HUB_CONTACTS = 300
 
 _ENDS = ["near", "far"]
 
@@ -22,6 +25,7 @@ def recommendation_hops(events: DataFrame, max_hops: int = 4, max_km: float = MA
     # Users are renumbered by their number of contacts, so the lower end of a search has fewer.
     degrees = mutual.groupBy(F.col("user_left").alias("user_id")).count()
     nodes = with_rank(degrees, ["count", "user_id"]).select("user_id", "rank")
+    first_hub = 1 + degrees.where(f"count <= {HUB_CONTACTS}").count()
     links = materialize(
         lookup_both_users(mutual, nodes).selectExpr("rank_left AS near", "rank_right AS far")
     )
@@ -32,31 +36,47 @@ def recommendation_hops(events: DataFrame, max_hops: int = 4, max_km: float = MA
         )
     )
     # Where a user has no contacts, least and greatest both give the other one.
-    found = _distances(pairs.where("near != far").select(*_ENDS), links, max_hops)
+    found = _distances(pairs.where("near != far").select(*_ENDS), links, first_hub, max_hops)
     return lookup(pairs, found, _ENDS, "left").select(*PAIR, "hops")
 
 
-def _distances(ends: DataFrame, links: DataFrame, limit: int) -> DataFrame:
+def _distances(ends: DataFrame, links: DataFrame, first_hub: int, limit: int) -> DataFrame:
     """``hops`` for those of the distinct ``ends`` that are at most ``limit`` links apart.
 
-    The search always steps away from ``near``, the end with fewer contacts. A path through a hub
-    is thus closed from its other side, and the hub's contacts are not listed for every pair.
-    Searches that arrive at the same two ends go on as one.
+    Both ends go half the way and are joined on the user in the middle. Neither goes on through a
+    hub, whose contacts would then be listed for every pair. A new, shorter search between that hub
+    and the other end takes over, and pairs that come to the same such search share it.
     """
-    linked = ends.join(links, _ENDS, "left_semi").withColumn("hops", F.lit(1))
-    if limit == 1:
-        return linked
-    steps = materialize(
-        ends.join(links, _ENDS, "left_anti")
-        .join(links.toDF("near", "next"), "near")
-        .selectExpr(
-            "near AS from_near",
-            "far AS from_far",
-            "least(next, far) AS near",
-            "greatest(next, far) AS far",
+    radii = {"near": (limit + 1) // 2, "far": limit // 2}
+    reached = {end: _reached(ends, end, links, first_hub, radii[end]) for end in _ENDS}
+    from_near = lookup(ends, reached["near"], "near")
+    found = lookup(from_near, reached["far"].toDF("far", "node", "rest"), ["far", "node"])
+    found = found.selectExpr(*_ENDS, "hops + rest AS hops")
+    if limit > 2:
+        from_near, from_far = (
+            lookup(ends, reached[end].where(f"node >= {first_hub}"), end)
+            .where(f"hops BETWEEN 1 AND {radii[end] - 1} AND node != {other}")
+            .selectExpr(
+                "struct(near, far) AS pair",
+                "hops AS spent",
+                f"least(node, {other}) AS near",
+                f"greatest(node, {other}) AS far",
+            )
+            for end, other in (_ENDS, _ENDS[::-1])
         )
-    )
-    onward = _distances(steps.select(*_ENDS).distinct(), links, limit - 1)
-    return linked.union(
-        lookup(steps, onward, _ENDS).groupBy("from_near", "from_far").agg(F.min("hops") + 1)
-    )
+        detours, count = materialize_and_measure(from_near.union(from_far), "count(*)")
+        if count:
+            onward = _distances(detours.select(*_ENDS).distinct(), links, first_hub, limit - 1)
+            found = found.union(lookup(detours, onward, _ENDS).selectExpr("pair.*", "spent + hops"))
+    return found.where(f"hops <= {limit}").groupBy(*_ENDS).agg(F.min("hops").alias("hops"))
+
+
+def _reached(ends: DataFrame, end: str, links: DataFrame, first_hub: int, radius: int) -> DataFrame:
+    """Each ``node`` at most ``radius`` ``hops`` from each distinct end, with no hub in between."""
+    reached = ends.selectExpr(end, f"{end} AS node", "0 AS hops").distinct()
+    for hops in range(radius):
+        frontier = reached.where(f"hops = {hops} AND (hops = 0 OR node < {first_hub})")
+        stepped = lookup(frontier, links.toDF("node", "next"), "node")
+        both = reached.union(stepped.selectExpr(end, "next", "hops + 1"))
+        reached = materialize(both.groupBy(end, "node").agg(F.min("hops").alias("hops")))
+    return reached

@@ -8,9 +8,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roamlake.sources.scratch import materialize_and_measure
+
 ROWS_PER_TILE = 1000
-MAX_STRIPS = 1024
-MAX_CROWDED_KEYS = 100_000
+MAX_BROADCAST_ROWS = 100_000
 SAMPLED_ROWS_PER_TILE = 20
 
 _SIDES = ("left", "right")
@@ -28,6 +29,11 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "i
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
+def broadcast_if_small(table: DataFrame, count: int) -> DataFrame:
+    """Mark a table of ``count`` narrow rows for broadcast, unless they are too many."""
+    return F.broadcast(table) if count <= MAX_BROADCAST_ROWS else table
+
+
 def lookup_both_users(pairs: DataFrame, per_user: DataFrame, how: str = "inner") -> DataFrame:
     """Look up ``user_left`` and ``user_right`` in a table whose first column is the user.
 
@@ -81,7 +87,7 @@ def _suffixed(rows: DataFrame, keys: Sequence[str], side: str) -> DataFrame:
 def _strip_counts(
     left: DataFrame, right: DataFrame, keys: Sequence[str], owner: str | None
 ) -> DataFrame | None:
-    """The strips that each side needs, for up to ``MAX_CROWDED_KEYS``; None if no key is crowded.
+    """The strips that each side of each crowded key needs; None if no key is crowded.
 
     They are estimated from a sample and only place work. A misjudged key is still joined in full.
     """
@@ -94,15 +100,12 @@ def _strip_counts(
         )
 
     def strips(sampled_rows: str) -> str:
-        return f"int(greatest(1, least({MAX_STRIPS}, ceil(({sampled_rows}) / {per_strip}D))))"
+        return f"int(greatest(1, ceil(({sampled_rows}) / {per_strip}D)))"
 
     sample = sampled(left, 1).union(sampled(right, 0))
     totals = [F.expr("sum(lefts) AS lefts"), F.expr("sum(rights) AS rights")]
     crowded = _fixed(
-        sample.groupBy(*keys)
-        .agg(*totals)
-        .where(f"greatest(lefts, rights) > {per_strip}")
-        .orderBy(F.expr("lefts + rights").desc())
+        sample.groupBy(*keys).agg(*totals).where(f"greatest(lefts, rights) > {per_strip}")
     )
     if crowded is None:
         return None
@@ -113,7 +116,7 @@ def _strip_counts(
             *(f"{strips(f'{side}s')} AS {side}_shared" for side in _SIDES),
         )
     return _fixed(
-        sample.join(F.broadcast(crowded), list(keys), "left_semi")
+        sample.join(crowded, list(keys), "left_semi")
         .groupBy(*keys, "held_by")
         .agg(*totals)
         .groupBy(*keys)
@@ -129,8 +132,8 @@ def _strip_counts(
 
 def _fixed(per_key: DataFrame) -> DataFrame | None:
     """Evaluate a table of crowded keys once, so that both sides of the join see the same one."""
-    table = per_key.limit(MAX_CROWDED_KEYS).toArrow()
-    return per_key.sparkSession.createDataFrame(table, per_key.schema) if table.num_rows else None
+    table, count = materialize_and_measure(per_key, "count(*)")
+    return broadcast_if_small(table, count) if count else None
 
 
 def _tiled(
@@ -152,7 +155,7 @@ def _tiled(
     )
     first_met = F.when(is_busiest, 0).otherwise(-F.col(f"{other}_owned"))
     met_strips = F.sequence(first_met, F.col(f"{other}_shared") - 1)
-    return rows.join(F.broadcast(strips), list(keys), "left").select(
+    return rows.join(strips, list(keys), "left").select(
         *rows.columns,
         F.coalesce(own_strip.cast("int"), F.lit(0)).alias(f"{side}_strip"),
         F.explode(F.coalesce(met_strips, F.array(F.lit(0)))).alias(f"{other}_strip"),

@@ -1,7 +1,9 @@
 """Exact nearest neighbours without a distance limit, where density varies a millionfold.
 
 Any ``count`` other users bound how far a user's nearest ones can be. Those next to the user on a
-space-filling curve give a tight bound, and one distance join within that bound finishes the job.
+space-filling curve give a first bound. Runs of users on that curve form boxes, and runs of boxes form
+larger ones. Each search descends into the boxes within its bound, and tightens the bound as it goes,
+so a remote user meets only the near edge of a crowded city.
 """
 
 from __future__ import annotations
@@ -9,16 +11,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roamlake.functions.geo import LONGEST_DISTANCE_KM, distance_km, whole_metres, z_order
+from roamlake.functions.geo import (
+    EARTH_RADIUS_KM,
+    LONGEST_DISTANCE_KM,
+    distance_km,
+    unit_vector,
+    whole_metres,
+    z_order,
+)
 from roamlake.operators.joins import lookup
-from roamlake.operators.proximity import pairs_within
-from roamlake.operators.ranking import top_per_group
+from roamlake.operators.ranking import top_per_group, with_rank
 from roamlake.sources.scratch import materialize, materialize_and_measure
 
-_SPOT = ["lat", "lon"]
+BOX_SIZE = 32
 
-# Searches are grouped by reach, in steps of this factor, and each group has a grid of its own.
-_REACH_STEP = 4
+_SPOT = ["lat", "lon"]
+# Reaches are chords on the unit sphere. Whoever is up to a metre beyond a distance may tie with it.
+_TIE_CHORD = 0.0011 / EARTH_RADIUS_KM
 
 
 def nearest_neighbours(positions: DataFrame, count: int) -> DataFrame:
@@ -29,22 +38,11 @@ def nearest_neighbours(positions: DataFrame, count: int) -> DataFrame:
     """
     positions = materialize(positions.select("user_id", *_SPOT))
     eligible = top_per_group(positions, _SPOT, ["user_id"], count + 1)
-    bounded, reaches = materialize_and_measure(
-        _with_bounds(eligible, count), "array_join(collect_set(string(reach_km)), 'D, ')"
-    )
-    searches = bounded.where("place = 1").select(*_SPOT, "bound_km", "reach_km")
-    candidates = bounded.selectExpr(
-        "user_id", *_SPOT, f"explode(array({reaches or 1}D)) AS reach_km"
-    )
-    found = (
-        pairs_within(candidates, searches, "reach_km", on=["reach_km"])
-        .where("distance_km <= bound_km_right")
-        .select(
-            F.col("lat_right").alias("lat"),
-            F.col("lon_right").alias("lon"),
-            F.col("user_id_left").alias("neighbour_id"),
-            whole_metres(F.col("distance_km")).alias("distance_m"),
-        )
+    bounded, total = materialize_and_measure(_with_reach(eligible, count), "count(*)")
+    found = _within_reach(with_rank(bounded, ["curve", "user_id"]), total, count).select(
+        *_SPOT,
+        F.col("other.user_id").alias("neighbour_id"),
+        whole_metres(distance_km("lat", "lon", "other.lat", "other.lon")).alias("distance_m"),
     )
     order = ["distance_m", "neighbour_id"]
     lists = (
@@ -60,8 +58,48 @@ def nearest_neighbours(positions: DataFrame, count: int) -> DataFrame:
     )
 
 
-def _with_bounds(users: DataFrame, count: int) -> DataFrame:
-    """Add ``bound_km``, which holds ``count`` others and their ties, and a ``reach_km`` above."""
+def _within_reach(users: DataFrame, total: int, count: int) -> DataFrame:
+    """Pair each distinct position with every ``other`` user who can be among its nearest."""
+    users = users.withColumns(unit_vector())
+    corners = {f"{end}_{axis}": (end, axis) for end in ("min", "max") for axis in "xyz"}
+    points = boxes = users.selectExpr(
+        f"(rank - 1) div {BOX_SIZE} AS parent",
+        "struct(user_id, lat, lon) AS other",
+        "1 AS users",
+        *(f"{axis} AS {name}" for name, (_, axis) in corners.items()),
+    )
+    extents = [F.expr(f"{end}({name}) AS {name}") for name, (end, _) in corners.items()]
+    levels = []
+    while total > BOX_SIZE ** (len(levels) + 1):
+        boxes = materialize(
+            boxes.groupBy(F.col("parent").alias("box"))
+            .agg(F.sum("users").alias("users"), *extents)
+            .withColumn("parent", F.expr(f"box div {BOX_SIZE}"))
+        )
+        levels.append(boxes)
+
+    def chord(along_axis: str) -> str:
+        return f"sqrt({' + '.join(f'pow({along_axis.format(axis)}, 2)' for axis in 'xyz')})"
+
+    in_reach = f"{chord('greatest(min_{0} - {0}, {0} - max_{0}, 0)')} <= reach"
+    covering = f"{chord('greatest({0} - min_{0}, max_{0} - {0})')} + {_TIE_CHORD!r}D"
+    tightest = f"min(if(users > {count}, {covering}, NULL)) OVER (PARTITION BY lat, lon)"
+    search = [*_SPOT, *"xyz", "reach"]
+    root = f"(rank - 1) div {BOX_SIZE ** (len(levels) + 1)} AS parent"
+    searches = users.where("place = 1").selectExpr(*search, root)
+    for boxes in reversed(levels):
+        searches = materialize(
+            lookup(searches, boxes, "parent")
+            .where(in_reach)
+            .withColumn("reach", F.expr(f"least(reach, {tightest})"))
+            .where(in_reach)
+            .selectExpr(*search, "box AS parent")
+        )
+    return lookup(searches, points, "parent").where(in_reach)
+
+
+def _with_reach(users: DataFrame, count: int) -> DataFrame:
+    """Add each user's place on the ``curve``, and a ``reach`` that holds ``count`` others."""
     along_curve = "OVER (PARTITION BY stretch ORDER BY curve, user_id)"
     sides = {
         f"{shift}_{steps}": F.expr(f"{shift}(struct(lat, lon), {steps}) {along_curve}")
@@ -74,14 +112,12 @@ def _with_bounds(users: DataFrame, count: int) -> DataFrame:
         )
         for side in sides
     ]
-    # Everything up to half a metre beyond the rounded bound may tie with it.
-    bound_km = (whole_metres(F.sort_array(F.array(*distances))[count - 1]) + 0.501) / 1000
-    reach = f"pow({_REACH_STEP}, floor(log({_REACH_STEP}, bound_km * 1.000001D)) + 1)"
+    bound_km = F.sort_array(F.array(*distances))[count - 1]
+    reach = 2 * F.sin(bound_km / (2 * EARTH_RADIUS_KM)) + _TIE_CHORD
     return (
         users.withColumn("curve", z_order())
         .repartitionByRange("curve", "user_id")
         .withColumn("stretch", F.spark_partition_id())
         .withColumns(sides)
-        .withColumn("bound_km", bound_km)
-        .selectExpr(*users.columns, "bound_km", f"{reach} AS reach_km")
+        .select(*users.columns, "curve", reach.alias("reach"))
     )

@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roamlake.functions.columns import evaluated_once, row_count
+from roamlake.operators.joins import broadcast_if_small
+from roamlake.sources.scratch import materialize_and_measure
 
 ROWS_PER_SLICE = 50_000
-MAX_CUTS = 50_000
 
 SLICE = ["user_id", "slice"]
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
@@ -24,26 +22,20 @@ class Timelines:
     a user has, the more tasks share them, even if all carry the same time. Nearly every user has
     only slice 0. The cuts place the work and never change a result.
 
-    ``cuts`` lists them per user, at most ``MAX_CUTS`` in all, and is None if nobody needs any.
+    ``cuts`` lists them per user, and is None if nobody needs any.
     """
 
     def __init__(self, rows: DataFrame) -> None:
         self._rows = rows
         self._order = ", ".join(name for name in rows.columns if name != "user_id")
-        drawn = rows.sample(1 / ROWS_PER_SLICE, seed=1).selectExpr(
-            "user_id", f"array(struct({self._order})) AS cuts"
+        cuts, (self._cut_count, self._most_cuts) = materialize_and_measure(
+            rows.sample(1 / ROWS_PER_SLICE, seed=1)
+            .groupBy("user_id")
+            .agg(F.expr(f"sort_array(collect_set(struct({self._order}))) AS cuts"))
+            .where("size(cuts) > 1"),
+            "struct(sum(size(cuts)) AS total, max(size(cuts)) AS most)",
         )
-        singles = drawn.orderBy(F.rand(seed=2)).limit(MAX_CUTS).toArrow()
-        by_user = defaultdict(list)
-        for row in singles.to_pylist():
-            by_user[row["user_id"]] += row["cuts"]
-        busy = [{"user_id": user, "cuts": cuts} for user, cuts in by_user.items() if len(cuts) > 1]
-        self._most_cuts = max((len(row["cuts"]) for row in busy), default=0)
-        self.cuts: DataFrame | None = None
-        if busy:
-            table = pa.Table.from_pylist(busy, singles.schema)
-            unsorted = rows.sparkSession.createDataFrame(table, drawn.schema)
-            self.cuts = unsorted.withColumn("cuts", F.sort_array("cuts"))
+        self.cuts: DataFrame | None = cuts if self._cut_count else None
 
     def distinct_rows(self) -> DataFrame:
         """Each row once, with its ``copies``, its ``slice`` and whether its user ``is_cut``."""
@@ -58,7 +50,8 @@ class Timelines:
             f"last({value}, true) {in_slice} AS latest",
         )
         if self.cuts is not None:
-            rows = rows.join(F.broadcast(self._carried_over(value)), SLICE, "left").withColumns(
+            carried = broadcast_if_small(self._carried_over(value), self._cut_count)
+            rows = rows.join(carried, SLICE, "left").withColumns(
                 {
                     "earliest": F.coalesce("carried.earliest", "earliest"),
                     "latest": F.coalesce("latest", "carried.latest"),
@@ -70,7 +63,7 @@ class Timelines:
         """A row's slice is the number of cuts before it, which a binary search finds."""
         if self.cuts is None:
             return rows.selectExpr("*", "0 AS slice", "false AS is_cut")
-        searched = rows.join(F.broadcast(self.cuts), "user_id", "left")
+        searched = rows.join(broadcast_if_small(self.cuts, self._cut_count), "user_id", "left")
         searched = searched.selectExpr("*", "0 AS slice", "cuts IS NOT NULL AS is_cut")
         for bit in reversed(range(self._most_cuts.bit_length())):
             is_past = f"get(cuts, slice + {2**bit - 1}) < struct({self._order})"

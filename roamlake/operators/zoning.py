@@ -26,7 +26,7 @@ from roamlake.operators.ranking import first_per_group
 from roamlake.sources.scratch import materialize, materialize_and_measure
 
 # Beyond this, the generated method grows too long for the JVM to compile to machine code.
-MAX_INLINE_ZONES = 40
+MAX_INLINE_ZONES = 30
 MAX_BROADCAST_ZONES = 200_000
 
 _FIRST_REACH_KM = 0.25
@@ -38,7 +38,8 @@ class ZoneIndex:
 
     The table's size is checked once and decides how points find their zone. A few dozen centres
     become one generated expression; up to ``MAX_BROADCAST_ZONES`` are broadcast and searched batch
-    by batch. Neither way shuffles the points. Longer lists are joined on a grid.
+    by batch. Neither way shuffles the points. Longer lists are joined on a grid. All three take
+    distances that differ by floating-point noise, a few nanometres, as ties.
     """
 
     def __init__(self, zones: DataFrame) -> None:
@@ -98,17 +99,20 @@ class ZoneIndex:
         return unit_vectors(self._centres["lat"].to_numpy(), self._centres["lon"].to_numpy())
 
     def _centre_inline(self, points: DataFrame, digits: int | None) -> DataFrame:
-        """The nearest centre has the greatest dot product, which takes no trigonometry per zone.
+        """The nearest centre has the least squared chord, which takes no trigonometry per zone.
 
-        One sweep finds that product, and a second the first centre, in id order, that ties with it.
+        One sweep finds that square, and a second the first centre, in id order, that ties with it.
         """
-        cosines = [f"_x * {x!r}D + _y * {y!r}D + _z * {z!r}D" for x, y, z in self._vectors.tolist()]
-        tied_above = F.col("_best") - NOISE
+        squares = [
+            " + ".join(f"pow(_{axis} - {value!r}D, 2D)" for axis, value in zip("xyz", vector))
+            for vector in self._vectors.tolist()
+        ]
+        tied_chord = F.sqrt("_best") + NOISE
         if digits is not None:
-            nearest_km = rounded(F.expr(f"{EARTH_RADIUS_KM}D * acos(least(1D, _best))"), digits)
-            tied_below_km = nearest_km + _step_km(digits) / 2
-            tied_above = F.least(tied_above, F.cos(tied_below_km / EARTH_RADIUS_KM))
-        first_tied = " ".join(f"WHEN {c} >= _tied THEN {slot}" for slot, c in enumerate(cosines))
+            nearest_km = F.expr(f"{2 * EARTH_RADIUS_KM}D * asin(sqrt(_best) / 2)")
+            tied_km = rounded(nearest_km, digits) + _step_km(digits) / 2
+            tied_chord = F.greatest(tied_chord, 2 * F.sin(tied_km / (2 * EARTH_RADIUS_KM)))
+        first_tied = " ".join(f"WHEN {s} <= _tied THEN {slot}" for slot, s in enumerate(squares))
 
         def of_slot(name: str, type_suffix: str) -> str:
             literals = (f"{value!r}{type_suffix}" for value in self._centres[name].to_pylist())
@@ -119,8 +123,8 @@ class ZoneIndex:
         axes = {f"_{axis}": F.coalesce(value, F.lit(0.0)) for axis, value in unit_vector().items()}
         return (
             points.withColumns(axes)
-            .withColumn("_best", evaluated_once(F.expr(f"greatest(-1D, {', '.join(cosines)})")))
-            .withColumn("_tied", tied_above)
+            .withColumn("_best", evaluated_once(F.expr(f"least(4D, {', '.join(squares)})")))
+            .withColumn("_tied", tied_chord**2)
             .withColumn("_slot", evaluated_once(F.expr(f"CASE {first_tied} ELSE 0 END")))
             .withColumn("centre", F.expr(f"struct({', '.join(centre)})"))
         )
@@ -141,20 +145,18 @@ class ZoneIndex:
 
     def _assign_by_join(self, points: DataFrame, digits: int | None) -> DataFrame:
         """Search ever wider around the distinct positions that have not found a centre yet."""
-        if points.isStreaming:
-            raise ValueError(f"A stream can be assigned to at most {MAX_BROADCAST_ZONES} zones")
         centres = materialize(self.table.select("zone_id", "lat", "lon"))
         waiting = materialize(points.select("lat", "lon").distinct())
-        closest = F.struct(
-            _at_precision(F.col("distance_km"), digits).alias("distance_km"),
-            F.col("zone_id_right").alias("zone_id"),
-        )
+        least_km = F.expr("min(distance_km) OVER (PARTITION BY lat_left, lon_left)")
         settled, reach_km = [], _FIRST_REACH_KM
         while True:
             found = materialize(
                 pairs_within(waiting, centres, reach_km + _step_km(digits))
+                .withColumn("distance_km", _at_precision(F.col("distance_km"), digits))
+                .withColumn("least_km", least_km)
+                .where(F.col("distance_km") <= F.col("least_km") + NOISE * EARTH_RADIUS_KM)
                 .groupBy(F.col("lat_left").alias("lat"), F.col("lon_left").alias("lon"))
-                .agg(F.min(closest).alias("closest"))
+                .agg(F.expr("min(struct(zone_id_right AS zone_id, distance_km)) AS closest"))
                 .where(F.col("closest.distance_km") < reach_km)
             )
             settled.append(found)

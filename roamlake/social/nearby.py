@@ -5,13 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roamlake.functions.geo import KM_PER_DEGREE, distance_km, z_order
 from roamlake.functions.times import recent_time_slots, time_slot
 from roamlake.operators.events import last_positions, sightings
+from roamlake.operators.joins import lookup
 from roamlake.operators.neighbours import nearest_neighbours
 from roamlake.operators.proximity import pairs_within
 from roamlake.social.contacts import PAIR, conversations, in_pair_order
 from roamlake.sources.scratch import materialize
 
+POINTS_PER_BUNDLE = 64
+
+_PAIR_DAY = [*PAIR, "day"]
+
 
 def nearest_users(events: DataFrame, count: int = 5) -> DataFrame:
     """For each sender, the others whose last positions are closest, however far away."""
@@ -19,27 +25,100 @@ def nearest_users(events: DataFrame, count: int = 5) -> DataFrame:
 
 
 def user_encounters(events: DataFrame, max_km: float = 0.1, max_minutes: int = 10) -> DataFrame:
-    """The pairs of senders who wrote from the same spot at about the same time."""
-    points = materialize(sightings(events).distinct())
-    slot_seconds = 2 * 60 * max(1, max_minutes)
-    earlier = points.withColumn("slot", time_slot("event_time", slot_seconds))
-    later = points.withColumn(
-        "slot", recent_time_slots("event_time", slot_seconds, 60 * max_minutes)
+    """The pairs of senders who wrote from the same spot at about the same time.
+
+    A sender's points are bundled by time and place, and bundles are paired. Where all points of two
+    bundles meet, their extents tell when. Points are compared only for bundles that could still
+    change what is known of that pair and day, so two floods on one spot do not multiply.
+    """
+    limit = f"INTERVAL {max_minutes} MINUTES"
+    box_km, bundle_seconds = max_km / 8, 30 * max(1, max_minutes)
+    bundles = materialize(_bundles(sightings(events).distinct(), box_km, bundle_seconds))
+    look_back = 60 * max_minutes + bundle_seconds
+    extents = bundles.drop("points")
+    earlier = extents.withColumn("slot", time_slot("first", 2 * look_back))
+    later = extents.withColumn("slot", recent_time_slots("first", 2 * look_back, look_back))
+    in_time = f"first_right BETWEEN first_left AND last_left + {limit}"
+    pairs = materialize(
+        pairs_within(earlier, later, max_km + 2.001 * box_km, ["slot"], "user_id", in_time)
+        .withColumn("slack_km", F.expr("radius_km_left + radius_km_right"))
+        .where(F.expr("distance_km - slack_km") < max_km)
+        .select(*in_pair_order("user_id_left", "user_id_right"), "*")
+        .selectExpr(
+            *PAIR,
+            *("bundle_left", "bundle_right"),
+            "date(first_left) AS day",
+            "first_left AS earliest",
+            "least(last_left, last_right) AS latest",
+            "greatest(distance_km - slack_km, 0) AS least_km",
+            "distance_km + slack_km AS most_km",
+            f"greatest(last_left, last_right) <= first_left + {limit} AS all_in_time",
+        )
     )
-    in_time = (
-        "event_time_right BETWEEN event_time_left"
-        f" AND event_time_left + INTERVAL {max_minutes} MINUTES"
+    known = (
+        pairs.where(F.col("all_in_time") & (F.col("most_km") < max_km))
+        .groupBy(*_PAIR_DAY)
+        .agg(F.min("earliest"), F.max("latest"), F.min("most_km"))
+        .toDF(*_PAIR_DAY, "first_met", "last_met", "closest_km")
+    )
+    undecided = lookup(pairs, known, _PAIR_DAY, "left").where(
+        "closest_km IS NULL OR least_km < closest_km OR earliest < first_met OR latest > last_met"
     )
     met = (
-        pairs_within(earlier, later, max_km, on=["slot"], owner="user_id", where=in_time)
-        .groupBy(*in_pair_order("user_id_left", "user_id_right"))
+        known.union(_meeting_points(undecided, bundles, max_km, limit))
+        .groupBy(*PAIR)
         .agg(
-            F.expr("min(event_time_left) AS first_met"),
-            F.expr("max(event_time_left) AS last_met"),
-            F.expr("count(DISTINCT date(event_time_left)) AS days_met"),
-            F.expr("min(distance_km) AS closest_km"),
+            F.expr("min(first_met) AS first_met"),
+            F.expr("max(last_met) AS last_met"),
+            F.expr("count(DISTINCT day) AS days_met"),
+            F.expr("min(closest_km) AS closest_km"),
         )
     )
     return met.join(conversations(events), PAIR, "left").selectExpr(
         *met.columns, "first_date IS NOT NULL AS in_contact"
     )
+
+
+def _bundles(points: DataFrame, box_km: float, seconds: int) -> DataFrame:
+    """Runs of a sender's ``points`` in one day, time slot and box, with a circle around them."""
+    degrees = box_km / KM_PER_DEGREE
+    cell = F.struct(
+        F.expr("date(event_time)"),
+        time_slot("event_time", seconds),
+        *(F.floor(F.col(name) / degrees) for name in ("lat", "lon")),
+    )
+    number = "row_number() OVER (PARTITION BY user_id, cell ORDER BY curve, event_time)"
+    return (
+        points.withColumns({"cell": cell, "curve": z_order()})
+        .withColumn("run", F.expr(f"({number} - 1) div {POINTS_PER_BUNDLE}"))
+        .groupBy("user_id", "cell", "run")
+        .agg(
+            F.expr("min(event_time) AS first"),
+            F.expr("max(event_time) AS last"),
+            F.expr("collect_list(struct(event_time, lat, lon)) AS points"),
+            F.expr("max(lat) - min(lat) + (max(lon) - min(lon)) AS span"),
+            *(F.expr(f"(min({name}) + max({name})) / 2 AS mid_{name}") for name in ("lat", "lon")),
+        )
+        .selectExpr(
+            *("user_id", "first", "last", "points", "mid_lat AS lat", "mid_lon AS lon"),
+            f"span / 2 * {KM_PER_DEGREE!r}D AS radius_km",
+            "monotonically_increasing_id() AS bundle",
+        )
+    )
+
+
+def _meeting_points(pairs: DataFrame, bundles: DataFrame, max_km: float, limit: str) -> DataFrame:
+    """The time, twice, and the distance of each encounter between the points of paired bundles."""
+    for side in ("left", "right"):
+        points = bundles.selectExpr(f"bundle AS bundle_{side}", f"points AS points_{side}")
+        pairs = lookup(pairs, points, f"bundle_{side}")
+    met_at = F.least("one.event_time", "other.event_time")
+    apart = distance_km("one.lat", "one.lon", "other.lat", "other.lon")
+    return (
+        pairs.repartition(int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        .withColumn("one", F.explode("points_left"))
+        .withColumn("other", F.explode("points_right"))
+        .where(f"other.event_time BETWEEN one.event_time - {limit} AND one.event_time + {limit}")
+        .select(*_PAIR_DAY, met_at.alias("first_met"), met_at.alias("last_met"), apart.alias("km"))
+        .where(F.col("km") < max_km)
+    )

@@ -8,11 +8,12 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from roamlake.graph import adjacency
+from roamlake.graph import adjacency, paths
 from roamlake.mobility import journeys
-from roamlake.operators import components, joins, timelines
+from roamlake.operators import components, joins, neighbours, timelines
 from roamlake.session import build_session
 from roamlake.sketches import similarity
+from roamlake.social import nearby
 from roamlake.sources.scratch import scratch_space
 from tests.awkward import write_awkward_tables
 from tests.building import write_tables
@@ -69,6 +70,10 @@ def everything_is_hot(monkeypatch: pytest.MonkeyPatch) -> None:
     monkeypatch.setattr(adjacency, "TARGETS_PER_ROW", 3)
     monkeypatch.setattr(journeys, "STAYS_PER_WINDOW", 5)
     monkeypatch.setattr(similarity, "MAX_RANKED_CHANNELS", 6)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 10)
+    monkeypatch.setattr(neighbours, "BOX_SIZE", 8)
+    monkeypatch.setattr(nearby, "POINTS_PER_BUNDLE", 2)
+    monkeypatch.setattr(paths, "HUB_CONTACTS", 3)
 
 
 @pytest.fixture(params=["sample", "awkward", "empty"])

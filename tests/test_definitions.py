@@ -23,6 +23,7 @@ from roamlake.social import queries as social
 from roamlake.sources.events import as_stored
 from roamlake.tables import events_and_zones, load_edit_lines, load_events, load_zones
 from tests.comparing import assert_matches_sql
+from tests.measuring import stored_row_counts
 
 QUERIES = [
     lake.dedupe_events,
@@ -107,6 +108,7 @@ UNSCALABLE_STEPS = ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython", "Si
 
 
 def assert_scalable_plan(result, capsys) -> None:
+    """The result's plan, and any that have been printed for its intermediate tables."""
     result.explain()
     plan = capsys.readouterr().out
     assert [step for step in UNSCALABLE_STEPS if step in plan] == []
@@ -114,7 +116,8 @@ def assert_scalable_plan(result, capsys) -> None:
 
 @pytest.mark.parametrize("query", QUERIES)
 def test_query(spark, tables, query, capsys):
-    result = query(spark, tables)
+    with stored_row_counts():
+        result = query(spark, tables)
     assert_scalable_plan(result, capsys)
     assert_matches_sql(result, tables, definition(DEFINED_AS.get(query.__name__, query.__name__)))
 

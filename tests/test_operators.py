@@ -10,17 +10,29 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from roamlake.operators import joins, timelines, zoning
+from roamlake.graph import paths
+from roamlake.operators import joins, neighbours, timelines, zoning
 from roamlake.operators.events import with_event_id
 from roamlake.operators.neighbours import nearest_neighbours
 from roamlake.operators.overlap import overlapping_pairs
 from roamlake.operators.proximity import pairs_within
 from roamlake.operators.ranking import with_rank
 from roamlake.operators.runs import runs
+from roamlake.social.nearby import user_encounters
 from roamlake.tables import load_events
 from tests import brute_force
-from tests.building import frame, haversine_km, zone_index
+from tests.building import (
+    SYDNEY,
+    event_frame,
+    frame,
+    haversine_km,
+    message,
+    moment,
+    north_of,
+    zone_index,
+)
 from tests.comparing import assert_same_rows, rows_of
+from tests.measuring import stored_row_counts
 
 POSITIONS = "user_id BIGINT, lat DOUBLE, lon DOUBLE"
 
@@ -102,6 +114,15 @@ def test_every_way_of_finding_the_nearest_zone_agrees(spark, monkeypatch, limit,
     assert_same_rows(found, [(*row, *nearest(row[1:])) for row in positions])
 
 
+@pytest.mark.parametrize("limit", [None, "MAX_INLINE_ZONES", "MAX_BROADCAST_ZONES"])
+def test_centres_twenty_centimetres_apart_are_told_apart(spark, monkeypatch, limit):
+    if limit:
+        monkeypatch.setattr(zoning, limit, 1)
+    zones = zone_index(spark, [(1, "", "-30,000002", "150"), (2, "", "-30", "150")])
+    points = frame(spark, [(1, -30, 150), (2, -30.0000009, 150), (3, -30.000001, 150)], POSITIONS)
+    assert rows_of(zones.assign(points), "user_id", "zone_id") == [(1, 2), (2, 2), (3, 1)]
+
+
 def test_without_a_usable_city_nothing_has_a_zone(spark):
     zones = zone_index(spark, [(1, "Lost", "n/a", "")])
     points = frame(spark, [(1, 0, 0)], POSITIONS)
@@ -166,6 +187,50 @@ def test_an_item_that_everyone_has_costs_no_quadratic_work(spark):
     assert overlapping_pairs(members.toDF("item", "owner"), 2).count() == 100_000
 
 
+def test_two_huge_items_and_many_shared_ones(spark):
+    halves = "explode(array_distinct(array(id % 2, if(id < 10, 1 - id % 2, id % 2)))) AS item"
+    assert overlapping_pairs(spark.range(200_000).selectExpr("id AS owner", halves), 2).count() == 45
+    farm = spark.range(300 * 40).selectExpr("id DIV 40 AS owner", "id % 40 AS item")
+    assert rows_of(overlapping_pairs(farm, 2).groupBy("shared").count()) == [(40, 44_850)]
+
+
+def test_two_floods_on_one_spot_are_paired_as_bundles(spark):
+    chance = random.Random(8)
+    times = [f"05-02 10:{n // 600:02d}:{n // 10 % 60:02d}.{n % 10}00" for n in range(6000)]
+    spots = {1: (0, 0.01), 2: (0.02, 0.03)}
+    kms = {user: [chance.uniform(*span) for _ in times] for user, span in spots.items()}
+    events = [message(n, t, north_of(SYDNEY, km)) for n in kms for t, km in zip(times, kms[n])]
+    with stored_row_counts() as stored:
+        met = rows_of(user_encounters(event_frame(spark, events)))
+    expected = (1, 2, moment(times[0]), moment(times[-1]), 1, min(kms[2]) - max(kms[1]), False)
+    assert_same_rows(met, [expected])
+    assert max(stored) < 20_000
+
+
+def test_paths_in_a_graph_of_degree_fifty_meet_in_the_middle(spark):
+    steps = [sign * n**3 for n in range(1, 26) for sign in (1, -1)]
+    size = 40_009
+    links = spark.range(size).select(F.col("id").alias("near"), F.explode(F.lit(steps)).alias("by"))
+    links = links.select("near", F.pmod(F.expr("near + by"), F.lit(size)).alias("far"))
+    hops = {0: 0}
+    for depth in range(1, 5):
+        hops = {(node + step) % size: depth for node in hops for step in steps} | hops
+    ends = [(0, far) for far in (1, 2, *range(1000, 20_000, 1000))]
+    with stored_row_counts() as stored:
+        found = rows_of(paths._distances(frame(spark, ends, "near LONG, far LONG"), links, size, 4))
+    assert found == [(0, far, hops[far]) for _, far in ends if far in hops]
+    assert max(stored) <= len(ends) * 50**2
+
+
+def test_remote_users_meet_only_the_edge_of_a_crowd(spark):
+    chance = random.Random(9)
+    crowd = [(n, chance.gauss(0, 0.05), chance.gauss(0, 0.05)) for n in range(3000)]
+    remote = [(-n, 0.0, (-2.2) ** n) for n in range(1, 7)]
+    users = neighbours._with_reach(frame(spark, crowd + remote, POSITIONS), 5)
+    ranked = with_rank(users.withColumn("place", F.expr("int(user_id < 0)")), ["curve", "user_id"])
+    assert neighbours._within_reach(ranked, 3006, 5).count() < 300 * len(remote)
+
+
 @pytest.mark.parametrize("size", [1, 2, 6, 260])
 def test_nearest_neighbours_with_a_crowd_loners_and_few_users(spark, size):
     spots = scattered(20, 50) + scattered(120, 0.00003, seed=1) + [(0, 60.0, 25.0)] * 120
