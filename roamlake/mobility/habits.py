@@ -17,7 +17,7 @@ WORK_HOURS = "weekday(shown) < 5 AND hour(shown) BETWEEN 9 AND 16"
 
 
 def user_commutes(
-    events: DataFrame, zones: ZoneIndex, cells_per_degree: int = 128, min_days: int = 2
+    events: DataFrame, zones: ZoneIndex, cells_per_degree: int = 128, min_days: int = 1
 ) -> DataFrame:
     """The distance between the map cells where a sender most often writes at night and at work.
 

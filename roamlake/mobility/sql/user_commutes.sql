@@ -19,7 +19,6 @@ WITH usual AS (
         JOIN zones USING (zone_id)
     )
     GROUP BY user_id, place, cell_y, cell_x
-    HAVING days >= 2
     QUALIFY row_number() OVER (PARTITION BY user_id, place ORDER BY days DESC, cell_y, cell_x) = 1
 )
 SELECT

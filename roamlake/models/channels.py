@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from roamlake.functions.columns import row_count
 from roamlake.operators.events import channel_members
+from roamlake.operators.joins import pair_up
 from roamlake.operators.overlap import overlapping_pairs
 from roamlake.operators.ranking import top_per_group, with_rank
 from roamlake.sources.publishing import write_mart
@@ -22,16 +23,16 @@ _RANKS_PER_ARRAY = 10_000
 
 
 def recommend_channels(
-    events: DataFrame, cutoff: dt.date, model_path: str, count: int = 10, neighbours: int = 30
+    events: DataFrame, cutoff: dt.date, model_path: str, count: int = 10
 ) -> DataFrame:
     """For every subscriber before ``cutoff``, the best ``count`` channels that they lack."""
     members = materialize(channel_members(events.where(F.col("date") < cutoff)))
-    train_channel_model(members, model_path, neighbours)
+    train_channel_model(members, model_path)
     return suggest_channels(members, model_path, count)
 
 
-def train_channel_model(members: DataFrame, model_path: str, neighbours: int) -> None:
-    """Store each channel's nearest ``neighbours``, and all channels by popularity.
+def train_channel_model(members: DataFrame, model_path: str) -> None:
+    """Store each channel's neighbours, which share two users with it, and all by popularity.
 
     A neighbour's weight is the share of the channel's users who have the neighbour too.
     """
@@ -45,8 +46,7 @@ def train_channel_model(members: DataFrame, model_path: str, neighbours: int) ->
         .withColumn("weight", F.expr(f"bigint(shared / (audience + {_SHRINKAGE}) * {_UNIT})"))
         .select("channel_id", "related_id", "weight")
     )
-    nearest = top_per_group(related, ["channel_id"], [F.desc("weight"), "related_id"], neighbours)
-    write_mart(nearest.drop("place"), f"{model_path}/related")
+    write_mart(related, f"{model_path}/related")
     audiences = members.groupBy("channel_id").agg(row_count("audience"))
     write_mart(with_rank(audiences, [F.desc("audience"), "channel_id"]), f"{model_path}/popular")
 
@@ -54,8 +54,9 @@ def train_channel_model(members: DataFrame, model_path: str, neighbours: int) ->
 def suggest_channels(members: DataFrame, model_path: str, count: int) -> DataFrame:
     """Score channels by their summed weights, and fill short lists with popular channels."""
     spark = members.sparkSession
-    by_taste = members.join(spark.read.parquet(f"{model_path}/related"), "channel_id").selectExpr(
-        "subscriber", "related_id AS channel_id", "weight"
+    related = spark.read.parquet(f"{model_path}/related")
+    by_taste = pair_up(members, related, ["channel_id"]).selectExpr(
+        "subscriber_left AS subscriber", "related_id_right AS channel_id", "weight_right AS weight"
     )
     # Among as many top channels as a user has, plus ``count``, there are enough that they lack.
     by_popularity = (

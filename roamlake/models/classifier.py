@@ -33,17 +33,23 @@ def feature_vector(features: Features) -> Column:
     return array_to_vector(F.array(*values)).alias("features")
 
 
-def train_classifier(examples: DataFrame, features: Features, model_path: str) -> None:
+def train_classifier(
+    examples: DataFrame, features: Features, model_path: str, always_fit: bool = False
+) -> None:
     """Learn the boolean ``outcome`` of the examples and store the model.
 
-    With too few examples of either outcome, the model is just their smoothed rate.
+    With too few examples of either outcome, the model is just their smoothed rate. ``always_fit``
+    adds a blank example of each outcome instead, so that any number of examples is learned from.
     """
+    rows = examples.select(feature_vector(features), F.expr("double(outcome) AS label"))
+    if always_fit:
+        blank = feature_vector(dict.fromkeys(features, "0"))
+        rows = rows.union(rows.sparkSession.range(0, 2, 1, 1).select(blank, F.expr("double(id)")))
     labelled, counts = materialize_and_measure(
-        examples.select(feature_vector(features), F.expr("double(outcome) AS label")),
-        "struct(count_if(label = 1) AS positive, count_if(label = 0) AS negative)",
+        rows, "struct(count_if(label = 1) AS positive, count_if(label = 0) AS negative)"
     )
     weights = {_INTERCEPT: math.log((counts.positive + 1) / (counts.negative + 1))}
-    if min(counts) >= MIN_EXAMPLES_PER_OUTCOME:
+    if always_fit or min(counts) >= MIN_EXAMPLES_PER_OUTCOME:
         model = LogisticRegression(regParam=REGULARIZATION).fit(labelled)
         weights = {_INTERCEPT: model.intercept, **dict(zip(features, model.coefficients.toArray()))}
     rounded = [round(weight, WEIGHT_DIGITS) for weight in weights.values()]

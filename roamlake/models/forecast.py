@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from roamlake.models.classifier import WEIGHT_DIGITS, feature_vector
 from roamlake.operators.zoning import ZoneIndex
 from roamlake.places.activity import daily_events, zone_calendar
-from roamlake.sources.scratch import materialize, materialize_and_measure
+from roamlake.sources.scratch import materialize
 
 HISTORY_WEEKS = 5
-MIN_TRAINING_DAYS = 50
+# How firmly the even blend is held to: like one exact day of this many events, per feature.
+PRIOR_EVENTS = 100
 
 # Two simple forecasts, which the model learns to blend: the zone's own figure for the weekday,
 # and its level spread over the week the way all zones' events are. Medians ignore festival days.
@@ -31,12 +32,8 @@ def forecast_zone_activity(events: DataFrame, zones: ZoneIndex, cutoff: dt.date)
         .join(daily, ["zone_id", "date"], "left")
         .selectExpr("zone_id", "date", "weekday(date) AS weekday", "coalesce(events, 0) AS actual")
     )
-    described, training_days = materialize_and_measure(
-        _with_history(days, cutoff), "count_if(is_example)"
-    )
-    weights = [_EVEN_WEIGHT] * len(FEATURES)
-    if training_days >= MIN_TRAINING_DAYS:
-        weights = _blend(described.where("is_example"))
+    described = materialize(_with_history(days, cutoff))
+    weights = _blend(described.where(F.col("date") < cutoff).where("weeks > 0"))
     blended = sum(weight * F.expr(text) for weight, text in zip(weights, FEATURES.values()))
     forecast = F.greatest(blended, F.lit(0.0)).alias("forecast")
     ahead = described.where(F.col("date") >= cutoff)
@@ -65,7 +62,7 @@ def _with_history(days: DataFrame, cutoff: dt.date) -> DataFrame:
             f"lag(actual, 1, 0) OVER ({weekly}) AS week_before",
             f"coalesce(percentile(actual, 0.5) {recent_weeks}, 0) AS same_weekday",
             f"coalesce({level}, 0) AS level",
-            f"date < DATE '{cutoff}' AND count(*) {recent_weeks} >= 3 AS is_example",
+            f"count(*) {recent_weeks} AS weeks",
         )
     )
 
@@ -73,15 +70,19 @@ def _with_history(days: DataFrame, cutoff: dt.date) -> DataFrame:
 def _blend(examples: DataFrame) -> list[float]:
     """Correct the even blend by a robust regression on its errors.
 
-    Rows are scaled by the noise of a count, so that no one zone decides. Where there is no error
-    to learn from, the regression returns zeros and the even blend stands.
+    Rows are scaled by the noise of a count, so that no one zone decides, and count for less the
+    fewer weeks they look back on. Imagined rows without an error pull the corrections towards
+    zero, so a history of any length can be learned from.
     """
-    noise = "sqrt(1 + level)"
+    noise = f"(sqrt(1 + level) * pow({HISTORY_WEEKS} / weeks, 2))"
     error = f"actual - {_EVEN_WEIGHT}D * ({' + '.join(FEATURES.values())})"
     scaled = examples.select(
         feature_vector({name: f"{text} / {noise}" for name, text in FEATURES.items()}),
         F.expr(f"({error}) / {noise} AS label"),
     )
-    model = LinearRegression(loss="huber", fitIntercept=False).fit(scaled)
+    one_each = {name: f"if(id = {n}, sqrt({PRIOR_EVENTS}), 0)" for n, name in enumerate(FEATURES)}
+    numbers = examples.sparkSession.range(0, len(FEATURES), 1, 1)
+    prior = numbers.select(feature_vector(one_each), F.lit(0.0))
+    model = LinearRegression(loss="huber", fitIntercept=False).fit(scaled.union(prior))
     corrections = model.coefficients.toArray().tolist()
     return [round(_EVEN_WEIGHT + correction, WEIGHT_DIGITS) for correction in corrections]

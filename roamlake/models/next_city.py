@@ -24,24 +24,20 @@ FEATURES = {
 
 
 def predict_next_city(
-    track: DataFrame, zones: ZoneIndex, cutoff: dt.date, model_path: str, horizon_days: int = 27
+    track: DataFrame, zones: ZoneIndex, cutoff: dt.date, model_path: str
 ) -> DataFrame:
     """Each sender's city at ``cutoff``, the likeliest other city after it, and its probability.
 
     The model weighs a sender's own history against where everybody goes from their city. It
-    learns from the senders who moved on in the ``horizon_days`` before the cut-off.
+    learns from every day before the cut-off on which a sender moved on.
     """
     arrivals = materialize(city_arrivals(track.where(F.expr("date(seen_at)") < cutoff)))
-    is_earlier = F.expr("date(arrived_at)") < cutoff - dt.timedelta(horizon_days)
-    later = arrivals.where(~is_earlier).groupBy("user_id")
-    examples = (
-        _candidates(arrivals.where(is_earlier))
-        .join(later.agg(F.expr("min_by(zone_id, arrived_at) AS went_to")), "user_id")
-        .withColumn("outcome", F.expr("next_zone <=> went_to"))
-    )
-    train_classifier(examples, FEATURES, model_path)
+    candidates = materialize(_candidates(arrivals))
+    moved_on = candidates.where("went_to IS NOT NULL")
+    examples = moved_on.withColumn("outcome", F.expr("next_zone <=> went_to"))
+    train_classifier(examples, FEATURES, model_path, always_fit=True)
     likelihood = probability(track.sparkSession, FEATURES, model_path)
-    scored = _candidates(arrivals).withColumn("probability", likelihood)
+    scored = candidates.where("went_to IS NULL").withColumn("probability", likelihood)
     # Where nobody has left a city yet, the lowest other id is as good a guess as any.
     guesses = [
         F.when(F.col("current_zone") != zone.zone_id, zone.zone_id)
@@ -56,17 +52,33 @@ def predict_next_city(
 
 
 def _candidates(arrivals: DataFrame) -> DataFrame:
-    """Each sender's other cities so far, and the usual destination from where they are.
+    """After each turn, a sender's other cities so far and the usual destination from there.
 
-    Any further city would differ from the usual one only by a smaller flow, and so cannot win.
+    A turn is the sender's first arrival or a day's moves, and ``went_to`` is where the next turn
+    first led. Any further city would differ from the usual one only by a smaller flow.
     """
-    senders = arrivals.groupBy("user_id").agg(
-        F.expr("max_by(zone_id, arrived_at) AS current_zone"),
-        F.expr("max_by(from_zone, arrived_at) AS from_zone"),
-        F.expr("min_by(zone_id, arrived_at) AS first_zone"),
+    arrivals = arrivals.withColumn("turn", F.expr("date(arrived_at) - int(from_zone IS NULL)"))
+    in_turn = "OVER (PARTITION BY user_id ORDER BY turn)"
+    turns = (
+        arrivals.groupBy("user_id", "turn")
+        .agg(
+            F.expr("max_by(zone_id, arrived_at) AS current_zone"),
+            F.expr("max_by(from_zone, arrived_at) AS from_zone"),
+            F.expr("min_by(zone_id, arrived_at) AS opening_zone"),
+        )
+        .withColumn("first_zone", F.expr(f"first(opening_zone) {in_turn}"))
+        .withColumn("went_to", F.expr(f"lead(opening_zone) {in_turn}"))
     )
     next_zone = F.col("zone_id").alias("next_zone")
-    visited = arrivals.groupBy("user_id", next_zone).agg(row_count("stays"))
+    in_city = "OVER (PARTITION BY user_id, next_zone ORDER BY since)"
+    visited = (
+        arrivals.groupBy("user_id", next_zone, F.col("turn").alias("since"))
+        .count()
+        .selectExpr("*", f"sum(count) {in_city} AS stays", f"lead(since) {in_city} AS until")
+        .join(turns.select("user_id", "turn"), "user_id")
+        .where("turn >= since AND (until IS NULL OR turn < until)")
+        .select("user_id", "turn", "next_zone", "stays")
+    )
     flows = (
         arrivals.where("from_zone IS NOT NULL")
         .groupBy(F.col("from_zone").alias("current_zone"), next_zone)
@@ -75,10 +87,10 @@ def _candidates(arrivals: DataFrame) -> DataFrame:
     )
     usual = first_per_group(flows, ["current_zone"], [F.desc("moves"), "next_zone"])
     choices = (
-        lookup(senders, usual, "current_zone", "left")
-        .select("user_id", "next_zone")
-        .join(visited, ["user_id", "next_zone"], "full")
-        .join(senders, "user_id")
+        lookup(turns, usual, "current_zone", "left")
+        .select("user_id", "turn", "next_zone")
+        .join(visited, ["user_id", "turn", "next_zone"], "full")
+        .join(turns, ["user_id", "turn"])
         .where("NOT next_zone <=> current_zone")
     )
     return lookup(choices, flows, ["current_zone", "next_zone"], "left")

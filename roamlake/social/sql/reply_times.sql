@@ -1,4 +1,4 @@
--- Each user's messages that follow one from the other side within a week.
+-- Each user's messages that follow one from the other side.
 SELECT
     sender_id AS user_id,
     count(*) AS replies,
@@ -19,5 +19,5 @@ FROM (
         ORDER BY event_time, sender_id
     )
 )
-WHERE previous_sender <> sender_id AND minutes <= 7 * 24 * 60
+WHERE previous_sender <> sender_id
 GROUP BY sender_id

@@ -25,11 +25,11 @@ from roamlake.social.contacts import (
 from roamlake.sources.scratch import materialize
 
 
-def reply_times(events: DataFrame, max_hours: int = 24 * 7) -> DataFrame:
+def reply_times(events: DataFrame, max_hours: int | None = None) -> DataFrame:
     """How often and how quickly each user answers.
 
-    A reply is a message whose predecessor in the conversation came from the other side, at most
-    ``max_hours`` earlier. Of two messages at one time, that of the lower id comes first.
+    A reply is a message whose predecessor in the conversation came from the other side, however
+    long before unless ``max_hours`` is given. At one time, the lower id's message comes first.
     """
     turns = (
         direct_messages(events, evaluated_once(event_time()).alias("event_time"))
@@ -46,7 +46,7 @@ def reply_times(events: DataFrame, max_hours: int = 24 * 7) -> DataFrame:
         .looking_back("struct(partner_id, event_time, sender_id)")
         .where("latest.partner_id = partner_id AND latest.sender_id != sender_id")
         .withColumn("minutes", seconds_between("latest.event_time", "event_time") / 60)
-        .where(f"minutes <= {60 * max_hours}")
+        .where("true" if max_hours is None else f"minutes <= {60 * max_hours}")
         .groupBy(F.col("sender_id").alias("user_id"))
         .agg(
             row_count("replies"),

@@ -145,6 +145,27 @@ def test_next_city_when_nobody_has_ever_moved(spark, tmp_path, city_count, expec
     assert rows_of(queries.predict_next_city(spark, tables), "next_zone") == [(expected,)]
 
 
+def test_next_city_is_learned_from_three_days(spark, tmp_path):
+    places = [(-30.0, 150.0), (-30.0, 116.0), (-35.0, 116.0)]
+    trips = [(user, places[user % 3], places[(user + 1 + user % 2) % 3]) for user in range(12)]
+    events = [
+        message(user, f"04-2{n}", away if n == 2 else home)
+        for user, home, away in trips
+        for n in (1, 2, 3)
+    ]
+    rows = rows_of(queries.predict_next_city(spark, write_tables(tmp_path, events)))
+    assert [row[2] for row in rows] == [places.index(away) + 1 for _, _, away in trips]
+    assert all(row[3] > 0.7 for row in rows)
+
+
+def test_forecast_learns_growth_from_three_weeks(spark):
+    days = [moment("04-27") + dt.timedelta(offset) for offset in range(21)]
+    events = [message(1, f"{d:%m-%d}") for n, d in enumerate(days) for _ in range(200 << n // 7)]
+    zones = zone_index(spark)
+    week = forecast_zone_activity(event_frame(spark, events), zones, queries.FORECAST_START)
+    assert min(rows_of(week, "forecast"))[0] > 301
+
+
 def test_forecast_covers_a_week_of_every_known_zone(spark, tables):
     counts = "SELECT zone_id, date, count(*) FROM zoned_events GROUP BY ALL"
     daily = Counter({row[:2]: row[2] for row in sql_rows(tables, with_definitions(counts))})
