@@ -16,6 +16,8 @@ from roamlake.social.contacts import PAIR, first_messages, uncontacted_pairs
 from roamlake.social.matching import MAX_KM, closest_match, friend_rule_payload, zoned_matches
 from roamlake.sources.scratch import materialize
 
+FRIEND_FIELDS = ("user", "subscription_channel", "message_from", "message_to", "datetime")
+
 
 def friend_mart(
     events: DataFrame,
@@ -42,21 +44,19 @@ def friend_mart(
     else:
         # One pair may hold most of the matches, so this join has to be one that can be split.
         strangers = lookup(matches, first_messages(messages), PAIR, "left_anti")
-    return stamp_recommendations(strangers, events, zones, run_date, localize)
+    return stamp_recommendations(strangers, last_message_time(events), zones, run_date, localize)
 
 
 def stamp_recommendations(
     pairs: DataFrame,
-    events: DataFrame,
+    last_messages: DataFrame,
     zones: ZoneIndex,
     run_date: dt.date | None = None,
     localize: bool = True,
 ) -> DataFrame:
     """Add the run date (today by default) and the time of day of the left user's last message."""
-    last_messages = last_message_time(events).selectExpr(
-        "string(user_id) AS user_left", "last_message_at"
-    )
-    timed = attach_user_attributes(pairs.select(*PAIR, "zone_id"), [last_messages], "user_left")
+    times = last_messages.selectExpr("string(user_id) AS user_left", "last_message_at")
+    timed = attach_user_attributes(pairs.select(*PAIR, "zone_id"), [times], "user_left")
     shown = wall_time("last_message_at", "tz") if localize else F.col("last_message_at")
     return zones.describe(timed, tz="tz").select(
         *PAIR,

@@ -11,6 +11,7 @@ from roamlake.mobility.track import HOME_AFTER_DAYS, city_track, city_visits
 from roamlake.operators.zoning import ZoneIndex
 
 USER_KEY = ["user_id"]
+USER_FIELDS = ("message_from", "datetime", "message_ts")
 
 
 def travel_count() -> Column:
@@ -34,7 +35,15 @@ def user_mart(
 
     Home is the city of the latest stay of more than ``home_after_days``, or null.
     """
-    stays = zones.describe(city_visits(city_track(events, zones)), city="city", tz="tz")
+    return users_from_track(city_track(events, zones), zones, home_after_days, newest_first)
+
+
+def users_from_track(
+    track: DataFrame, zones: ZoneIndex, home_after_days: int, newest_first: bool
+) -> DataFrame:
+    """``user_mart`` for the senders of a track."""
+    visits = city_visits(track.select("user_id", "seen_at", "zone_id"))
+    stays = zones.describe(visits, city="city", tz="tz")
     return (
         stays.groupBy("user_id")
         .agg(

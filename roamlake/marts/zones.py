@@ -17,6 +17,7 @@ from roamlake.operators.zoning import ZoneIndex, closest_per_key
 from roamlake.sources.scratch import materialize
 
 ZONE_KEY = ["month", "week", "zone_id"]
+ZONE_FIELDS = ("message_from", "datetime", "message_ts")
 PERIODS = ("week", "month")
 ZONE_COUNTS = [f"{period}_{kind}" for period in PERIODS for kind in (*EVENT_TYPES, "user")]
 
@@ -91,11 +92,27 @@ def attach_registrations(
     return rows.select(*ZONE_KEY, *ZONE_COUNTS)
 
 
+def daily_counts(events: DataFrame, zones: ZoneIndex) -> DataFrame:
+    """The distinct events of each type per ``date`` and ``zone_id``."""
+    return zones.assign(distinct_activity(events)).groupBy("date", "zone_id").agg(*type_counts())
+
+
+def first_sent_events(events: DataFrame, zones: ZoneIndex) -> DataFrame:
+    """``first_events`` of the located events that have a sender."""
+    sent = events.where("event.message_from IS NOT NULL")
+    return first_events(zones.assign(located_activity(sent, event_time().alias("event_time"))))
+
+
+def zones_from_days(days: DataFrame, firsts: DataFrame) -> DataFrame:
+    """``zone_mart`` from ``daily_counts`` and ``first_events``."""
+    sums = (F.sum(f"{kind}s").alias(f"{kind}s") for kind in EVENT_TYPES)
+    counts = with_calendar_periods(days).groupBy(*ZONE_KEY).agg(*sums)
+    return attach_registrations(counts, registration_counts(firsts))
+
+
 def user_registrations(events: DataFrame, zones: ZoneIndex) -> DataFrame:
     """Where and when each sender first appeared, which counts as their registration."""
-    sent = events.where("event.message_from IS NOT NULL")
-    zoned = zones.assign(located_activity(sent, event_time().alias("event_time")))
-    return first_events(zoned).selectExpr(
+    return first_sent_events(events, zones).selectExpr(
         "sender_id AS user_id", "date AS registered_on", "month", "week", "event_time", "zone_id"
     )
 

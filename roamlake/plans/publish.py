@@ -8,18 +8,19 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
 from roamlake.lake.loading import ingest_new_days
-from roamlake.marts.friends import friend_mart
-from roamlake.marts.users import user_mart
-from roamlake.marts.zones import zone_mart
+from roamlake.marts.friends import FRIEND_FIELDS, friend_mart
+from roamlake.marts.users import USER_FIELDS
+from roamlake.marts.zones import ZONE_FIELDS, zone_mart
 from roamlake.mobility.track import HOME_AFTER_DAYS
 from roamlake.models.spoofing import without_suspects
 from roamlake.operators.zoning import ZoneIndex
+from roamlake.plans.summaries import rebuild_friends, rebuild_users, rebuild_zones
 from roamlake.social.matching import MAX_KM
 from roamlake.sources import files
 from roamlake.sources.events import DEFAULT_DEPTH_DAYS, read_events
@@ -33,6 +34,9 @@ CONTROL_TOTALS = {
     "zone_mart": "sum(week_message)",
     "friend_mart": "count(local_time)",
 }
+MART_FIELDS = tuple(dict.fromkeys([*USER_FIELDS, *ZONE_FIELDS, *FRIEND_FIELDS]))
+
+Rebuild = Callable[[DataFrame, ZoneIndex, str], None]
 
 
 def publish_user_mart(
@@ -45,8 +49,8 @@ def publish_user_mart(
     suspects_path: str | None = None,
 ) -> None:
     """Replace the user mart: each sender's current city, home, itinerary and local time."""
-    build = partial(user_mart, home_after_days=home_after_days, newest_first=newest_first)
-    _publish(spark, build, events_path, cities_path, suspects_path, output_path)
+    build = partial(rebuild_users, home_after_days=home_after_days, newest_first=newest_first)
+    _publish(spark, build, USER_FIELDS, events_path, cities_path, suspects_path, output_path)
 
 
 def publish_zone_mart(
@@ -59,12 +63,11 @@ def publish_zone_mart(
     suspects_path: str | None = None,
 ) -> None:
     """Replace the zone mart: events and new users per zone, by week and by month."""
-    build = partial(
-        zone_mart,
-        one_per_message_id=one_per_message_id,
-        registrations_by_zone=registrations_by_zone,
-    )
-    _publish(spark, build, events_path, cities_path, suspects_path, output_path)
+    build = rebuild_zones
+    if one_per_message_id or not registrations_by_zone:
+        build = _without_summaries(zone_mart, one_per_message_id, registrations_by_zone)
+    needs = (*ZONE_FIELDS, "message_id") if one_per_message_id else ZONE_FIELDS
+    _publish(spark, build, needs, events_path, cities_path, suspects_path, output_path)
 
 
 def publish_friend_mart(
@@ -81,16 +84,11 @@ def publish_friend_mart(
     suspects_path: str | None = None,
 ) -> None:
     """Replace the friend mart: nearby subscribers of a channel who never wrote to each other."""
-    build = partial(
-        friend_mart,
-        max_km=max_km,
-        run_date=run_date,
-        distinct_pairs=distinct_pairs,
-        located_contacts_only=located_contacts_only,
-        one_per_payload=one_per_payload,
-        localize=localize,
-    )
-    _publish(spark, build, events_path, cities_path, suspects_path, output_path)
+    build = partial(rebuild_friends, max_km=max_km, run_date=run_date)
+    if located_contacts_only or one_per_payload or not (distinct_pairs and localize):
+        rules = (distinct_pairs, located_contacts_only, one_per_payload, localize)
+        build = _without_summaries(friend_mart, max_km, run_date, *rules)
+    _publish(spark, build, FRIEND_FIELDS, events_path, cities_path, suspects_path, output_path)
 
 
 def refresh_marts(
@@ -108,17 +106,16 @@ def refresh_marts(
     unfinished mart, unless the inputs or the run date have changed since; then it starts over.
     """
     run_date = run_date or dt.datetime.now(dt.timezone.utc).date()
-    builders = (user_mart, zone_mart, partial(friend_mart, run_date=run_date))
+    builders = (rebuild_users, rebuild_zones, partial(rebuild_friends, run_date=run_date))
     events, zones = mart_inputs(spark, lake_path, cities_path, suspects_path)
-    paths = filter(None, (lake_path, cities_path, suspects_path))
-    inputs = [(path, files.content_summary(spark, path)) for path in paths]
-    progress = _progress_folder(spark, output_dir, repr((run_date, inputs)))
+    inputs = fingerprint(spark, *filter(None, (lake_path, cities_path, suspects_path)))
+    progress = _progress_folder(spark, output_dir, f"{run_date}-{inputs}")
     built = []
     for name, build in zip(CONTROL_TOTALS, builders):
         if files.exists(spark, f"{progress}/{name}"):
             continue
         with scratch_space(spark):
-            write_mart(build(events, zones), f"{output_dir}/{name}")
+            build(events, zones, f"{output_dir}/{name}")
         files.mark(spark, f"{progress}/{name}")
         built.append(name)
         if on_published:
@@ -157,22 +154,39 @@ def mart_totals(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def mart_inputs(
-    spark: SparkSession, events_path: str, cities_path: str, suspects_path: str | None
+    spark: SparkSession,
+    events_path: str,
+    cities_path: str,
+    suspects_path: str | None,
+    needs: Sequence[str] = MART_FIELDS,
 ) -> tuple[DataFrame, ZoneIndex]:
     """The events that count, and the zones."""
     zones = ZoneIndex(read_zones(spark, cities_path))
-    return counted_events(spark, events_path, suspects_path), zones
+    return counted_events(read_events(spark, events_path, needs), suspects_path), zones
+
+
+def counted_events(events: DataFrame, suspects_path: str | None) -> DataFrame:
+    """The events apart from those of suspect accounts, if a list of them is given."""
+    if not suspects_path:
+        return events
+    return without_suspects(events, events.sparkSession.read.parquet(suspects_path))
+
+
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A short name for the present contents of some paths."""
+    contents = [(path, files.content_summary(spark, path)) for path in paths]
+    return hashlib.sha256(repr(contents).encode()).hexdigest()[:16]
 
 
-def counted_events(spark: SparkSession, events_path: str, suspects_path: str | None) -> DataFrame:
-    """The events at a path, apart from those of suspect accounts if a list of them is given."""
-    events = read_events(spark, events_path)
-    return without_suspects(events, spark.read.parquet(suspects_path)) if suspects_path else events
+def _without_summaries(mart: Callable[..., DataFrame], *options: object) -> Rebuild:
+    """Marts by the rules of their first version are for comparisons, and are never updated."""
+    return lambda events, zones, path: write_mart(mart(events, zones, *options), path)
 
 
 def _publish(
     spark: SparkSession,
-    build: Callable[[DataFrame, ZoneIndex], DataFrame],
+    build: Rebuild,
+    needs: Sequence[str],
     events_path: str,
     cities_path: str,
     suspects_path: str | None,
@@ -181,17 +195,16 @@ def _publish(
     for input_path in (events_path, cities_path):
         files.require_apart(spark, input_path, output_path)
     with scratch_space(spark):
-        write_mart(build(*mart_inputs(spark, events_path, cities_path, suspects_path)), output_path)
+        build(*mart_inputs(spark, events_path, cities_path, suspects_path, needs), output_path)
 
 
 def _progress_folder(spark: SparkSession, output_dir: str, inputs: str) -> str:
     """Where this refresh marks its finished marts: with the last refresh, if it continues that."""
-    fingerprint = hashlib.sha256(inputs.encode()).hexdigest()[:16]
     earlier = files.matching(spark, f"{output_dir}/_refreshes/*")
-    if earlier and earlier[-1].endswith(fingerprint):
+    if earlier and earlier[-1].endswith(inputs):
         if not all(files.exists(spark, f"{earlier[-1]}/{name}") for name in CONTROL_TOTALS):
             return earlier[-1]
     number = int(earlier[-1].rpartition("/")[2].partition("-")[0]) + 1 if earlier else 1
-    folder = f"{output_dir}/_refreshes/{number:08d}-{fingerprint}"
+    folder = f"{output_dir}/_refreshes/{number:08d}-{inputs}"
     files.make_folder(spark, folder)
     return folder

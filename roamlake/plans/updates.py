@@ -1,47 +1,44 @@
 """Bringing a published mart up to date from one new delivery of events.
 
-The lake holds everything that the mart was built from. It may or may not hold the delivery yet,
-as repeated rows change no mart; for the same reason, any update can be run again after a stop.
-Options must be the ones that the mart was published with.
+An update adds the delivery to the mart's summaries and works from those, so the lake's history is
+not read again. Repeated rows change no mart, and any update can be run again after a stop. Options
+must be the ones that the mart was published with.
 """
 
 from __future__ import annotations
 
-import calendar
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roamlake.functions.payload import EVENT_TYPES
 from roamlake.lake.merging import delivered_days
-from roamlake.marts.friends import stamp_recommendations
-from roamlake.marts.users import USER_KEY, user_mart
+from roamlake.marts.friends import FRIEND_FIELDS, stamp_recommendations
+from roamlake.marts.users import USER_FIELDS, USER_KEY, users_from_track
 from roamlake.marts.zones import (
-    PERIODS,
+    ZONE_FIELDS,
     ZONE_KEY,
-    attach_registrations,
-    event_counts,
-    registration_counts,
-    user_registrations,
+    daily_counts,
+    first_events,
+    first_sent_events,
+    zones_from_days,
 )
-from roamlake.mobility.track import HOME_AFTER_DAYS
+from roamlake.mobility.track import HOME_AFTER_DAYS, closest_per_minute
 from roamlake.operators.changes import differences, upserted
-from roamlake.operators.events import distinct_activity, subscription_positions
+from roamlake.operators.events import last_message_time
 from roamlake.operators.joins import lookup
-from roamlake.operators.zoning import ZoneIndex
-from roamlake.plans.publish import counted_events, mart_inputs
-from roamlake.social.contacts import PAIR, in_pair_order, uncontacted_pairs
+from roamlake.plans.publish import counted_events, fingerprint, mart_inputs
+from roamlake.plans.summaries import Summaries, closest_per_pair, measured_track
+from roamlake.social.contacts import PAIR, first_messages
 from roamlake.social.matching import MAX_KM, channel_matches, closest_match, zoned_subscriptions
 from roamlake.sources import files
-from roamlake.sources.events import as_stored, days_between
+from roamlake.sources.events import as_stored, read_days
 from roamlake.sources.publishing import finish_interrupted, write_mart
 from roamlake.sources.scratch import materialize, materialize_and_measure
 
 
 def update_user_mart(
     spark: SparkSession,
-    lake_path: str,
     delivery_path: str,
     cities_path: str,
     mart_path: str,
@@ -49,61 +46,44 @@ def update_user_mart(
     newest_first: bool = False,
     suspects_path: str | None = None,
 ) -> DataFrame:
-    """Work out anew, from their whole history, the senders who occur in the delivery.
+    """Work out anew, from their stored tracks, the senders who occur in the delivery.
 
     Returns the ``change``, inserted or updated, of each ``user_id`` whose row is different now.
     """
-    events, delivery, zones = _inputs(spark, lake_path, delivery_path, cities_path, suspects_path)
-    stored = _published(spark, mart_path)
-    sender = F.col("event.message_from").alias("sender_id")
-    senders = delivery.select(sender).dropna().distinct()
-    their_events = lookup(events.select("*", sender), senders, "sender_id", "left_semi")
-    fresh = user_mart(their_events, zones, home_after_days, newest_first)
-    return _upsert(stored, fresh, USER_KEY, mart_path)
+    delivery, zones = mart_inputs(spark, delivery_path, cities_path, suspects_path, USER_FIELDS)
+    (minutes,) = Summaries(spark, mart_path).extend(track=measured_track(delivery, zones))
+    senders = delivery.selectExpr("event.message_from AS user_id").distinct()
+    track = closest_per_minute(lookup(minutes, senders, "user_id", "left_semi"))
+    fresh = users_from_track(track, zones, home_after_days, newest_first)
+    return _upsert(fresh, USER_KEY, mart_path)
 
 
 def update_zone_mart(
     spark: SparkSession,
-    lake_path: str,
     delivery_path: str,
     cities_path: str,
     mart_path: str,
+    lake_path: str,
     suspects_path: str | None = None,
 ) -> DataFrame:
-    """Recount the weeks and months that the delivery falls in, and move registrations.
+    """Recount the days that the delivery falls on, and move registrations.
 
-    Whole events are read only for those periods. Registrations come from a narrow scan of all
-    senders, since a late event can take one away from any later week. Returns the ``change``,
-    inserted or updated, of each key whose row is different now.
+    Only those days of the lake are read, to tell new rows from repeats. They must hold all earlier
+    deliveries, and may hold this one. Returns the ``change``, inserted or updated, of each key
+    whose row is different now.
     """
-    events, delivery, zones = _inputs(spark, lake_path, delivery_path, cities_path, suspects_path)
-    stored = _published(spark, mart_path)
-    days = delivered_days(delivery)
-    periods = {"week": {_week_of(day) for day in days}, "month": {_month_of(day) for day in days}}
-    recounted_days = {day for spans in periods.values() for span in spans for day in span}
-    recent = events.where(F.col("date").isin(sorted(recounted_days)))
-    counts = event_counts(zones.assign(distinct_activity(recent)))
-    registered = user_registrations(events, zones).withColumnRenamed("user_id", "sender_id")
-    recounted = attach_registrations(
-        counts.join(stored.select(*ZONE_KEY), ZONE_KEY, "full"), registration_counts(registered)
-    )
-    kept_or_recounted = {}
-    for period in PERIODS:
-        is_recounted = F.col(period).isin([span[0] for span in periods[period]])
-        for name in (f"{period}_{kind}" for kind in EVENT_TYPES):
-            published = F.coalesce(f"published.{name}", F.lit(0))
-            kept_or_recounted[name] = F.when(is_recounted, F.col(name)).otherwise(published)
-    fresh = (
-        recounted.join(stored.select(*ZONE_KEY, F.struct("*").alias("published")), ZONE_KEY, "left")
-        .withColumns(kept_or_recounted)
-        .drop("published")
-    )
-    return _upsert(stored, fresh, ZONE_KEY, mart_path)
+    delivery, zones = mart_inputs(spark, delivery_path, cities_path, suspects_path, ZONE_FIELDS)
+    summaries, days = Summaries(spark, mart_path), delivered_days(delivery)
+    held = counted_events(read_days(spark, lake_path, days, ZONE_FIELDS), suspects_path)
+    recounted = daily_counts(held.unionByName(as_stored(delivery), allowMissingColumns=True), zones)
+    other_days = summaries.read("days").where(~F.col("date").isin(days))
+    (counts,) = summaries.replace(days=other_days.unionByName(recounted))
+    (firsts,) = summaries.extend(firsts=first_sent_events(delivery, zones))
+    return _upsert(zones_from_days(counts, first_events(firsts)), ZONE_KEY, mart_path)
 
 
 def update_friend_mart(
     spark: SparkSession,
-    lake_path: str,
     delivery_path: str,
     cities_path: str,
     mart_path: str,
@@ -114,69 +94,47 @@ def update_friend_mart(
 ) -> None:
     """Publish the added, updated and withdrawn recommendations, and apply them to the mart.
 
-    Only the delivery's subscribers are matched again. A run that finds nothing to change keeps
-    the changes already published, so a restart cannot wipe them out.
+    Only the delivery's subscriptions are matched. The changes record which delivery they belong to:
+    a restart keeps them, and another delivery replaces them even if it changes nothing.
     """
-    events, delivery, zones = _inputs(spark, lake_path, delivery_path, cities_path, suspects_path)
-    stored = _published(spark, mart_path)
-    subscribers = subscription_positions(delivery).select("subscriber").distinct()
-    positions = materialize(zoned_subscriptions(events, zones))
-    theirs = materialize(lookup(positions, subscribers, "subscriber", "left_semi"))
-    matches = channel_matches(positions, theirs, max_km, where="true").select(
-        *in_pair_order("user_left", "user_right"),
-        "distance_km",
-        F.expr("if(user_left < user_right, zone_id_left, zone_id_right) AS zone_id"),
+    delivery, zones = mart_inputs(spark, delivery_path, cities_path, suspects_path, FRIEND_FIELDS)
+    summaries = Summaries(spark, mart_path)
+    arrived = materialize(zoned_subscriptions(delivery, zones))
+    everyone = summaries.read("positions").unionByName(arrived)
+    _, matches, contacts, messages = summaries.extend(
+        positions=arrived,
+        matches=closest_per_pair(channel_matches(everyone, arrived, max_km, where="true")),
+        contacts=first_messages(delivery),
+        last_messages=last_message_time(delivery),
     )
-    rematched = materialize(closest_match(matches, PAIR).drop("closest_km"))
-    pairs = uncontacted_pairs(upserted(stored.select(*PAIR, "zone_id"), rematched, PAIR), events)
-    fresh = materialize(stamp_recommendations(pairs, events, zones, run_date))
-    changes, change_count = materialize_and_measure(
-        differences(stored, fresh.drop("processed_dttm"), PAIR).selectExpr(
-            *PAIR,
-            "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'withdrawn'"
-            " ELSE 'updated' END AS change",
-            "old.zone_id AS old_zone_id",
-            "new.zone_id AS new_zone_id",
-            "old.local_time AS old_local_time",
-            "new.local_time AS new_local_time",
-        ),
-        "count(*)",
+    strangers = closest_match(matches, PAIR).join(contacts, PAIR, "left_anti")
+    latest = messages.groupBy("user_id").agg(F.max("last_message_at").alias("last_message_at"))
+    fresh = materialize(stamp_recommendations(strangers, latest, zones, run_date))
+    changes = differences(_published(spark, mart_path), fresh.drop("processed_dttm"), PAIR)
+    listed = changes.selectExpr(
+        *PAIR,
+        "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'withdrawn'"
+        " ELSE 'updated' END AS change",
+        "old.zone_id AS old_zone_id",
+        "new.zone_id AS new_zone_id",
+        "old.local_time AS old_local_time",
+        "new.local_time AS new_local_time",
     )
-    if change_count or files.any_data_file(spark, changes_path) is None:
-        write_mart(changes, changes_path)
+    receipt = f"{changes_path}/_delivery-{fingerprint(spark, delivery_path)}"
+    if not files.exists(spark, receipt) or not changes.isEmpty():
+        write_mart(listed, changes_path)
+        files.mark(spark, receipt)
     write_mart(fresh, mart_path)
 
 
-def _inputs(
-    spark: SparkSession,
-    lake_path: str,
-    delivery_path: str,
-    cities_path: str,
-    suspects_path: str | None,
-) -> tuple[DataFrame, DataFrame, ZoneIndex]:
-    """All events including the delivery, the delivery alone, and the zones."""
-    lake, zones = mart_inputs(spark, lake_path, cities_path, suspects_path)
-    delivery = as_stored(counted_events(spark, delivery_path, suspects_path))
-    return lake.unionByName(delivery, allowMissingColumns=True), delivery, zones
-
-
 def _published(spark: SparkSession, mart_path: str) -> DataFrame:
     finish_interrupted(spark, mart_path)
     return spark.read.parquet(mart_path)
 
 
-def _upsert(stored: DataFrame, fresh: DataFrame, key: list[str], mart_path: str) -> DataFrame:
+def _upsert(fresh: DataFrame, key: list[str], mart_path: str) -> DataFrame:
+    stored = _published(fresh.sparkSession, mart_path)
     changed, count = materialize_and_measure(differences(stored, fresh, key, "right"), "count(*)")
     if count:
         write_mart(upserted(stored, changed.select(*key, "new.*"), key), mart_path)
     return changed.selectExpr(*key, "if(old IS NULL, 'inserted', 'updated') AS change")
-
-
-def _week_of(day: dt.date) -> tuple[dt.date, ...]:
-    monday = day - dt.timedelta(days=day.weekday())
-    return tuple(days_between(monday, monday + dt.timedelta(days=6)))
-
-
-def _month_of(day: dt.date) -> tuple[dt.date, ...]:
-    length = calendar.monthrange(day.year, day.month)[1]
-    return tuple(days_between(day.replace(day=1), day.replace(day=length)))

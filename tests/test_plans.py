@@ -15,6 +15,7 @@ from roamlake.marts.friends import friend_mart
 from roamlake.marts.users import user_mart
 from roamlake.plans import publish, updates
 from roamlake.sources.events import write_event_lake
+from roamlake.sources.schemas import SchemaError
 from roamlake.sources.zones import write_city_file
 from roamlake.tables import load_events, load_places, table_path
 from tests.building import (
@@ -45,7 +46,7 @@ def inputs(session, awkward_tables, tmp_path_factory) -> SimpleNamespace:
     delivery = table_path(awkward_tables, "geo_events_next")
     return SimpleNamespace(
         first=(f"{folder}/lake", f"{folder}/cities"),
-        update=(f"{folder}/lake", delivery, f"{folder}/cities"),
+        update=(delivery, f"{folder}/cities"),
     )
 
 
@@ -62,9 +63,10 @@ def test_an_update_equals_a_rebuild_even_after_a_stop(
     mart = f"{tmp_path}/mart"
     publish_mart(spark, *inputs.first, mart)
     assert_matches_sql(spark.read.parquet(mart), awkward_tables, definition(name))
-    with crashing_overwrite(), pytest.raises(Crash):
-        update_mart(spark, *inputs.update, mart)
-    assert update_mart(spark, *inputs.update, mart).isEmpty()
+    lake = inputs.first[:1] if name == "zone_mart" else ()
+    with crashing_overwrite(only_path=mart), pytest.raises(Crash):
+        update_mart(spark, *inputs.update, mart, *lake)
+    assert update_mart(spark, *inputs.update, mart, *lake).isEmpty()
     assert_matches_sql(spark.read.parquet(mart), awkward_tables, definition(name, BOTH_DELIVERIES))
 
 
@@ -88,6 +90,26 @@ def test_friend_changes_lead_from_the_old_mart_to_the_new(spark, awkward_tables,
         if row.change != "withdrawn":
             replayed[row[:2]] = (row.new_zone_id, row.new_local_time)
     assert replayed == recommendations()
+    idle = stage(tmp_path / "idle", [message(None)])
+    updates.update_friend_mart(spark, idle, inputs.first[1], mart, changes, run_date=RUN_DATE)
+    assert spark.read.parquet(changes).isEmpty()
+
+
+def test_marts_need_only_their_own_fields_but_need_them_in_every_file(spark, tmp_path):
+    lake, mart = f"{tmp_path}/lake", f"{tmp_path}/mart"
+    cities = write_city_text(tmp_path / "cities.csv")
+    lean = F.expr("struct(event.message_from, event.datetime, event.message_ts)")
+    events = event_frame(spark, [message(1, "05-01"), message(2, "05-02"), message(3, "05-03")])
+    write_event_lake(events, lake)
+    write_event_lake(events.withColumns({"event": lean, "app": F.lit("web")}), lake, "append")
+    publish.publish_zone_mart(spark, lake, cities, mart)
+    with pytest.raises(SchemaError, match="event.user is missing"):
+        publish.publish_friend_mart(spark, lake, cities, mart)
+    write_event_lake(events.where("date = '2022-05-02'").drop("lat"), lake, "append")
+    for job in (publish.publish_user_mart, publish.publish_zone_mart):
+        with pytest.raises(SchemaError, match="2022-05-02.*lat is missing"):
+            job(spark, lake, cities, mart)
+    assert rows_of(spark.read.parquet(mart), "month_message") == [(6,), (6,)]
 
 
 def test_scans_of_the_lake_skip_texts_and_other_event_types(spark, inputs, capsys):
@@ -106,7 +128,9 @@ def test_a_late_event_takes_a_registration_from_a_month_it_is_not_in(spark, tmp_
     write_event_lake(event_frame(spark, [message(1, "05-10"), message(2, "04-12")]), lake)
     publish.publish_zone_mart(spark, lake, cities, mart)
     delivery = stage(tmp_path / "delivery", [message(1, "03-08", PERTH)])
-    changes = updates.update_zone_mart(spark, lake, delivery, cities, mart)
+    # A corrupted file, made up for the test, on a day that the update has no reason to read.
+    (tmp_path / "lake/date=2022-05-10/event_type=message/0.parquet").write_text("not Parquet")
+    changes = updates.update_zone_mart(spark, delivery, cities, mart, lake)
     assert rows_of(changes, "zone_id", "change") == [(1, "updated"), (2, "inserted")]
     assert rows_of(spark.read.parquet(mart), "month", "month_message", "month_user") == [
         (day("03-01"), 1, 1),
@@ -126,7 +150,7 @@ def test_a_refresh_resumes_at_the_failed_mart_unless_its_inputs_changed(spark, t
         return publish.refresh_marts(spark, lake, cities, marts, RUN_DATE)
 
     def fail_at_zones() -> None:
-        with mock.patch.object(publish, "zone_mart", side_effect=Crash), pytest.raises(Crash):
+        with mock.patch.object(publish, "rebuild_zones", side_effect=Crash), pytest.raises(Crash):
             refresh()
 
     def totals() -> list[int]:
@@ -166,5 +190,5 @@ def test_suspects_stay_out_of_a_mart_and_of_its_updates(spark, tmp_path):
     lake = stage(tmp_path / "events", [message(1), message(2)])
     publish.publish_user_mart(spark, lake, cities, mart, suspects_path=suspects)
     delivery = stage(tmp_path / "delivery", [message(2, "05-03"), message(3)])
-    updates.update_user_mart(spark, lake, delivery, cities, mart, suspects_path=suspects)
+    updates.update_user_mart(spark, delivery, cities, mart, suspects_path=suspects)
     assert rows_of(spark.read.parquet(mart), "user_id") == [(1,), (3,)]
