@@ -18,8 +18,8 @@ from roamlake.models import channels as channel_model
 from roamlake.models import churn, forecast, new_contacts, next_city, segments, spoofing
 from roamlake.operators import events as views
 from roamlake.operators.zoning import ZoneIndex
-from roamlake.places import activity, centres, coverage, edits
-from roamlake.plans import publish, updates
+from roamlake.places import activity, anonymity, centres, coverage, edits
+from roamlake.plans import erasure, publish, releases, updates, user_history
 from roamlake.session import build_session
 from roamlake.sketches import audiences, similarity, traffic
 from roamlake.social import channels, contacts, matching, nearby, ties
@@ -51,6 +51,11 @@ JOBS = (
     updates.update_user_mart,
     updates.update_zone_mart,
     updates.update_friend_mart,
+    releases.publish_audited_marts,
+    erasure.erase_users,
+    user_history.publish_user_history,
+    user_history.update_user_history,
+    anonymity.release_anonymous_activity,
     ingest.stream_lake_ingest,
     ingest.stream_dedupe_events,
     zone_streams.stream_zone_hourly,
@@ -71,6 +76,7 @@ REPORTS = (
     quality.event_lateness,
     quality.lake_inventory,
     quality.reconcile_lake,
+    user_history.users_as_of,
     zone_marts.user_registrations,
     zone_marts.zone_registrations,
     zone_marts.zone_weekly_activity,
@@ -139,6 +145,10 @@ REPORTS = (
     forecast.forecast_zone_activity,
     segments.segment_travellers,
     spoofing.detect_spoofed_accounts,
+    senders.read_current_cities,
+    senders.read_city_arrivals,
+    senders.read_user_sessions,
+    matches.read_friend_suggestions,
 )
 
 

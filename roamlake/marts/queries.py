@@ -1,11 +1,13 @@
-"""The parts of the zone mart over a table folder."""
+"""The parts of the zone mart and the history of the user mart, over a table folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from roamlake.marts import zones
-from roamlake.tables import events_and_zones
+from roamlake.plans.user_history import publish_user_history, update_user_history
+from roamlake.sources.scratch import scratch_folder
+from roamlake.tables import events_and_zones, load_events
 
 
 def user_registrations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -26,3 +28,12 @@ def zone_weekly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def zone_monthly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Events of each type per zone and month."""
     return zones.zone_monthly_activity(*events_and_zones(spark, tables_dir))
+
+
+def user_mart_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The versions of each sender's cities, first stored and then updated by the next delivery."""
+    events, cities = events_and_zones(spark, tables_dir)
+    path = scratch_folder(spark, "user-history")
+    publish_user_history(events, cities, path)
+    update_user_history(load_events(spark, tables_dir, "geo_events_next"), cities, path)
+    return spark.read.parquet(path)

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roamlake.operators.zoning import ZoneIndex
-from roamlake.places import activity, centres, coverage
+from roamlake.places import activity, anonymity, centres, coverage
 from roamlake.places.edits import edited_zones
-from roamlake.tables import events_and_zones, load_edit_lines, load_events, load_zones
+from roamlake.sources.scratch import scratch_folder
+from roamlake.tables import events_and_zones, load_edit_lines, load_events, load_zones, table_path
 
 
 def nearest_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,3 +82,10 @@ def zone_message_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def refit_zone_centres(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each zone's centre, moved to where its activity is."""
     return centres.refit_zone_centres(*events_and_zones(spark, tables_dir))
+
+
+def release_anonymous_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly activity in map cells of at least five senders, as published."""
+    path = scratch_folder(spark, "anonymous-activity")
+    anonymity.release_anonymous_activity(spark, table_path(tables_dir, "geo_events"), path)
+    return spark.read.parquet(path)

@@ -119,6 +119,7 @@ def write_tables(
         "cities": _table(cities, _PLACE_SCHEMA),
         "suburbs": _table(suburbs, _PLACE_SCHEMA),
         "city_edit_lines": _table(enumerate(edit_lines, start=1), line_schema),
+        "erasure_requests": pa.table({"requester": [" 9 ", "101", "0102", "guest-é", "", None]}),
     }.items():
         pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)

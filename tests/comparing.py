@@ -10,7 +10,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-TABLES = ("geo_events", "geo_events_next", "cities", "suburbs", "city_edit_lines")
+TABLES = "geo_events geo_events_next cities suburbs city_edit_lines erasure_requests".split()
 
 
 def sql_table(tables_dir: str, sql: str) -> pa.Table:
