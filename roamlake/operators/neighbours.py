@@ -1,9 +1,9 @@
 """Exact nearest neighbours without a distance limit, where density varies a millionfold.
 
 Any ``count`` other users bound how far a user's nearest ones can be. Those next to the user on a
-space-filling curve give a first bound. Runs of users on that curve form boxes, and runs of boxes form
-larger ones. Each search descends into the boxes within its bound, and tightens the bound as it goes,
-so a remote user meets only the near edge of a crowded city.
+space-filling curve give a first bound. Runs of users on that curve form boxes, and runs of boxes
+form larger ones. Each search descends into the boxes within its bound, and tightens the bound as it
+goes, so a remote user meets only the near edge of a crowded city.
 """
 
 from __future__ import annotations

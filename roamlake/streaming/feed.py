@@ -77,7 +77,7 @@ class EventFeed:
         return f"{self.checkpoint_path}/tables/{name}"
 
     def open_log(self, spark: SparkSession, log: Log, path: str, batch_id: int) -> DataFrame:
-        """The unmerged rows that a batch starts from, after any repair or compaction that is due."""
+        """The unmerged rows that a batch starts from, after any due repair or compaction."""
 
         def earlier() -> DataFrame:
             rows = log.rows(spark, path)

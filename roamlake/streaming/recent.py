@@ -72,7 +72,8 @@ def remember_and_recall(
     recalled = no_rows(spark, kept.schema)
     if first is None:
         return timely, recalled
-    own = own or _claim(spark, root, claims, batch_id, first, last, reach_days + feed.backdated_days)
+    keep_days = reach_days + feed.backdated_days
+    own = own or _claim(spark, root, claims, batch_id, first, last, keep_days)
     kept.write.parquet(own.folder(root), mode="overwrite")
     low, high = first - reach_days, last + reach_days
     if folders := [c.folder(root) for c in claims if c.last_day >= low and c.first_day <= high]:

@@ -76,7 +76,8 @@ def test_only_a_whole_and_sound_release_goes_live(spark, tmp_path):
 def test_the_history_agrees_with_the_mart_on_every_day(spark, awkward_tables, tmp_path):
     history = marts.user_mart_history(spark, awkward_tables)
     versions, expected = [], {}
-    for (date,) in sql_rows(awkward_tables, f"SELECT DISTINCT date FROM {BOTH_DELIVERIES} ORDER BY 1"):
+    dates = f"SELECT DISTINCT date FROM {BOTH_DELIVERIES} ORDER BY date"
+    for (date,) in sql_rows(awkward_tables, dates):
         mart = definition("user_mart", f"FROM {BOTH_DELIVERIES} WHERE date <= '{date}'")
         for user, *state in (row[:3] for row in sql_rows(awkward_tables, mart)):
             if user not in expected or expected[user][3:] != state:

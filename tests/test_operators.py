@@ -189,7 +189,8 @@ def test_an_item_that_everyone_has_costs_no_quadratic_work(spark):
 
 def test_two_huge_items_and_many_shared_ones(spark):
     halves = "explode(array_distinct(array(id % 2, if(id < 10, 1 - id % 2, id % 2)))) AS item"
-    assert overlapping_pairs(spark.range(200_000).selectExpr("id AS owner", halves), 2).count() == 45
+    members = spark.range(200_000).selectExpr("id AS owner", halves)
+    assert overlapping_pairs(members, 2).count() == 45
     farm = spark.range(300 * 40).selectExpr("id DIV 40 AS owner", "id % 40 AS item")
     assert rows_of(overlapping_pairs(farm, 2).groupBy("shared").count()) == [(40, 44_850)]
 

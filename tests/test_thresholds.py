@@ -98,7 +98,8 @@ def test_three_deviations_are_no_spike_yet(zoned):
         for n, count in enumerate([*usual, last], start=1)
         for _ in range(count)
     ]
-    expected = [(1, day("03-28"), 5, 2.0, 1.0, 3.0, False), (2, day("03-28"), 6, 2.0, 1.0, 4.0, True)]
+    expected = [(1, day("03-28"), 5, 2.0, 1.0, 3.0, False)]
+    expected += [(2, day("03-28"), 6, 2.0, 1.0, 4.0, True)]
     assert_same_rows(rows_of(activity.zone_activity_spikes(*zoned(*events))), expected)
 
 
@@ -122,7 +123,8 @@ def test_suggestions_and_their_backtest(spark):
     joined = [subscription(user, 7, "04-24", north_of(SYDNEY, km)) for user, km in kms.items()]
     joined += [subscription(1, 8, "04-24"), subscription(5, 8, "04-24", PERTH)]
     ranked = matching.ranked_friend_suggestions(event_frame(spark, joined))
-    assert rows_of(ranked)[:3] == [("1", 1, "5", 2, 900), ("1", 2, "10", 1, 600), ("1", 3, "9", 1, 600)]
+    expected = [("1", 1, "5", 2, 900), ("1", 2, "10", 1, 600), ("1", 3, "9", 1, 600)]
+    assert rows_of(ranked)[:3] == expected
     events = event_frame(spark, [*joined, message(5, "04-24", to=1), message(9, "04-25", to=1)])
     tested = matching.recommendation_backtest(events, zone_index(spark), day("04-25"))
     assert rows_of(tested) == [(1, 1, 1, 0, 0.0), (1, 2, 2, 1, 0.5)]
