@@ -4,6 +4,7 @@ Texts are TF-IDF vectors over the terms (words and word stems) whose presence de
 Over all terms, a few insults would vanish behind a text's topic and boilerplate. A text's exact
 nearest examples by cosine come from a block-max inverted index, and vote with weights that fall
 with their distance. A logistic curve, fitted to leave-one-out votes, makes the vote a probability.
+It learns separately how far to trust a vote that rests on a single word.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from roamlake.operators.ranking import first_per_group
 from roamlake.sources.scratch import materialize, materialize_and_measure
 
 STEM_LENGTHS = (3, 4, 5, 6, 7)
-MIN_ODDS_RATIO = 5
+MIN_ODDS_RATIO = 30
 # A term needs a log likelihood ratio of this much above the logarithm of the number of examples.
 EVIDENCE_MARGIN = 3.0
 # The weight of the vote for "clean" that every text starts with.
@@ -44,8 +45,11 @@ class TermSpace:
     terms: pa.Array
     idf: np.ndarray
 
-    def vectors(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The terms, weights and bounds of the texts' unit vectors of (1 + ln tf) * idf."""
+    def vectors(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
+        """The terms, weights and bounds of the texts' unit vectors of (1 + ln tf) * idf.
+
+        A fourth array tells whether several words of a text have selected terms.
+        """
         spellings, words, word_bounds = _words_of(texts)
         places = pc.index_in(_terms_of(spellings), self.terms).fill_null(-1).to_numpy()
         places = places.reshape(1 + len(STEM_LENGTHS), len(spellings))
@@ -55,7 +59,8 @@ class TermSpace:
         pairs, counts = np.unique((holders << 32 | found)[found >= 0], return_counts=True)
         terms, bounds = pairs & 0xFFFFFFFF, np.searchsorted(pairs >> 32, np.arange(len(texts) + 1))
         weights = (1 + np.log(counts)) * self.idf[terms]
-        return terms, weights / np.sqrt(ragged.reduce_each(weights**2, bounds))[pairs >> 32], bounds
+        weights /= np.sqrt(ragged.reduce_each(weights**2, bounds))[pairs >> 32]
+        return terms, weights, bounds, np.bincount(holders, minlength=len(texts)) > 1
 
 
 @dataclass(frozen=True)
@@ -68,8 +73,7 @@ class ToxicityModel:
     id_type: str
     labels: np.ndarray
     neighbours: int
-    slope: float = 0.0
-    intercept: float = 0.0
+    curve: np.ndarray | None = None
 
     def assess(self, text: Column) -> Column:
         """A struct of ``score``, the ``terms`` found, and the examples that voted (``evidence``).
@@ -93,7 +97,7 @@ class ToxicityModel:
         return weights @ self.labels[examples] / (weights.sum() + PRIOR_VOTE)
 
     def _assessed(self, texts: pa.Array) -> pa.Array:
-        terms, weights, bounds = self.space.vectors(texts)
+        terms, weights, bounds, several = self.space.vectors(texts)
         votes, found = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
         nearest = [(np.zeros(0, np.int64), np.zeros(0))]
         for text in np.flatnonzero(np.diff(bounds)):
@@ -105,7 +109,7 @@ class ToxicityModel:
             [self.ids.take(examples), self.labels[examples], cosines], ["id", "label", "cosine"]
         )
         fields = [
-            _logistic(self.slope * votes + self.intercept),
+            _logistic(_curve_inputs(votes, several) @ self.curve),
             ragged.to_lists(self.space.terms.take(terms), bounds),
             ragged.to_lists(evidence, ragged.bounds_of(found)),
         ]
@@ -146,12 +150,15 @@ def train_toxicity_model(
 
     def to_vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in ragged.in_blocks(batches):
-            terms, weights, bounds = space.vectors(block["text"])
-            kept = block.select(["id", "label", "draw"])
+            terms, weights, bounds, several = space.vectors(block["text"])
+            kept = block.select(["id", "label", "draw"]).append_column("several", pa.array(several))
             kept = kept.append_column("terms", ragged.to_lists(terms, bounds))
             yield kept.append_column("weights", ragged.to_lists(weights, bounds))
 
-    schema = f"id {id_type}, label INT, draw BIGINT, terms ARRAY<BIGINT>, weights ARRAY<DOUBLE>"
+    schema = (
+        f"id {id_type}, label INT, draw BIGINT, several BOOLEAN,"
+        " terms ARRAY<BIGINT>, weights ARRAY<DOUBLE>"
+    )
     vectors, postings = materialize_and_measure(
         examples.mapInArrow(to_vectors, schema), "sum(size(terms))"
     )
@@ -273,19 +280,24 @@ def _calibrated(model: ToxicityModel, vectors: DataFrame) -> ToxicityModel:
                 found, cosines = model.index.nearest(terms[own], weights[own], model.neighbours + 1)
                 others = np.flatnonzero(found != places[row])[: model.neighbours]
                 votes[row] = model.vote(found[others], cosines[others])
-            yield pa.record_batch({"vote": votes, "label": batch["label"]})
-
-    voted = vectors.mapInArrow(votes_of_others, "vote DOUBLE, label INT").toArrow()
-    voted = voted.sort_by([("vote", "ascending"), ("label", "ascending")])
-    # Six imagined examples, a third of them against their vote, keep the curve finite and rising.
-    votes = np.append(voted["vote"].to_numpy(), [0, 0, 0, 1, 1, 1])
-    labels = np.append(voted["label"].to_numpy(), [0, 0, 1, 0, 1, 1])
-    inputs, curve = np.column_stack([votes, np.ones(len(votes))]), np.zeros(2)
+            yield batch.select(["label", "several"]).append_column("vote", pa.array(votes))
+
+    voted = vectors.mapInArrow(votes_of_others, "label INT, several BOOLEAN, vote DOUBLE").toArrow()
+    voted = voted.sort_by([(name, "ascending") for name in voted.column_names])
+    # Nine imagined examples, a third of them against their vote, keep the curve finite and rising.
+    votes = np.append(voted["vote"], [0] * 3 + [1] * 6)
+    several = np.append(voted["several"], [False] * 6 + [True] * 3)
+    labels = np.append(voted["label"], [0, 0, 1] + [0, 1, 1] * 2)
+    inputs, curve = _curve_inputs(votes, several), np.zeros(3)
     for _ in range(25):
         fitted = _logistic(inputs @ curve)
         curvature = (inputs.T * fitted * (1 - fitted)) @ inputs
         curve += np.linalg.solve(curvature, inputs.T @ (labels - fitted))
-    return replace(model, slope=float(curve[0]), intercept=float(curve[1]))
+    return replace(model, curve=curve)
+
+
+def _curve_inputs(votes: np.ndarray, several: np.ndarray) -> np.ndarray:
+    return np.column_stack([np.ones(len(votes)), votes, votes * several])
 
 
 def _logistic(values: np.ndarray) -> np.ndarray:
