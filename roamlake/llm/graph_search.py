@@ -18,12 +18,7 @@ from pyspark.sql import functions as F
 
 from roamlake.llm import ragged
 from roamlake.llm.frames import discarding_shuffles
-from roamlake.llm.neighbour_graph import (
-    NeighbourGraph,
-    block_of,
-    sorted_points,
-    with_member_vectors,
-)
+from roamlake.llm.neighbour_graph import NeighbourGraph, block_of, with_member_vectors
 from roamlake.llm.vectors import matrix, one_per_id
 from roamlake.operators.joins import lookup
 from roamlake.operators.ranking import top_per_group
@@ -108,7 +103,8 @@ def _walk(graph: NeighbourGraph, targets: DataFrame, count: int, beam: int, k: i
         "CAST(array() AS ARRAY<DOUBLE>) AS distances",
         f"array_compact(array({entry_nodes})) AS members",
     )
-    block = block_of("query_id", count * beam * (2 * graph.degree + 1) * graph.dimensions)
+    requests = count * beam * (2 * graph.degree + 1)
+    block = block_of("query_id", requests, graph.size, graph.dimensions)
 
     def hop(rows: pa.Table, nodes: pa.Table) -> pa.Table:
         return _hop(rows, nodes, beam, k)

@@ -22,8 +22,8 @@ from roamlake.llm.vectors import matrix, one_per_id
 from roamlake.operators.ranking import top_per_group
 from roamlake.sources.scratch import materialize, materialize_and_measure
 
-# How many vector components the nodes of one block may ask for, if none asks for the same vector.
-COMPONENTS_PER_BLOCK = 1 << 24
+# How many requests, and how many components of the requested vectors, one block may hold.
+NUMBERS_PER_BLOCK = 1 << 24
 MIN_BLOCKS = 16
 FIRST_GROUP_SIZE = 512
 
@@ -67,7 +67,7 @@ def build_neighbour_graph(
     nodes, size = materialize_and_measure(
         rows.groupBy("vector").agg(F.min("id").alias("node")), "count(*)"
     )
-    block = block_of("node", size * (2 * degree + 1) * dimensions)
+    block = block_of("node", size * (2 * degree + 1), size, dimensions)
 
     def introduce(circles: pa.Table, members: pa.Table) -> pa.Table:
         return _introductions(circles, members, degree)
@@ -101,9 +101,13 @@ def build_neighbour_graph(
     return NeighbourGraph(rows, circles.drop("to_beat"), size, dimensions, degree)
 
 
-def block_of(key: str, components: int) -> Column:
-    """Deal keys into enough blocks for them to ask for so many vector components in all."""
-    return F.pmod(F.xxhash64(key), F.lit(max(MIN_BLOCKS, components // COMPONENTS_PER_BLOCK + 1)))
+def block_of(key: str, requests: int, size: int, dimensions: int) -> Column:
+    """Deal keys, which make so many requests among ``size`` vectors, into as few blocks as fit.
+
+    A block gets each vector once, so if all vectors fit in one, only the requests take up room.
+    """
+    numbers = requests * (dimensions if size * dimensions > NUMBERS_PER_BLOCK else 1)
+    return F.pmod(F.xxhash64(key), F.lit(max(MIN_BLOCKS, numbers // NUMBERS_PER_BLOCK + 1)))
 
 
 def with_member_vectors(
@@ -124,7 +128,7 @@ def with_member_vectors(
     return by_block.cogroup(fetched).applyInArrow(kernel, schema)
 
 
-def sorted_points(nodes: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+def _sorted_points(nodes: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """The names of nodes in ascending order, and their vectors."""
     names = nodes["node"].to_numpy()
     order = np.argsort(names)
@@ -135,7 +139,7 @@ def _random_start(nodes: DataFrame, size: int, degree: int) -> DataFrame:
     """First neighbours from two random groups per node, which overlap into a connected graph."""
 
     def nearest_in_group(group: pa.Table) -> pa.Table:
-        names, points = sorted_points(group)
+        names, points = _sorted_points(group)
         (squared,) = _squared_distances(points[None])
         others = np.argsort(squared, axis=1)[:, : min(degree, len(names) - 1)]
         distances = np.sqrt(np.take_along_axis(squared, others, axis=1).clip(0)).astype(np.float32)
@@ -168,7 +172,7 @@ def _circles(nodes: DataFrame, nearest: DataFrame, degree: int) -> DataFrame:
 
 def _introductions(circles: pa.Table, members: pa.Table, degree: int) -> pa.Table:
     """For each member of a block's circles, those it meets there that beat its worst neighbour."""
-    names, points = sorted_points(members)
+    names, points = _sorted_points(members)
     to_beat = members["to_beat"].to_numpy()[np.argsort(members["node"].to_numpy())]
     limits = np.append(to_beat.astype(np.float64) ** 2, -np.inf)
     seated, bounds = ragged.from_lists(circles["members"])
