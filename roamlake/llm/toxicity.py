@@ -28,8 +28,11 @@ from roamlake.sources.scratch import materialize, materialize_and_measure
 
 STEM_LENGTHS = (3, 4, 5, 6, 7)
 MIN_ODDS_RATIO = 30
+MIN_RECURRING_ODDS_RATIO = 15
 # A term needs a log likelihood ratio of this much above the logarithm of the number of examples.
 EVIDENCE_MARGIN = 3.0
+# A term recurs in a text that has it at least twice, and at least once in this many words.
+WORDS_PER_RECURRENCE = 100
 # The weight of the vote for "clean" that every text starts with.
 PRIOR_VOTE = 0.01
 
@@ -40,10 +43,11 @@ _SHINGLE_WORDS = 5
 
 @dataclass(frozen=True)
 class TermSpace:
-    """The selected terms and their inverse document frequencies."""
+    """The selected terms, their inverse document frequencies, and which must recur to count."""
 
     terms: pa.Array
     idf: np.ndarray
+    must_recur: np.ndarray
 
     def vectors(self, texts: pa.Array) -> tuple[np.ndarray, ...]:
         """The terms, weights and bounds of the texts' unit vectors of (1 + ln tf) * idf.
@@ -51,16 +55,16 @@ class TermSpace:
         A fourth array tells whether several words of a text have selected terms.
         """
         spellings, words, word_bounds = _words_of(texts)
-        places = pc.index_in(_terms_of(spellings), self.terms).fill_null(-1).to_numpy()
-        places = places.reshape(1 + len(STEM_LENGTHS), len(spellings))
+        places = _by_spelling(pc.index_in(_terms_of(spellings), self.terms))
         telling = np.flatnonzero((places >= 0).any(axis=0)[words])
-        holders = np.searchsorted(word_bounds, telling, side="right") - 1
-        found = places[:, words[telling]]
-        pairs, counts = np.unique((holders << 32 | found)[found >= 0], return_counts=True)
-        terms, bounds = pairs & 0xFFFFFFFF, np.searchsorted(pairs >> 32, np.arange(len(texts) + 1))
+        owners = np.searchsorted(word_bounds, telling, side="right") - 1
+        holders, terms, counts = _frequencies(places, words[telling], owners)
+        counted = ~self.must_recur[terms] | _recurs(counts, np.diff(word_bounds)[holders])
+        holders, terms, counts = holders[counted], terms[counted], counts[counted]
+        bounds = np.searchsorted(holders, np.arange(len(texts) + 1))
         weights = (1 + np.log(counts)) * self.idf[terms]
-        weights /= np.sqrt(ragged.reduce_each(weights**2, bounds))[pairs >> 32]
-        return terms, weights, bounds, np.bincount(holders, minlength=len(texts)) > 1
+        weights /= np.sqrt(ragged.reduce_each(weights**2, bounds))[holders]
+        return terms, weights, bounds, np.bincount(owners, minlength=len(texts)) > 1
 
 
 @dataclass(frozen=True)
@@ -186,9 +190,33 @@ def _words_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
 
 
 def _terms_of(spellings: pa.Array) -> pa.Array:
-    """All the words, then all their shortest stems, and so on. A stem ends in an asterisk."""
-    stems = (pc.utf8_slice_codeunits(spellings, 0, length) for length in STEM_LENGTHS)
-    return pa.concat_arrays([spellings, *(pc.binary_join_element_wise(s, "*", "") for s in stems)])
+    """All the words, then all their shortest stems, and so on.
+
+    A stem ends in an asterisk. It is null where the word is too short to have it.
+    """
+    lengths, terms = pc.utf8_length(spellings), [spellings]
+    for length in STEM_LENGTHS:
+        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(spellings, 0, length), "*", "")
+        terms.append(pc.if_else(pc.greater_equal(lengths, length), stems, None))
+    return pa.concat_arrays(terms)
+
+
+def _by_spelling(numbers: pa.Array) -> np.ndarray:
+    """The numbers given to ``_terms_of``, with a column per spelling and -1 for none."""
+    return numbers.fill_null(-1).to_numpy().reshape(1 + len(STEM_LENGTHS), -1)
+
+
+def _frequencies(
+    places: np.ndarray, words: np.ndarray, owners: np.ndarray
+) -> tuple[np.ndarray, ...]:
+    """Each text and term that occur together, in that order, and how often."""
+    found = places.take(words, axis=1)
+    pairs, counts = np.unique((owners << 32 | found)[found >= 0], return_counts=True)
+    return pairs >> 32, pairs & 0xFFFFFFFF, counts
+
+
+def _recurs(counts: np.ndarray, text_words: np.ndarray) -> np.ndarray:
+    return (counts > 1) & (counts * WORDS_PER_RECURRENCE >= text_words)
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,29 +252,42 @@ def _example_weights(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return table["draw"].to_numpy(), 1 / np.sort(sizes, axis=0)[_SKETCH_HASHES // 2]
 
 
-def _select_terms(examples: DataFrame, max_terms: int) -> TermSpace:
-    """The terms that shift the odds of the label strongly, either way, and beyond chance."""
-    draws, weights = _example_weights(examples)
+def _term_counts(examples: DataFrame, draws: np.ndarray, weights: np.ndarray) -> DataFrame:
+    """The weight of all examples (``n``) and of ``toxic`` ones in which a term occurs or recurs."""
 
     def count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in ragged.in_blocks(batches):
             spellings, words, bounds = _words_of(block["text"])
             terms = _terms_of(spellings).dictionary_encode()
-            distinct = terms.dictionary
-            places = terms.indices.to_numpy().reshape(1 + len(STEM_LENGTHS), len(spellings))
-            pairs = np.sort(ragged.owners(bounds) << 32 | places.take(words, axis=1), axis=None)
-            pairs = pairs[np.diff(pairs, prepend=-1) > 0]
+            distinct, places = terms.dictionary, _by_spelling(terms.indices)
+            holders, held, counts = _frequencies(places, words, ragged.owners(bounds))
+            recurring = _recurs(counts, np.diff(bounds)[holders])
             weight = weights[np.searchsorted(draws, block["draw"].to_numpy())]
-            sums = [
-                np.bincount(pairs & 0xFFFFFFFF, each[pairs >> 32], len(distinct)).astype(float)
-                for each in (weight, weight * block["label"].to_numpy())
-            ]
-            yield pa.record_batch([distinct, *sums], ["term", "n", "toxic"])
+            for must_recur, counted in ((False, slice(None)), (True, recurring)):
+                n, toxic = (
+                    np.bincount(held[counted], each[holders[counted]], len(distinct)).astype(float)
+                    for each in (weight, weight * block["label"].to_numpy())
+                )
+                fields = [distinct, np.full(len(distinct), must_recur), n, toxic]
+                yield pa.record_batch(fields, ["term", "must_recur", "n", "toxic"]).filter(n > 0)
+
+    schema = "term STRING, must_recur BOOLEAN, n DOUBLE, toxic DOUBLE"
+    return (
+        examples.mapInArrow(count_holders, schema)
+        .groupBy("term", "must_recur")
+        .agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
+    )
+
+
+def _select_terms(examples: DataFrame, max_terms: int) -> TermSpace:
+    """The terms that shift the odds of the label strongly, either way, and beyond chance.
 
+    A stem that harmless words share turns up once in many a long text, and tells only where it
+    recurs. Far fewer terms recur than occur, so these need no margin against chance finds.
+    """
+    draws, weights = _example_weights(examples)
     counts, rate = materialize_and_measure(
-        examples.mapInArrow(count_holders, "term STRING, n DOUBLE, toxic DOUBLE")
-        .groupBy("term")
-        .agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic")),
+        _term_counts(examples, draws, weights),
         "(coalesce(sum(toxic), 0) + 1) / (coalesce(sum(n), 0) + 2)",
     )
     n, toxic, clean = F.col("n"), F.col("toxic"), F.expr("n - toxic")
@@ -255,15 +296,21 @@ def _select_terms(examples: DataFrame, max_terms: int) -> TermSpace:
         for seen, share in ((toxic, rate), (clean, 1 - rate))
     )
     log_odds_ratio = F.log((toxic + rate) / (clean + 1 - rate)) - math.log(rate / (1 - rate))
+    margin = F.when(F.col("must_recur"), 0).otherwise(EVIDENCE_MARGIN)
+    min_ratio = F.when(F.col("must_recur"), MIN_RECURRING_ODDS_RATIO).otherwise(MIN_ODDS_RATIO)
+    telling = (
+        counts.where(evidence >= math.log(1 + weights.sum()) + margin)
+        .where(F.abs(log_odds_ratio) >= F.log(min_ratio))
+        .where((log_odds_ratio > 0) | ~F.col("must_recur"))
+    )
     selected = (
-        counts.where(evidence >= math.log(1 + weights.sum()) + EVIDENCE_MARGIN)
-        .where(F.abs(log_odds_ratio) >= math.log(MIN_ODDS_RATIO))
+        first_per_group(telling, ["term"], ["must_recur"])
         .orderBy(F.round(evidence, 6).desc(), "term")
         .limit(max_terms)
         .toArrow()
     )
     idf = 1 + np.log((1 + weights.sum()) / (1 + selected["n"].to_numpy().round(6)))
-    return TermSpace(selected["term"].combine_chunks(), idf)
+    return TermSpace(selected["term"].combine_chunks(), idf, selected["must_recur"].to_numpy())
 
 
 def _calibrated(model: ToxicityModel, vectors: DataFrame) -> ToxicityModel:

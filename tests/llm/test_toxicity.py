@@ -60,6 +60,19 @@ def test_insults_are_found_anywhere_and_copied_texts_teach_nothing_else(spark):
     assert all(0 < v.score < 0.1 and not v.evidence for v in verdicts[len(toxic) :])
 
 
+def test_a_stem_that_harmless_words_share_counts_only_where_it_recurs(spark):
+    labels = [(n, int(n % 8 == 0)) for n in range(240)]
+    rows = [
+        (n, " grobnik".join([prose(n, 60), *prose(1000 + n, 1 + 2 * toxic).split()]))
+        for n, toxic in labels
+    ]
+    model = trained(spark, rows, labels)
+    texts = [f"{prose(900, words)} grobnikal grobnikum" for words in (198, 199)]
+    dense, thin, single = assessed(spark, model, [*texts, "ka grobnikal"])
+    assert dense.score > 0.5 and "grobnik*" in dense.terms
+    assert thin.score == single.score < 0.1
+
+
 def test_the_model_stays_within_its_bounds(spark):
     rows = [(n, f"{prose(n, 20)} {'grobnik zlotch' * (n % 2)}") for n in range(400)]
     bounds = {"max_examples": 200, "max_terms": 3, "max_postings": 100}
@@ -77,6 +90,6 @@ def test_held_out_accuracy_and_calibration(spark, large_tables):
     scores = queries.toxicity_scores(spark, large_tables).where("held_out")
     judged = scores.join(queries.load_table(spark, large_tables, "labels"), "doc_id").toPandas()
     # A few of the toxic texts are repeated junk, in which no telling word is left.
-    assert judged.predicted[judged.toxic == 1].mean() > 0.85
+    assert judged.predicted[judged.toxic == 1].mean() > 0.93
     assert judged.predicted[judged.toxic == 0].mean() < 0.01
-    assert ((judged.score - judged.toxic) ** 2).mean() < 0.02
+    assert ((judged.score - judged.toxic) ** 2).mean() < 0.01
