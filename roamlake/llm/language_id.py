@@ -28,6 +28,7 @@ PASSAGE_CHARS = 256
 WINDOW_BYTES = 1024
 MAX_LANGUAGES = 1000
 
+_SAMPLE_SLOTS = 64
 _AUTOMATON_SCHEMA = "lang STRING, reference_bytes INT, symbols BINARY, moves BINARY"
 
 
@@ -152,7 +153,7 @@ def train_language_identifier(
         "lang", "draw", f"substring(text, int({start}), {PASSAGE_CHARS}) AS passage"
     )
     sample, languages = materialize_and_measure(
-        top_per_group(passages, ["lang"], ["draw"], docs_per_language), "count_if(place = 1)"
+        _lowest_draws(passages, docs_per_language), "count_if(place = 1)"
     )
     if languages > MAX_LANGUAGES:
         raise ValueError(f"{lang_col} has {languages} values, too many to be languages")
@@ -169,6 +170,17 @@ def train_language_identifier(
     return LanguageIdentifier(tuple(Automaton(*row) for row in sorted(built)))
 
 
+def _lowest_draws(passages: DataFrame, count: int) -> DataFrame:
+    """A sample of up to ``count`` rows per language, numbered in ``place``.
+
+    A language is first thinned in separate slots, each to well over its share of the sample. What
+    then meets in one task is bounded, however many tasks read the corpus.
+    """
+    slotted = passages.withColumn("slot", F.pmod("draw", F.lit(_SAMPLE_SLOTS)))
+    thinned = top_per_group(slotted, ["lang", "slot"], ["draw"], 2 * count // _SAMPLE_SLOTS + 8)
+    return top_per_group(thinned.drop("slot", "place"), ["lang"], ["draw"], count)
+
+
 def _suffix_automaton(symbols: bytes) -> list[dict[int, int]]:
     """The edges out of each state, by the online construction. State 0 is the start."""
     edges, links, lengths, last = [{}], [-1], [0], 0

@@ -71,3 +71,14 @@ def test_held_out_accuracy(spark, sample_tables):
     judged = predicted.join(queries.load_table(spark, sample_tables), "doc_id").toPandas()
     assert (judged.lang == judged.lang_pred).mean() > 0.95
     assert judged.score.between(0, 1).all()
+
+
+def test_the_sample_of_a_large_language_does_not_depend_on_partitions(spark):
+    rows = [(n, prose(n, 5), "aa" if n % 100 else "bb") for n in range(3000)]
+    docs = documents(spark, rows, ", lang STRING")
+    few, many = (
+        train_language_identifier(docs.repartition(count), docs_per_language=50)
+        for count in (1, 23)
+    )
+    assert few == many
+    assert 50 * 10 < few.automata[0].reference_bytes < 50 * 50
