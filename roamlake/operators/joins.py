@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roamlake.sources.scratch import materialize_and_measure
@@ -17,6 +18,17 @@ SAMPLED_ROWS_PER_TILE = 20
 _SIDES = ("left", "right")
 
 
+class _Strips(NamedTuple):
+    """How crowded keys are cut. All columns come once with ``left_`` and once with ``right_``.
+
+    A key has ``shared`` strips, numbered up from 0, and ``reserved`` ones below 0. Of those, each
+    busy owner has a run of ``owned`` strips that begins with number ``first``.
+    """
+
+    per_key: DataFrame
+    per_owner: DataFrame | None
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a table of those keys. Null matches null.
 
@@ -61,8 +73,8 @@ def pair_up(
     its bytes look skewed to Spark. Each side of a crowded key is therefore cut into strips, and
     every left strip meets every right strip in a tile of its own.
 
-    With ``owner``, rows that agree in that column are not paired. The busiest owner of a crowded
-    key gets separate strips that never meet, so one account's flood costs linear work.
+    With ``owner``, rows that agree in that column are not paired. Every busy owner of a crowded
+    key gets separate strips that never meet, so no account's flood is ever paired with itself.
 
     Equal rows share a strip: reduce copies to one row before pairing.
     """
@@ -86,7 +98,7 @@ def _suffixed(rows: DataFrame, keys: Sequence[str], side: str) -> DataFrame:
 
 def _strip_counts(
     left: DataFrame, right: DataFrame, keys: Sequence[str], owner: str | None
-) -> DataFrame | None:
+) -> _Strips | None:
     """The strips that each side of each crowded key needs; None if no key is crowded.
 
     They are estimated from a sample and only place work. A misjudged key is still joined in full.
@@ -104,30 +116,34 @@ def _strip_counts(
 
     sample = sampled(left, 1).union(sampled(right, 0))
     totals = [F.expr("sum(lefts) AS lefts"), F.expr("sum(rights) AS rights")]
-    crowded = _fixed(
-        sample.groupBy(*keys).agg(*totals).where(f"greatest(lefts, rights) > {per_strip}")
-    )
+    fills_a_strip = f"greatest(lefts, rights) > {per_strip}"
+    crowded = _fixed(sample.groupBy(*keys).agg(*totals).where(fills_a_strip))
     if crowded is None:
         return None
-    if not owner:
-        return crowded.selectExpr(
-            *keys,
-            *(f"0 AS {side}_owned" for side in _SIDES),
-            *(f"{strips(f'{side}s')} AS {side}_shared" for side in _SIDES),
+    busy = None
+    if owner:
+        so_far = Window.partitionBy(*keys).orderBy("held_by")
+        busy = _fixed(
+            sample.join(crowded, list(keys), "left_semi")
+            .groupBy(*keys, "held_by")
+            .agg(*totals)
+            .where(f"held_by IS NOT NULL AND {fills_a_strip}")
+            .withColumns({f"{side}_owned": F.expr(strips(f"{side}s")) for side in _SIDES})
+            .withColumns({f"{side}_first": -F.sum(f"{side}_owned").over(so_far) for side in _SIDES})
         )
-    return _fixed(
-        sample.join(crowded, list(keys), "left_semi")
-        .groupBy(*keys, "held_by")
-        .agg(*totals)
+    shared = [f"{strips(f'{side}s')} AS {side}_shared" for side in _SIDES]
+    if busy is None:
+        none_reserved = (f"0 AS {side}_reserved" for side in _SIDES)
+        return _Strips(crowded.selectExpr(*keys, *shared, *none_reserved), None)
+    reserved = (f"coalesce(-{side}_first, 0) AS {side}_reserved" for side in _SIDES)
+    taken_out = busy.withColumns({f"{side}s": -F.col(f"{side}s") for side in _SIDES})
+    per_key = _fixed(
+        crowded.unionByName(taken_out, allowMissingColumns=True)
         .groupBy(*keys)
-        .agg(*totals, F.expr("max_by(struct(held_by, lefts, rights), lefts + rights) AS top"))
-        .selectExpr(
-            *keys,
-            "top.held_by AS busiest_owner",
-            *(f"{strips(f'top.{side}s')} AS {side}_owned" for side in _SIDES),
-            *(f"{strips(f'{side}s - top.{side}s')} AS {side}_shared" for side in _SIDES),
-        )
+        .agg(*totals, *(F.min(f"{side}_first").alias(f"{side}_first") for side in _SIDES))
+        .selectExpr(*keys, *shared, *reserved)
     )
+    return _Strips(per_key, busy.drop("lefts", "rights").withColumnRenamed("held_by", owner))
 
 
 def _fixed(per_key: DataFrame) -> DataFrame | None:
@@ -137,26 +153,21 @@ def _fixed(per_key: DataFrame) -> DataFrame | None:
 
 
 def _tiled(
-    rows: DataFrame,
-    strips: DataFrame,
-    keys: Sequence[str],
-    owner: str | None,
-    side: str,
-    other: str,
+    rows: DataFrame, strips: _Strips, keys: Sequence[str], owner: str | None, side: str, other: str
 ) -> DataFrame:
-    """Put each row in one strip of its side, and copy it to the strips it meets on the other.
-
-    Shared strips count up from 0 and the busiest owner's strips down from -1.
-    """
-    is_busiest = F.expr(f"{owner} <=> busiest_owner" if owner else "false")
+    """Put each row in one strip of its side, and copy it to the strips it meets on the other."""
+    placed = rows.join(strips.per_key, list(keys), "left")
     row_hash = F.xxhash64(*rows.columns)
-    own_strip = F.when(is_busiest, -1 - F.pmod(row_hash, f"{side}_owned")).otherwise(
-        F.pmod(row_hash, f"{side}_shared")
-    )
-    first_met = F.when(is_busiest, 0).otherwise(-F.col(f"{other}_owned"))
-    met_strips = F.sequence(first_met, F.col(f"{other}_shared") - 1)
-    return rows.join(strips, list(keys), "left").select(
+    own_strip = F.pmod(row_hash, f"{side}_shared")
+    met_strips = F.sequence(-F.col(f"{other}_reserved"), F.col(f"{other}_shared") - 1)
+    if strips.per_owner is not None:
+        placed = placed.join(strips.per_owner, [*keys, owner], "left")
+        reserved_strip = F.col(f"{side}_first") + F.pmod(row_hash, f"{side}_owned")
+        own_strip = F.coalesce(reserved_strip, own_strip)
+        same_owner = F.expr(f"sequence({other}_first, {other}_first + {other}_owned - 1)")
+        met_strips = F.coalesce(F.array_except(met_strips, same_owner), met_strips)
+    return placed.select(
         *rows.columns,
-        F.coalesce(own_strip.cast("int"), F.lit(0)).alias(f"{side}_strip"),
-        F.explode(F.coalesce(met_strips, F.array(F.lit(0)))).alias(f"{other}_strip"),
+        F.coalesce(own_strip, F.expr("0L")).alias(f"{side}_strip"),
+        F.explode(F.coalesce(met_strips, F.expr("array(0L)"))).alias(f"{other}_strip"),
     )

@@ -82,6 +82,21 @@ def test_a_crowded_key_is_paired_in_full_by_many_tasks(spark, monkeypatch, owner
     assert max(rows_of(pairs.groupBy("task").count(), "count"))[0] < len(expected) / 3
 
 
+def test_several_busy_owners_meet_each_other_but_never_themselves(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TILE", 20)
+    rows = [(0, n % 3 if n < 150 else n, n) for n in range(180)]
+    side = frame(spark, rows, "key BIGINT, owner BIGINT, n BIGINT")
+    assert rows_of(joins.pair_up(side, side, ["key"], "owner"), "n_left", "n_right") == [
+        (left[2], right[2]) for left, right in itertools.product(rows, rows) if left[1] != right[1]
+    ]
+    strips = joins._strip_counts(side, side, ["key"], "owner")
+    left, right = (
+        joins._tiled(side.where("owner < 3"), strips, ["key"], "owner", *sides)
+        for sides in (("left", "right"), ("right", "left"))
+    )
+    assert left.join(right, ["left_strip", "right_strip", "owner"]).isEmpty()
+
+
 def test_a_hot_key_is_split_in_a_lookup_between_two_aggregations(spark, capsys):
     scaled_down = spark.newSession()
     scaled_down.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
