@@ -62,13 +62,15 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each of the ``simhash_groups``, one with its smallest id, unchanged."""
     _, keepers = _grouped(docs, id_col, text_col, shingle_words, max_bits, page_size)
-    kept = keepers.where("first = keeper").select(F.col("keeper").alias("key"))
-    key = _row_key(column(id_col), column(text_col).cast("string"))
+    # As text, the key has the same type on both sides, so the join reuses the window's shuffle.
+    kept = keepers.where("first = keeper").selectExpr("string(keeper) AS key")
+    key = _row_key(column(id_col), column(text_col).cast("string")).cast("string")
     rows = docs.select(key.alias("key"), F.struct("*").alias("row"))
     # Rows with one key agree in id and text. The other columns decide among them.
     others = F.struct(F.lit(0), *(F.col("row")[name] for name in docs.columns if name != text_col))
     once = first_per_group(rows, ["key"], [others.cast("string")])
-    return once.join(kept, "key", "left_semi").select("row.*")
+    # Kept keys are distinct. Spark would move a semi join below the window and shuffle texts twice.
+    return once.join(kept, "key").select("row.*")
 
 
 def fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -79,6 +80,16 @@ def test_exactly_one_row_of_each_group_stays(spark, rows):
     assert in_any_order(row[:2] for row in kept.collect()) == in_any_order(firsts)
 
 
+def test_dropping_duplicates_shuffles_the_texts_once(spark, rows, capsys):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        drop_near_duplicates(documents(spark, rows)).explain("formatted")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    shuffled = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert sum("row#" in columns or "text#" in columns for columns in shuffled) == 1
+
+
 def test_an_empty_table_stays_empty(spark):
     assert simhash_groups(documents(spark, [])).collect() == []
 
