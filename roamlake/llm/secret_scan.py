@@ -20,6 +20,7 @@ from roamlake.operators.joins import lookup
 from roamlake.sources import files
 from roamlake.sources.scratch import materialize, materialize_and_measure
 
+_CHUNK_CHARS = 256
 _LEDGER_SCHEMA = (
     "blob BINARY, rule_versions ARRAY<STRING>,"
     " spans ARRAY<STRUCT<rule_version: STRING, start: BIGINT, end: BIGINT>>"
@@ -218,16 +219,26 @@ def _measured(rule: Rule, matches: Column) -> Column:
 
 
 def _spliced(text: Column, findings: Column, marker: str) -> Column:
-    def cut(done: Column, finding: Column) -> Column:
-        before = F.substring(text, done["end"] + 1, finding["start"] - done["end"])
-        added = F.when(finding["start"] >= done["end"], F.concat(before, F.lit(marker)))
-        return F.struct(
-            F.concat_ws("", done["text"], added).alias("text"),
-            F.greatest(done["end"], finding["end"]).alias("end"),
-        )
+    """The stretches of ``text`` that no finding covers, joined by ``marker``, in linear time.
+
+    With starts and ends sorted apart, such a stretch runs from an end to the next start, if that
+    is not earlier. Finding a code point takes a scan, so stretches are cut out of short chunks.
+    """
+    starts = F.array_prepend(F.sort_array(findings["end"]), F.lit(0).cast("long"))
+    ends = F.array_append(F.sort_array(findings["start"]), F.length(text).cast("long"))
+    stretches = F.filter(
+        F.arrays_zip(starts.alias("start"), ends.alias("end")), lambda s: s["start"] <= s["end"]
+    )
+
+    def joined(chunks: Column) -> Column:
+        def cut(stretch: Column) -> Column:
+            start, length = stretch["start"], stretch["end"] - stretch["start"]
+            first, count = (F.floor(chars / _CHUNK_CHARS).cast("int") for chars in (start, length))
+            around = F.array_join(F.slice(chunks, first + 1, count + 2), "")
+            return F.substring(around, start % _CHUNK_CHARS + 1, length)
 
-    def finish(done: Column) -> Column:
-        return F.concat(done["text"], F.substr(text, done["end"] + 1))
+        return F.array_join(F.transform(stretches, cut), marker)
 
-    nothing = F.expr("struct('' AS text, 0L AS end)")
-    return F.coalesce(F.aggregate(findings, nothing, cut, finish), text)
+    # As the argument of a lambda, the chunks are computed once and not once for each stretch.
+    chunks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_CHUNK_CHARS}}}"), 0)
+    return F.when(findings.isNotNull(), F.transform(F.array(chunks), joined)[0]).otherwise(text)

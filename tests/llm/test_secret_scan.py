@@ -80,6 +80,17 @@ def test_redaction_merges_overlaps_and_keeps_everything_else(spark, tmp_path):
     assert in_any_order(redacted.collect()) == in_any_order(after.collect())
 
 
+def test_redaction_of_long_texts_full_of_secrets(spark, tmp_path):
+    stretches = [
+        [" " + "🙂é\nx"[n % 4] * n for n in range(600)],
+        ["", *[" é\n"] * 50_000, ""],
+        ["x" * (512 - len(HEX)), ""],
+    ]
+    docs = documents(spark, [(n, HEX.join(parts)) for n, parts in enumerate(stretches)])
+    redacted = SecretLedger(spark, str(tmp_path)).redact(docs, marker="#")
+    assert [row.text.split("#") for row in sorted(redacted.collect())] == stretches
+
+
 def test_an_empty_table_has_no_findings(spark, tmp_path):
     assert SecretLedger(spark, str(tmp_path)).scan(documents(spark, [])).collect() == []
 
