@@ -30,6 +30,8 @@ SMOOTHING = 0.5
 WORD_CLASSES = 1021
 WORD_SYMBOLS = 8192
 MIN_SYMBOL_COUNT = 5
+# Longer words are counted through the join, so that the head is bounded in bytes as well.
+MAX_HEAD_WORD_BYTES = 128
 WARM_UP_SEGMENTS = 512
 WARM_UP_ITERATIONS = 30
 
@@ -161,13 +163,15 @@ def _word_classes(words: pa.Array) -> np.ndarray:
 
 
 def _split_vocabulary(counts: DataFrame, head_words: int) -> tuple[Vocabulary, DataFrame]:
-    """Split the counts at the lowest count that leaves at most ``head_words`` above it."""
-    words = counts.where("word != ''")
-    levels = words.groupBy("n").count().orderBy(F.desc("n")).limit(head_words + 1).toArrow()
+    """Split at the lowest count that leaves at most ``head_words`` short words above it."""
+    words, is_short = counts.where("word != ''"), F.octet_length("word") <= MAX_HEAD_WORD_BYTES
+    by_count = words.where(is_short).groupBy("n").count()
+    levels = by_count.orderBy(F.desc("n")).limit(head_words + 1).toArrow()
     too_many = np.cumsum(levels["count"].to_numpy()) > head_words
     tail_count = int(levels["n"].to_numpy()[too_many].max(initial=0))
-    tail = words.where(F.col("n") <= tail_count)
-    head = counts.where(f"n > {tail_count} OR word = ''").toArrow()
+    in_head = is_short & (F.col("n") > tail_count)
+    tail = words.where(~in_head)
+    head = counts.where(in_head | (F.col("word") == "")).toArrow()
     texts = sum(head.filter(pc.field("word") == "")["n"].to_pylist())
     head = head.filter(pc.field("word") != "").sort_by([("n", "descending"), ("word", "ascending")])
     spellings, head_counts = head["word"].combine_chunks(), head["n"].to_numpy()

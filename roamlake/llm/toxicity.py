@@ -27,6 +27,8 @@ from roamlake.operators.ranking import first_per_group
 from roamlake.sources.scratch import materialize, materialize_and_measure
 
 STEM_LENGTHS = (3, 4, 5, 6, 7)
+# A longer word counts by its stems alone, so that the model is bounded in bytes as well.
+MAX_TERM_LENGTH = 128
 MIN_ODDS_RATIO = 30
 MIN_RECURRING_ODDS_RATIO = 15
 # A term needs a log likelihood ratio of this much above the logarithm of the number of examples.
@@ -300,6 +302,7 @@ def _select_terms(examples: DataFrame, max_terms: int) -> TermSpace:
     min_ratio = F.when(F.col("must_recur"), MIN_RECURRING_ODDS_RATIO).otherwise(MIN_ODDS_RATIO)
     telling = (
         counts.where(evidence >= math.log(1 + weights.sum()) + margin)
+        .where(F.length("term") <= MAX_TERM_LENGTH)
         .where(F.abs(log_odds_ratio) >= F.log(min_ratio))
         .where((log_odds_ratio > 0) | ~F.col("must_recur"))
     )
