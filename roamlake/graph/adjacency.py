@@ -2,31 +2,67 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roamlake.functions.columns import row_count
-from roamlake.operators.joins import lookup
-from roamlake.sources.scratch import materialize
+from roamlake.operators.joins import broadcast_if_small, lookup
+from roamlake.sources.scratch import materialize, materialize_and_measure
 
 TARGETS_PER_ROW = 1000
 
 
-def adjacency(links: DataFrame) -> DataFrame:
-    """Store distinct links as ``user_id``, their ``degree`` and an array of their ``targets``.
+@dataclass(frozen=True)
+class Adjacency:
+    """``rows`` of ``user_id``, their ``degree``, a ``shard`` and an array of its ``targets``.
+
+    A hub has as many shards as keep the arrays short, and they lie in different partitions.
+    ``hubs`` lists the ``shards`` of such users, and is None if there are none.
+    """
+
+    rows: DataFrame
+    hubs: DataFrame | None
+
+    def join(self, per_user: DataFrame, how: str = "inner") -> DataFrame:
+        """Add a table of users to their rows. Only that table moves, once to each shard."""
+        if self.hubs is None:
+            return self.rows.join(per_user, "user_id", how)
+        shard = F.expr("explode(coalesce(shards, array(0L))) AS shard")
+        addressed = per_user.join(self.hubs, "user_id", "left").select(*per_user.columns, shard)
+        return self.rows.join(addressed, ["user_id", "shard"], how)
+
+
+@contextmanager
+def adjacency(links: DataFrame) -> Iterator[Adjacency]:
+    """Store distinct links, and keep them partitioned and sorted for the joins within the block.
 
-    Each iteration then shuffles a row per user instead of a row per link. A hub is spread over
-    as many rows as keep the arrays short, which also lets Spark split its share of a join.
+    Partitions that are lost with an executor, or used after the block, come from the stored table.
     """
     links = links.toDF("user_id", "target")
     degrees = links.groupBy("user_id").agg(row_count("degree"))
-    shard = F.expr(f"pmod(xxhash64(target), ceil(degree / {TARGETS_PER_ROW})) AS shard")
-    return materialize(
+    shard_count, is_hub = f"ceil(degree / {TARGETS_PER_ROW})", f"degree > {TARGETS_PER_ROW}"
+    stored, hub_rows = materialize_and_measure(
         lookup(links, degrees, "user_id")
-        .groupBy("user_id", "degree", shard)
-        .agg(F.collect_list("target").alias("targets"))
-        .drop("shard")
+        .groupBy("user_id", "degree", F.expr(f"pmod(xxhash64(target), {shard_count}) AS shard"))
+        .agg(F.collect_list("target").alias("targets")),
+        f"count_if({is_hub})",
     )
+    hubs, key = None, ["user_id"]
+    if hub_rows:
+        shards = stored.where(is_hub).groupBy("user_id").agg(F.expr("collect_set(shard) AS shards"))
+        hubs, key = broadcast_if_small(materialize(shards), hub_rows), ["user_id", "shard"]
+    tasks = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = stored.repartition(tasks, *key).sortWithinPartitions(*key).persist()
+    try:
+        # Spark relies on the partitioning of a cached table only once that has been computed.
+        rows.count()
+        yield Adjacency(rows, hubs)
+    finally:
+        rows.unpersist()
 
 
 def majority(ballots: DataFrame, choice: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roamlake.functions.columns import row_count
-from roamlake.graph.adjacency import adjacency, majority
+from roamlake.graph.adjacency import Adjacency, adjacency, majority
 from roamlake.mobility.track import HOME_AFTER_DAYS, city_track, city_visits, homes
 from roamlake.operators.components import connected_components
 from roamlake.operators.joins import lookup
@@ -29,16 +29,13 @@ def contact_communities(events: DataFrame, iterations: int = 10) -> DataFrame:
     Everyone starts with their own id, and then repeatedly takes the most frequent label among
     their contacts and themselves. ``inside_contacts`` counts the contacts in the same circle.
     """
-    contacts = adjacency(mutual_contacts(events))
-    labels = contacts.selectExpr("user_id", "user_id AS community_id").distinct()
-
-    def heard(labels: DataFrame) -> DataFrame:
-        told = lookup(contacts, labels, "user_id")
-        return told.selectExpr("explode(targets) AS user_id", "community_id")
-
-    for _ in range(iterations):
-        labels = materialize(majority(heard(labels).union(labels), "community_id").drop("votes"))
-    inside = heard(labels).groupBy("user_id", "community_id").agg(row_count("inside_contacts"))
+    with adjacency(mutual_contacts(events)) as contacts:
+        labels = contacts.rows.selectExpr("user_id", "user_id AS community_id").distinct()
+        for _ in range(iterations):
+            ballots = _heard(contacts, labels, "community_id").union(labels)
+            labels = materialize(majority(ballots, "community_id").drop("votes"))
+        heard = _heard(contacts, labels, "community_id")
+        inside = materialize(heard.groupBy(*heard.columns).agg(row_count("inside_contacts")))
     sizes = labels.groupBy("community_id").agg(row_count("community_size"))
     return (
         lookup(labels, sizes, "community_id")
@@ -54,8 +51,17 @@ def infer_home_city(
 
     A user takes the most frequent city among the contacts who had one before, and keeps it.
     """
-    contacts = adjacency(mutual_contacts(events))
     known = homes(city_visits(city_track(events, zones)), home_after_days)
+    with adjacency(mutual_contacts(events)) as contacts:
+        return _spread_homes(contacts, known)
+
+
+def _heard(contacts: Adjacency, per_user: DataFrame, choice: str) -> DataFrame:
+    """For each ``user_id``, the ``choice`` of each of their contacts who has one."""
+    return contacts.join(per_user).selectExpr("explode(targets) AS user_id", choice)
+
+
+def _spread_homes(contacts: Adjacency, known: DataFrame) -> DataFrame:
     wave = known.selectExpr("user_id", "home_zone AS zone_id", "bigint(NULL) AS votes")
     waves: list[DataFrame] = []
     while True:
@@ -64,9 +70,7 @@ def infer_home_city(
         waves.append(reached.select("user_id", "zone_id", "found_in_round", "votes"))
         if not gained:
             return reduce(DataFrame.union, waves)
-        ballots = contacts.join(reached, "user_id").selectExpr(
-            "explode(targets) AS user_id", "zone_id"
-        )
+        ballots = _heard(contacts, reached, "zone_id")
         # Contact is mutual, so nobody next to this wave got their city before the previous one.
         settled = reduce(DataFrame.union, waves[-2:])
         wave = majority(ballots, "zone_id").join(settled, "user_id", "left_anti")

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roamlake.graph.adjacency import adjacency
+from roamlake.graph.adjacency import Adjacency, adjacency
 from roamlake.social.contacts import direct_messages
 from roamlake.sources.scratch import materialize_and_measure
 
@@ -16,9 +16,13 @@ def contact_pagerank(events: DataFrame, iterations: int = 20, damping: float = 0
     A score is what the user inherits along links plus a base that is the same for everyone. The
     base is whatever the links did not pass on, so users without outgoing links need no own step.
     """
-    links = adjacency(direct_messages(events).where("sender_id != recipient_id").distinct())
-    ends = links.selectExpr("user_id", "0L AS ins", "size(targets) AS outs").union(
-        links.selectExpr("explode(targets)", "1L", "0")
+    with adjacency(direct_messages(events).where("sender_id != recipient_id").distinct()) as links:
+        return _pagerank(links, iterations, damping)
+
+
+def _pagerank(links: Adjacency, iterations: int, damping: float) -> DataFrame:
+    ends = links.rows.selectExpr("user_id", "0L AS ins", "size(targets) AS outs").union(
+        links.rows.selectExpr("explode(targets)", "1L", "0")
     )
     degrees = ends.groupBy("user_id").agg(
         F.expr("sum(ins) AS in_links"), F.expr("sum(outs) AS out_links")
@@ -26,14 +30,15 @@ def contact_pagerank(events: DataFrame, iterations: int = 20, damping: float = 0
     users, population = materialize_and_measure(degrees, "greatest(1, count(*))")
     inherited, passed_on = users.selectExpr("user_id", "0D AS inherited"), 0.0
 
-    def scored(rows: DataFrame) -> DataFrame:
-        score = F.coalesce("inherited", F.lit(0.0)) + (1 - passed_on) / population
-        return rows.join(inherited, "user_id", "left").withColumn("score", score)
+    def score() -> Column:
+        return F.coalesce("inherited", F.lit(0.0)) + (1 - passed_on) / population
 
     for _ in range(iterations):
-        shares = scored(links).selectExpr("explode(targets) AS user_id", "score / degree AS share")
+        senders = links.join(inherited, "left").withColumn("score", score())
+        shares = senders.selectExpr("explode(targets) AS user_id", "score / degree AS share")
         inherited, passed_on = materialize_and_measure(
             shares.groupBy("user_id").agg(F.expr(f"{damping}D * sum(share) AS inherited")),
             "coalesce(sum(inherited), 0D)",
         )
-    return scored(users).select("user_id", "score", "in_links", "out_links")
+    scored = users.join(inherited, "user_id", "left").withColumn("score", score())
+    return scored.select("user_id", "score", "in_links", "out_links")
