@@ -29,7 +29,7 @@ WINDOW_BYTES = 1024
 MAX_LANGUAGES = 1000
 
 _SAMPLE_SLOTS = 64
-_AUTOMATON_SCHEMA = "lang STRING, reference_bytes INT, symbols BINARY, moves BINARY"
+_AUTOMATON_SCHEMA = "lang STRING, reference_bytes LONG, symbols BINARY, rows LONG, edges BINARY"
 
 
 @dataclass(frozen=True)
@@ -39,12 +39,16 @@ class Automaton:
     ``symbols`` translates bytes, to 0 if the reference lacks them. An entry is the offset of the
     next state's row. Where no match goes on, it leads to one of the first rows, which stand for a
     phrase that has just begun with that symbol. Counting visits to those rows counts the phrases.
+
+    Most entries are of that kind. Only the places and values of the others, the ``edges``, are
+    stored and sent, and tasks lay out the table of one language at a time.
     """
 
     lang: str
     reference_bytes: int
     symbols: bytes
-    moves: bytes
+    rows: int
+    edges: bytes
 
     @classmethod
     def of(cls, lang: str, reference: bytes) -> Automaton:
@@ -60,7 +64,9 @@ class Automaton:
                 if symbol == symbols[ord(" ")]:
                     table[width + target, symbol] = width + target
         table[1:width] = table[table[width, 1:]]
-        return cls(lang, len(reference), symbols, (table * width).tobytes())
+        places = np.flatnonzero(table != np.arange(width))
+        stored = np.stack([places, table.take(places) * width]).astype(np.int32)
+        return cls(lang, len(reference), symbols, len(table), stored.tobytes())
 
     @property
     def phrase_bits(self) -> float:
@@ -69,8 +75,10 @@ class Automaton:
 
     def count_phrases(self, steps: list[bytes], sequences: int) -> np.ndarray:
         """The number of phrases of each sequence, given their bytes in lockstep."""
-        moves = np.frombuffer(self.moves, np.int32)
-        just_begun = (max(self.symbols) + 1) ** 2
+        width = max(self.symbols) + 1
+        moves = np.tile(width * np.arange(width, dtype=np.int32), self.rows)
+        moves.put(*np.frombuffer(self.edges, np.int32).reshape(2, -1))
+        just_begun = width**2
         states, phrases = np.zeros(sequences, np.int32), np.zeros(sequences, np.int16)
         for step in steps:
             symbols = np.frombuffer(step.translate(self.symbols), np.uint8)
@@ -163,8 +171,7 @@ def train_language_identifier(
         distinct = pc.utf8_lower(pc.unique(group.sort_by("place")["passage"])).to_pylist()
         words = " ".join(distinct).encode().translate(ragged.LETTERS_ONLY).split()
         reference = b" ".join([b"", *words, b""])[:size]
-        row = pa.Table.from_pylist([vars(Automaton.of(group["lang"][0].as_py(), reference))])
-        return row.set_column(1, "reference_bytes", row["reference_bytes"].cast(pa.int32()))
+        return pa.Table.from_pylist([vars(Automaton.of(group["lang"][0].as_py(), reference))])
 
     built = sample.groupBy("lang").applyInArrow(build, _AUTOMATON_SCHEMA).collect()
     return LanguageIdentifier(tuple(Automaton(*row) for row in sorted(built)))

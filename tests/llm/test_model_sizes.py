@@ -1,12 +1,14 @@
-"""What tasks receive stays small however long words are. The insults are made up for the tests."""
+"""The models that tasks receive stay small. The insults are made up for the tests."""
 
 from __future__ import annotations
 
 import math
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
+from roamlake.llm.language_id import Automaton
 from roamlake.llm.language_model import train_language_model
 from roamlake.llm.toxicity import train_toxicity_model
 from tests.llm.corpora import documents, prose
@@ -23,6 +25,11 @@ def test_a_long_word_is_counted_exactly_but_stays_out_of_the_head(spark):
     assert scores == [(4, pytest.approx(expected))] * 10
 
 
+def test_an_automaton_grows_with_its_reference_and_not_with_its_alphabet():
+    reference = bytes(random.Random(0).choices(range(128, 256), k=50_000))
+    assert len(Automaton.of("aa", reference).edges) < 32 * len(reference)
+
+
 def test_a_long_insult_is_recognized_by_its_stems(spark):
     labels = [(n, int(n % 5 == 0)) for n in range(100)]
     docs = documents(spark, [(n, f"{prose(n, 60)} {LONG_WORD * toxic}") for n, toxic in labels])
