@@ -6,12 +6,13 @@ import datetime as dt
 import itertools
 import random
 from collections import defaultdict
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from roamlake.graph import paths
-from roamlake.operators import joins, neighbours, timelines, zoning
+from roamlake.operators import joins, neighbours, overlap, timelines, zoning
 from roamlake.operators.events import with_event_id
 from roamlake.operators.neighbours import nearest_neighbours
 from roamlake.operators.overlap import overlapping_pairs
@@ -202,6 +203,24 @@ def test_an_item_that_everyone_has_costs_no_quadratic_work(spark):
     assert overlapping_pairs(members.toDF("item", "owner"), 2).count() == 100_000
 
 
+def test_owners_who_share_one_item_only_are_dropped_where_they_meet(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 5)
+    # Owners on a grid have their row and their column. The last 30 repeat the first.
+    lines = "explode(array(id % 900 DIV 30, 30 + id % 30)) AS item"
+    members = spark.range(930).selectExpr("id AS owner", lines)
+    with mock.patch.object(overlap, "_shared_in_tails", wraps=overlap._shared_in_tails) as tails:
+        pairs = overlapping_pairs(members, 2)
+    assert rows_of(pairs) == [(n, 900 + n, 2, 2, 2) for n in range(30)]
+    assert tails.call_args.args[0].count() == 30
+    assert pairs.rdd.getNumPartitions() >= 60 / 5
+
+
+@pytest.mark.parametrize("min_shared", [2, 3])
+def test_owners_too_large_to_carry_their_items_lose_no_pair(spark, monkeypatch, min_shared):
+    monkeypatch.setattr(overlap, "MAX_CARRIED_ITEMS", 4)
+    test_overlapping_pairs_with_a_huge_item_and_a_huge_owner(spark, min_shared)
+
+
 def test_two_huge_items_and_many_shared_ones(spark):
     halves = "explode(array_distinct(array(id % 2, if(id < 10, 1 - id % 2, id % 2)))) AS item"
     members = spark.range(200_000).selectExpr("id AS owner", halves)
