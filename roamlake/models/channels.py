@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roamlake.functions.columns import row_count
 from roamlake.operators.events import channel_members
-from roamlake.operators.joins import pair_up
+from roamlake.operators.joins import lookup, pair_up, spread
 from roamlake.operators.overlap import overlapping_pairs
 from roamlake.operators.ranking import top_per_group, with_rank
 from roamlake.sources.publishing import write_mart
-from roamlake.sources.scratch import materialize
+from roamlake.sources.scratch import materialize, materialize_and_measure
 
+FIRST_DEPTH = 32
+
+_DEPTH_GROWTH = 8
 # Added to a channel's audience, so that two users of a tiny channel do not count as certainty.
 _SHRINKAGE = 2
 # Weights are whole billionths, so that their sums do not depend on the order of adding.
@@ -52,11 +56,76 @@ def train_channel_model(members: DataFrame, model_path: str) -> None:
 
 
 def suggest_channels(members: DataFrame, model_path: str, count: int) -> DataFrame:
-    """Score channels by their summed weights, and fill short lists with popular channels."""
+    """Score channels by their summed weights, and fill short lists with popular channels.
+
+    A big channel has very many users and very many neighbours, so the two are not paired in full.
+    Neighbours are read heaviest first, and deeper only for users whose list an unread one could
+    still enter (Fagin's threshold algorithm). Lists and scores equal those of the full sums.
+    """
     spark = members.sparkSession
-    related = spark.read.parquet(f"{model_path}/related")
-    by_taste = pair_up(members, related, ["channel_id"]).selectExpr(
-        "subscriber_left AS subscriber", "related_id_right AS channel_id", "weight_right AS weight"
+    related, popular = (spark.read.parquet(f"{model_path}/{n}") for n in ("related", "popular"))
+    waiting, depth, scored = members, FIRST_DEPTH, []
+    while True:
+        neighbours, work = _heaviest_neighbours(waiting, related, depth, count)
+        cuts = lookup(waiting, neighbours.where(f"place > {depth}"), "channel_id").selectExpr(
+            "subscriber", "channel_id AS cut_channel", "unread", "related_id AS first_unread"
+        )
+        read = neighbours.where(f"place <= {depth}").drop("place")
+        candidates = materialize(_candidates(waiting, read, popular, count, work))
+        bars, unsettled = materialize_and_measure(
+            _bars(candidates, cuts, count), "count_if(NOT settled)"
+        )
+        contenders = materialize(
+            lookup(candidates, bars, "subscriber", "left")
+            .where("nvl(settled, true) AND surplus + nvl(slack, 0) >= nvl(bar, 0)")
+            .selectExpr("subscriber", "channel_id", "weight", "rank", "surplus + slack AS at_most")
+        )
+        scored += [contenders.drop("at_most"), _unread_weights(contenders, cuts, related)]
+        if not unsettled:
+            break
+        waiting = materialize(lookup(waiting, bars.where("NOT settled"), "subscriber", "left_semi"))
+        depth *= _DEPTH_GROWTH
+    totals = (
+        reduce(DataFrame.unionByName, scored)
+        .groupBy("subscriber", "channel_id")
+        .agg(F.expr("sum(weight) AS weight"), F.expr("min(rank) AS rank"))
+    )
+    return _best(totals, count).selectExpr(
+        "subscriber", "place", "channel_id", f"weight / {_UNIT} AS score"
+    )
+
+
+def _best(candidates: DataFrame, count: int) -> DataFrame:
+    order = [F.desc("weight"), F.asc_nulls_last("rank"), "channel_id"]
+    return top_per_group(candidates, ["subscriber"], order, count)
+
+
+def _heaviest_neighbours(
+    members: DataFrame, related: DataFrame, depth: int, count: int
+) -> tuple[DataFrame, int]:
+    """The first ``depth + 1`` neighbours of these users' channels, and a bound on their offers.
+
+    ``unread`` is the greatest weight after a channel's first ``depth``, or 0 if there is none.
+    """
+    audiences = members.groupBy("channel_id").agg(row_count("audience"))
+    own = lookup(related, audiences, "channel_id", "left_semi")
+    unread = F.expr(f"max(if(place > {depth}, weight, 0)) OVER (PARTITION BY channel_id)")
+    heaviest = top_per_group(own, ["channel_id"], [F.desc("weight"), "related_id"], depth + 1)
+    neighbours = materialize(heaviest.withColumn("unread", unread))
+    lengths = neighbours.groupBy("channel_id").agg(row_count("length"))
+    offers = F.expr(f"nvl(sum(audience * (nvl(length, 0) + {count + 2})), 0)")
+    return neighbours, audiences.join(lengths, "channel_id", "left").agg(offers).first()[0]
+
+
+def _candidates(
+    members: DataFrame, neighbours: DataFrame, popular: DataFrame, count: int, work: int
+) -> DataFrame:
+    """Channels that a user lacks: the ``weight`` read, and its ``surplus`` over unread weights."""
+    by_taste = pair_up(members, neighbours, ["channel_id"]).selectExpr(
+        "subscriber_left AS subscriber",
+        "related_id_right AS channel_id",
+        "weight_right AS weight",
+        "weight_right - unread_right AS surplus",
     )
     # Among as many top channels as a user has, plus ``count``, there are enough that they lack.
     by_popularity = (
@@ -67,15 +136,45 @@ def suggest_channels(members: DataFrame, model_path: str, count: int) -> DataFra
             "subscriber",
             f"explode(sequence(start, least(depth, start + {_RANKS_PER_ARRAY - 1}))) AS rank",
         )
-        .join(spark.read.parquet(f"{model_path}/popular"), "rank")
+        .join(popular, "rank")
         .select("subscriber", "channel_id", "rank")
     )
-    scored = (
-        by_taste.unionByName(by_popularity, allowMissingColumns=True)
+    offers = by_taste.unionByName(by_popularity, allowMissingColumns=True).unionByName(
+        members.selectExpr("subscriber", "channel_id", "true AS own"), allowMissingColumns=True
+    )
+    sums = (F.expr(f"nvl(sum({name}), 0) AS {name}") for name in ("weight", "surplus"))
+    return (
+        spread(offers, work, "subscriber", "channel_id")
         .groupBy("subscriber", "channel_id")
-        .agg(F.expr(f"coalesce(sum(weight), 0) / {_UNIT} AS score"), F.expr("min(rank) AS rank"))
-        .join(members, ["subscriber", "channel_id"], "left_anti")
+        .agg(*sums, F.expr("min(rank) AS rank"), F.expr("any(own) AS own"))
+        .where("own IS NULL")
+        .drop("own")
+    )
+
+
+def _bars(candidates: DataFrame, cuts: DataFrame, count: int) -> DataFrame:
+    """Per user, the ``bar`` that ``count`` candidates reach, and the ``slack`` of unread weights.
+
+    A channel that is no candidate weighs at most the slack, and that much only if its id is at
+    least every first unread one. A user is ``settled`` if such a channel cannot enter their list.
+    """
+    last = _best(candidates, count).where(f"place = {count}")
+    slacks = cuts.groupBy("subscriber").agg(
+        F.expr("sum(unread) AS slack"), F.expr("max(first_unread) AS first_unread")
+    )
+    wins_ties = "rank IS NOT NULL OR channel_id < first_unread"
+    settled = f"slack IS NULL OR weight > slack OR weight = slack AND ({wins_ties})"
+    return last.join(slacks, "subscriber", "full").selectExpr(
+        "subscriber", "weight AS bar", "slack", f"nvl({settled}, false) AS settled"
+    )
+
+
+def _unread_weights(contenders: DataFrame, cuts: DataFrame, related: DataFrame) -> DataFrame:
+    """Look the contenders up in the unread parts of their users' neighbours."""
+    incomplete = contenders.where("at_most > weight").select("subscriber", "channel_id")
+    weights = related.selectExpr("channel_id AS cut_channel", "related_id AS channel_id", "weight")
+    return (
+        lookup(lookup(incomplete, cuts, "subscriber"), weights, ["cut_channel", "channel_id"])
+        .where("weight < unread OR weight = unread AND channel_id >= first_unread")
+        .selectExpr("subscriber", "channel_id", "weight", "bigint(NULL) AS rank")
     )
-    order = [F.desc("score"), F.asc_nulls_last("rank"), "channel_id"]
-    best = top_per_group(scored, ["subscriber"], order, count)
-    return best.select("subscriber", "place", "channel_id", "score")

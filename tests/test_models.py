@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from roamlake.definitions import definition, with_definitions
+from roamlake.models import channels as channel_model
 from roamlake.models import queries
 from roamlake.models.forecast import forecast_zone_activity
 from roamlake.models.spoofing import SIGNALS, detect_spoofed_accounts, without_suspects
@@ -22,6 +23,7 @@ from tests.building import (
     PERTH,
     SYDNEY,
     event_frame,
+    frame,
     message,
     moment,
     north_of,
@@ -114,6 +116,48 @@ def test_channel_lists_beat_the_most_popular_channels(spark, large_tables):
     assert len({user for user, channel in offers if channel in eventually[user]}) > baseline_hits
 
 
+def test_channel_lists_equal_the_full_sums_however_little_is_read_first(
+    spark, monkeypatch, tmp_path
+):
+    monkeypatch.setattr(channel_model, "FIRST_DEPTH", 3)
+    chance = random.Random(7)
+    joined = {
+        str(user): {int(60 * chance.random() ** 2) for _ in range(1 + user % 6)}
+        for user in range(300)
+    }
+    rows = [(user, channel) for user, own in joined.items() for channel in own]
+    members = frame(spark, rows, "subscriber STRING, channel_id BIGINT")
+    channel_model.train_channel_model(members, str(tmp_path))
+    related = rows_of(spark.read.parquet(f"{tmp_path}/related"))
+    ranks = dict(rows_of(spark.read.parquet(f"{tmp_path}/popular"), "channel_id", "rank"))
+    expected = []
+    for user, own in sorted(joined.items()):
+        fillers = {channel: rank for channel, rank in ranks.items() if rank <= len(own) + 3}
+        sums = Counter(dict.fromkeys(fillers, 0))
+        for channel, other, weight in related:
+            if channel in own:
+                sums[other] += weight
+        best = sorted(set(sums) - own, key=lambda c: (-sums[c], fillers.get(c, len(ranks) + 1), c))
+        expected += [(user, place, c, sums[c] / 10**9) for place, c in enumerate(best[:3], 1)]
+    assert rows_of(channel_model.suggest_channels(members, str(tmp_path), 3)) == expected
+
+
+def test_the_users_of_a_huge_channel_do_not_meet_all_its_neighbours(spark, monkeypatch, tmp_path):
+    own = "explode(array(-1, id DIV 2)) AS channel_id"
+    members = spark.range(1000).selectExpr("string(id) AS subscriber", own)
+    channel_model.train_channel_model(members, str(tmp_path))
+    paired, pair_up = [], channel_model.pair_up
+
+    def watched(*arguments):
+        paired.append(pair_up(*arguments))
+        return paired[-1]
+
+    monkeypatch.setattr(channel_model, "pair_up", watched)
+    lists = channel_model.suggest_channels(members, str(tmp_path), 10)
+    assert rows_of(lists.where("subscriber = '0'"), "channel_id") == [(n,) for n in range(1, 11)]
+    assert sum(pairs.count() for pairs in paired) < 50 * 1000
+
+
 def test_next_city_is_another_city(spark, tables):
     latest = (
         "SELECT user_id, arg_max(zone_id, seen_at) FROM user_minute_zone"
