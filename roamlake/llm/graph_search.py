@@ -2,6 +2,9 @@
 
 All queries walk the graph together. Each keeps a beam of the nearest nodes it has seen, and one hop
 fetches the circles of the beam's newcomers. A query stops when a hop leaves its answer as it is.
+
+Vectors do not travel to the queries. A query sends the ids that it wants to the blocks that hold
+them, where they are measured, and only the few that can enter its beam come back.
 """
 
 from __future__ import annotations
@@ -13,12 +16,21 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from roamlake.llm import ragged
 from roamlake.llm.frames import discarding_shuffles
-from roamlake.llm.neighbour_graph import NeighbourGraph, block_of, with_member_vectors
+from roamlake.llm.neighbour_graph import (
+    NeighbourGraph,
+    addressed,
+    block_count,
+    block_of,
+    by_block,
+    unpacked,
+)
 from roamlake.llm.vectors import matrix, one_per_id
 from roamlake.operators.joins import lookup
 from roamlake.operators.ranking import top_per_group
@@ -27,10 +39,17 @@ from roamlake.sources.scratch import materialize, materialize_and_measure
 AUDITED_QUERIES = 100
 MAX_BEAM = 4096
 
-_BEAM_SCHEMA = (
-    "query_id LONG, target ARRAY<DOUBLE>, beam ARRAY<LONG>, distances ARRAY<DOUBLE>,"
-    " members ARRAY<LONG>"
+_BEAMS = pa.schema(
+    {
+        "query_id": pa.int64(),
+        "target": pa.binary(),
+        "beam": pa.list_(pa.int64()),
+        "distances": pa.list_(pa.float64()),
+        "requests": pa.list_(pa.struct({"block": pa.int64(), "wanted": pa.binary()})),
+    }
 )
+_PACKED = {"nodes": np.int64, "distances": np.float64, "sizes": np.int64, "members": np.int64}
+_REPLIES = pa.schema({"query_id": pa.int64(), **dict.fromkeys(_PACKED, pa.binary())})
 
 
 @dataclass(frozen=True)
@@ -96,27 +115,44 @@ def _walk(graph: NeighbourGraph, targets: DataFrame, count: int, beam: int, k: i
     """The ``k`` nearest nodes that each query reaches from its own node and some random ones."""
     entries = graph.nodes.select("node").orderBy(F.xxhash64("node")).limit(beam).collect()
     entry_nodes = ", ".join(["own_node", *(f"{row.node}L" for row in entries)])
-    walking = targets.selectExpr(
-        "query_id",
-        "target",
-        "CAST(array() AS ARRAY<LONG>) AS beam",
-        "CAST(array() AS ARRAY<DOUBLE>) AS distances",
-        f"array_compact(array({entry_nodes})) AS members",
-    )
-    requests = count * beam * (2 * graph.degree + 1)
-    block = block_of("query_id", requests, graph.size, graph.dimensions)
-
-    def hop(rows: pa.Table, nodes: pa.Table) -> pa.Table:
-        return _hop(rows, nodes, beam, k)
-
-    arrived = []
+    starts = targets.selectExpr("query_id", "target", f"array_compact(array({entry_nodes})) AS ids")
+    # An id takes the room of two components. A block with too many requests is copied into lanes.
+    circle = 2 * (2 * graph.degree + 1)
+    blocks = block_count(graph.size * (graph.dimensions + circle))
+    lanes = -(-block_count(count * (beam * circle + blocks * 2 * graph.dimensions)) // blocks)
+    # Nodes are dealt evenly, so a block offers twice its share of a beam, and a whole answer.
+    share = min(beam, k + 2 * beam // blocks)
+    query_blocks = block_count(count * blocks * share * circle)
+    nodes = graph.nodes.withColumn("lane", F.expr(f"explode(sequence(0, {lanes - 1}))"))
+    held = by_block(nodes, block_of(F.col("node"), blocks) * lanes + F.col("lane"), blocks * lanes)
+    holder = F.col("block") * lanes + block_of(F.col("query_id"), lanes)
+    to_beat = f"coalesce(try_element_at(distances, {beam}), double('inf')) AS to_beat"
+
+    def set_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_empty_beams(batch, blocks) for batch in batches)
+
+    def measure(own: pa.Table, requests: pa.Table) -> pa.Table:
+        return _measure(own, requests, share)
+
+    def hop(queries: pa.Table, replies: pa.Table) -> pa.Table:
+        return _hop(queries, replies, beam, k, blocks)
+
+    def by_query(rows: DataFrame) -> GroupedData:
+        return by_block(rows, block_of(F.col("query_id"), query_blocks), query_blocks)
+
+    walking, arrived = starts.mapInArrow(set_out, from_arrow_schema(_BEAMS)), []
     while True:
-        rows = walking.withColumn("block", block)
-        moved = with_member_vectors(rows, graph.nodes, hop, _BEAM_SCHEMA)
-        with discarding_shuffles(rows.sparkSession):
-            beams, moving = materialize_and_measure(moved, "count_if(size(members) > 0)")
-        arrived.append(beams.where("size(members) = 0"))
-        walking = beams.where("size(members) > 0")
+        requests = walking.selectExpr("query_id", "target", to_beat, "inline(requests)")
+        asked = held.cogroup(by_block(requests, holder, blocks * lanes))
+        replies = asked.applyInArrow(measure, from_arrow_schema(_REPLIES))
+        answered = by_query(walking.drop("requests")).cogroup(by_query(replies))
+        with discarding_shuffles(targets.sparkSession):
+            beams, moving = materialize_and_measure(
+                answered.applyInArrow(hop, from_arrow_schema(_BEAMS)),
+                "count_if(size(requests) > 0)",
+            )
+        arrived.append(beams.where("size(requests) = 0"))
+        walking = beams.where("size(requests) > 0")
         if not moving:
             nearest = f"inline(slice(arrays_zip(beam, distances), 1, {k})) AS (node, distance)"
             return reduce(DataFrame.union, arrived).selectExpr("query_id", nearest)
@@ -127,24 +163,67 @@ def _distances(points: np.ndarray, target: np.ndarray) -> np.ndarray:
     return np.sqrt(np.einsum("nd,nd->n", offsets, offsets))
 
 
-def _hop(queries: pa.Table, nodes: pa.Table, width: int, k: int) -> pa.Table:
-    """Merge the ``members`` that each query asked for into its beam, and ask for the next ones."""
+def _empty_beams(starts: pa.RecordBatch, blocks: int) -> pa.RecordBatch:
+    """Queries that have seen nothing yet, and ask for the ``ids`` of their first nodes."""
+    rows = [
+        {
+            "query_id": query_id.as_py(),
+            "target": target.values.to_numpy().tobytes(),
+            "beam": [],
+            "distances": [],
+            "requests": addressed(ids.values.to_numpy(), blocks),
+        }
+        for query_id, target, ids in zip(*starts.columns)
+    ]
+    return pa.RecordBatch.from_pylist(rows, _BEAMS)
+
+
+def _measure(nodes: pa.Table, requests: pa.Table, share: int) -> pa.Table:
+    """For each request, the ``share`` nearest nodes that can enter the beam, with their circles."""
     nodes = nodes.sort_by("node")
     names, points = nodes["node"].to_numpy(), matrix(nodes["vector"])
-    moved = {"beam": [], "distances": [], "members": []}
-    for row in zip(*queries.select(["target", *moved]).columns):
-        target, beam, distances, unseen = (cell.values.to_numpy() for cell in row)
-        unseen = np.unique(unseen)
-        candidates = np.append(beam, unseen)
-        distances = np.append(distances, _distances(points[np.searchsorted(names, unseen)], target))
+    members, bounds = ragged.from_lists(nodes["members"])
+    sizes, replies = np.diff(bounds), []
+    for row in zip(*requests.select(["query_id", "target", "to_beat", "wanted"]).columns):
+        query_id, target, to_beat, wanted = (cell.as_py() for cell in row)
+        places = np.searchsorted(names, np.frombuffer(wanted, np.int64))
+        distances = _distances(points.take(places, axis=0), np.frombuffer(target))
+        near = np.flatnonzero(distances <= to_beat)
+        best = near[np.argsort(distances[near], kind="stable")[:share]]
+        if len(kept := places[best]):
+            circles = members[ragged.ranges(bounds[kept], sizes[kept])]
+            packed = map(np.ndarray.tobytes, (names[kept], distances[best], sizes[kept], circles))
+            replies.append({"query_id": query_id, **dict(zip(_PACKED, packed))})
+    return pa.Table.from_pylist(replies, _REPLIES)
+
+
+def _hop(queries: pa.Table, replies: pa.Table, width: int, k: int, blocks: int) -> pa.Table:
+    """Merge the replies to each query into its beam, and ask for the newcomers' circles."""
+    replies = replies.sort_by("query_id")
+    askers, moved = replies["query_id"].to_numpy(), []
+    for query_id, target, *seen in zip(*queries.select(_BEAMS.names[:-1]).columns):
+        beam, distances = (cell.values.to_numpy() for cell in seen)
+        first, end = (np.searchsorted(askers, query_id.as_py(), side) for side in ("left", "right"))
+        offered, offered_distances, sizes, members = (
+            unpacked(replies[name][first:end], number_type) for name, number_type in _PACKED.items()
+        )
+        candidates, distances = np.append(beam, offered), np.append(distances, offered_distances)
         best = np.lexsort((candidates, distances))[:width]
         is_new = best >= len(beam)
-        newcomers = candidates[best[is_new & is_new[:k].any()]]
-        sighted, _ = ragged.from_lists(nodes["members"].take(np.searchsorted(names, newcomers)))
-        moved["beam"].append(candidates[best])
-        moved["distances"].append(distances[best])
-        moved["members"].append(np.setdiff1d(sighted, candidates))
-    return pa.table({"query_id": queries["query_id"], "target": queries["target"], **moved})
+        is_followed = np.zeros(len(offered), bool)
+        is_followed[best[is_new] - len(beam)] = is_new[:k].any()
+        sighted = members[is_followed.repeat(sizes)]
+        is_known = np.asarray(pc.is_in(sighted, pa.array(candidates)))
+        moved.append(
+            {
+                "query_id": query_id.as_py(),
+                "target": target.as_py(),
+                "beam": candidates[best],
+                "distances": distances[best],
+                "requests": addressed(sighted[~is_known], blocks),
+            }
+        )
+    return pa.Table.from_pylist(moved, _BEAMS)
 
 
 def _by_brute_force(graph: NeighbourGraph, targets: DataFrame, k: int) -> DataFrame:

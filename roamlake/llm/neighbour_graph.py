@@ -4,6 +4,9 @@ A node's circle is itself, its nearest known nodes, and the nearest of the nodes
 theirs. Each iteration joins circles with their members' vectors, introduces the members of a circle
 to each other, and lets every node keep the best it has met. Circles are handled in blocks of
 bounded size, so a vector travels once to each block that needs it, and no task holds the graph.
+
+The descent starts from neighbours among the nodes around the same pivots, which saves most of its
+iterations on a large table. The pivots are a sample of at most ``MAX_PIVOTS`` nodes.
 """
 
 from __future__ import annotations
@@ -13,7 +16,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from roamlake.llm import ragged
@@ -26,10 +30,15 @@ from roamlake.sources.scratch import materialize, materialize_and_measure
 NUMBERS_PER_BLOCK = 1 << 24
 MIN_BLOCKS = 16
 FIRST_GROUP_SIZE = 512
+PIVOTS_PER_NODE = 8
+MAX_PIVOTS = 1 << 14
 
+_PRIME, _MULTIPLIER = (1 << 31) - 1, 1_583_458_089
+_DISTANCES_AT_ONCE = 1 << 18
 _CIRCLES_AT_ONCE = 16
 _LINKS_AT_ONCE = 1 << 20
 _NEAREST_SCHEMA = "node LONG, others ARRAY<LONG>, distances ARRAY<FLOAT>"
+_PARCEL_SCHEMA = "block LONG, nodes BINARY, vectors BINARY, number_type STRING, to_beat BINARY"
 
 
 @dataclass(frozen=True)
@@ -67,31 +76,24 @@ def build_neighbour_graph(
     nodes, size = materialize_and_measure(
         rows.groupBy("vector").agg(F.min("id").alias("node")), "count(*)"
     )
-    block = block_of("node", size * (2 * degree + 1), size, dimensions)
-
-    def introduce(circles: pa.Table, members: pa.Table) -> pa.Table:
-        return _introductions(circles, members, degree)
+    blocks = _circle_blocks(size, dimensions, degree)
+    block = block_of(F.col("node"), blocks)
 
     def keep_best(offers: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _best_offers(offers, degree).to_batches()
 
     def improved(offers: DataFrame) -> tuple[DataFrame, float | None]:
-        best = offers.withColumn("block", block).groupBy("block")
+        best = by_block(offers, block, blocks)
         with discarding_shuffles(offers.sparkSession):
             return materialize_and_measure(
                 best.applyInArrow(keep_best, f"{_NEAREST_SCHEMA}, known LONG"),
                 "try_divide(sum(known), sum(size(others)))",
             )
 
-    nearest, _ = improved(_random_start(nodes, size, degree).withColumn("known", F.lit(False)))
+    nearest, _ = improved(_first_offers(nodes, size, degree).withColumn("known", F.lit(False)))
     circles = _circles(nodes, nearest, degree)
     for _ in range(max_iterations):
-        offers = with_member_vectors(
-            circles.select("members", block.alias("block")),
-            circles.drop("members"),
-            introduce,
-            _NEAREST_SCHEMA,
-        )
+        offers = _offers_in_circles(circles, blocks, degree)
         nearest, unchanged = improved(
             offers.withColumn("known", F.lit(False)).union(nearest.withColumn("known", F.lit(True)))
         )
@@ -101,31 +103,82 @@ def build_neighbour_graph(
     return NeighbourGraph(rows, circles.drop("to_beat"), size, dimensions, degree)
 
 
-def block_of(key: str, requests: int, size: int, dimensions: int) -> Column:
-    """Deal keys, which make so many requests among ``size`` vectors, into as few blocks as fit.
+def block_count(numbers: int) -> int:
+    """As few blocks as can hold so many numbers."""
+    return max(MIN_BLOCKS, numbers // NUMBERS_PER_BLOCK + 1)
 
-    A block gets each vector once, so if all vectors fit in one, only the requests take up room.
-    """
-    numbers = requests * (dimensions if size * dimensions > NUMBERS_PER_BLOCK else 1)
-    return F.pmod(F.xxhash64(key), F.lit(max(MIN_BLOCKS, numbers // NUMBERS_PER_BLOCK + 1)))
-
-
-def with_member_vectors(
-    rows: DataFrame, nodes: DataFrame, kernel: Callable[[pa.Table, pa.Table], pa.Table], schema: str
-) -> DataFrame:
-    """Apply ``kernel`` to the rows of each ``block`` and the nodes named in their ``members``."""
-    tasks = shuffle_partitions(rows)
-    wanted = rows.select(F.col("block").alias("asker"), F.explode("members").alias("node"))
-    fetched = (
-        wanted.groupBy("node")
-        .agg(F.collect_set("asker").alias("askers"))
-        .join(nodes, "node")
-        .select(*nodes.columns, F.explode("askers").alias("asker"))
-        .repartition(tasks, "asker")
-        .groupBy("asker")
+
+def block_of(ids: Column | np.ndarray, blocks: int) -> Column | np.ndarray:
+    """Deal ids into blocks, in the same way in a plan and inside a task."""
+    return (ids % _PRIME + _PRIME) * _MULTIPLIER % _PRIME % blocks
+
+
+def by_block(rows: DataFrame, block: Column, blocks: int) -> GroupedData:
+    """Group rows by ``block``, in enough tasks that each has to sort only a few blocks."""
+    tasks = max(shuffle_partitions(rows), blocks if blocks > MIN_BLOCKS else 1)
+    # New aliases let two groupings of one table be cogrouped.
+    others = (F.col(name).alias(name) for name in rows.columns if name != "block")
+    return rows.select(block.alias("block"), *others).repartition(tasks, "block").groupBy("block")
+
+
+def addressed(names: np.ndarray, blocks: int) -> list[dict]:
+    """For each ``block`` that holds some of these nodes, the distinct ``wanted`` ones as bytes."""
+    names = np.sort(names)
+    names = np.append(names[:1], names[1:][names[1:] != names[:-1]])
+    homes = block_of(names, blocks).astype(np.min_scalar_type(blocks))
+    parts = np.split(names[np.argsort(homes, kind="stable")], np.cumsum(np.bincount(homes)))
+    return [{"block": n, "wanted": part.tobytes()} for n, part in enumerate(parts) if len(part)]
+
+
+def unpacked(cells: pa.ChunkedArray, number_type: type | str) -> np.ndarray:
+    """The numbers in binary cells, end to end."""
+    return np.frombuffer(b"".join(cell.as_buffer() for cell in cells), number_type)
+
+
+def _circle_blocks(size: int, dimensions: int, degree: int) -> int:
+    """A block gets each vector once, so if all vectors fit in one, only requests take up room."""
+    requests = size * (2 * degree + 1)
+    return block_count(requests * (dimensions if size * dimensions > NUMBERS_PER_BLOCK else 1))
+
+
+def _offers_in_circles(circles: DataFrame, blocks: int, degree: int) -> DataFrame:
+    """Each block gets its members' vectors in one parcel from each other, and introduces them."""
+
+    def ask(own: pa.Table) -> pa.Table:
+        requests = pa.Table.from_pylist(addressed(ragged.from_lists(own["members"])[0], blocks))
+        return requests.append_column("asker", pa.repeat(own["block"][0], len(requests)))
+
+    def introduce(own: pa.Table, parcels: pa.Table) -> pa.Table:
+        return _introductions(own, parcels, degree)
+
+    def at_home(*columns: str) -> GroupedData:
+        return by_block(circles.select("node", *columns), block_of(F.col("node"), blocks), blocks)
+
+    def delivered(rows: DataFrame) -> GroupedData:
+        return by_block(rows, F.col("block"), blocks)
+
+    requests = at_home("members").applyInArrow(ask, "block LONG, wanted BINARY, asker LONG")
+    holders = at_home("vector", "to_beat").cogroup(delivered(requests))
+    parcels = holders.applyInArrow(_parcels, _PARCEL_SCHEMA)
+    return at_home("members").cogroup(delivered(parcels)).applyInArrow(introduce, _NEAREST_SCHEMA)
+
+
+def _parcels(nodes: pa.Table, requests: pa.Table) -> pa.Table:
+    """One row for each block that asks for some of these nodes."""
+    nodes = nodes.sort_by("node")
+    names, to_beat = nodes["node"].to_numpy(), nodes["to_beat"].to_numpy().astype(np.float32)
+    points = matrix(nodes["vector"])
+    wanted = (np.frombuffer(cell.as_py(), np.int64) for cell in requests["wanted"])
+    places = [np.searchsorted(names, own) for own in wanted]
+    return pa.table(
+        {
+            "block": requests["asker"],
+            "nodes": requests["wanted"],
+            "vectors": [points[own].tobytes() for own in places],
+            "number_type": [points.dtype.str] * len(places),
+            "to_beat": [to_beat[own].tobytes() for own in places],
+        }
     )
-    by_block = rows.repartition(tasks, "block").groupBy("block")
-    return by_block.cogroup(fetched).applyInArrow(kernel, schema)
 
 
 def _sorted_points(nodes: pa.Table) -> tuple[np.ndarray, np.ndarray]:
@@ -135,25 +188,64 @@ def _sorted_points(nodes: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return names[order], matrix(nodes["vector"])[order]
 
 
-def _random_start(nodes: DataFrame, size: int, degree: int) -> DataFrame:
-    """First neighbours from two random groups per node, which overlap into a connected graph."""
+def _first_offers(nodes: DataFrame, size: int, degree: int) -> DataFrame:
+    """First neighbours from one random group per node, and from a group at each of its pivots."""
 
     def nearest_in_group(group: pa.Table) -> pa.Table:
         names, points = _sorted_points(group)
-        (squared,) = _squared_distances(points[None])
-        others = np.argsort(squared, axis=1)[:, : min(degree, len(names) - 1)]
-        distances = np.sqrt(np.take_along_axis(squared, others, axis=1).clip(0)).astype(np.float32)
-        return _by_node(names.repeat(others.shape[1]), names[others].ravel(), distances.ravel())
-
-    groups = size // FIRST_GROUP_SIZE + 1
+        others, squared = _nearest_of(points, points, degree + 1)
+        own, place = np.nonzero(others != np.arange(len(names))[:, None])
+        distances = np.sqrt(squared[own, place].clip(0)).astype(np.float32)
+        return _by_node(names[own], names[others[own, place]], distances)
+
+    at_random = f"pmod(xxhash64(node, -1), {size // FIRST_GROUP_SIZE + 1}) AS group"
+    grouped = nodes.selectExpr("node", "vector", "-1L AS cell", at_random)
+    if size >= FIRST_GROUP_SIZE:
+        grouped = grouped.union(_around_pivots(nodes, size))
     return (
-        nodes.selectExpr("*", "explode(array(0, 1)) AS deal")
-        .withColumn("group", F.expr(f"pmod(xxhash64(node, deal), {groups})"))
-        .groupBy("deal", "group")
+        grouped.repartition(shuffle_partitions(nodes), "cell", "group")
+        .groupBy("cell", "group")
         .applyInArrow(nearest_in_group, _NEAREST_SCHEMA)
     )
 
 
+def _around_pivots(nodes: DataFrame, size: int) -> DataFrame:
+    """Each node in the ``cell`` of each of its nearest pivots. Crowded cells have many groups."""
+    cell_size, per_node = 4 * FIRST_GROUP_SIZE, PIVOTS_PER_NODE
+    count = min(MAX_PIVOTS, per_node * max(per_node, size // cell_size))
+    sample = nodes.orderBy(F.xxhash64("node")).limit(count).select("vector").collect()
+    pivots = nodes.sparkSession.sparkContext.broadcast(np.array([row.vector for row in sample]))
+
+    def with_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cells, _ = _nearest_of(matrix(batch["vector"]), pivots.value, per_node)
+            bounds = np.arange(len(cells) + 1) * cells.shape[1]
+            yield batch.append_column("cells", ragged.to_lists(cells.ravel(), bounds))
+
+    placed = materialize(nodes.mapInArrow(with_cells, f"{nodes.schema.toDDL()}, cells ARRAY<LONG>"))
+    seats = placed.selectExpr("node", "vector", "explode(cells) AS cell")
+    groups = seats.groupBy("cell").agg(F.expr(f"count(*) DIV {2 * cell_size} + 1 AS groups"))
+    return seats.join(F.broadcast(groups), "cell").selectExpr(
+        "node", "vector", "cell", "pmod(xxhash64(node, cell), groups) AS group"
+    )
+
+
+def _nearest_of(points: np.ndarray, among: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each point, the places of its ``count`` nearest, unordered, and the squared distances."""
+    centre = np.median(among, axis=0)
+    points, among = (np.subtract(side, centre, dtype=np.float64) for side in (points, among))
+    norms, doubled = np.einsum("nd,nd->n", among, among), -2 * among.T
+    count, step = min(count, len(among)), _DISTANCES_AT_ONCE // len(among) + 1
+    places, squared = np.empty((len(points), count), np.int64), np.empty((len(points), count))
+    for start in range(0, len(points), step):
+        part = slice(start, start + step)
+        scores = points[part] @ doubled
+        scores += norms
+        places[part] = np.argpartition(scores, count - 1, axis=1)[:, :count]
+        squared[part] = np.take_along_axis(scores, places[part], axis=1)
+    return places, squared + np.einsum("nd,nd->n", points, points)[:, None]
+
+
 def _circles(nodes: DataFrame, nearest: DataFrame, degree: int) -> DataFrame:
     """A hub is near to very many nodes; only the closest of them join its circle."""
     reverse = nearest.selectExpr(
@@ -170,15 +262,15 @@ def _circles(nodes: DataFrame, nearest: DataFrame, degree: int) -> DataFrame:
     return materialize(joined.selectExpr("node", "vector", f"{members} AS members", to_beat))
 
 
-def _introductions(circles: pa.Table, members: pa.Table, degree: int) -> pa.Table:
+def _introductions(circles: pa.Table, parcels: pa.Table, degree: int) -> pa.Table:
     """For each member of a block's circles, those it meets there that beat its worst neighbour."""
-    names, points = _sorted_points(members)
-    to_beat = members["to_beat"].to_numpy()[np.argsort(members["node"].to_numpy())]
+    names, to_beat = unpacked(parcels["nodes"], np.int64), unpacked(parcels["to_beat"], np.float32)
+    points = unpacked(parcels["vectors"], parcels["number_type"][0].as_py()).reshape(len(names), -1)
     limits = np.append(to_beat.astype(np.float64) ** 2, -np.inf)
     seated, bounds = ragged.from_lists(circles["members"])
     sizes = np.diff(bounds)
     all_seats = np.full((len(sizes), sizes.max()), -1)
-    all_seats[ragged.owners(bounds), ragged.ranges(0, sizes)] = np.searchsorted(names, seated)
+    all_seats[ragged.owners(bounds), ragged.ranges(0, sizes)] = pc.index_in(seated, pa.array(names))
 
     def best_of(parts: list[list[np.ndarray]]) -> list[np.ndarray]:
         links = [np.concatenate(column) for column in zip(*parts)]

@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import GroupedData
 
 from roamlake.llm import neighbour_graph, queries
 from roamlake.llm.graph_search import search_graph
@@ -75,3 +76,24 @@ def test_recall_on_the_sample_embeddings(spark, large_tables):
     assert len(found) == len(truth) and recall(found, truth) >= 0.9
     for row in found:
         assert row.score == pytest.approx(math.dist(vectors[row.query_id], vectors[row.vec_id]))
+
+
+def test_a_graph_of_many_blocks_does_not_copy_its_vectors_for_every_query(spark, monkeypatch):
+    monkeypatch.setattr(neighbour_graph, "NUMBERS_PER_BLOCK", 20_000)
+    monkeypatch.setattr(neighbour_graph, "MIN_BLOCKS", 2)
+    monkeypatch.setattr(neighbour_graph, "FIRST_GROUP_SIZE", 16)
+    chance = np.random.default_rng(1)
+    points = chance.normal(size=(700, 4)) @ chance.normal(size=(4, 32))
+    indexed = {(n - 350) * 2**40: point for n, point in enumerate(points.tolist())}
+    sent, cogroup = [], GroupedData.cogroup
+
+    def watched(*sides):
+        sent.extend(side._df for side in sides if "vector" in side._df.columns)
+        return cogroup(*sides)
+
+    monkeypatch.setattr(GroupedData, "cogroup", watched)
+    graph = build_neighbour_graph(table(spark, list(indexed.items())), degree=8)
+    asked = list(indexed.items())[::50]
+    found = search_graph(graph, table(spark, asked), beam=32).neighbours.collect()
+    assert recall(found, brute_force(indexed, dict(asked))) >= 0.95
+    assert max(rows.count() for rows in sent) == len(indexed)
