@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from roamlake.functions.payload import digest
 from roamlake.lake.loading import prepare_for_writing
 from roamlake.operators.ranking import first_per_group
+from roamlake.operators.repeats import split_off_repeats
 from roamlake.sources import files
 from roamlake.sources.events import LAKE_LAYOUT, write_event_lake
 from roamlake.streaming.feed import EventFeed, append_batch
@@ -52,14 +53,16 @@ def stream_dedupe_events(
         timely, recalled = remember_and_recall(
             feed, batch, batch_id, ["digest", "date"], memory_days, output_path
         )
-        known = recalled.join(timely.select("digest"), "digest", "left_semi").distinct()
+        single, repeated = split_off_repeats(timely, "digest", earlier=recalled)
+        known = recalled.join(repeated.select("digest"), "digest", "left_semi").distinct()
         passed = (
-            first_per_group(timely, ["digest", "date"], ["event_type", "lat", "lon"])
+            first_per_group(repeated, ["digest", "date"], ["event_type", "lat", "lon"])
             .unionByName(known, allowMissingColumns=True)
             .withColumn("gap_days", F.expr(gap))
             .where(f"event IS NOT NULL AND (gap_days IS NULL OR gap_days > {memory_days})")
+            .drop("gap_days")
         )
-        append_batch(passed.drop("digest", "gap_days"), output_path, batch_id)
+        append_batch(single.unionByName(passed).drop("digest"), output_path, batch_id)
 
     events = feed.events(spark).where("event IS NOT NULL")
     feed.run("dedupe", events.withColumn("digest", digest("event")), handle)

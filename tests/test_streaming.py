@@ -131,6 +131,20 @@ def test_dropped_copies_renew_the_memory_and_old_payloads_are_forgotten(spark, f
     assert spark.read.parquet(output).count() == len(passed) + 1
 
 
+def test_dedupe_shuffles_only_the_payloads_that_repeat(spark, feed, output, monkeypatch):
+    ranked, first_per_group = [], ingest.first_per_group
+
+    def watched(rows, *others):
+        ranked.append(rows.count())
+        return first_per_group(rows, *others)
+
+    monkeypatch.setattr(ingest, "first_per_group", watched)
+    stage(Path(feed.staging_path), [message(sender) for sender in (*range(30), 0)])
+    ingest.stream_dedupe_events(spark, feed, output)
+    assert rows_of(spark.read.parquet(output), "event.message_from") == [(n,) for n in range(30)]
+    assert ranked == [2]
+
+
 def test_zone_hourly_counts_or_rejects_every_row(spark, awkward_tables, feed, output, tmp_path):
     arguments = (spark, feed, load_zones(spark, awkward_tables), output, f"{tmp_path}/rejects")
     replay(awkward_tables, feed, lambda: zones.stream_zone_hourly(*arguments))
