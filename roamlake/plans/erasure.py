@@ -65,7 +65,8 @@ def _erase_in_lake(spark: SparkSession, lake_path: str, names: DataFrame) -> Non
         .withColumn("event", F.col("event").withField("message_to", recipient))
         .select(*events.columns)
     )
-    replace_rows(remaining, lake_path, LAKE_LAYOUT)
+    # The rows are read folder by folder, so they need no shuffle to give each folder few files.
+    replace_rows(remaining, lake_path, LAKE_LAYOUT, arrange=lambda rows: rows)
     # That write reaches only folders in which rows remain. The others get their new content here.
     content = spark.createDataFrame([], events.drop(*LAKE_LAYOUT).schema)
     for folder in (folder for folder in folders if folder.nothing_left):

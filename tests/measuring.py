@@ -23,3 +23,17 @@ def stored_row_counts() -> Iterator[list[int]]:
 
     with mock.patch.object(DataFrameWriter, "parquet", write_and_count):
         yield counts
+
+
+@contextmanager
+def written_plans() -> Iterator[list[tuple[str, str]]]:
+    """The path and the detailed plan of every table that is written in the block."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def explain_and_write(writer: DataFrameWriter, path: str, **options) -> None:
+        explain = writer._spark._jvm.PythonSQLUtils.explainString
+        plans.append((path, explain(writer._df._jdf.queryExecution(), "formatted")))
+        write(writer, path, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", explain_and_write):
+        yield plans

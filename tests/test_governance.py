@@ -27,6 +27,7 @@ from tests.building import (
 )
 from tests.comparing import assert_same_rows, rows_of, sql_rows, whole_rows
 from tests.failing import Crash, crashing_overwrite
+from tests.measuring import written_plans
 
 BOTH_DELIVERIES = "(SELECT * FROM geo_events UNION ALL SELECT * FROM geo_events_next)"
 
@@ -56,6 +57,18 @@ def test_an_erasure_survives_a_stop_and_leaves_no_trace(spark, tmp_path):
     assert stored and not any(value in (777, "777") for row in stored for value in row)
 
 
+def test_an_erasure_does_not_shuffle_the_lake(spark, tmp_path):
+    others = [message(1, "05-01"), message(2), message(3)]
+    paths = published(spark, tmp_path, [*others, message(777, "05-01"), message(777)])
+    frame(spark, [("777",)], "requester STRING").write.parquet(f"{tmp_path}/requests")
+    with written_plans() as plans:
+        erase_users(spark, *paths, f"{tmp_path}/requests")
+    (rewrite,) = (plan for path, plan in plans if path == paths[0])
+    assert "Exchange" not in rewrite
+    assert len(data_files(paths[0])) == 2
+    assert whole_rows(read_events(spark, paths[0])) == whole_rows(event_frame(spark, others))
+
+
 def test_only_a_whole_and_sound_release_goes_live(spark, tmp_path):
     events = [message(1), subscription(1, 1), subscription(2, 1)]
     lake, _, offered = published(spark, tmp_path, events)
