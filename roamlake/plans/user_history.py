@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from roamlake.functions.times import floor_time
 from roamlake.mobility.track import DISTANCE_DIGITS, HOME_AFTER_DAYS
 from roamlake.operators.events import sightings
-from roamlake.operators.joins import lookup
+from roamlake.operators.joins import lookup, spread
 from roamlake.operators.zoning import ZoneIndex
 from roamlake.plans.summaries import Summaries
 from roamlake.sources.publishing import finish_interrupted, write_mart
+from roamlake.sources.scratch import materialize, scratch_space
 
 
 def publish_user_history(
@@ -26,7 +27,8 @@ def publish_user_history(
     """Replace the history of all senders."""
     summaries = Summaries(events.sparkSession, history_path)
     (minutes,) = summaries.replace(minutes=_dated_minutes(events, zones))
-    write_mart(_versions(minutes, zones, home_after_days), history_path)
+    with scratch_space(events.sparkSession):
+        write_mart(_versions(minutes, zones, home_after_days), history_path)
 
 
 def update_user_history(
@@ -36,10 +38,12 @@ def update_user_history(
     spark = events.sparkSession
     (minutes,) = Summaries(spark, history_path).extend(minutes=_dated_minutes(events, zones))
     senders = events.selectExpr("event.message_from AS user_id").distinct()
-    fresh = _versions(lookup(minutes, senders, "user_id", "left_semi"), zones, home_after_days)
+    their_minutes = lookup(minutes, senders, "user_id", "left_semi")
     finish_interrupted(spark, history_path)
     others = lookup(spark.read.parquet(history_path), senders, "user_id", "left_anti")
-    write_mart(others.unionByName(fresh), history_path)
+    with scratch_space(spark):
+        fresh = _versions(their_minutes, zones, home_after_days)
+        write_mart(others.unionByName(fresh), history_path)
 
 
 def users_as_of(spark: SparkSession, history_path: str, day: dt.date) -> DataFrame:
@@ -64,9 +68,10 @@ def _days(minutes: DataFrame) -> DataFrame:
     Stays are measured in days, so a day's first and last city and whether it had others is all that
     matters. What follows is bounded by the calendar, however much a sender writes.
     """
-    revisions = minutes.selectExpr("user_id", "day", "date AS known_from").distinct()
     return (
-        lookup(minutes, revisions, ["user_id", "day"])
+        spread(minutes, minutes.count(), "user_id", "day")
+        .withColumn("revisions", F.expr("collect_set(date) OVER (PARTITION BY user_id, day)"))
+        .withColumn("known_from", F.explode("revisions"))
         .where("date <= known_from")
         .groupBy("user_id", "day", "known_from", "seen_at")
         .agg(F.expr("min(closest).zone_id AS zone_id"))
@@ -85,9 +90,11 @@ def _versions(minutes: DataFrame, zones: ZoneIndex, home_after_days: int) -> Dat
     in_force = "date -> date >= known_from AND (known_until IS NULL OR date < known_until)"
     arrival = "if(moved OR NOT previous_zone <=> first_zone, day, NULL)"
     end_of_long_stay = f"if(datediff(day, previous_since) > {home_after_days}, day, NULL)"
+    days = materialize(_days(minutes))
+    # Each day is repeated for its sender's later dates, and tasks are sized for those repeats.
+    repeats = days.groupBy("user_id").agg(F.expr("count(*) * count(DISTINCT known_from) AS n"))
     states = (
-        _days(minutes)
-        .repartition("user_id")
+        spread(days, repeats.agg(F.expr("nvl(sum(n), 0)")).first()[0], "user_id")
         .selectExpr(
             "*",
             "lead(known_from) OVER (PARTITION BY user_id, day ORDER BY known_from) AS known_until",
