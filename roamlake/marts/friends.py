@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from roamlake.functions.payload import digest
 from roamlake.functions.times import time_of_day, wall_time
-from roamlake.operators.events import geolocated_events, last_message_time
+from roamlake.operators.events import geolocated_events, last_message_time, payload_ids
 from roamlake.operators.joins import attach_user_attributes, lookup
+from roamlake.operators.repeats import split_off_repeats
 from roamlake.operators.zoning import ZoneIndex, closest_per_key
 from roamlake.social.contacts import PAIR, first_messages, uncontacted_pairs
 from roamlake.social.matching import MAX_KM, closest_match, friend_rule_payload, zoned_matches
@@ -68,10 +69,10 @@ def stamp_recommendations(
 
 def _closest_deliveries(events: DataFrame, zones: ZoneIndex) -> DataFrame:
     """One located event per payload, with only the payload fields that the friend rule reads."""
-    deliveries = (
-        geolocated_events(events)
-        .where("event.user IS NOT NULL OR event.message_to IS NOT NULL")
-        .withColumns({"digest": digest("event"), "event": friend_rule_payload()})
-    )
-    kept = closest_per_key(deliveries, zones, "digest", ["lat", "lon", "event_type"])
-    return materialize(kept.select("event", "event_type", "lat", "lon", "date"))
+    named = events.where("event.user IS NOT NULL OR event.message_to IS NOT NULL")
+    single, alike = split_off_repeats(geolocated_events(named), *payload_ids(events))
+    deliveries = alike.withColumns({"digest": digest("event"), "event": friend_rule_payload()})
+    closest = closest_per_key(deliveries, zones, "digest", ["lat", "lon", "event_type"])
+    columns = ("event", "event_type", "lat", "lon", "date")
+    unrivalled = single.withColumn("event", friend_rule_payload())
+    return materialize(unrivalled.select(*columns).union(closest.select(*columns)))
