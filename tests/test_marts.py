@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
+from roamlake.functions.payload import digest
 from roamlake.marts.friends import friend_mart
 from roamlake.marts.users import user_mart
 from roamlake.marts.zones import zone_mart
@@ -117,3 +120,13 @@ def test_friend_rows_carry_the_run_date_and_the_left_users_time(spark):
     assert rows[1:] == [("1", run_date, "10:00:07"), ("2", run_date, None)]
     [_, today, in_utc] = built(spark, friend_mart, events, *columns, localize=False)[0]
     assert in_utc == "00:00:07" and abs((today - dt.date.today()).days) <= 1
+
+
+def test_the_zone_mart_digests_only_events_that_may_be_copies(spark, monkeypatch):
+    def only_of_sender_1(*columns):
+        needless = F.raise_error("A single event was digested")
+        return F.when(F.expr("event.message_from = 1"), digest(*columns)).otherwise(needless)
+
+    monkeypatch.setattr("roamlake.operators.events.digest", only_of_sender_1)
+    events = [message(1), message(1), message(1, message=""), message(2), message(3)]
+    assert built(spark, zone_mart, events, "week_message") == [(4,)]
