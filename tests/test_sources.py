@@ -10,6 +10,8 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from roamlake.functions.payload import digest
+from roamlake.operators.events import distinct_activity
 from roamlake.places.edits import load_zones, upsert_zones
 from roamlake.sources import files, scratch
 from roamlake.sources.events import read_date_window, read_events, write_event_lake
@@ -156,3 +158,18 @@ def test_a_cluster_must_name_its_shared_folder():
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "/shared"})
     assert scratch.shared_folder(named) == "/shared"
+
+
+def test_copies_across_time_layouts_are_found_without_digesting_the_rest(spark, tmp_path):
+    def only_of_sender_1(*columns):
+        needless = F.raise_error("A single event was digested")
+        return F.when(F.expr("event.message_from = 1"), digest(*columns)).otherwise(needless)
+
+    lake = f"{tmp_path}/lake"
+    stamped = F.col("event").withField("datetime", F.col("event.datetime").cast("timestamp_ntz"))
+    for sender, payload in ((2, stamped), (3, F.col("event"))):
+        events = event_frame(spark, [message(1), message(sender)])
+        write_event_lake(events.withColumn("event", payload), lake, mode="append")
+    with mock.patch("roamlake.operators.events.digest", only_of_sender_1):
+        activity = distinct_activity(read_events(spark, lake))
+    assert rows_of(activity, "sender_id") == [(1,), (2,), (3,)]
