@@ -12,7 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roamlake.functions.payload import EVENT_TYPES, event_time, payload_fields, type_counts
-from roamlake.operators.events import distinct_activity, located_activity, with_calendar_periods
+from roamlake.operators.events import (
+    distinct_activity,
+    located_activity,
+    weighted_activity,
+    with_calendar_periods,
+)
 from roamlake.operators.zoning import ZoneIndex, closest_per_key
 from roamlake.sources.scratch import materialize
 
@@ -94,7 +99,8 @@ def attach_registrations(
 
 def daily_counts(events: DataFrame, zones: ZoneIndex) -> DataFrame:
     """The distinct events of each type per ``date`` and ``zone_id``."""
-    return zones.assign(distinct_activity(events)).groupBy("date", "zone_id").agg(*type_counts())
+    sums = (F.expr(f"sum(if(event_type = '{kind}', weight, 0)) AS {kind}s") for kind in EVENT_TYPES)
+    return zones.assign(weighted_activity(events)).groupBy("date", "zone_id").agg(*sums)
 
 
 def first_sent_events(events: DataFrame, zones: ZoneIndex) -> DataFrame:

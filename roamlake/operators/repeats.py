@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from roamlake.functions.columns import row_count
 from roamlake.sources.scratch import materialize_and_measure
 
 MAX_BROADCAST_HASHES = 2_000_000
 
 _HASH = "_key_hash"
+# The places of the three bits that stand for a hash within its 64-bit word of a Bloom filter.
+_PLACES = [f"int(shiftright({_HASH}, {shift}) & 63)" for shift in (58, 52, 46)]
 
 
 def split_off_repeats(
@@ -17,17 +20,37 @@ def split_off_repeats(
 ) -> tuple[DataFrame, DataFrame]:
     """The rows whose ``key`` surely occurs once and not in ``earlier``, and all the others.
 
-    Only a 64-bit hash of each key is shuffled. The others may hold single rows too, and are all
-    rows if too many hashes repeat, so the caller compares them exactly. Rows are read three times.
+    Only a 64-bit hash of each key is shuffled, and those that repeat are broadcast: as they are,
+    or as a Bloom filter if they are too many. The others may hold single rows too, so the caller
+    compares them exactly. Each result reads the rows again. That does not pay in a large table in
+    which most keys repeat, and there the others are all rows.
     """
     hashed = F.xxhash64(*key)
     hashes = rows.select(hashed.alias(_HASH), F.lit(True).alias("is_new"))
     if earlier is not None:
         hashes = hashes.union(earlier.select(hashed, F.lit(False)))
     counted = hashes.groupBy(_HASH).agg(F.expr("count(*) > 1 AND any(is_new) AS repeats"))
+    seen = Observation()
+    counted = counted.observe(seen, row_count("keys"))
     repeated, count = materialize_and_measure(counted.where("repeats").select(_HASH), "count(*)")
-    if count > MAX_BROADCAST_HASHES:
+    if count <= MAX_BROADCAST_HASHES:
+        known, is_known = repeated, _HASH
+    elif count <= seen.get["keys"] / 2:
+        known, is_known = _bloom_filter(repeated)
+    else:
         return rows.limit(0), rows
-    marked, known = rows.withColumn(_HASH, hashed), F.broadcast(repeated)
-    single, others = (marked.join(known, _HASH, how) for how in ("left_anti", "left_semi"))
+    marked, known = rows.withColumn(_HASH, hashed), F.broadcast(known)
+    single, others = (marked.join(known, is_known, how) for how in ("left_anti", "left_semi"))
     return single.drop(_HASH), others.drop(_HASH)
+
+
+def _bloom_filter(hashes: DataFrame) -> tuple[DataFrame, Column]:
+    """At most ``MAX_BROADCAST_HASHES`` words, and a join condition that each of the hashes meets.
+
+    So do about one in 500 other hashes at two hashes per word, and one in 15 at ten.
+    """
+    word = f"pmod({_HASH}, {MAX_BROADCAST_HASHES})"
+    bits = " | ".join(f"shiftleft(1L, {place})" for place in _PLACES)
+    words = hashes.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    all_set = " AND ".join(f"getbit(_bits, {place}) = 1" for place in _PLACES)
+    return words, F.expr(f"_word = {word} AND {all_set}")

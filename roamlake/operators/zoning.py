@@ -101,12 +101,12 @@ class ZoneIndex:
     def _centre_inline(self, points: DataFrame, digits: int | None) -> DataFrame:
         """The nearest centre has the least squared chord, which takes no trigonometry per zone.
 
-        One sweep finds that square, and a second the first centre, in id order, that ties with it.
+        Each square is worked out once. The first centre, in id order, to tie with the least wins.
         """
-        squares = [
-            " + ".join(f"pow(_{axis} - {value!r}D, 2D)" for axis, value in zip("xyz", vector))
-            for vector in self._vectors.tolist()
-        ]
+        squares = {}
+        for slot, vector in enumerate(self._vectors.tolist()):
+            gaps = (f"(_{axis} - {value!r}D)" for axis, value in zip("xyz", vector))
+            squares[f"_square_{slot}"] = F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps))
         tied_chord = F.sqrt("_best") + NOISE
         if digits is not None:
             nearest_km = F.expr(f"{2 * EARTH_RADIUS_KM}D * asin(sqrt(_best) / 2)")
@@ -123,7 +123,8 @@ class ZoneIndex:
         axes = {f"_{axis}": F.coalesce(value, F.lit(0.0)) for axis, value in unit_vector().items()}
         return (
             points.withColumns(axes)
-            .withColumn("_best", evaluated_once(F.expr(f"least(4D, {', '.join(squares)})")))
+            .withColumns(squares)
+            .withColumn("_best", F.expr(f"least(4D, {', '.join(squares)})"))
             .withColumn("_tied", tied_chord**2)
             .withColumn("_slot", evaluated_once(F.expr(f"CASE {first_tied} ELSE 0 END")))
             .withColumn("centre", F.expr(f"struct({', '.join(centre)})"))

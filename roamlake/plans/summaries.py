@@ -7,6 +7,7 @@ distinct rows, so a delivery is added by appending its own summary, and adding i
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,12 +40,16 @@ class Summaries:
             raise FileNotFoundError(f"There is no {path}; publish the mart in full once")
         return self._spark.read.parquet(path)
 
-    def replace(self, **summaries: DataFrame) -> list[DataFrame]:
-        """Store summaries anew, side by side, and return them as stored."""
+    def replace(self, **summaries: DataFrame | Callable[[], DataFrame]) -> list[DataFrame]:
+        """Store summaries anew, side by side, and return them as stored.
+
+        Give a summary as a function if preparing it runs jobs, so that the others need not wait.
+        """
 
         def store(name: str) -> DataFrame:
-            write_mart(summaries[name], f"{self._root}/{name}")
-            return self._spark.read.schema(summaries[name].schema).parquet(f"{self._root}/{name}")
+            rows = summaries[name]() if callable(summaries[name]) else summaries[name]
+            write_mart(rows, f"{self._root}/{name}")
+            return self._spark.read.schema(rows.schema).parquet(f"{self._root}/{name}")
 
         return side_by_side(self._spark, store, summaries)
 
@@ -87,7 +92,7 @@ def rebuild_users(
 def rebuild_zones(events: DataFrame, zones: ZoneIndex, mart_path: str) -> None:
     """Replace the zone mart and its summaries: daily counts, and each sender's first event."""
     days, firsts = Summaries(events.sparkSession, mart_path).replace(
-        days=daily_counts(events, zones), firsts=first_sent_events(events, zones)
+        days=lambda: daily_counts(events, zones), firsts=first_sent_events(events, zones)
     )
     write_mart(zones_from_days(days, firsts), mart_path)
 
@@ -101,12 +106,13 @@ def rebuild_friends(
 ) -> None:
     """Replace the friend mart and its summaries: positions, matches, contacts, last messages."""
     summaries = Summaries(events.sparkSession, mart_path)
-    positions, contacts, last_messages = summaries.replace(
-        positions=zoned_subscriptions(events, zones),
-        contacts=first_messages(events),
-        last_messages=last_message_time(events),
+
+    def matched() -> DataFrame:
+        (positions,) = summaries.replace(positions=zoned_subscriptions(events, zones))
+        return closest_per_pair(channel_matches(positions, positions, max_km))
+
+    matches, contacts, last_messages = summaries.replace(
+        matches=matched, contacts=first_messages(events), last_messages=last_message_time(events)
     )
-    matched = closest_per_pair(channel_matches(positions, positions, max_km))
-    (matches,) = summaries.replace(matches=matched)
     strangers = matches.join(contacts, PAIR, "left_anti")
     write_mart(stamp_recommendations(strangers, last_messages, zones, run_date), mart_path)
