@@ -11,7 +11,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roamlake.functions.payload import EVENT_TYPES, event_time, payload_fields, type_counts
+from roamlake.functions.columns import evaluated_once
+from roamlake.functions.payload import (
+    EVENT_TYPES,
+    event_time,
+    payload_fields,
+    time_text,
+    type_counts,
+)
+from roamlake.functions.times import parse_time
 from roamlake.operators.events import (
     distinct_activity,
     located_activity,
@@ -106,7 +114,9 @@ def daily_counts(events: DataFrame, zones: ZoneIndex) -> DataFrame:
 def first_sent_events(events: DataFrame, zones: ZoneIndex) -> DataFrame:
     """``first_events`` of the located events that have a sender."""
     sent = events.where("event.message_from IS NOT NULL")
-    return first_events(zones.assign(located_activity(sent, event_time().alias("event_time"))))
+    located = located_activity(sent, F.expr(f"{time_text(events)} AS time_text"))
+    timed = located.withColumn("event_time", evaluated_once(parse_time("time_text")))
+    return first_events(zones.assign(timed))
 
 
 def zones_from_days(days: DataFrame, firsts: DataFrame) -> DataFrame:

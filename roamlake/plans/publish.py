@@ -162,7 +162,8 @@ def mart_inputs(
 ) -> tuple[DataFrame, ZoneIndex]:
     """The events that count, and the zones."""
     zones = ZoneIndex(read_zones(spark, cities_path))
-    return counted_events(read_events(spark, events_path, needs), suspects_path), zones
+    events = read_events(spark, events_path, needs, ready_times=True)
+    return counted_events(events, suspects_path), zones
 
 
 def counted_events(events: DataFrame, suspects_path: str | None) -> DataFrame:

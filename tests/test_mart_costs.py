@@ -8,14 +8,28 @@ import threading
 from pyspark.sql import functions as F
 
 from roamlake.functions.payload import digest
+from roamlake.functions.times import parse_time, utc_instant
 from roamlake.marts.zones import daily_counts
 from roamlake.operators import repeats
 from roamlake.operators.events import minute_sightings
-from roamlake.plans import summaries
-from roamlake.sources.events import read_events
+from roamlake.plans import publish, summaries
+from roamlake.sources.events import read_events, write_event_lake
 from roamlake.sources.publishing import write_mart
-from tests.building import PERTH, day, event, event_frame, message, moment, stage, zone_index
+from roamlake.sources.schemas import TIME_FIELDS
+from tests.building import (
+    PERTH,
+    day,
+    event,
+    event_frame,
+    frame,
+    message,
+    moment,
+    stage,
+    write_city_text,
+    zone_index,
+)
 from tests.comparing import rows_of
+from tests.measuring import written_plans
 
 
 def test_single_rows_are_split_off_when_the_repeats_are_too_many_to_list(spark, monkeypatch):
@@ -82,3 +96,34 @@ def test_registrations_do_not_wait_for_the_search_for_copies(spark, tmp_path, mo
     mart = f"{tmp_path}/mart"
     summaries.rebuild_zones(event_frame(spark, [message(1)] * 2), zone_index(spark), mart)
     assert rows_of(spark.read.parquet(mart), "week_message", "week_user") == [(1, 1)]
+
+
+def test_days_with_timestamps_are_read_without_their_texts(spark, tmp_path):
+    lake, marts = f"{tmp_path}/lake", f"{tmp_path}/marts"
+    stamped = F.col("event")
+    for name in TIME_FIELDS:
+        stamped = stamped.withField(name, F.expr(f"timestamp(event.{name} || 'Z')"))
+    april = [
+        message(1, "04-02 10:00", message_ts="2022-04-02 08:00:00"),
+        message(1, "04-02", PERTH, datetime=None, message_ts="2022-04-02 09:00:00.5"),
+    ]
+    write_event_lake(event_frame(spark, april).withColumn("event", stamped), lake)
+    write_event_lake(event_frame(spark, [message(2, "05-02")]), lake, "append")
+    with written_plans() as plans:
+        publish.refresh_marts(spark, lake, write_city_text(tmp_path / "cities.csv"), marts)
+    with_texts = [path for path, plan in plans if "message:string" in plan]
+    assert with_texts == [f"{marts}/zone_mart.summaries/days"]
+    users = spark.read.parquet(f"{marts}/user_mart")
+    assert rows_of(users, "user_id", "travel_count", "local_time") == [
+        (1, 2, moment("04-02 21:00")),
+        (2, 1, moment("05-02 10:00")),
+    ]
+    zones = spark.read.parquet(f"{marts}/zone_mart").where("month = '2022-04-01'")
+    assert rows_of(zones, "zone_id", "month_user") == [(1, 0), (2, 1)]
+
+
+def test_a_utc_time_becomes_the_instant_that_its_text_names(spark):
+    texts = ["0001-01-01 00:00:00", "1969-12-31 23:59:59.999999", "2022-03-13 02:30:00.25"]
+    times = frame(spark, zip([*texts, "9999-12-31 23:59:59.999999", None]), "text STRING")
+    agrees = utc_instant(parse_time("text")).eqNullSafe(F.expr("timestamp(text || 'Z')"))
+    assert rows_of(times.select(agrees.alias("agrees"))) == [(True,)] * 5
